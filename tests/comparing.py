@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from tickloom.plans.sql import statement
 from tickloom.sources.schemas import SCHEMAS
 
+Rows = DataFrame | pa.Table
+
 
 def run_sql(text: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL with the tables of ``data_dir`` as views."""
@@ -31,10 +33,11 @@ def expected(name: str, data_dir: str) -> pa.Table:
     return run_sql(statement(name), data_dir)
 
 
-def in_key_order(rows: DataFrame | pa.Table) -> pa.Table:
+def in_key_order(rows: Rows) -> pa.Table:
     """The rows sorted by all columns that compare exactly."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    exact = [f.name for f in table.schema if not (pa.types.is_floating(f.type) or pa.types.is_nested(f.type))]
+    loose = (pa.types.is_floating, pa.types.is_nested)
+    exact = [field.name for field in table.schema if not any(test(field.type) for test in loose)]
     return table.sort_by([(name, "ascending") for name in exact])
 
 
@@ -43,10 +46,13 @@ def matrix(column: pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(column).to_numpy().reshape(len(column), -1)
 
 
-def _assert_same_column(name: str, got: pa.ChunkedArray, want: pa.ChunkedArray, atol: float) -> None:
+def _assert_same_column(
+    name: str, got: pa.ChunkedArray, want: pa.ChunkedArray, atol: float
+) -> None:
     assert got.is_null().equals(want.is_null()), f"{name}: nulls differ"
     if pa.types.is_nested(got.type):
-        assert pc.list_value_length(got).equals(pc.list_value_length(want)), f"{name}: lengths differ"
+        lengths = pc.list_value_length(got), pc.list_value_length(want)
+        assert lengths[0].equals(lengths[1]), f"{name}: lengths differ"
         _assert_same_column(name, pc.list_flatten(got), pc.list_flatten(want), atol)
     elif pa.types.is_floating(got.type):
         values = (column.drop_null().cast(pa.float64()).to_numpy() for column in (got, want))
@@ -57,7 +63,7 @@ def _assert_same_column(name: str, got: pa.ChunkedArray, want: pa.ChunkedArray,
         assert not samples[0], f"{name}: {samples[0]} instead of {samples[1]}"
 
 
-def assert_same_rows(got: DataFrame | pa.Table, want: DataFrame | pa.Table, atol: float = 1e-12) -> None:
+def assert_same_rows(got: Rows, want: Rows, atol: float = 1e-12) -> None:
     """Both hold the same columns and, in any order, the same rows up to rounding."""
     got, want = in_key_order(got), in_key_order(want)
     assert got.column_names == want.column_names

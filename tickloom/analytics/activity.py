@@ -118,7 +118,7 @@ def daily_summary(ticks: Ticks, venue: str = orders.LISTING_VENUE) -> DataFrame:
 
 
 def flow_by_venue(events: DataFrame) -> DataFrame:
-    """Order flow per symbol-day, venue, type and side, with ``All`` totals and each venue's share."""
+    """Order flow per symbol-day, venue, type and side, with ``All`` totals and venue shares."""
     classes = (
         events.where(is_priced() & F.col("venue").isNotNull())
         .groupBy(*DAY, "venue", orders.order_type().alias("kind"), orders.known_side().alias("way"))
@@ -233,11 +233,8 @@ def volume_profile(trades: DataFrame, session: TradingSession = REGULAR_SESSION)
         F.expr("sum(days) AS day_count"),
         F.expr("map_from_entries(collect_list((time_idx, struct(volume, share)))) AS traded"),
     )
-    rows = profiles.selectExpr(
-        "symbol",
-        "day_count",
-        f"posexplode(transform(sequence(0L, {session.last_index}), i -> traded[i])) AS (idx, total)",
-    )
+    every_bucket = f"transform(sequence(0L, {session.last_index}), idx -> traded[idx])"
+    rows = profiles.selectExpr("symbol", "day_count", f"posexplode({every_bucket}) AS (idx, total)")
     clock = F.timestamp_seconds(F.col("idx") * session.step_seconds + session.opening_second)
     share = F.expr("coalesce(total.share, 0) / day_count")
     return rows.select(

@@ -31,18 +31,19 @@ def point_in_time_book(quotes: DataFrame, session: TradingSession = REGULAR_SESS
     """
     usable = quotes.where(is_two_sided() & (session.index() < session.last_index))
     ordered = Ordered.of(usable.withColumn("mid", mid_price()))
+    quote = ("bid_price", "ask_price", "time")
     bars = (
         ordered.with_columns(row_no=row_number(), before=preceding("mid"))
         .rows.withColumn("known_at", session.index() + 1)
         .groupBy(*DAY, session.start_of("greatest(known_at, 0)").alias("timed"))
         .agg(
-            *(F.max_by(name, "row_no").alias(name) for name in ("bid_price", "ask_price", "time")),
+            *(F.max_by(name, "row_no").alias(name) for name in quote),
             F.expr("count_if(known_at >= 0) AS quotes"),
             F.expr("sum(if(known_at >= 0, (mid - before) * (mid - before), NULL)) AS variance"),
         )
     )
     so_far = Window.partitionBy(*DAY).orderBy("timed").rowsBetween(Window.unboundedPreceding, 0)
-    standing = {name: F.last(name, True).over(so_far) for name in ("bid_price", "ask_price", "time")}
+    standing = {name: F.last(name, True).over(so_far) for name in quote}
     return (
         align_to_grid(bars, symbol_days(quotes), session)
         .withColumns(standing)
@@ -70,12 +71,13 @@ def time_weighted_quotes(quotes: DataFrame, session: TradingSession = REGULAR_SE
         "since": F.greatest(session.elapsed_micros("time"), F.lit(0)),
         "until": F.least(session.elapsed_micros("next_time"), F.lit(close)),
     }
+    buckets = F.expr(f"sequence(since div {step}, (until - 1) div {step})")
     stood = F.expr(f"least(until, (time_idx + 1) * {step}) - greatest(since, time_idx * {step})")
     bars = (
         ordered.with_columns(next_time=following("time"))
         .rows.withColumns(stretch)
         .where(is_two_sided() & F.expr("since < until"))
-        .withColumn("time_idx", F.expr(f"explode(sequence(since div {step}, (until - 1) div {step}))"))
+        .withColumn("time_idx", F.explode(buckets))
         .groupBy(*DAY, session.start_of().alias("timed"))
         .agg(
             F.sum(stood).alias("covered_us"),
@@ -87,7 +89,7 @@ def time_weighted_quotes(quotes: DataFrame, session: TradingSession = REGULAR_SE
 
 
 def spread_percentiles(quotes: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """Estimated percentiles of the spread in basis points, per symbol-day and over ``ALL`` dates."""
+    """Estimated spread percentiles in basis points, per symbol-day and over ``ALL`` dates."""
     relative = F.expr("20000 * (ask_price - bid_price) / (ask_price + bid_price)")
     period = F.explode(F.array("date_string", F.lit(ALL_DATES))).alias("date_string")
     groups = (
@@ -168,6 +170,6 @@ def depth_snapshots(
     books = best.groupBy(*DAY, "block", "time_idx").agg(
         *(F.expr(f"array({places}) AS {name}") for name, places in ladders.items())
     )
-    grid = align_to_grid(books.withColumn("timed", session.start_of()), symbol_days(usable), session)
+    bars = books.withColumn("timed", session.start_of())
     shown = [f"coalesce(array_compact({name}), array()) AS {name}" for name in ladders]
-    return grid.selectExpr(*BUCKET, *shown)
+    return align_to_grid(bars, symbol_days(usable), session).selectExpr(*BUCKET, *shown)

@@ -1,8 +1,8 @@
 """Each symbol's closest peers by the correlation of their returns.
 
 An exact answer has to weigh every other symbol, but no pair needs to become a row. Symbols are
-hashed into groups, and each tile of two groups is one task: it streams through the dates, adds up
-the pairs' moments as matrix products, and emits only each symbol's best few.
+hashed into teams, in which each has a slot, and each tile of two teams is one task: it streams
+through the dates, adds up the pairs' moments as matrix products, and emits each symbol's best few.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from tickloom.sources.schemas import DAY
 MIN_DEVIATION = 1e-7
 TIE_DECIMALS = 9
 
-_MATCH_SCHEMA = "team int, slot int, peer_team int, peer_slot int, shared bigint, correlation double"
+_MATCH_SCHEMA = "team int, slot int, peer_team int, peer_slot int, shared long, correlation double"
 
 
 def period_returns(quotes: DataFrame, seconds: int) -> DataFrame:

@@ -11,7 +11,7 @@ from tickloom.functions.ticks import is_late
 from tickloom.operators.ordered import Ordered, following, latest, preceding, running_max
 from tickloom.runtime import concurrently
 from tickloom.sessions import REGULAR_SESSION, TradingSession
-from tickloom.sources.files import write_clustered
+from tickloom.sources.files import read_stored, write_clustered
 from tickloom.sources.schemas import DAY, TICK_ORDER, TICK_TABLES, conform
 from tickloom.sources.tables import Ticks, union_all
 
@@ -60,7 +60,7 @@ def validate_ticks(ticks: Ticks, root: str, zone: str = EXCHANGE_ZONE) -> DataFr
         judged = with_verdicts(ticks.tables()[table], table, zone).withColumn("status", status)
         path = f"{root}/{table}"
         write_clustered(judged, path, ("status", "date_string"), ("symbol", *TICK_ORDER))
-        stored = spark.read.schema(judged.schema).parquet(path)
+        stored = read_stored(spark, judged.schema, path)
         return stored.select(F.lit(table).alias("table_name"), "date_string", "verdict", "copies")
 
     verdicts = union_all(concurrently(spark, validate, TICK_TABLES))

@@ -54,11 +54,11 @@ def variance_signature(
     move = F.col("mid") - F.lag("mid").over(Window.partitionBy(*series).orderBy("instant"))
     final = f"{session.length_seconds} div step_seconds"
     return (
-        samples.withColumn("move", move)
+        samples.withColumn("move", F.when(F.expr(f"instant <= {final}"), move))
         .groupBy(*series)
         .agg(
             F.expr(f"greatest({final} - min(instant), 0) AS return_count"),
-            F.expr(f"coalesce(sum(if(instant <= {final}, move * move, 0)), 0) AS realized_variance"),
+            F.expr("coalesce(sum(move * move), 0) AS realized_variance"),
         )
     )
 

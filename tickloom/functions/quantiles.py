@@ -18,6 +18,6 @@ def estimate_percentiles(value: str, percents: Sequence[int]) -> Column:
 
 
 def percentile_rows(estimates: str, percents: Sequence[int], name: str) -> Column:
-    """Unfold ``estimate_percentiles`` into rows of ``pct`` and ``name``, even for an empty group."""
+    """Unfold ``estimate_percentiles`` into rows of ``pct`` and ``name``."""
     rows = (f"struct({pct} AS pct, {estimates}[{i}] AS {name})" for i, pct in enumerate(percents))
     return F.expr(f"inline(array({', '.join(rows)}))")

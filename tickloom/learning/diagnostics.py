@@ -14,10 +14,14 @@ from tickloom.learning.scaling import ModelInputs
 from tickloom.operators.ordered import Ordered, running_sum
 from tickloom.runtime import checkpoint
 
+# Losses that agree to this many decimals are ranked by time; copied quiet buckets often do.
+TIE_DECIMALS = 6
+
 
 def worst_buckets(inputs: ModelInputs, network: Network, top: int = 10) -> DataFrame:
     """Each symbol's ``top`` buckets by reconstruction loss, with the feature most to blame."""
-    ranking = Window.partitionBy("symbol").orderBy(F.round("loss", 6).desc(), "date_string", "timed")
+    worst_first = F.round("loss", TIE_DECIMALS).desc()
+    ranking = Window.partitionBy("symbol").orderBy(worst_first, "date_string", "timed")
     worst_feature = name_at(inputs.scaling.names, "worst_idx").alias("worst_feature")
     return (
         reconstruct(inputs.rows, network, "loss", "worst_idx", "worst_error")

@@ -1,4 +1,4 @@
-"""Statistics of the features themselves: coverage, range, drift, correlation and linear structure."""
+"""Statistics of the features: coverage, range, drift, correlation and linear structure."""
 
 from __future__ import annotations
 
@@ -20,7 +20,8 @@ MIN_DRIFT_DEVIATION = 1e-6
 
 def catalog_coverage(table: DataFrame, spec: FeatureSpec = STANDARD_FEATURES) -> DataFrame:
     """Each feature's position, family, name and label, and the rows in which it has a value."""
-    counts = table.selectExpr(f"array({', '.join(f'count({name})' for name in spec.names)}) AS counts")
+    each = ", ".join(f"count({name})" for name in spec.names)
+    counts = table.selectExpr(f"array({each}) AS counts")
     texts = {
         attribute: name_at([getattr(feature, attribute) for feature in spec.features])
         for attribute in ("family", "name", "label")
@@ -63,8 +64,8 @@ def feature_percentiles(
         )
         for index in range(len(spec.features))
     ]
-    features = vectors.agg(F.array(*sketches).alias("all")).selectExpr("posexplode(all) AS (feature_idx, f)")
-    rows = features.select(
+    summary = vectors.agg(F.array(*sketches).alias("sketches"))
+    rows = summary.selectExpr("posexplode(sketches) AS (feature_idx, f)").select(
         name_at(spec.names).alias("name"), "f.n", percentile_rows("f.estimates", percents, "value")
     )
     return rows.select("name", "pct", "n", "value")
@@ -96,6 +97,7 @@ def drift_by_date(inputs: ModelInputs) -> DataFrame:
             "name": name_at(inputs.scaling.names),
         }
     )
+    shift = "(day_mean - past_mean) / past_stddev"
     return past.selectExpr(
         "date_string",
         "feature_idx",
@@ -103,7 +105,7 @@ def drift_by_date(inputs: ModelInputs) -> DataFrame:
         "day_mean",
         "origin + offset AS past_mean",
         "sqrt(abs(square - offset * offset)) AS past_stddev",
-        f"if(past_stddev >= {MIN_DRIFT_DEVIATION}, (day_mean - past_mean) / past_stddev, NULL) AS shift",
+        f"if(past_stddev >= {MIN_DRIFT_DEVIATION}, {shift}, NULL) AS shift",
     )
 
 
@@ -123,13 +125,14 @@ def correlations(inputs: ModelInputs) -> DataFrame:
     matrix, names = covariance(inputs), inputs.scaling.names
     deviations = np.sqrt(np.diag(matrix))
     products = np.outer(deviations, deviations)
+    ratios = np.clip(matrix / np.where(products > 0, products, 1), -1, 1)
     rows = [
         {
             "idx_a": a,
             "idx_b": b,
             "name_a": names[a],
             "name_b": names[b],
-            "correlation": min(max(matrix[a, b] / products[a, b], -1), 1) if products[a, b] else None,
+            "correlation": ratios[a, b] if products[a, b] else None,
         }
         for a, b in zip(*np.triu_indices(inputs.width, 1))
     ]
@@ -147,7 +150,12 @@ def principal_components(inputs: ModelInputs, count: int = 64) -> DataFrame:
     variances, loadings = np.maximum(values[::-1], 0), vectors.T[::-1]
     residuals = np.maximum(np.trace(matrix) - np.cumsum(variances), 0)
     rows = [
-        {"component": i + 1, "variance": variances[i], "residual_loss": residuals[i], "loadings": loadings[i]}
+        {
+            "component": i + 1,
+            "variance": variances[i],
+            "residual_loss": residuals[i],
+            "loadings": loadings[i],
+        }
         for i in range(min(count, inputs.width))
     ]
     schema = "component int, variance double, residual_loss double, loadings array<double>"

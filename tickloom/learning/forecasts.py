@@ -70,7 +70,7 @@ def direction_cases(
         .groupBy(*DAY, "time_idx")
         .agg(
             F.expr("count_if(order_type = 'New') AS new_orders"),
-            *(F.expr(f"sum(if(order_type = '{kind}', sign, 0)) AS {name}") for name, kind in nets.items()),
+            *(F.expr(f"sum(if(order_type = '{nets[name]}', sign, 0)) AS {name}") for name in nets),
         )
     )
     return (
@@ -97,7 +97,7 @@ class DirectionModel(SavedArrays):
 
     @classmethod
     def fit(cls, cases: DataFrame) -> DirectionModel:
-        """Learn from ``direction_cases``. Rises and falls are taken to be equally likely a priori."""
+        """Learn from ``direction_cases``, with no intercept: balanced flow means even odds."""
         if cases.count() < MIN_CASES:
             return cls(np.array([0.1, 0, 0, 0, 0]))
         regression = LogisticRegression(regParam=0.01, fitIntercept=False, tol=1e-5)
@@ -105,13 +105,14 @@ class DirectionModel(SavedArrays):
 
     def predict(self, cases: DataFrame) -> DataFrame:
         """Add the ``probability`` of a rise."""
-        return cases.withColumn("probability", 1 / (1 + F.exp(-_combine(self.INPUTS, self.weights))))
+        log_odds = _combine(self.INPUTS, self.weights)
+        return cases.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
 
 
 def volatility_periods(
     trades: DataFrame, buckets: int = 30, session: TradingSession = REGULAR_SESSION
 ) -> DataFrame:
-    """The ``actual`` realized volatility of every ``period`` of ``buckets`` buckets up to the close.
+    """The ``actual`` realized volatility of every ``period`` of so many ``buckets``.
 
     It is the root of the summed squared trade-to-trade log returns, and 0 without any.
     """
@@ -171,6 +172,6 @@ class VolatilityModel(SavedArrays):
         return cls(profile, regression.fit(cases).coefficients.toArray())
 
     def predict(self, periods: DataFrame) -> DataFrame:
-        """Every period but a day's first, with the ``previous`` and the ``predicted`` volatility."""
+        """Every period but a day's first, with its ``previous`` and ``predicted`` volatility."""
         predicted = F.greatest(_combine(self.INPUTS, self.weights), F.lit(0.0))
         return self._with_inputs(periods, self.profile).withColumn("predicted", predicted)

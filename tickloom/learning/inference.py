@@ -17,7 +17,7 @@ _SCALAR_OUTPUTS = {"worst_idx": "int"} | dict.fromkeys(
 )
 
 
-def _declare(outputs: tuple[str, ...]) -> str:
+def _declare(*outputs: str) -> str:
     return ", ".join(f"{name} {_SCALAR_OUTPUTS.get(name, 'array<double>')}" for name in outputs)
 
 
@@ -28,14 +28,14 @@ def check_width(network: Network, features: int) -> None:
 
 
 def encode(rows: DataFrame, network: Network) -> DataFrame:
-    """Replace ``x`` by the latent ``z``, or by ``z_mean`` and ``z_log_var`` if it is variational."""
+    """Replace ``x`` by ``z``, or for a variational network by ``z_mean`` and ``z_log_var``."""
     outputs = network.shape.heads if network.shape.variational else ("z",)
 
     def compute(x: np.ndarray) -> dict[str, np.ndarray]:
         check_width(network, x.shape[1])
         return dict(zip(outputs, network.heads(x)))
 
-    return map_matrices(rows, ["x"], compute, _declare(outputs))
+    return map_matrices(rows, ["x"], compute, _declare(*outputs))
 
 
 def decode(points: DataFrame, network: Network) -> DataFrame:
@@ -47,15 +47,15 @@ def decode(points: DataFrame, network: Network) -> DataFrame:
     valid = F.expr(f"coalesce(size(z) = {width} AND forall(z, value -> value IS NOT NULL), false)")
     state = F.expr(f"if(valid, z, array_repeat(0D, {width}))")
     checked = points.withColumn("valid", valid).withColumn("state", state)
-    decoded = map_matrices(checked, ["state"], lambda z: {"y": network.decode(z)}, _declare(("y",)))
+    decoded = map_matrices(checked, ["state"], lambda z: {"y": network.decode(z)}, _declare("y"))
     return decoded.withColumn("y", F.expr("if(valid, y, NULL)"))
 
 
 def reconstruct(rows: DataFrame, network: Network, *outputs: str) -> DataFrame:
     """Encode and decode ``x``, and replace it by the chosen ``outputs``.
 
-    They are ``x``, ``z``, the reconstruction ``y``, its ``loss``, and the position and squared error
-    of the worst feature, ``worst_idx`` and ``worst_error``. Only those asked for leave the task.
+    They are ``x``, ``z``, the reconstruction ``y``, its ``loss``, and the worst feature's position
+    and squared error, ``worst_idx`` and ``worst_error``. Only those asked for leave the task.
     """
 
     def compute(x: np.ndarray) -> dict[str, np.ndarray]:
@@ -63,10 +63,16 @@ def reconstruct(rows: DataFrame, network: Network, *outputs: str) -> DataFrame:
         z = network.encode(x)
         y = network.decode(z)
         errors = np.square(x - y)
-        worst = {"worst_idx": errors.argmax(axis=1).astype(np.int32), "worst_error": errors.max(axis=1)}
-        return {"x": x, "z": z, "y": y, "loss": errors.sum(axis=1), **worst}
+        return {
+            "x": x,
+            "z": z,
+            "y": y,
+            "loss": errors.sum(axis=1),
+            "worst_idx": errors.argmax(axis=1).astype(np.int32),
+            "worst_error": errors.max(axis=1),
+        }
 
-    return map_matrices(rows, ["x"], compute, _declare(outputs))
+    return map_matrices(rows, ["x"], compute, _declare(*outputs))
 
 
 def sample_states(rows: DataFrame, network: Network, seed: int = 0) -> DataFrame:
@@ -77,7 +83,7 @@ def sample_states(rows: DataFrame, network: Network, seed: int = 0) -> DataFrame
         return {"noise": noise, "z": draw_state(*network.heads(x), noise)}
 
     keyed = rows.withColumn("key", noise_key(seed, *BUCKET))
-    return map_matrices(keyed, ["x", "key"], compute, _declare(("noise", "z")))
+    return map_matrices(keyed, ["x", "key"], compute, _declare("noise", "z"))
 
 
 def variational_loss(rows: DataFrame, network: Network, seed: int = 0) -> DataFrame:
@@ -90,7 +96,7 @@ def variational_loss(rows: DataFrame, network: Network, seed: int = 0) -> DataFr
         return {"z": z, "kl": kl, "reconstruction": error, "loss": kl + error}
 
     keyed = rows.withColumn("key", noise_key(seed, *BUCKET))
-    return map_matrices(keyed, ["x", "key"], compute, _declare(("z", "kl", "reconstruction", "loss")))
+    return map_matrices(keyed, ["x", "key"], compute, _declare("z", "kl", "reconstruction", "loss"))
 
 
 def sample_prior(draws: DataFrame, network: Network, seed: int = 0) -> DataFrame:
@@ -101,7 +107,7 @@ def sample_prior(draws: DataFrame, network: Network, seed: int = 0) -> DataFrame
         return {"z": z, "y": network.decode(z)}
 
     keyed = draws.withColumn("key", noise_key(seed, *draws.columns))
-    return map_matrices(keyed, ["key"], compute, _declare(("z", "y")))
+    return map_matrices(keyed, ["key"], compute, _declare("z", "y"))
 
 
 def with_mean_loss(scored: DataFrame) -> DataFrame:

@@ -38,13 +38,20 @@ def to_column(values: np.ndarray) -> pa.Array:
 
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """From each row of ``left`` to each of ``right``, by one matrix product; good to about 1e-14."""
+    """From each row of ``left`` to each of ``right``: fast, but good only to about 1e-14."""
     distances = left @ (-2 * right.T)
     distances += np.square(right).sum(axis=1)
     distances += np.square(left).sum(axis=1)[:, None]
     return distances
 
 
+def in_utc(table: pa.Table) -> pa.Table:
+    """Spark labels the timestamps it hands to a task with its own zone, but wants UTC back."""
+    utc = pa.timestamp("us", "UTC")
+    fields = [f.with_type(utc) if pa.types.is_timestamp(f.type) else f for f in table.schema]
+    return table.cast(pa.schema(fields))
+
+
 def extend_schema(frame: DataFrame, kept: Sequence[str], added: str) -> StructType:
     """The ``kept`` columns of ``frame`` followed by those in the DDL text ``added``."""
     return StructType([frame.schema[name] for name in kept] + StructType.fromDDL(added).fields)
@@ -147,7 +154,7 @@ class Blocks:
         """Pack each symbol-day in time order, beside its keys and the array of its ``times``."""
 
         def pack(day: pa.Table) -> pa.Table:
-            day = day.sort_by("timed").combine_chunks()
+            day = in_utc(day).sort_by("timed").combine_chunks()
             times = pa.ListArray.from_arrays([0, len(day)], day["timed"].chunk(0))
             matrix = pa.array([to_matrix(day[column]).tobytes()])
             keys = day.select(DAY).slice(0, 1)

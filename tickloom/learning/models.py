@@ -17,12 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.catalog import FeatureSpec
+from tickloom.learning.inference import sample_prior
 from tickloom.learning.matrices import Blocks
 from tickloom.learning.network import Network, Shape
 from tickloom.learning.scaling import RANGES_COLUMN, Scaling
 from tickloom.learning.training import Trainer, evaluate, exact_step
-from tickloom.runtime import small_frame
-from tickloom.sources.files import matching_paths
+from tickloom.runtime import parallelism, small_frame
+from tickloom.sources.files import matching_paths, read_stored
 
 SHAPE_TYPE = "struct<inputs: int, hidden: int, latent: int, variational: boolean>"
 MODEL_SCHEMA = f"shape {SHAPE_TYPE}, rate double, state array<double>, {RANGES_COLUMN}"
@@ -45,6 +46,12 @@ class Model:
         if spec.names != self.scaling.names:
             raise ValueError("the model was trained on different features")
 
+    def generate(self, spark: SparkSession, count: int, seed: int = 0) -> DataFrame:
+        """``count`` standard normal states ``z``, decoded into ``features`` in their own units."""
+        draws = spark.range(count, numPartitions=parallelism(spark)).toDF("sample_idx")
+        decoded = sample_prior(draws, self.network, seed)
+        return decoded.select("sample_idx", "z", self.scaling.undo("y").alias("features"))
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new folder."""
         row = {
@@ -58,7 +65,7 @@ class Model:
     @classmethod
     def load(cls, spark: SparkSession, path: str, symbol: str | None = None) -> Model:
         """Read a saved model, or that of one ``symbol`` from a table of per-symbol models."""
-        saved = spark.read.schema(f"symbol string, {MODEL_SCHEMA}").parquet(path)
+        saved = read_stored(spark, f"symbol string, {MODEL_SCHEMA}", path)
         rows = saved.where(F.col("symbol").eqNullSafe(symbol)).take(2)
         if len(rows) != 1:
             raise ValueError(f"{path} does not hold exactly one model for symbol {symbol}")
@@ -92,7 +99,7 @@ def network_from_table(weights: DataFrame, model_name: str) -> Network:
         for name, (matrix, biases) in network.layers.items():
             found = np.array(layers[name]["weights"].to_pylist(), dtype=float).T
             if found.shape != matrix.shape:
-                raise ValueError(f"layer {name} of {model_name!r} is {found.shape}, not {matrix.shape}")
+                raise ValueError(f"layer {name} has shape {found.shape}, not {matrix.shape}")
             matrix[:], biases[:] = found, layers[name]["bias"]
     except KeyError as missing:
         raise ValueError(f"model {model_name!r} has no layer {missing}") from None
@@ -101,7 +108,7 @@ def network_from_table(weights: DataFrame, model_name: str) -> Network:
 
 def latest_checkpoint(spark: SparkSession, folder: str) -> Model | None:
     """The completely written checkpoint with the most steps, if there is one."""
-    finished = matching_paths(spark, f"{folder}/step-*/_SUCCESS")
+    finished = matching_paths(spark, folder, "step-*/_SUCCESS")
     if not finished:
         return None
     newest = max(finished, key=lambda path: int(re.findall(r"step-(\d+)-", path)[-1]))

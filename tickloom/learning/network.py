@@ -22,7 +22,9 @@ class Shape:
     variational: bool = False
 
     @classmethod
-    def for_features(cls, count: int, variational: bool = False, latent: int | None = None) -> Shape:
+    def for_features(
+        cls, count: int, variational: bool = False, latent: int | None = None
+    ) -> Shape:
         """Hidden width: the largest power of two up to ``count``. Latent width: half of that."""
         hidden = 1 << (count.bit_length() - 1)
         return cls(count, hidden, latent or max(1, hidden // 2), variational)

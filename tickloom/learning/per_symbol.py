@@ -30,24 +30,25 @@ SHARD_ROWS = 16_384
 
 
 def _beside_shards(shards: DataFrame, per_symbol: DataFrame) -> DataFrame:
-    """Join each symbol's one row to its shards, keeping the shards of a symbol in different tasks."""
+    """Join each symbol's one row to its shards, without bringing those into one task."""
     tasks = parallelism(shards.sparkSession)
     copies = per_symbol.withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
     return shards.repartition(tasks, *SHARD).join(copies.hint("merge"), SHARD)
 
 
 def _pack_shards(vectors: DataFrame, symbols: DataFrame) -> DataFrame:
-    """One row per shard: the bytes of its scaled ``matrix``, and its symbol's mean ``centre``."""
+    """One row per shard, with the bytes of its scaled ``matrix``."""
 
     def pack(shard: pa.Table) -> pa.Table:
-        matrix = to_matrix(shard.sort_by([("date_string", "ascending"), ("timed", "ascending")])["x"])
+        matrix = to_matrix(shard.sort_by("timed")["x"])
         return shard.select(SHARD).slice(0, 1).append_column("matrix", pa.array([matrix.tobytes()]))
 
     counts = Lookup.of(symbols.select("symbol", "shards"), ["symbol"])
     sharded = counts.join(vectors, spread_by="timed").selectExpr(
         *BUCKET, "features", "pmod(hash(date_string, timed), shards) AS shard"
     )
-    scaled = _beside_shards(sharded, symbols).select(*BUCKET, "shard", scale("features", "ranges").alias("x"))
+    x = scale("features", "ranges").alias("x")
+    scaled = _beside_shards(sharded, symbols).select(*SHARD, "timed", x)
     return scaled.groupBy(SHARD).applyInArrow(pack, "symbol string, shard int, matrix binary")
 
 
@@ -98,7 +99,10 @@ def _score(shards: DataFrame, models: DataFrame, shape: Shape) -> DataFrame:
         _beside_shards(shards, models)
         .mapInArrow(score_shards, "symbol string, rows bigint, baseline double, loss double")
         .groupBy("symbol")
-        .agg(F.expr("sum(baseline / rows) AS baseline_loss"), F.expr("sum(loss / rows) AS mean_loss"))
+        .agg(
+            F.expr("sum(baseline / rows) AS baseline_loss"),
+            F.expr("sum(loss / rows) AS mean_loss"),
+        )
     )
 
 
@@ -114,8 +118,8 @@ def fit_per_symbol(
     Parquet, the result can be read with ``Model.load(spark, path, symbol)``.
     """
     vectors = checkpoint(vectors.select(*BUCKET, "features"))
-    shard_count = F.expr(f"int(ceil(rows / {shard_rows}))")
-    symbols = checkpoint(feature_ranges(vectors, ["symbol"], spec).withColumn("shards", shard_count))
+    ranges = feature_ranges(vectors, ["symbol"], spec)
+    symbols = checkpoint(ranges.withColumn("shards", F.expr(f"int(ceil(rows / {shard_rows}))")))
     shards = checkpoint(_pack_shards(vectors, symbols))
     shape = Shape.for_features(len(spec.features))
 
@@ -132,9 +136,10 @@ def fit_per_symbol(
             break
 
     described = F.struct(*(F.lit(value).alias(name) for name, value in asdict(shape).items()))
+    report = "symbol", "rows AS train_rows", "baseline_loss", "mean_loss"
     return (
         union_all([*finished, learning])
         .join(symbols.select("symbol", "ranges"), "symbol", "left")
-        .withColumns({"shape": described, "rate": F.lit(LEARNING_RATE), "train_rows": F.col("rows")})
-        .select("symbol", "train_rows", "baseline_loss", "mean_loss", "shape", "rate", "state", "ranges")
+        .withColumns({"shape": described, "rate": F.lit(LEARNING_RATE)})
+        .selectExpr(*report, "shape", "rate", "state", "ranges")
     )

@@ -76,9 +76,10 @@ def find_regimes(states: DataFrame, count: int = 8, seed: int = 0) -> Regimes:
     clusters.sort(key=lambda cluster: (-cluster.size, cluster.prediction))
     predictions = constant_array([cluster.prediction for cluster in clusters], "int")
     regime = (F.array_position(predictions, F.col("prediction")) - 1).cast("int")
-    centre = F.get(constant_array([cluster.centre for cluster in clusters], "array<double>"), "regime")
+    centres = constant_array([cluster.centre for cluster in clusters], "array<double>")
+    distance = squared_distance("point", F.get(centres, "regime"))
     labels = assigned.withColumn("regime", regime).select(
-        *BUCKET, "regime", squared_distance("point", centre).alias("distance2"), "total_distance2"
+        *BUCKET, "regime", distance.alias("distance2"), "total_distance2"
     )
     rows = [{"regime": i, "size": c.size, "centre": c.centre} for i, c in enumerate(clusters)]
     schema = "regime int, size bigint, centre array<double>"

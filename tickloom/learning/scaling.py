@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tickloom.catalog import STANDARD_FEATURES, FeatureSpec
 from tickloom.functions.vectors import constant_array, name_at
 from tickloom.runtime import checkpoint, small_frame
+from tickloom.sources.files import read_stored
 from tickloom.sources.schemas import BUCKET
 
 RANGE_TYPE = "struct<name: string, fill: double, low: double, high: double, centre: double>"
@@ -66,7 +67,11 @@ def scale(features: Column | str, ranges: Column | str) -> Column:
 
 def unscale(x: Column | str, ranges: Column | str) -> Column:
     """A scaled vector back in the features' own units; a wholly missing feature is null."""
-    return F.zip_with(x, ranges, lambda y, span: span["low"] + (y + 1) * (span["high"] - span["low"]) / 2)
+
+    def unscaled(value: Column, span: Column) -> Column:
+        return span["low"] + (value + 1) * (span["high"] - span["low"]) / 2
+
+    return F.zip_with(x, ranges, unscaled)
 
 
 @dataclass(frozen=True)
@@ -78,7 +83,7 @@ class Scaling:
     @staticmethod
     def fit(vectors: DataFrame, spec: FeatureSpec = STANDARD_FEATURES) -> Scaling:
         """The scaling of all ``vectors`` together, from one pass over them."""
-        return _measure(vectors, spec)[1]
+        return ModelInputs.of_stored(vectors, spec).scaling
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the scaling to a new folder."""
@@ -87,7 +92,7 @@ class Scaling:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Scaling:
         """Read a saved scaling, or that of a saved model."""
-        (ranges,) = spark.read.schema(RANGES_COLUMN).parquet(path).first()
+        (ranges,) = read_stored(spark, RANGES_COLUMN, path).first()
         return cls([span.asDict() for span in ranges])
 
     @property
@@ -123,17 +128,17 @@ class ModelInputs:
     @classmethod
     def fit(cls, vectors: DataFrame, spec: FeatureSpec = STANDARD_FEATURES) -> ModelInputs:
         """Compute ``vectors`` once, and scale them by the statistics of all their rows together."""
-        vectors = checkpoint(vectors.select(*BUCKET, "features"))
-        count, scaling = _measure(vectors, spec)
+        return cls.of_stored(checkpoint(vectors.select(*BUCKET, "features")), spec)
+
+    @classmethod
+    def of_stored(cls, vectors: DataFrame, spec: FeatureSpec = STANDARD_FEATURES) -> ModelInputs:
+        """``fit`` for vectors that come straight from storage and need no copy."""
+        count, ranges = feature_ranges(vectors, spec=spec).first()
+        if not count:
+            raise ValueError("there are no feature rows to scale")
+        scaling = Scaling([span.asDict() for span in ranges])
         return cls(scaling.apply(vectors), scaling, count)
 
     @property
     def width(self) -> int:
         return len(self.scaling.ranges)
-
-
-def _measure(vectors: DataFrame, spec: FeatureSpec) -> tuple[int, Scaling]:
-    count, ranges = feature_ranges(vectors, spec=spec).first()
-    if not count:
-        raise ValueError("there are no feature rows to scale")
-    return count, Scaling([span.asDict() for span in ranges])

@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tickloom.catalog import STANDARD_FEATURES, FeatureSpec
+from tickloom.catalog import STANDARD_FEATURES, TOUCH, FeatureSpec
 from tickloom.operators.grid import align_to_grid, attach_bars, fill_gaps
-from tickloom.operators.order_flow import order_bars
+from tickloom.operators.order_flow import with_order_flow
 from tickloom.operators.quotes import quote_bars
 from tickloom.operators.trades import trade_bars
 from tickloom.sessions import REGULAR_SESSION, Timetable
@@ -20,6 +20,20 @@ from tickloom.sources.schemas import conform
 from tickloom.sources.tables import Names, Ticks, select_days, symbol_days
 
 
+def _book(quotes: DataFrame, days: DataFrame, session: Timetable, spec: FeatureSpec) -> DataFrame:
+    """Gap-filled book features, with the touch whether or not the spec lists it."""
+    features = dict.fromkeys(spec.book + TOUCH)
+    return fill_gaps(quote_bars(quotes, session, list(features)), days, session)
+
+
+def _with_orders(
+    buckets: DataFrame, events: DataFrame, session: Timetable, spec: FeatureSpec
+) -> DataFrame:
+    rows = with_order_flow(buckets, events, session, spec, [feature.name for feature in TOUCH])
+    present = set(rows.columns)
+    return rows.selectExpr(*session.bucket_keys, *(name for name in spec.names if name in present))
+
+
 def order_book_features(
     quotes: DataFrame,
     order_events: DataFrame,
@@ -39,8 +53,7 @@ def order_book_features(
     quotes = select_days(conform(quotes, "quotes"), symbols, dates)
     events = select_days(conform(order_events, "order_events"), symbols, dates)
     days = symbol_days(quotes, events) if days is None else days
-    book = fill_gaps(quote_bars(quotes, session, spec.book), days, session)
-    return attach_bars(book, order_bars(events, quotes, session, spec), session)
+    return _with_orders(_book(quotes, days, session, spec), events, session, spec)
 
 
 def trade_features(
@@ -70,6 +83,6 @@ def feature_table(
 ) -> DataFrame:
     """Book, order-flow and trade features side by side, by default for every day with a tick."""
     days = ticks.days() if days is None else days
-    book_and_orders = order_book_features(ticks.quotes, ticks.order_events, session, spec, days=days)
-    trades = trade_bars(conform(ticks.trades, "trades"), session, spec.trades)
-    return attach_bars(book_and_orders, trades, session)
+    trades = trade_bars(ticks.trades, session, spec.trades)
+    buckets = attach_bars(_book(ticks.quotes, days, session, spec), trades, session)
+    return _with_orders(buckets, ticks.order_events, session, spec)

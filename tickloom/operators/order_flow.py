@@ -13,6 +13,7 @@ from tickloom.functions.prices import is_priced
 from tickloom.operators.grid import attach_bars
 from tickloom.operators.quotes import touch_prices
 from tickloom.sessions import REGULAR_SESSION, Timetable
+from tickloom.sources.schemas import BUCKET
 
 
 def venue_orders(events: DataFrame, venue: str = orders.LISTING_VENUE) -> DataFrame:
@@ -40,7 +41,7 @@ def filter_near_touch(
 def session_orders(
     events: DataFrame, session: Timetable = REGULAR_SESSION, venue: str = orders.LISTING_VENUE
 ) -> DataFrame:
-    """``venue_orders`` in the session, with ``timed``, ``order_type``, ``number`` and ``volume``."""
+    """The session's ``venue_orders``, with their bucket, type, ``number`` (1) and ``volume``."""
     return session.assign(venue_orders(events, venue)).withColumns(
         {"order_type": orders.order_type(), "number": F.lit(1), "volume": F.abs("book_change")}
     )
@@ -86,30 +87,46 @@ def _conditional_sum(feature: OrderFlow) -> Column:
 def sum_order_flow(
     flow: DataFrame,
     features: Sequence[OrderFlow],
-    session: Timetable = REGULAR_SESSION,
+    by: Sequence[str] = BUCKET,
+    *,
+    distance: Column | None = None,
     tick_size: float = orders.TICK_SIZE,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
-    """All ``features`` per bucket in one aggregate; each is null where nothing matches.
+    """All ``features`` of each group in one aggregate; each is null where nothing matches.
 
-    ``flow`` holds events or price levels, with ``maxbid`` and ``minask`` if a feature has a band.
+    ``flow`` holds events or price levels. Features with a band need their ``touch_distance``.
+    The ``carried`` columns, which must be constant within a group, are kept.
     """
-    flags = {f"is_{name}": F.col("order_type") == name for name in orders.ORDER_TYPES}
-    flags |= {f"is_{name}": F.col("side") == name for name in orders.SIDES}
-    bands = sorted({feature.band for feature in features} - {None})
-    if bands:
-        flow = flow.withColumn("distance", orders.touch_distance())
-        flags |= {f"within_{n}": orders.within_band(F.col("distance"), n, tick_size) for n in bands}
-    sums = map(_conditional_sum, features)
-    return flow.withColumns(flags).groupBy(*session.bucket_keys).agg(*sums)
+    flags = {f"is_{name}": F.expr(f"order_type = '{name}'") for name in orders.ORDER_TYPES}
+    flags |= {f"is_{name}": F.expr(f"side = '{name}'") for name in orders.SIDES}
+    for band in sorted({feature.band for feature in features} - {None}):
+        flags[f"within_{band}"] = orders.within_band(distance, band, tick_size)
+    kept = [F.any_value(name).alias(name) for name in carried]
+    return flow.withColumns(flags).groupBy(*by).agg(*kept, *map(_conditional_sum, features))
 
 
-def order_bars(
+def with_order_flow(
+    buckets: DataFrame,
     events: DataFrame,
-    quotes: DataFrame,
     session: Timetable = REGULAR_SESSION,
     spec: FeatureSpec = STANDARD_FEATURES,
+    touch: Sequence[str] = ("maxbid", "minask"),
 ) -> DataFrame:
-    """Order features of every bucket that holds a priced event of the venue."""
+    """Add the order features to ``buckets``, one row each, whose ``touch`` columns set the bands.
+
+    The buckets' own columns ride through the aggregate as one struct. That spares a second pass
+    for the touch and a wide join, and Spark aggregates the join's sorted output as it streams by.
+    """
+    keys = session.bucket_keys
+    own = ", ".join(name for name in buckets.columns if name not in keys)
     levels = price_levels(session_orders(events, session, spec.venue), session)
-    measured = attach_bars(levels, touch_prices(quotes, session), session)
-    return sum_order_flow(measured, spec.orders, session, spec.tick_size)
+    sums = sum_order_flow(
+        attach_bars(buckets.selectExpr(*keys, f"struct({own}) AS own"), levels, session),
+        spec.orders,
+        keys,
+        distance=orders.touch_distance(*(f"own.{name}" for name in touch)),
+        tick_size=spec.tick_size,
+        carried=["own"],
+    )
+    return sums.selectExpr(*keys, "own.*", *(feature.name for feature in spec.orders))

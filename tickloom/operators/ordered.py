@@ -22,7 +22,7 @@ from tickloom.sources.schemas import DAY, TICK_ORDER
 MIN_SLICE_ROWS_SETTING = "spark.tickloom.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 20_000
 SLICES_PER_TASK_SETTING = "spark.tickloom.slicesPerTask"
-DEFAULT_SLICES_PER_TASK = 4
+DEFAULT_SLICES_PER_TASK = 2
 
 # There are never more cuts than this, which bounds both tables that get broadcast.
 MAX_CUTS = 65_536

@@ -5,56 +5,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import EXCHANGE_ZONE, is_weekday, local_clock, truncate
+from tickloom.functions.clock import EXCHANGE_ZONE, local_clock
 from tickloom.functions.ticks import is_late
 from tickloom.operators import backfill, layouts, requests
-from tickloom.operators.calendar import preset_dates, with_business_days
-from tickloom.operators.store_reports import content_checks, describe_store, load_requests
-from tickloom.runtime import checkpoint, new_folder
-from tickloom.sessions import REGULAR_SESSION, UNIT_SECONDS, TradingSession
+from tickloom.operators.calendar import with_business_days
+from tickloom.operators.store_reports import CHECKS, describe_days, describe_minutes, load_requests
+from tickloom.plans.inputs import market_calendar
+from tickloom.runtime import new_folder
+from tickloom.sessions import REGULAR_SESSION, TradingSession
 from tickloom.sources.feature_store import STORED_DAY, FeatureStore
 from tickloom.sources.files import store_and_read
 from tickloom.sources.schemas import DAY
 from tickloom.sources.tables import Ticks, read_table
 
 MARKET_DATASET = "market"
-CHECKS = ("buckets", "filled_values", "abs_sum")
+TICK_DAYS_DATASET = "tick-days"
 
 
-def _store(spark: SparkSession, output: str | None) -> FeatureStore:
-    return FeatureStore(spark, output or new_folder(spark, "features"))
+def _open(spark: SparkSession, data_dir: str, output: str | None) -> tuple[FeatureStore, Ticks]:
+    store = FeatureStore(spark, output or new_folder(spark, "features"))
+    return store, Ticks.from_folder(spark, data_dir)
 
 
-def market_dates(ticks: Ticks) -> list[str]:
-    """The business days of the one-week preset, and every weekday that has a tick."""
-    ticked = ticks.days().where(is_weekday(F.col("date_string"))).agg(F.collect_set("date_string"))
-    return sorted({*preset_dates("1wk"), *ticked.first()[0]})
-
-
-def _backfill_market(
-    spark: SparkSession, data_dir: str, output: str | None, session: TradingSession = REGULAR_SESSION
+def _fill_market(
+    store: FeatureStore, ticks: Ticks, session: TradingSession = REGULAR_SESSION
 ) -> FeatureStore:
-    ticks, store = Ticks.from_folder(spark, data_dir), _store(spark, output)
-    backfill.backfill(store, ticks, MARKET_DATASET, dates=market_dates(ticks), session=session)
+    backfill.store_dataset(store, ticks, MARKET_DATASET, market_calendar(ticks), session)
     return store
 
 
-def _store_tick_days(ticks: Ticks, store: FeatureStore, session: TradingSession) -> DataFrame:
-    wanted = checkpoint(ticks.days().withColumn("session", F.lit(session.name)))
-    backfill.store_days(store, ticks, backfill.missing_days(store, wanted), [session])
-    return wanted
+def _report(store: FeatureStore, dataset: str, *columns: str) -> DataFrame:
+    described = describe_days(store, store.dataset_days(dataset))
+    return described.select(*DAY, "family", *columns, *CHECKS)
 
 
 def business_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's calendar: the weekdays from its first tick date to its last, holidays included."""
-    spans = Ticks.from_folder(spark, data_dir).days().groupBy("symbol")
-    spans = spans.agg(F.min("date_string").alias("first"), F.max("date_string").alias("last"))
+    """Each symbol's weekdays from its first tick date to its last, holidays included."""
+    days = Ticks.from_folder(spark, data_dir).days().groupBy("symbol")
+    spans = days.agg(F.min("date_string").alias("first"), F.max("date_string").alias("last"))
     return with_business_days(spans, F.col("first"), F.col("last")).drop("first", "last")
 
 
 def dataset_manifest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each valid request's business days, and the invalid requests with their reason."""
-    log, folder = read_table(spark, data_dir, "dataset_requests"), output or new_folder(spark, "requests")
+    log = read_table(spark, data_dir, "dataset_requests")
+    folder = output or new_folder(spark, "requests")
     requests.rejected_requests(log).write.parquet(f"{folder}/rejected_requests")
     listed = requests.with_listed_dates(requests.valid_requests(log))
     columns = ("request_id", "day_idx", "date_string", *requests.SERIES)
@@ -75,43 +70,44 @@ def session_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store both families for every symbol-day with a tick, and describe what was stored."""
-    store = _store(spark, output)
-    _store_tick_days(Ticks.from_folder(spark, data_dir), store, REGULAR_SESSION)
-    return describe_store(store).select(*DAY, "family", *CHECKS)
+    store, ticks = _open(spark, data_dir, output)
+    backfill.store_dataset(store, ticks, TICK_DAYS_DATASET, ticks.days())
+    return _report(store, TICK_DAYS_DATASET)
 
 
 def feature_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Backfill all symbols over ``market_dates``, and describe each stored day and family."""
-    return describe_store(_backfill_market(spark, data_dir, output)).select(*DAY, "family", *CHECKS)
+    """Backfill all symbols over the market's weekdays, and describe each stored day and family."""
+    return _report(_fill_market(*_open(spark, data_dir, output)), MARKET_DATASET)
 
 
-def incremental_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Backfill the first week, then extend it to ``market_dates``, computing only the new days."""
-    ticks, store = Ticks.from_folder(spark, data_dir), _store(spark, output)
+def incremental_backfill(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Backfill the first week, then extend it to all weekdays, computing only the new days."""
+    store, ticks = _open(spark, data_dir, output)
     backfill.backfill(store, ticks, MARKET_DATASET, preset="1wk")
-    backfill.backfill(store, ticks, MARKET_DATASET, dates=market_dates(ticks))
-    return describe_store(store).select(*DAY, "family", "written_by", *CHECKS)
+    return _report(_fill_market(store, ticks), MARKET_DATASET, "written_by")
 
 
 def feature_backfill_overwrite(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Backfill from the ticks that came on time, then redo only the days that late ticks belong to."""
-    ticks, store = Ticks.from_folder(spark, data_dir), _store(spark, output)
-    wanted = backfill.calendar_days(ticks, market_dates(ticks), REGULAR_SESSION)
+    """Backfill from the ticks that came on time, then redo only the days with late ticks."""
+    store, ticks = _open(spark, data_dir, output)
     on_time = ticks.transform(lambda table: table.where(~is_late()))
-    backfill.store_dataset(store, on_time, MARKET_DATASET, wanted, [REGULAR_SESSION])
+    backfill.store_dataset(store, on_time, MARKET_DATASET, market_calendar(ticks))
     backfill.refresh_late_days(store, ticks)
-    return describe_store(store).select(*DAY, "family", "written_by", *CHECKS)
+    return _report(store, MARKET_DATASET, "written_by")
 
 
 def requested_datasets_backfill(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Serve the whole request log from one store, and describe each stored day and family."""
-    log, store = read_table(spark, data_dir, "dataset_requests"), _store(spark, output)
-    backfill.serve_requests(store, Ticks.from_folder(spark, data_dir), log)
-    stored = describe_store(store).join(requests.requested_days(log), STORED_DAY)
+    store, ticks = _open(spark, data_dir, output)
+    log = read_table(spark, data_dir, "dataset_requests")
+    backfill.serve_requests(store, ticks, log)
+    stored = describe_days(store).join(requests.requested_days(log), STORED_DAY)
     return stored.select(*requests.SERIES, "date_string", "family", *CHECKS)
 
 
@@ -119,30 +115,20 @@ def second_features_backfill(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store the features of every second from 10:00 to 11:00, and describe them by minute."""
-    store, session = _store(spark, output), TradingSession.preset("1h", "SECOND")
-    days = _store_tick_days(Ticks.from_folder(spark, data_dir), store, session)
-    buckets, *contents = content_checks(store.spec.features)
-    minute = truncate("timed", UNIT_SECONDS["MINUTE"]).alias("timed")
-    return (
-        store.read_both(days)
-        .groupBy(*DAY, minute)
-        .agg(
-            buckets,
-            F.count("orders_number_all_all").alias("order_seconds"),
-            F.count("trades_count").alias("trade_seconds"),
-            *contents,
-        )
-    )
+    store, ticks = _open(spark, data_dir, output)
+    session = TradingSession.preset("1h", "SECOND")
+    backfill.store_dataset(store, ticks, TICK_DAYS_DATASET, ticks.days(), session)
+    return describe_minutes(store, store.dataset_days(TICK_DAYS_DATASET, session)).drop("session")
 
 
 def feature_tensor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load what ``feature_backfill`` stores as a day by minute by feature array per symbol."""
-    store = _backfill_market(spark, data_dir, output)
+    store = _fill_market(*_open(spark, data_dir, output))
     vectors = layouts.feature_vectors(store.load(MARKET_DATASET))
     return layouts.feature_tensor(vectors, store.dataset_days(MARKET_DATASET))
 
 
 def read_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load each request from a store of the one-hour session, refusing those that lack a day."""
-    store = _backfill_market(spark, data_dir, output, TradingSession.preset("1h"))
+    store = _fill_market(*_open(spark, data_dir, output), TradingSession.preset("1h"))
     return load_requests(store, read_table(spark, data_dir, "dataset_requests"))

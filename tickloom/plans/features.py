@@ -11,7 +11,7 @@ from tickloom.catalog import STANDARD_FEATURES, FeatureSpec, Statistic
 from tickloom.functions.vectors import pack
 from tickloom.learning import feature_stats
 from tickloom.operators import features, grid, layouts, quotes
-from tickloom.operators.order_flow import order_bars, session_orders, sum_order_flow
+from tickloom.operators.order_flow import session_orders, sum_order_flow, with_order_flow
 from tickloom.operators.trades import trade_bars
 from tickloom.sessions import REGULAR_SESSION, TradingSession
 from tickloom.sources.schemas import BUCKET
@@ -73,9 +73,9 @@ def order_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_flow_near_touch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 72 order counts and volumes near the best prices of every minute with an event."""
-    events, table = read_tables(spark, data_dir, "order_events", "quotes")
-    return order_bars(events, table, REGULAR_SESSION, FeatureSpec(order_totals=()))
+    """The 72 order counts and volumes near ``touch_prices``, beside those prices."""
+    events, spec = read_table(spark, data_dir, "order_events"), FeatureSpec(order_totals=())
+    return with_order_flow(touch_prices(spark, data_dir), events, REGULAR_SESSION, spec)
 
 
 def trade_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +130,8 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def day_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every symbol-day as one matrix of 391 minutes by 149 features."""
     ticks = Ticks.from_folder(spark, data_dir)
-    return layouts.day_sequences(layouts.feature_vectors(features.feature_table(ticks)), ticks.days())
+    vectors = layouts.feature_vectors(features.feature_table(ticks))
+    return layouts.day_sequences(vectors, ticks.days())
 
 
 def hourly_features_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +142,8 @@ def hourly_features_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position, family, name and label of each feature, and how many minutes have a value."""
-    return feature_stats.catalog_coverage(features.feature_table(Ticks.from_folder(spark, data_dir)))
+    table = features.feature_table(Ticks.from_folder(spark, data_dir))
+    return feature_stats.catalog_coverage(table)
 
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,39 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.catalog import STANDARD_FEATURES
 from tickloom.learning import diagnostics, feature_stats, inference
 from tickloom.learning.history import similar_history
-from tickloom.learning.matrices import Blocks
-from tickloom.learning.models import network_from_table
 from tickloom.learning.neighbors import nearest_other_symbol
-from tickloom.learning.network import Network
 from tickloom.learning.regimes import find_regimes
-from tickloom.learning.scaling import ModelInputs, Scaling
+from tickloom.learning.scaling import Scaling
 from tickloom.plans.features import feature_vectors
+from tickloom.plans.inputs import daily_states, scaled_features, stored_network
 from tickloom.runtime import new_folder
 from tickloom.sources.tables import read_table
 
 
-def scaled_features(spark: SparkSession, data_dir: str) -> ModelInputs:
-    """The filled and scaled features of every session minute."""
-    return ModelInputs.fit(feature_vectors(spark, data_dir))
-
-
-def stored_network(spark: SparkSession, data_dir: str, model_name: str) -> Network:
-    """A network from ``model_weights``, checked against the number of standard features."""
-    network = network_from_table(read_table(spark, data_dir, "model_weights"), model_name)
-    inference.check_width(network, len(STANDARD_FEATURES.features))
-    return network
-
-
-def daily_states(spark: SparkSession, data_dir: str) -> Blocks:
-    """The states of ``ae_encode``, packed by symbol-day."""
-    network = stored_network(spark, data_dir, "ae")
-    states = inference.encode(scaled_features(spark, data_dir).rows, network)
-    return Blocks.by_day(states, "z", network.shape.latent)
-
-
 def model_inputs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every minute's features filled and scaled to [-1, 1]. The scaling is stored for reuse."""
     inputs = scaled_features(spark, data_dir)
@@ -76,7 +54,7 @@ def vae_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
 
 
 def vae_loss(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Every minute's sampled reconstruction error plus divergence from the prior, and their mean."""
+    """Every minute's sampled reconstruction error plus divergence from the prior."""
     network = stored_network(spark, data_dir, "vae")
     scored = inference.variational_loss(scaled_features(spark, data_dir).rows, network, seed)
     return inference.with_mean_loss(scored)
@@ -119,7 +97,8 @@ def generated_feature_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_past_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each minute of a symbol's latest day, the three most similar of its own history."""
-    return similar_history(daily_states(spark, data_dir))
+    network = stored_network(spark, data_dir, "ae")
+    return similar_history(daily_states(scaled_features(spark, data_dir), network))
 
 
 def approx_latent_neighbor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,2 +1,3 @@
-SELECT symbol, date_string, timed, pow(list_distance(x, y), 2) AS loss, avg(loss) OVER () AS mean_loss
+SELECT symbol, date_string, timed, pow(list_distance(x, y), 2) AS loss,
+       avg(loss) OVER () AS mean_loss
 FROM {{ae_reconstruction}}

@@ -8,8 +8,11 @@ WITH changes AS (
     GROUP BY ALL
 )
 SELECT symbol, date_string, timed,
-       coalesce(list(price ORDER BY price DESC) FILTER (size > 0 AND side = 'Buy'), [])[:5] AS bid_prices,
-       coalesce(list(size ORDER BY price DESC) FILTER (size > 0 AND side = 'Buy'), [])[:5] AS bid_sizes,
-       coalesce(list(price ORDER BY price) FILTER (size > 0 AND side = 'Sell'), [])[:5] AS ask_prices,
+       coalesce(list(price ORDER BY price DESC) FILTER (size > 0 AND side = 'Buy'), [])[:5]
+           AS bid_prices,
+       coalesce(list(size ORDER BY price DESC) FILTER (size > 0 AND side = 'Buy'), [])[:5]
+           AS bid_sizes,
+       coalesce(list(price ORDER BY price) FILTER (size > 0 AND side = 'Sell'), [])[:5]
+           AS ask_prices,
        coalesce(list(size ORDER BY price) FILTER (size > 0 AND side = 'Sell'), [])[:5] AS ask_sizes
 FROM levels GROUP BY ALL

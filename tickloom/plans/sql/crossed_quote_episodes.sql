@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT DISTINCT *, coalesce(bid_price >= ask_price AND ask_price > 0, false) AS crossed FROM quotes
+    SELECT DISTINCT *, coalesce(bid_price >= ask_price AND ask_price > 0, false) AS crossed
+    FROM quotes
 ), runs AS (
     SELECT *, count(*) FILTER (NOT crossed) OVER day AS run, lead(time) OVER day AS next_time
     FROM marked WINDOW day AS (PARTITION BY symbol, date_string ORDER BY time, seq)

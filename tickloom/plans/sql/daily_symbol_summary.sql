@@ -2,7 +2,8 @@ WITH quoting AS (
     SELECT symbol, date_string, count(*) AS quoted, avg(ask_price - bid_price) AS mean_spread
     FROM quotes WHERE 0 < bid_price AND bid_price <= ask_price GROUP BY ALL
 ), flow AS (
-    SELECT symbol, date_string, count(*) AS ordered, count(*) FILTER (reason = 'Cancelled') AS cancelled
+    SELECT symbol, date_string, count(*) AS ordered,
+           count(*) FILTER (reason = 'Cancelled') AS cancelled
     FROM {{scan_order_events}} GROUP BY ALL
 ), trading AS (
     SELECT symbol, date_string, count(*) AS traded, sum(quantity)::BIGINT AS shares,

@@ -6,6 +6,7 @@ decoding AS MATERIALIZED (
            [tanh(u.bias + list_inner_product(u.weights, z)) FOR u IN dec_hidden] AS g
     FROM usable, nets
 )
-SELECT point_id, model_name, list(tanh(bias + list_inner_product(weights, g)) ORDER BY unit_idx) AS y
+SELECT point_id, model_name,
+       list(tanh(bias + list_inner_product(weights, g)) ORDER BY unit_idx) AS y
 FROM decoding JOIN model_weights USING (model_name) WHERE layer = 'dec_out'
 GROUP BY ALL

@@ -5,5 +5,6 @@ minutes AS (
     FROM returns GROUP BY ALL
 )
 SELECT symbol, date_string, timed, trade_count,
-       list_reduce(squares[1:last_row], lambda v, r2: coalesce(0.94 * v + 0.06 * r2, r2)) AS variance
+       list_reduce(squares[1:last_row], lambda v, r2: coalesce(0.94 * v + 0.06 * r2, r2))
+           AS variance
 FROM minutes JOIN days USING (symbol, date_string)

@@ -4,8 +4,10 @@ WITH statistics(part, family, aggregates, columns) AS (VALUES
         ['bid_price', 'ask_price', 'spread', 'mid_price', 'weighted_price']),
     (2, 'book', ['sum'], ['mid_price_diff2', 'weighted_price_diff2']),
     (3, 'book', ['mean', 'stddev'],
-        ['mid_price_diff2', 'mid_price_logreturn', 'weighted_price_diff2', 'weighted_price_logreturn']),
-    (9, 'trades', ['mean', 'stddev', 'min', 'max'], ['quantity', 'price', 'price_diff2', 'logreturn']),
+        ['mid_price_diff2', 'mid_price_logreturn',
+         'weighted_price_diff2', 'weighted_price_logreturn']),
+    (9, 'trades', ['mean', 'stddev', 'min', 'max'],
+        ['quantity', 'price', 'price_diff2', 'logreturn']),
     (10, 'trades', ['sum'], ['price_diff2']),
     (11, 'trades', ['vol_weighted'], ['price', 'price_diff2', 'logreturn'])
 ), singles(part, family, name, label) AS (VALUES

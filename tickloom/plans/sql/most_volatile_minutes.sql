@@ -4,7 +4,8 @@ WITH minutes AS (
     FROM {{trade_changes}} GROUP BY ALL
 )
 SELECT date_string,
-       (row_number() OVER (PARTITION BY date_string ORDER BY round(variance, 12) DESC, symbol, timed))::INT
+       (row_number() OVER (PARTITION BY date_string
+           ORDER BY round(variance, 12) DESC, symbol, timed))::INT
            AS rank_no,
        symbol, timed, variance, trade_count
 FROM minutes SEMI JOIN {{session_minutes}} USING (symbol, date_string, timed)

@@ -1,5 +1,7 @@
-PIVOT (
-    WITH series AS {{regular_series}}
-    SELECT symbol, date_string, timed, name, value FROM {{series_order_cells}} WHERE band >= 0
-) ON name IN (SELECT name FROM {{feature_names}} WHERE band >= 0 ORDER BY feature_idx)
-USING max(value)
+WITH series AS {{regular_series}},
+flow AS (
+    PIVOT (SELECT symbol, date_string, timed, name, value FROM {{series_order_cells}})
+    ON name IN (SELECT name FROM {{feature_names}} WHERE band >= 0 ORDER BY feature_idx)
+    USING max(value)
+)
+SELECT * FROM {{touch_prices}} LEFT JOIN flow USING (symbol, date_string, timed)

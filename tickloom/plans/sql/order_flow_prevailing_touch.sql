@@ -1,7 +1,8 @@
 WITH events AS (
     SELECT e.symbol, e.date_string, e.timed, q.mid, coalesce(abs(book_change), 0) AS volume,
            CASE side WHEN 'Buy' THEN bid_price::DECIMAL(30, 6) - price::DECIMAL(30, 6)
-                     WHEN 'Sell' THEN price::DECIMAL(30, 6) - ask_price::DECIMAL(30, 6) END AS behind
+                     WHEN 'Sell' THEN price::DECIMAL(30, 6) - ask_price::DECIMAL(30, 6) END
+                         AS behind
     FROM {{scan_order_events}} e
     ASOF LEFT JOIN {{standing_quotes}} q
         ON e.symbol = q.symbol AND e.date_string = q.date_string AND e.time > q.time

@@ -1,5 +1,6 @@
 WITH unquoted AS (
-    SELECT *, time_idx - row_number() OVER (PARTITION BY symbol, date_string ORDER BY time_idx) AS run
+    SELECT *, time_idx - row_number() OVER (PARTITION BY symbol, date_string ORDER BY time_idx)
+               AS run
     FROM {{session_minutes}} ANTI JOIN {{scan_quotes}} USING (symbol, date_string, timed)
 )
 SELECT symbol, date_string, min(timed) AS gap_start, count(*) AS minute_count,

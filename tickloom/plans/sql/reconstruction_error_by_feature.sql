@@ -1,4 +1,5 @@
-SELECT feature_idx, name, avg(y - x) AS mean_error, avg(pow(y - x, 2)) AS mse, var_pop(x) AS variance,
+SELECT feature_idx, name, avg(y - x) AS mean_error, avg(pow(y - x, 2)) AS mse,
+       var_pop(x) AS variance,
        CASE WHEN min(x) < max(x) THEN 1 - mse / variance END AS explained
 FROM (SELECT unnest(range(149))::INT AS feature_idx, unnest(x) AS x, unnest(y) AS y
       FROM {{ae_reconstruction}})

@@ -1,5 +1,6 @@
 WITH errors AS (
-    SELECT symbol, date_string, timed, [pow(pair[1] - pair[2], 2) FOR pair IN list_zip(x, y)] AS squares
+    SELECT symbol, date_string, timed,
+           [pow(pair[1] - pair[2], 2) FOR pair IN list_zip(x, y)] AS squares
     FROM {{ae_reconstruction}}
 ), ranked AS (
     SELECT *, list_sum(squares) AS loss, list_max(squares) AS worst_error,

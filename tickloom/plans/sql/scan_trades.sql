@@ -1,2 +1,3 @@
-SELECT * EXCLUDE (load_date, trade_size), trade_size AS quantity, date_trunc('minute', time) AS timed
+SELECT * EXCLUDE (load_date, trade_size), trade_size AS quantity,
+       date_trunc('minute', time) AS timed
 FROM trades WHERE price > 0

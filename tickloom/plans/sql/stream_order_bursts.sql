@@ -1,9 +1,11 @@
 WITH gaps AS (
-    SELECT *, epoch_us(time) - lag(epoch_us(time)) OVER (PARTITION BY symbol, date_string ORDER BY time)
+    SELECT *, epoch_us(time) - lag(epoch_us(time)) OVER (PARTITION BY symbol, date_string ORDER BY time
+                   SELECT *, epoch_us(time) - lag(epoch_us(time)) OVER (PARTITION BY symbol, date_string ORDER BY time)
               AS gap
     FROM {{scan_order_events}}
 ), runs AS (
-    SELECT *, count(*) FILTER (gap > 2000000) OVER (PARTITION BY symbol, date_string ORDER BY time) AS run
+    SELECT *, count(*) FILTER (gap > 2000000) OVER (PARTITION BY symbol, date_string
+               ORDER BY time) AS run
     FROM gaps
 )
 SELECT symbol, date_string, min(time) AS started, max(time) AS ended, count(*) AS event_count,

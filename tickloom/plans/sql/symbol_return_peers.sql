@@ -1,5 +1,6 @@
 WITH closes AS (
-    SELECT symbol, date_string, epoch_us(time) // 900000000 AS slot, last(mid ORDER BY time) AS close
+    SELECT symbol, date_string, epoch_us(time) // 900000000 AS slot,
+           last(mid ORDER BY time) AS close
     FROM {{standing_quotes}} GROUP BY ALL
 ), returns AS (
     SELECT c.symbol, c.date_string, c.slot, ln(c.close / b.close) AS r
@@ -13,6 +14,7 @@ WITH closes AS (
     HAVING count(*) >= 20 AND stddev_samp(a.r) > 1e-7 AND stddev_samp(b.r) > 1e-7
 )
 SELECT symbol,
-       (row_number() OVER (PARTITION BY symbol ORDER BY round(correlation, 9) DESC, peer))::INT AS rank_no,
+       (row_number() OVER (PARTITION BY symbol ORDER BY round(correlation, 9) DESC, peer))::INT
+           AS rank_no,
        peer, shared, correlation
 FROM pairs QUALIFY rank_no <= 3

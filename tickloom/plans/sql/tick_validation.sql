@@ -9,7 +9,8 @@ WITH ticks AS (
                AND reason IN ('New Order', 'Changed', 'Cancelled', 'Filled', 'Partial Fill')
     FROM order_events
     UNION ALL
-    SELECT 'trades', symbol, date_string, time, seq, price > 0, trade_size > 0, false, true FROM trades
+    SELECT 'trades', symbol, date_string, time, seq, price > 0, trade_size > 0, false, true
+    FROM trades
 ), judged AS (
     SELECT table_name, date_string,
            CASE WHEN row_number() OVER (PARTITION BY table_name, symbol, date_string, seq) > 1

@@ -4,7 +4,8 @@ WITH parsed AS (
         THEN TRY_CAST(text AS TIMESTAMPTZ) END) AS bounds
     FROM time_slices
 ), checked AS (
-    SELECT *, CASE WHEN bounds[1] IS NULL OR (bound1 IS NOT NULL AND bounds[2] IS NULL) THEN 'bad_bound'
+    SELECT *, CASE WHEN bounds[1] IS NULL OR (bound1 IS NOT NULL AND bounds[2] IS NULL) THEN
+               'bad_bound'
                    WHEN bounds[2] <= bounds[1] THEN 'bad_range' ELSE 'ok' END AS status
     FROM parsed
 ), ticks AS (
@@ -13,7 +14,8 @@ WITH parsed AS (
     UNION ALL SELECT symbol, date_string, time, 'trade', trade_size FROM trades
 ), held AS (
     SELECT slice_id, kind, size FROM checked JOIN ticks USING (symbol, date_string)
-    WHERE CASE WHEN bound1 IS NULL THEN time < bounds[1] ELSE bounds[1] <= time AND time < bounds[2] END
+    WHERE CASE WHEN bound1 IS NULL THEN time < bounds[1]
+        ELSE bounds[1] <= time AND time < bounds[2] END
 )
 SELECT slice_id, status,
        CASE status WHEN 'ok' THEN count(*) FILTER (kind = 'quote') END AS quote_count,

@@ -1,7 +1,8 @@
 WITH due AS (
     SELECT *, time + to_seconds(horizon_seconds) AS due
     FROM {{trades_with_quotes}}
-    JOIN (SELECT DISTINCT symbol, date_string, seq, time FROM trades) USING (symbol, date_string, seq),
+    JOIN (SELECT DISTINCT symbol, date_string, seq, time FROM trades)
+        USING (symbol, date_string, seq),
     unnest([1, 60, 300]) horizons(horizon_seconds)
     WHERE mid_price IS NOT NULL AND direction <> 0 AND trade_size > 0
 )

@@ -6,7 +6,8 @@ instants AS (
          unnest([1, 10, 60, 300, 1800]) steps(step_seconds)
 ), moves AS (
     SELECT i.*,
-           mid - lag(mid) OVER (PARTITION BY i.symbol, i.date_string, step_seconds ORDER BY instant) AS move
+           mid - lag(mid) OVER (PARTITION BY i.symbol, i.date_string, step_seconds
+               ORDER BY instant) AS move
     FROM instants i
     ASOF LEFT JOIN standing q
         ON i.symbol = q.symbol AND i.date_string = q.date_string AND i.instant >= epoch_us(q.time)

@@ -12,7 +12,7 @@ from tickloom.catalog import STANDARD_FEATURES
 from tickloom.functions.vectors import pack
 from tickloom.learning.scaling import Scaling
 from tickloom.plans.features import feature_vectors
-from tickloom.plans.latent import stored_network
+from tickloom.plans.inputs import stored_network
 from tickloom.runtime import checkpoint, concurrently, new_folder
 from tickloom.sources.schemas import BUCKET, DAY, TICK_TABLES
 from tickloom.sources.tables import read_tables, union_all
@@ -38,7 +38,8 @@ def stream_tick_ingest(spark: SparkSession, data_dir: str, output: str | None =
     folder = output or new_folder(spark, "stream")
 
     def ingest(table: str) -> DataFrame:
-        stored = _replay(partial(TickIngest, feed=table), spark, data_dir, f"{folder}/{table}", table)
+        job = partial(TickIngest, feed=table)
+        stored = _replay(job, spark, data_dir, f"{folder}/{table}", table)
         return stored.select(F.lit(table).alias("table_name"), *DAY, "time", "load_date")
 
     return (
@@ -53,14 +54,19 @@ def stream_tick_ingest(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
-def stream_trade_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_trade_features(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The 21 trade features of every traded minute, kept current as trades arrive."""
     return _replay(features.TradeFeatureStream, spark, data_dir, output, "trades")
 
 
-def stream_book_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_book_features(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The 32 gap-filled book features of every minute, kept current as quotes arrive."""
-    return _replay(features.BookFeatureStream, spark, data_dir, output, "quotes").drop("source_timed")
+    rows = _replay(features.BookFeatureStream, spark, data_dir, output, "quotes")
+    return rows.drop("source_timed")
 
 
 def stream_order_flow(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -92,8 +98,11 @@ def stream_order_bursts(spark: SparkSession, data_dir: str, output: str | None =
     return _replay(monitors.OrderBurstStream, spark, data_dir, output, "order_events")
 
 
-def stream_latent_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_latent_scoring(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The latent state and loss of feature rows as they are stored, under a frozen autoencoder."""
-    network, vectors = stored_network(spark, data_dir, "ae"), checkpoint(feature_vectors(spark, data_dir))
+    network = stored_network(spark, data_dir, "ae")
+    vectors = checkpoint(feature_vectors(spark, data_dir))
     job = partial(LatentScoringStream, network=network, scaling=Scaling.fit(vectors))
     return replay(job, [vectors], output or new_folder(spark, "stream"), F.unix_seconds("timed"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickloom.functions.clock import EXCHANGE_ZONE, local_clock, truncate
 from tickloom.operators import order_flow

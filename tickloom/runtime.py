@@ -17,6 +17,23 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Settings that suit the library's jobs. None of them changes a result.
+SESSION_SETTINGS = {
+    # Wide feature plans compile to about a hundred classes, the size of the default cache. Keeping
+    # them, under names that do not depend on stage numbers, lets later jobs reuse compiled code.
+    "spark.sql.codegen.cache.maxEntries": "4096",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # The default, INT96, has no Parquet statistics, so filters on time could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording a call site for each column expression doubles the time to build a wide plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def session_builder(name: str = "tickloom") -> SparkSession.Builder:
+    """A session builder with ``SESSION_SETTINGS``. The library also works in any other session."""
+    return SparkSession.builder.appName(name).config(map=SESSION_SETTINGS)
+
 
 def parallelism(spark: SparkSession) -> int:
     """Tasks to spread a stage over: the configured shuffle width, else one per core.

@@ -46,6 +46,11 @@ class Timetable:
         """The columns that identify one bucket."""
         return [*self.keys, "timed"]
 
+    @property
+    def first_index(self) -> int:
+        """The first bucket that takes ticks."""
+        return 1 if self.displace_open else 0
+
     @property
     def _open_micros(self) -> str:
         clock = f"unix_date(cast(date_string AS date)) * {DAY_SECONDS}L + {self.opening_second}"
@@ -72,10 +77,9 @@ class Timetable:
 
     def assign(self, ticks: DataFrame) -> DataFrame:
         """Keep the ticks that fall in a bucket of their day; add its ``time_idx`` and ``timed``."""
-        first = 1 if self.displace_open else 0
         return (
             ticks.withColumn("time_idx", self.index())
-            .where(f"time_idx >= {first} AND time_idx <= {self.last_index}")
+            .where(f"time_idx BETWEEN {self.first_index} AND {self.last_index}")
             .withColumn("timed", self.start_of())
         )
 

@@ -44,7 +44,7 @@ class BatchTable:
 
     def _folders(self, before: int | None = None) -> dict[int, str]:
         folders = {}
-        for marker in sorted(matching_paths(self.spark, f"{self.path}/batch_id=*/*/_SUCCESS")):
+        for marker in sorted(matching_paths(self.spark, self.path, "batch_id=*/*/_SUCCESS")):
             batch_id = int(re.findall(r"batch_id=(\d+)", marker)[-1])
             if before is None or batch_id < before:
                 folders.setdefault(batch_id, marker.removesuffix("/_SUCCESS"))

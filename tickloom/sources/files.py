@@ -1,7 +1,8 @@
-"""Parquet folders on any file system that Spark can reach. Nothing here replaces or removes data."""
+"""Parquet folders on any file system that Spark can reach. Nothing here replaces any data."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,14 @@ from pyspark.sql.types import StructType
 Schema = StructType | str
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a Hadoop glob."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+def literal_path(path: str) -> str:
+    """``path`` escaped, because Spark and Hadoop take every path they read as a glob."""
+    return re.sub(r"([\[\]{}*?])", r"\\\1", path)
+
+
+def matching_paths(spark: SparkSession, folder: str, pattern: str = "") -> list[str]:
+    """The paths under ``folder`` that match a glob; without one, the folder if it exists."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{literal_path(folder)}/{pattern}")
     found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
     return [status.getPath().toString() for status in found or []]
 
@@ -21,8 +27,13 @@ def read_folders(
     spark: SparkSession, schema: Schema, root: str, folders: Sequence[str]
 ) -> DataFrame:
     """Scan some partition folders of the table at ``root``; no folders give an empty frame."""
-    reader = spark.read.schema(schema)
-    return reader.option("basePath", root).parquet(*folders) if folders else reader.parquet()
+    options = {"basePath": root} if folders else {}
+    return spark.read.schema(schema).options(**options).parquet(*map(literal_path, folders))
+
+
+def read_stored(spark: SparkSession, schema: Schema, path: str) -> DataFrame:
+    """Scan the table at ``path``, which must exist."""
+    return read_folders(spark, schema, path, [path])
 
 
 def read_if_present(spark: SparkSession, schema: Schema, path: str) -> DataFrame:
@@ -41,7 +52,7 @@ def write_clustered(
     rows: DataFrame,
     path: str,
     partition_by: Sequence[str] = ("date_string",),
-    sort_by: Sequence[str] = ("symbol",),
+    sort_by: Sequence[str] = ("symbol", "timed"),
 ) -> None:
     """Write a new table with one folder per partition value and sorted rows in each file.
 
@@ -59,4 +70,4 @@ def store_and_read(rows: DataFrame, path: str, clustered: bool = False) -> DataF
         write_clustered(rows, path)
     else:
         rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return read_stored(rows.sparkSession, rows.schema, path).select(*rows.columns)

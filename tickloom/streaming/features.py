@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.catalog import STANDARD_FEATURES, Feature, FeatureSpec
+from tickloom.functions.orders import touch_distance
 from tickloom.functions.prices import is_priced
 from tickloom.functions.ticks import at_first_tick
 from tickloom.operators.grid import fill_gaps
@@ -18,9 +20,9 @@ from tickloom.operators.trades import trade_bars
 from tickloom.runtime import concurrently
 from tickloom.sessions import REGULAR_SESSION, TradingSession
 from tickloom.sources.batch_table import BatchTable
-from tickloom.sources.schemas import BUCKET, DAY, SCHEMAS, TICK_ORDER, conform
+from tickloom.sources.schemas import BUCKET, DAY, TICK_ORDER, conform
 from tickloom.sources.tables import select_days, union_all
-from tickloom.streaming.jobs import BUCKET_SCHEMA, TableJob, within_reach
+from tickloom.streaming.jobs import BUCKET_SCHEMA, TICK_SCHEMA, TableJob, in_reach_of
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -45,74 +47,98 @@ class FeatureJob(TableJob):
         self.session, self.spec = session, spec
         self.declare_tables()
 
+    @abstractmethod
     def declare_tables(self) -> None:
         """Set ``features`` and any other table of the job."""
-        raise NotImplementedError
 
     def result(self) -> DataFrame:
         return self.features.read()
 
-    def stale_ticks(self, ticks: BatchTable, batch_id: int, busy: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The stored ticks whose buckets a new batch may change, and their days.
-
-        A new tick changes its own bucket and, through the return of the tick before it, the latest
-        earlier bucket among the ``busy`` ones. Each day is redone from that ``earlier`` bucket on,
-        which for a feed that is on time is just its last few.
-        """
-        touched = ticks.batch(batch_id).groupBy(*DAY).agg(F.min(self.session.index()).alias("time_idx"))
-        touched = touched.select(*DAY, self.session.start_of().alias("first"))
-        days = Lookup.of(
-            touched.join(busy.select(*BUCKET), list(DAY), "left")
-            .groupBy(*DAY, "first")
-            .agg(F.expr("max(if(timed < first, timed, NULL)) AS earlier"))
-            .selectExpr(*DAY, "earlier", "coalesce(earlier, first) AS since"),
-            DAY,
+
+class ReturnFeatureJob(FeatureJob):
+    """A job whose features compare each tick with the next, in whichever batch that comes.
+
+    A new tick changes its own bucket and, through the return of the tick before it, the latest
+    earlier bucket that has a tick. The job stores its ticks and an index of their buckets, and
+    recomputes just those two from the stored ticks, with the bucket after them for its first tick.
+    """
+
+    def declare_ticks(self, values: str) -> None:
+        """Declare the tables of ticks, with the columns ``values``, and of their buckets."""
+        self.ticks = self.table("ticks", f"{TICK_SCHEMA}, timed timestamp, {values}")
+        self.buckets = self.table("buckets", BUCKET_SCHEMA)
+
+    def with_bucket(self, ticks: DataFrame) -> DataFrame:
+        """Add ``timed``, with one bucket for all ticks before the session and one for all after."""
+        before, after = self.session.first_index - 1, self.session.last_index + 1
+        bucket = self.session.start_of(f"least(greatest(time_idx, {before}), {after})")
+        return ticks.withColumn("time_idx", self.session.index()).withColumn("timed", bucket)
+
+    @abstractmethod
+    def recompute(self, ticks: DataFrame, buckets: DataFrame) -> DataFrame:
+        """The feature rows that follow from the ``changed`` ones among ``buckets``."""
+
+    def _affected_buckets(self, batch_id: int) -> DataFrame:
+        touched = self.buckets.batch(batch_id).withColumn("touched", F.lit(True))
+        (dates,) = touched.agg(F.collect_set("date_string")).first()
+        known = select_days(self.buckets.read(before=batch_id), dates=dates)
+        day = Window.partitionBy(*DAY).orderBy("timed")
+        return (
+            union_all([touched, known])
+            .repartition(*DAY)
+            .groupBy(*BUCKET)
+            .agg(F.max("touched").alias("touched"))
+            .withColumn("changed", F.col("touched") | F.lead("touched").over(day))
+            .withColumn("needed", F.col("changed") | F.lag("changed").over(day))
+            .withColumn("previous", F.lag("timed").over(day))
+            .where("needed")
         )
-        dates, since = days.rows.selectExpr("collect_set(date_string)", "unix_micros(min(since))").first()
-        recent = select_days(ticks.read(before=batch_id + 1), dates=dates)
-        recent = recent.where(F.col("time") >= F.timestamp_micros(F.lit(since or 0)))
-        return days.join(recent).where("time >= since").selectExpr(*ticks.columns), days.rows
 
-    def stored_on_dates_of(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The feature rows from before a batch, on the dates that it touches."""
-        dates = batch.agg(F.collect_set("date_string")).first()[0]
-        return select_days(self.features.read(before=batch_id), dates=dates)
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.ticks.write(batch, batch_id)
+        self.buckets.write(self.ticks.batch(batch_id).select(*BUCKET).distinct(), batch_id)
+        affected = Lookup.of(self._affected_buckets(batch_id), BUCKET)
+        stored = self.ticks.read(before=batch_id + 1).where(in_reach_of(affected.rows, "timed"))
+        ticks = affected.join(stored, "left_semi").drop("timed")
+        self.features.write(self.recompute(ticks, affected.rows), batch_id)
 
 
-class TradeFeatureStream(FeatureJob):
+class TradeFeatureStream(ReturnFeatureJob):
     """The trade features of every bucket that holds a priced trade."""
 
     def declare_tables(self) -> None:
-        self.ticks = self.table("ticks", SCHEMAS["trades"].toDDL())
+        self.declare_ticks("trade_size bigint, price double")
         self.features = self.table("features", _feature_schema(self.spec.trades), BUCKET)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return conform(feed, "trades").where(is_priced())
+        return self.with_bucket(conform(feed, "trades").where(is_priced()))
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.ticks.write(batch, batch_id)
-        trades, _ = self.stale_ticks(self.ticks, batch_id, self.stored_on_dates_of(batch, batch_id))
-        self.features.write(trade_bars(trades, self.session, self.spec.trades), batch_id)
+    def recompute(self, ticks: DataFrame, buckets: DataFrame) -> DataFrame:
+        bars = trade_bars(ticks, self.session, self.spec.trades)
+        return bars.join(buckets.where("changed"), list(BUCKET), "left_semi")
 
 
-class BookFeatureStream(FeatureJob):
-    """The gap-filled book features of every bucket, with the ``source_timed`` each is copied from."""
+class BookFeatureStream(ReturnFeatureJob):
+    """The gap-filled book features of every bucket, and the ``source_timed`` they come from."""
 
     def declare_tables(self) -> None:
-        self.ticks = self.table("ticks", SCHEMAS["quotes"].toDDL())
+        self.declare_ticks("bid_price double, bid_size bigint, ask_price double, ask_size bigint")
         schema = _feature_schema(self.spec.book, "source_timed timestamp")
         self.features = self.table("features", schema, BUCKET)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return conform(feed, "quotes")
+        return self.with_bucket(conform(feed, "quotes"))
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.ticks.write(batch, batch_id)
-        quoted = self.stored_on_dates_of(batch, batch_id).where("source_timed = timed")
-        quotes, days = self.stale_ticks(self.ticks, batch_id, quoted)
-        bars = quote_bars(quotes, self.session, self.spec.book).withColumn("source_timed", F.col("timed"))
-        filled = fill_gaps(bars, days.select(*DAY), self.session).join(days, list(DAY), "left")
-        self.features.write(filled.where("earlier IS NULL OR timed >= earlier"), batch_id)
+    def recompute(self, ticks: DataFrame, buckets: DataFrame) -> DataFrame:
+        bars = quote_bars(ticks, self.session, self.spec.book)
+        days = buckets.select(*DAY).distinct()
+        filled = fill_gaps(bars.withColumn("source_timed", F.col("timed")), days, self.session)
+        sources = buckets.withColumnRenamed("timed", "source_timed")
+        # Only the day's first quoted bucket is copied backwards, not just the first one at hand.
+        opens_day = F.coalesce(self.session.index("previous"), F.lit(-1)) < self.session.first_index
+        current = F.col("changed") & (F.expr("timed >= source_timed") | opens_day)
+        rows = filled.join(sources, [*DAY, "source_timed"], "left")
+        return rows.where(current | F.col("source_timed").isNull())
 
 
 class OrderFlowStream(FeatureJob):
@@ -134,7 +160,7 @@ class OrderFlowStream(FeatureJob):
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         flow = session_orders(conform(feed, "order_events"), self.session, self.spec.venue)
-        return sum_order_flow(flow, self.spec.order_totals, self.session)
+        return sum_order_flow(flow, self.spec.order_totals)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.features.write(batch, batch_id)
@@ -143,17 +169,17 @@ class OrderFlowStream(FeatureJob):
 class NearTouchStream(FeatureJob):
     """The order flow near the touch, for every bucket with both a quote and an order event.
 
-    A late quote can move a bucket's touch after its events were counted. So each batch is kept
-    reduced to price levels and first quotes, and the buckets it touches are summed again from those.
+    A late quote can move a bucket's touch after its events were counted. So each batch is kept,
+    reduced to price levels and first quotes, and the buckets it touches are summed anew from those.
     """
 
     _QUOTE = (*TICK_ORDER, "bid_price", "ask_price")
 
     def declare_tables(self) -> None:
         level = "order_type string, side string, price double, number bigint, volume bigint"
-        quote = "time timestamp, seq bigint, bid_price double, ask_price double"
+        quote = "timed timestamp, bid_price double, ask_price double"
         self.levels = self.table("levels", f"{BUCKET_SCHEMA}, {level}")
-        self.first_quotes = self.table("first_quotes", f"{BUCKET_SCHEMA}, {quote}")
+        self.first_quotes = self.table("first_quotes", f"{TICK_SCHEMA}, {quote}")
         schema = _feature_schema(self.spec.near_touch, "maxbid double", "minask double")
         self.features = self.table("features", schema, BUCKET)
 
@@ -165,15 +191,22 @@ class NearTouchStream(FeatureJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         is_quote = F.col("number").isNull()
         firsts = [at_first_tick(name).alias(name) for name in self._QUOTE]
-        reduced = [
-            (self.first_quotes, batch.where(is_quote).groupBy(*BUCKET).agg(*firsts)),
-            (self.levels, price_levels(batch.where(~is_quote), self.session)),
-        ]
-        concurrently(self.spark, lambda part: part[0].write(part[1], batch_id), reduced)
-
-        touched = union_all(table.batch(batch_id).select(*BUCKET) for table, _ in reduced)
-        quotes, levels = (within_reach(table.read(batch_id + 1), touched, "timed") for table, _ in reduced)
-        touch = opening_quotes(quotes, self.session).join(touched.distinct(), list(BUCKET), "left_semi")
-        measured = levels.join(touch, list(BUCKET))
-        sums = sum_order_flow(measured, self.spec.near_touch, self.session, self.spec.tick_size)
-        self.features.write(sums.join(touch, list(BUCKET)), batch_id)
+        tables = self.first_quotes, self.levels
+        reduced = (
+            batch.where(is_quote).groupBy(*BUCKET).agg(*firsts),
+            price_levels(batch.where(~is_quote), self.session),
+        )
+        concurrently(self.spark, lambda job: job[0].write(job[1], batch_id), zip(tables, reduced))
+
+        touched = union_all(table.batch(batch_id).select(*BUCKET) for table in tables)
+        in_reach = in_reach_of(touched, "timed")
+        quotes, levels = (table.read(before=batch_id + 1).where(in_reach) for table in tables)
+        touch = opening_quotes(quotes, self.session).join(touched.distinct(), list(BUCKET))
+        sums = sum_order_flow(
+            levels.join(touch, list(BUCKET)),
+            self.spec.near_touch,
+            distance=touch_distance(),
+            tick_size=self.spec.tick_size,
+            carried=("maxbid", "minask"),
+        )
+        self.features.write(sums, batch_id)

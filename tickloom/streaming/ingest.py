@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.sources.schemas import SCHEMAS, TICK_KEY, conform
-from tickloom.streaming.jobs import TableJob, within_reach
+from tickloom.streaming.jobs import TableJob, in_reach_of
 
 
 def unseen_ticks(batch: DataFrame, stored: DataFrame) -> DataFrame:
@@ -13,7 +13,7 @@ def unseen_ticks(batch: DataFrame, stored: DataFrame) -> DataFrame:
 
     Copies share their time, so only the stored ticks in the batch's time range are compared.
     """
-    known = within_reach(stored, batch, "time")
+    known = stored.where(in_reach_of(batch, "time"))
     return batch.dropDuplicates(list(TICK_KEY)).join(known, list(TICK_KEY), "left_anti")
 
 

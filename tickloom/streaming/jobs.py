@@ -7,16 +7,16 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.runtime import parallelism
 from tickloom.sources.batch_table import BatchTable
 from tickloom.sources.files import Schema
-from tickloom.sources.tables import select_days
 
 BUCKET_SCHEMA = "symbol string, date_string string, timed timestamp"
+TICK_SCHEMA = "symbol string, date_string string, time timestamp, seq bigint"
 
 _settings_lock = threading.Lock()
 
@@ -31,13 +31,13 @@ def read_feed(
     return reader.parquet(path)
 
 
-def within_reach(stored: DataFrame, batch: DataFrame, time: str) -> DataFrame:
-    """The stored rows on the batch's dates and in its range of ``time``, by pushed-down filters."""
+def in_reach_of(batch: DataFrame, time: str) -> Column:
+    """A filter, fit for pushing into a scan, for the batch's dates and its range of ``time``."""
     dates, first, last = batch.selectExpr(
         "collect_set(date_string)", f"unix_micros(min({time}))", f"unix_micros(max({time}))"
     ).first()
     span = F.col(time).between(*(F.timestamp_micros(F.lit(end or 0)) for end in (first, last)))
-    return select_days(stored, dates=dates).where(span)
+    return F.col("date_string").isin(dates) & span
 
 
 @contextmanager

@@ -15,9 +15,7 @@ from tickloom.runtime import checkpoint
 from tickloom.sources.schemas import DAY, conform
 from tickloom.sources.tables import select_days, union_all
 from tickloom.streaming.ingest import unseen_ticks
-from tickloom.streaming.jobs import TableJob, within_reach
-
-_TICK_SCHEMA = "symbol string, date_string string, time timestamp, seq bigint"
+from tickloom.streaming.jobs import TICK_SCHEMA, TableJob, in_reach_of
 
 
 class LatestQuoteStream(TableJob):
@@ -28,7 +26,7 @@ class LatestQuoteStream(TableJob):
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         sides = "bid_price double, bid_size bigint, ask_price double, ask_size bigint"
-        self.quotes = self.table("latest", f"{_TICK_SCHEMA}, {sides}", ["symbol"])
+        self.quotes = self.table("latest", f"{TICK_SCHEMA}, {sides}", ["symbol"])
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         # The struct begins with date, time and seq, so its maximum is the latest quote.
@@ -46,19 +44,21 @@ class LatestQuoteStream(TableJob):
 
 
 class SlidingVwapStream(TableJob):
-    """Count, volume and VWAP of distinct trades, in windows of ``minutes`` that start each minute."""
+    """Count, volume and VWAP of distinct trades over ``minutes``, starting at every minute."""
 
     _WINDOW = (*DAY, "window_start")
 
     def __init__(self, spark: SparkSession, root: str, minutes: int = 5) -> None:
         super().__init__(spark, root)
         self.minutes = minutes
-        self.trades = self.table("trades", f"{_TICK_SCHEMA}, trade_size bigint, price double")
-        totals = "window_start timestamp, trade_count bigint, volume bigint, value double"
-        self.windows = self.table("windows", f"symbol string, date_string string, {totals}", self._WINDOW)
+        self.trades = self.table("trades", f"{TICK_SCHEMA}, trade_size bigint, price double")
+        window = "symbol string, date_string string, window_start timestamp"
+        totals = "trade_count bigint, volume bigint, value double"
+        self.windows = self.table("windows", f"{window}, {totals}", self._WINDOW)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return conform(feed, "trades").where("price > 0 AND trade_size > 0").select(self.trades.columns)
+        trades = conform(feed, "trades").select(self.trades.columns)
+        return trades.where("price > 0 AND trade_size > 0")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.trades.write(unseen_ticks(batch, self.trades.read(before=batch_id)), batch_id)
@@ -69,7 +69,7 @@ class SlidingVwapStream(TableJob):
             .withColumn("window_start", F.col("window.start"))
             .drop("window")
         )
-        stored = within_reach(self.windows.read(before=batch_id), added, "window_start")
+        stored = self.windows.read(before=batch_id).where(in_reach_of(added, "window_start"))
         both = stored.join(added, list(self._WINDOW), "left_semi").unionByName(added)
         totals = both.groupBy(*self._WINDOW).agg(*sums("trade_count", "volume", "value"))
         self.windows.write(totals, batch_id)
@@ -116,7 +116,8 @@ class OrderBurstStream(TableJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         pieces = checkpoint(self._pieces(batch))
         gap = self.gap_seconds * MICROS
-        dates, first = pieces.selectExpr("collect_set(date_string)", "unix_micros(min(started))").first()
+        extent = pieces.selectExpr("collect_set(date_string)", "unix_micros(min(started))")
+        dates, first = extent.first()
         nearby = select_days(self.runs.read(before=batch_id), dates=dates).where(
             f"event_count > 0 AND unix_micros(ended) >= {(first or 0) - gap}"
         )

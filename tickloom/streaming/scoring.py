@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tickloom.learning.inference import check_width, reconstruct
 from tickloom.learning.network import Network
 from tickloom.learning.scaling import Scaling
+from tickloom.sources.files import read_stored
 from tickloom.sources.schemas import BUCKET
 from tickloom.streaming.jobs import BUCKET_SCHEMA, StreamJob
 
@@ -34,4 +35,4 @@ class LatentScoringStream(StreamJob):
 
     def result(self) -> DataFrame:
         schema = f"{BUCKET_SCHEMA}, z array<double>, loss double"
-        return self.spark.read.schema(schema).parquet(self.path).select(*BUCKET, "z", "loss")
+        return read_stored(self.spark, schema, self.path).select(*BUCKET, "z", "loss")
