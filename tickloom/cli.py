@@ -5,7 +5,6 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -13,9 +12,8 @@ from pyspark.sql import SparkSession
 from tickloom.catalog import FeatureSpec
 from tickloom.functions.clock import EXCHANGE_ZONE
 from tickloom.functions.orders import LISTING_VENUE, TICK_SIZE
-from tickloom.learning import inference, training
 from tickloom.learning.models import Model
-from tickloom.learning.scaling import ModelInputs
+from tickloom.learning.training import DEFAULT_SCHEDULE, Schedule
 from tickloom.operators.backfill import backfill, refresh_late_days
 from tickloom.operators.calendar import DATE_PRESETS, PRESET_START
 from tickloom.operators.features import feature_table
@@ -92,11 +90,10 @@ def _train(spark: SparkSession, options: Options) -> None:
     """Train an autoencoder on a stored dataset, and save it."""
     store = _store(spark, options)
     table = store.load(options.dataset, _session(options), options.symbols)
-    inputs = ModelInputs.fit(feature_vectors(table, store.spec), store.spec)
-    schedule = replace(training.DEFAULT_SCHEDULE, epochs=options.epochs, seed=options.seed)
-    blocks, centre = training.training_blocks(inputs), inputs.scaling.centre
-    trainer, scores = training.fit_autoencoder(blocks, centre, options.variational, schedule)
-    Model(trainer, inputs.scaling).save(spark, options.model)
+    vectors = feature_vectors(table, store.spec)
+    schedule = Schedule(epochs=options.epochs, seed=options.seed)
+    model, scores = Model.fit(vectors, store.spec, options.variational, schedule)
+    model.save(spark, options.model)
     print(f"rows: {scores.rows}, loss: {scores.losses[0]:.4f}, baseline: {scores.baseline:.4f}")
 
 
@@ -105,8 +102,7 @@ def _encode(spark: SparkSession, options: Options) -> None:
     store, model = _store(spark, options), Model.load(spark, options.model)
     model.check_features(store.spec)
     table = store.load(options.dataset, _session(options), options.symbols)
-    inputs = model.scaling.apply(feature_vectors(table, store.spec))
-    write_clustered(inference.reconstruct(inputs, model.network, "z", "loss"), options.output)
+    write_clustered(model.score(feature_vectors(table, store.spec)), options.output)
 
 
 def _generate(spark: SparkSession, options: Options) -> None:
@@ -171,7 +167,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add = command(_train, "store dataset model", settings, chosen)
     add("--variational", action="store_true")
-    add("--epochs", type=int, default=training.DEFAULT_SCHEDULE.epochs)
+    add("--epochs", type=int, default=DEFAULT_SCHEDULE.epochs)
     add("--seed", type=int, default=0)
 
     add = command(_generate, "model output")

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.vectors import name_at
 from tickloom.learning.inference import encode, reconstruct
+from tickloom.learning.matrices import sum_matrices
 from tickloom.learning.network import Network
 from tickloom.learning.scaling import ModelInputs
 from tickloom.operators.ordered import Ordered, running_sum
-from tickloom.runtime import checkpoint
+from tickloom.runtime import checkpoint, small_frame
 
 # Losses that agree to this many decimals are ranked by time; copied quiet buckets often do.
 TIE_DECIMALS = 6
@@ -31,22 +33,34 @@ def worst_buckets(inputs: ModelInputs, network: Network, top: int = 10) -> DataF
     )
 
 
+def _column_means(inputs: ModelInputs, measure: Callable[[np.ndarray], list]) -> np.ndarray:
+    """Over all rows, the mean of each matrix that ``measure`` derives from a batch of ``x``."""
+    total = sum_matrices(inputs.rows, "x", lambda x: np.array([m.sum(axis=0) for m in measure(x)]))
+    return total / inputs.count
+
+
 def error_by_feature(inputs: ModelInputs, network: Network) -> DataFrame:
     """Each feature's mean and squared reconstruction error, and its share of variance explained."""
-    moments = (
-        reconstruct(inputs.rows.select("x"), network, "x", "y")
-        .selectExpr("y", "posexplode(x) AS (feature_idx, value)")
-        .withColumn("error", F.expr("y[feature_idx] - value"))
-        .groupBy("feature_idx")
-        .agg(
-            F.expr("avg(error) AS mean_error"),
-            F.expr("avg(error * error) AS mse"),
-            F.expr("var_pop(value) AS variance"),
-        )
-    )
-    explained = F.expr("1 - try_divide(mse, variance) AS explained")
-    name = name_at(inputs.scaling.names).alias("name")
-    return moments.select("feature_idx", name, "mean_error", "mse", "variance", explained)
+    centre = inputs.scaling.centre
+
+    def errors(x: np.ndarray) -> list[np.ndarray]:
+        error = network.decode(network.encode(x)) - x
+        return [error, np.square(error), np.square(x - centre)]
+
+    mean_error, mse, variance = _column_means(inputs, errors).reshape(3, -1)
+    rows = [
+        {
+            "feature_idx": i,
+            "name": name,
+            "mean_error": mean_error[i],
+            "mse": mse[i],
+            "variance": variance[i],
+            "explained": 1 - mse[i] / variance[i] if variance[i] else None,
+        }
+        for i, name in enumerate(inputs.scaling.names)
+    ]
+    values = "mean_error double, mse double, variance double, explained double"
+    return small_frame(inputs.vectors.sparkSession, rows, f"feature_idx int, name string, {values}")
 
 
 def dimension_usage(inputs: ModelInputs, network: Network) -> DataFrame:
@@ -68,38 +82,34 @@ def dimension_usage(inputs: ModelInputs, network: Network) -> DataFrame:
     )
 
 
-def compare_distributions(real: DataFrame, generated: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Per feature, the moments of two sets of vectors ``x`` and their Kolmogorov-Smirnov distance.
+def compare_distributions(real: ModelInputs, generated: DataFrame) -> DataFrame:
+    """Per scaled feature, how the decoded vectors ``y`` of ``generated`` differ from real ones.
 
-    The distance is exact. Equal values are counted once, and the running totals over a feature's
-    values are an ``Ordered`` scan, so no task sorts a whole feature at scale.
+    Beside means and deviations it gives the exact Kolmogorov-Smirnov distance. Equal values are
+    counted once, and the running totals over a feature's values are an ``Ordered`` scan, so at
+    scale no task sorts a whole feature.
     """
-    sets = {"real": real, "generated": generated}
-    sizes = {name: rows.count() for name, rows in sets.items()}
-    cells = [
-        rows.selectExpr("posexplode(x) AS (feature_idx, value)", f"{name == 'real'} AS is_real")
-        for name, rows in sets.items()
-    ]
+    sizes = {"real": real.count, "generated": generated.count()}
+    made = generated.selectExpr("posexplode(y) AS (feature_idx, value)", "false AS is_real")
     values = checkpoint(
-        cells[0]
-        .union(cells[1])
+        made.union(real.cells.selectExpr("feature_idx", "value", "true"))
         .groupBy("feature_idx", "value")
         .agg(F.expr("count_if(is_real) AS real"), F.expr("count_if(NOT is_real) AS generated"))
     )
-    so_far = {f"{name}_so_far": running_sum(name) for name in sets}
+    so_far = {f"{name}_so_far": running_sum(name) for name in sizes}
     steps = Ordered.of(values, ["feature_idx"], ["value"]).with_columns(**so_far).rows
 
     shares = [f"try_divide({name}_so_far, {size})" for name, size in sizes.items()]
     means = steps.groupBy("feature_idx").agg(
-        *(F.expr(f"try_divide(sum({name} * value), sum({name})) AS {name}_mean") for name in sets),
+        *(F.expr(f"try_divide(sum({name} * value), sum({name})) AS {name}_mean") for name in sizes),
         F.expr(f"max(abs({shares[0]} - {shares[1]})) AS ks_distance"),
     )
-    squares = {name: f"sum({name} * pow(value - {name}_mean, 2))" for name in sets}
+    squares = {name: f"sum({name} * pow(value - {name}_mean, 2))" for name in sizes}
     # ``means`` has one row per feature, whatever the number of vectors.
     moments = (
         values.join(F.broadcast(means), "feature_idx")
         .groupBy(*means.columns)
-        .agg(*(F.expr(f"sqrt(try_divide({squares[n]}, sum({n}))) AS {n}_stddev") for n in sets))
+        .agg(*(F.expr(f"sqrt(try_divide({squares[n]}, sum({n}))) AS {n}_stddev") for n in sizes))
     )
     shown = ["real_mean", "generated_mean", "real_stddev", "generated_stddev", "ks_distance"]
-    return moments.select("feature_idx", name_at(names).alias("name"), *shown)
+    return moments.select("feature_idx", name_at(real.scaling.names).alias("name"), *shown)

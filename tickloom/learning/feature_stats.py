@@ -73,14 +73,10 @@ def feature_percentiles(
 
 def drift_by_date(inputs: ModelInputs) -> DataFrame:
     """How far each date's mean of a scaled feature lies from all earlier rows, in deviations."""
-    days = (
-        inputs.rows.selectExpr("date_string", "posexplode(x) AS (feature_idx, value)")
-        .groupBy("date_string", "feature_idx")
-        .agg(
-            F.expr("count(*) AS n"),
-            F.expr("avg(value) AS day_mean"),
-            F.expr("var_pop(value) AS day_variance"),
-        )
+    days = inputs.cells.groupBy("date_string", "feature_idx").agg(
+        F.expr("count(*) AS n"),
+        F.expr("avg(value) AS day_mean"),
+        F.expr("var_pop(value) AS day_variance"),
     )
     dates = Window.partitionBy("feature_idx").orderBy("date_string")
     earlier = dates.rowsBetween(Window.unboundedPreceding, -1)
@@ -137,7 +133,7 @@ def correlations(inputs: ModelInputs) -> DataFrame:
         for a, b in zip(*np.triu_indices(inputs.width, 1))
     ]
     schema = "idx_a int, idx_b int, name_a string, name_b string, correlation double"
-    return small_frame(inputs.rows.sparkSession, rows, schema)
+    return small_frame(inputs.vectors.sparkSession, rows, schema)
 
 
 def principal_components(inputs: ModelInputs, count: int = 64) -> DataFrame:
@@ -159,4 +155,4 @@ def principal_components(inputs: ModelInputs, count: int = 64) -> DataFrame:
         for i in range(min(count, inputs.width))
     ]
     schema = "component int, variance double, residual_loss double, loadings array<double>"
-    return small_frame(inputs.rows.sparkSession, rows, schema)
+    return small_frame(inputs.vectors.sparkSession, rows, schema)

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.learning.matrices import Batches, Blocks, squared_distances, unpack
+from tickloom.learning.matrices import Batches, Blocks, map_batches, squared_distances, unpack
 from tickloom.learning.network import squared_error
 from tickloom.sources.schemas import BUCKET, DAY
 
@@ -76,7 +76,7 @@ def similar_history(days: Blocks, top: int = 3) -> DataFrame:
         F.round("distance2", TIE_DECIMALS), "match_date", "match_timed"
     )
     return (
-        meetings.mapInArrow(match_days, _MATCH_SCHEMA)
+        map_batches(meetings, match_days, _MATCH_SCHEMA)
         .withColumn("rank_no", F.row_number().over(ranking))
         .where(F.col("rank_no") <= top)
         .select(*BUCKET, "rank_no", "match_date", "match_timed", "distance2")

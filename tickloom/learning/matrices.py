@@ -17,11 +17,16 @@ from tickloom.sources.schemas import BUCKET, DAY
 
 Batches = Iterator[pa.RecordBatch]
 Matrices = Iterator[np.ndarray]
+# A sum of arrays, which is the number 0 if there were none.
+Total = np.ndarray | int
 
 # The most partial results that are ever brought together in the application process.
 FAN_IN = 64
 MIN_TASK_ROWS = 2048
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 1 << 20
+
 
 def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Equally long arrays as the rows of a matrix; a null element becomes NaN."""
@@ -57,6 +62,20 @@ def extend_schema(frame: DataFrame, kept: Sequence[str], added: str) -> StructTy
     return StructType([frame.schema[name] for name in kept] + StructType.fromDDL(added).fields)
 
 
+def map_batches(
+    frame: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` in batches of about 1 MB, unless the session has chosen a size itself.
+
+    Spark's default makes 12 MB batches of feature vectors. Small ones stay in the CPU cache, and
+    their results fit the socket's buffer, so a worker is not left blocked in both directions.
+    """
+    settings = frame.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    return frame.mapInArrow(function, schema)
+
+
 def map_matrices(
     frame: DataFrame,
     inputs: Sequence[str],
@@ -77,30 +96,31 @@ def map_matrices(
             columns = [batch[name] for name in kept] + [to_column(results[name]) for name in added]
             yield pa.record_batch(columns, names=kept + added)
 
-    return frame.mapInArrow(apply, schema)
+    return map_batches(frame, apply, schema)
+
 
+def _one_vector_per_task(frame: DataFrame, measure: Callable[[Batches], Total]) -> DataFrame:
+    def emit(batches: Batches) -> Batches:
+        if isinstance(vector := measure(batches), np.ndarray):
+            yield pa.record_batch({"vector": [vector.astype(np.float64).tobytes()]})
 
-def _vector_batch(vector: np.ndarray | int) -> Batches:
-    if isinstance(vector, np.ndarray):
-        yield pa.record_batch({"vector": [vector.astype(np.float64).tobytes()]})
+    return map_batches(frame, emit, "vector binary")
 
 
-def _add_vectors(batches: Batches) -> np.ndarray | int:
+def _add_vectors(batches: Batches) -> Total:
     return sum(np.frombuffer(cell.as_buffer()) for batch in batches for cell in batch["vector"])
 
 
 def sum_partitions(
-    frame: DataFrame, measure: Callable[[Batches], np.ndarray | int], partitions: int
+    frame: DataFrame, measure: Callable[[Batches], Total], partitions: int
 ) -> np.ndarray:
-    """Add up one flat vector per partition. ``measure`` returns 0 for an empty one.
+    """Add up one flat vector per partition.
 
     Many partitions are first added in ``FAN_IN`` tasks, so the result stays small at any scale.
     """
-    partials = frame.mapInArrow(lambda batches: _vector_batch(measure(batches)), "vector binary")
+    partials = _one_vector_per_task(frame, measure)
     if partitions > FAN_IN:
-        partials = partials.repartition(FAN_IN).mapInArrow(
-            lambda batches: _vector_batch(_add_vectors(batches)), "vector binary"
-        )
+        partials = _one_vector_per_task(partials.repartition(FAN_IN), _add_vectors)
     vectors = [np.frombuffer(row.vector) for row in partials.collect()]
     if not vectors:
         raise ValueError("there are no rows to learn from")
@@ -112,7 +132,7 @@ def sum_matrices(
 ) -> np.ndarray:
     """In one pass, add up ``measure`` of every batch of the array ``column``, flattened."""
 
-    def partition_total(batches: Batches) -> np.ndarray | int:
+    def partition_total(batches: Batches) -> Total:
         return sum(measure(to_matrix(batch[column])) for batch in filter(len, batches))
 
     vectors = frame.select(column)
@@ -147,7 +167,7 @@ class Blocks:
 
         lottery = frame.select(F.xxhash64(*BUCKET).alias("lot"), column)
         mixed = lottery.repartition(partitions, "lot").sortWithinPartitions("lot").select(column)
-        return cls(checkpoint(mixed.mapInArrow(pack, "matrix binary")), width, partitions)
+        return cls(checkpoint(map_batches(mixed, pack, "matrix binary")), width, partitions)
 
     @classmethod
     def by_day(cls, frame: DataFrame, column: str, width: int) -> Blocks:
@@ -165,11 +185,11 @@ class Blocks:
         schema = extend_schema(frame, DAY, "times array<timestamp>, matrix binary")
         return cls(checkpoint(days.applyInArrow(pack, schema)), width, partitions)
 
-    def fold(self, measure: Callable[[Matrices], np.ndarray | int]) -> np.ndarray:
+    def fold(self, measure: Callable[[Matrices], Total]) -> np.ndarray:
         """In one pass, add up ``measure`` of each partition's matrices, flattened."""
         width = self.width
 
-        def partition_total(batches: Batches) -> np.ndarray | int:
+        def partition_total(batches: Batches) -> Total:
             return measure(unpack(cell, width) for batch in batches for cell in batch["matrix"])
 
         return sum_partitions(self.frame.select("matrix"), partition_total, self.partitions)

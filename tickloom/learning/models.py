@@ -1,8 +1,8 @@
 """Saving and loading models, and training that resumes from what it saved.
 
-A saved model is one Parquet row that holds the network, its optimiser state and the scaling with
-the feature order, so that none of them can be used without the others. Networks can also be
-exchanged as a weights table with one row per unit.
+A saved model is one Parquet row that holds the network and its optimiser state, as raw doubles, and
+the scaling with the feature order, so that none can be used without the others. Networks can also
+be exchanged as a readable weights table with one row per unit.
 """
 
 from __future__ import annotations
@@ -16,17 +16,26 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.catalog import FeatureSpec
-from tickloom.learning.inference import sample_prior
+from tickloom.catalog import STANDARD_FEATURES, FeatureSpec
+from tickloom.learning.inference import reconstruct, sample_prior
 from tickloom.learning.matrices import Blocks
 from tickloom.learning.network import Network, Shape
-from tickloom.learning.scaling import RANGES_COLUMN, Scaling
-from tickloom.learning.training import Trainer, evaluate, exact_step
+from tickloom.learning.scaling import RANGES_COLUMN, ModelInputs, Scaling
+from tickloom.learning.training import (
+    DEFAULT_SCHEDULE,
+    Schedule,
+    Scores,
+    Trainer,
+    evaluate,
+    exact_step,
+    fit_autoencoder,
+    training_blocks,
+)
 from tickloom.runtime import parallelism, small_frame
 from tickloom.sources.files import matching_paths, read_stored
 
 SHAPE_TYPE = "struct<inputs: int, hidden: int, latent: int, variational: boolean>"
-MODEL_SCHEMA = f"shape {SHAPE_TYPE}, rate double, state array<double>, {RANGES_COLUMN}"
+MODEL_SCHEMA = f"shape {SHAPE_TYPE}, rate double, state binary, {RANGES_COLUMN}"
 WEIGHTS_SCHEMA = "layer string, unit_idx int, bias double, weights array<double>"
 
 
@@ -41,6 +50,24 @@ class Model:
     def network(self) -> Network:
         return self.trainer.network
 
+    @classmethod
+    def fit(
+        cls,
+        vectors: DataFrame,
+        spec: FeatureSpec = STANDARD_FEATURES,
+        variational: bool = False,
+        schedule: Schedule = DEFAULT_SCHEDULE,
+    ) -> tuple[Model, Scores]:
+        """Scale feature vectors and train an autoencoder on them."""
+        inputs = ModelInputs.fit(vectors, spec)
+        blocks, centre = training_blocks(inputs), inputs.scaling.centre
+        trainer, scores = fit_autoencoder(blocks, centre, variational, schedule)
+        return cls(trainer, inputs.scaling), scores
+
+    def score(self, vectors: DataFrame) -> DataFrame:
+        """Replace ``features`` by the latent state ``z`` and the reconstruction ``loss``."""
+        return reconstruct(self.scaling.apply(vectors), self.network, "z", "loss")
+
     def check_features(self, spec: FeatureSpec) -> None:
         """Refuse features other than those the model was trained on, or in another order."""
         if spec.names != self.scaling.names:
@@ -57,7 +84,7 @@ class Model:
         row = {
             "shape": asdict(self.network.shape),
             "rate": self.trainer.rate,
-            "state": self.trainer.state(),
+            "state": self.trainer.state().tobytes(),
             "ranges": self.scaling.ranges,
         }
         small_frame(spark, [row], MODEL_SCHEMA).write.parquet(path)
@@ -73,7 +100,7 @@ class Model:
         shape = Shape(**row["shape"].asDict())
         blank = Trainer.start(Network(shape, np.zeros(shape.size)), row["rate"])
         scaling = Scaling([span.asDict() for span in row["ranges"]])
-        return cls(blank.with_state(np.array(row["state"])), scaling)
+        return cls(blank.with_state(np.frombuffer(row["state"])), scaling)
 
 
 def weights_table(spark: SparkSession, network: Network) -> DataFrame:

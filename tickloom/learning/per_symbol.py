@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.catalog import STANDARD_FEATURES, FeatureSpec
-from tickloom.learning.matrices import Batches, to_matrix, unpack
+from tickloom.learning.matrices import Batches, map_batches, to_matrix, unpack
 from tickloom.learning.network import Network, Shape, squared_error
-from tickloom.learning.scaling import feature_ranges, scale
+from tickloom.learning.scaling import Scaling, feature_ranges
 from tickloom.learning.training import DEFAULT_SCHEDULE, LEARNING_RATE, Schedule, Trainer, chunks
 from tickloom.operators.lookups import Lookup
 from tickloom.runtime import checkpoint, parallelism
@@ -29,27 +29,37 @@ SHARD = ["symbol", "shard"]
 SHARD_ROWS = 16_384
 
 
-def _beside_shards(shards: DataFrame, per_symbol: DataFrame) -> DataFrame:
-    """Join each symbol's one row to its shards, without bringing those into one task."""
-    tasks = parallelism(shards.sparkSession)
-    copies = per_symbol.withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
-    return shards.repartition(tasks, *SHARD).join(copies.hint("merge"), SHARD)
+def _by_shard(frame: DataFrame) -> DataFrame:
+    return frame.repartition(parallelism(frame.sparkSession), *SHARD)
+
+
+def _for_each_shard(per_symbol: DataFrame) -> DataFrame:
+    """A copy of each symbol's row per shard, so that its shards need not meet in one task."""
+    return _by_shard(per_symbol.withColumn("shard", F.expr("explode(sequence(0, shards - 1))")))
+
+
+def _beside_shards(shards: DataFrame, models: DataFrame) -> DataFrame:
+    return _by_shard(shards).join(_for_each_shard(models).hint("merge"), SHARD)
 
 
 def _pack_shards(vectors: DataFrame, symbols: DataFrame) -> DataFrame:
     """One row per shard, with the bytes of its scaled ``matrix``."""
 
-    def pack(shard: pa.Table) -> pa.Table:
-        matrix = to_matrix(shard.sort_by("timed")["x"])
-        return shard.select(SHARD).slice(0, 1).append_column("matrix", pa.array([matrix.tobytes()]))
+    def pack(shard: pa.Table, symbol: pa.Table) -> pa.Table:
+        cells = []
+        if len(shard):
+            scaling = Scaling(symbol["ranges"][0].as_py())
+            cells.append(scaling.apply_to(to_matrix(shard.sort_by("timed")["features"])).tobytes())
+        keys = symbol.select(SHARD).slice(0, len(cells))
+        return keys.append_column("matrix", pa.array(cells, pa.binary()))
 
     counts = Lookup.of(symbols.select("symbol", "shards"), ["symbol"])
     sharded = counts.join(vectors, spread_by="timed").selectExpr(
-        *BUCKET, "features", "pmod(hash(date_string, timed), shards) AS shard"
+        "symbol", "pmod(hash(date_string, timed), shards) AS shard", "timed", "features"
     )
-    x = scale("features", "ranges").alias("x")
-    scaled = _beside_shards(sharded, symbols).select(*SHARD, "timed", x)
-    return scaled.groupBy(SHARD).applyInArrow(pack, "symbol string, shard int, matrix binary")
+    ranges = _for_each_shard(symbols.toDF(*symbols.columns)).groupBy(SHARD)
+    grouped = _by_shard(sharded).groupBy(SHARD).cogroup(ranges)
+    return grouped.applyInArrow(pack, "symbol string, shard int, matrix binary")
 
 
 def _sweep(shards: DataFrame, models: DataFrame, shape: Shape, schedule: Schedule) -> DataFrame:
@@ -62,22 +72,22 @@ def _sweep(shards: DataFrame, models: DataFrame, shape: Shape, schedule: Schedul
                 centre = batch["centre"][row].values.to_numpy()
                 trainer = Trainer.start(Network.initial(shape, centre, schedule.seed))
                 if state.is_valid:
-                    trainer = trainer.with_state(state.values.to_numpy())
+                    trainer = trainer.with_state(np.frombuffer(state.as_buffer()))
                 seeds = schedule.seed, trainer.step, batch["shard"][row].as_py()
                 random = np.random.default_rng(seeds)
                 for _ in range(schedule.epochs):
                     trainer = trainer.run_over(x, schedule.batch_rows, random)
-                share = trainer.state() * (len(x) / batch["rows"][row].as_py())
+                share = (trainer.state() * len(x) / batch["rows"][row].as_py()).tobytes()
                 yield pa.record_batch({"symbol": batch["symbol"][row : row + 1], "state": [share]})
 
     def add_shares(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        state = sum(to_matrix(batch["state"]).sum(axis=0) for batch in batches)
-        yield pa.record_batch({"symbol": [key[0].as_py()], "state": [state]})
+        state = sum(np.frombuffer(cell.as_buffer()) for batch in batches for cell in batch["state"])
+        yield pa.record_batch({"symbol": [key[0].as_py()], "state": [state.tobytes()]})
 
-    schema = "symbol string, state array<double>"
-    shares = _beside_shards(shards, models).mapInArrow(train_shards, schema)
+    schema = "symbol string, state binary"
+    shares = map_batches(_beside_shards(shards, models), train_shards, schema)
     return shares.groupBy("symbol").applyInArrow(add_shares, schema)
 
 
@@ -89,15 +99,15 @@ def _score(shards: DataFrame, models: DataFrame, shape: Shape) -> DataFrame:
             baselines, losses = [], []
             for matrix, centre, state in zip(batch["matrix"], batch["centre"], batch["state"]):
                 x = unpack(matrix, shape.inputs)
-                network = Network(shape, state.values.to_numpy()[1 : 1 + shape.size])
+                network = Network(shape, np.frombuffer(state.as_buffer())[1 : 1 + shape.size])
                 baselines.append(squared_error(x, centre.values.to_numpy()).sum())
                 losses.append(sum(network.loss(part).sum() for part in chunks(x)))
             columns = {"symbol": batch["symbol"], "rows": batch["rows"]}
             yield pa.record_batch(columns | {"baseline": baselines, "loss": losses})
 
+    schema = "symbol string, rows bigint, baseline double, loss double"
     return (
-        _beside_shards(shards, models)
-        .mapInArrow(score_shards, "symbol string, rows bigint, baseline double, loss double")
+        map_batches(_beside_shards(shards, models), score_shards, schema)
         .groupBy("symbol")
         .agg(
             F.expr("sum(baseline / rows) AS baseline_loss"),
@@ -124,7 +134,7 @@ def fit_per_symbol(
     shape = Shape.for_features(len(spec.features))
 
     facts = symbols.selectExpr("symbol", "rows", "shards", "ranges.centre AS centre")
-    learning = facts.withColumn("state", F.lit(None).cast("array<double>"))
+    learning = facts.withColumn("state", F.lit(None).cast("binary"))
     useful = F.expr("mean_loss < baseline_loss OR baseline_loss = 0")
     finished = []
     for _ in range(schedule.attempts):

@@ -55,28 +55,22 @@ def feature_ranges(
     )
 
 
-def scale(features: Column | str, ranges: Column | str) -> Column:
-    """A feature vector filled and scaled. A constant or wholly missing feature becomes 0."""
+def _scaled(value: Column, span: Column) -> Column:
+    low = span["low"]
+    position = F.try_divide(F.coalesce(value, span["fill"]) - low, span["high"] - low)
+    return F.coalesce(2 * position - 1, F.lit(0.0))
 
-    def scaled(value: Column, span: Column) -> Column:
-        position = (F.coalesce(value, span["fill"]) - span["low"]) / (span["high"] - span["low"])
-        return F.when(span["high"] > span["low"], 2 * position - 1).otherwise(0.0)
 
-    return F.zip_with(features, ranges, scaled)
-
-
-def unscale(x: Column | str, ranges: Column | str) -> Column:
-    """A scaled vector back in the features' own units; a wholly missing feature is null."""
-
-    def unscaled(value: Column, span: Column) -> Column:
-        return span["low"] + (value + 1) * (span["high"] - span["low"]) / 2
-
-    return F.zip_with(x, ranges, unscaled)
+def _unscaled(value: Column, span: Column) -> Column:
+    return span["low"] + (value + 1) * (span["high"] - span["low"]) / 2
 
 
 @dataclass(frozen=True)
 class Scaling:
-    """One ``feature_ranges`` entry per feature, in vector order."""
+    """One ``feature_ranges`` entry per feature, in vector order.
+
+    A feature that is constant, or has no value at all, is scaled to 0.
+    """
 
     ranges: list[dict]
 
@@ -95,6 +89,9 @@ class Scaling:
         (ranges,) = read_stored(spark, RANGES_COLUMN, path).first()
         return cls([span.asDict() for span in ranges])
 
+    def _each(self, key: str) -> np.ndarray:
+        return np.array([span[key] for span in self.ranges], dtype=float)
+
     @property
     def names(self) -> list[str]:
         return [span["name"] for span in self.ranges]
@@ -102,26 +99,39 @@ class Scaling:
     @property
     def centre(self) -> np.ndarray:
         """The mean scaled vector of the rows that the scaling was fitted on."""
-        return np.array([span["centre"] for span in self.ranges])
+        return self._each("centre")
 
-    def column(self) -> Column:
-        """The ranges as a literal array."""
+    @property
+    def _column(self) -> Column:
         return constant_array(self.ranges, RANGE_TYPE)
 
     def apply(self, vectors: DataFrame) -> DataFrame:
         """Replace the column ``features`` by the filled and scaled ``x``."""
-        return vectors.withColumn("x", scale("features", self.column())).drop("features")
+        x = F.zip_with("features", self._column, _scaled)
+        return vectors.withColumn("x", x).drop("features")
+
+    def apply_by_value(self, vectors: DataFrame) -> DataFrame:
+        """``apply``, with one row per ``feature_idx`` and its scaled ``value``."""
+        cells = vectors.selectExpr("*", "posexplode(features) AS (feature_idx, value)")
+        value = _scaled(F.col("value"), F.get(self._column, "feature_idx"))
+        return cells.withColumn("value", value).drop("features")
+
+    def apply_to(self, features: np.ndarray) -> np.ndarray:
+        """``apply`` inside a task, to a matrix in which NaN marks a missing value."""
+        fill, low, high = map(self._each, ("fill", "low", "high"))
+        filled, varies = np.where(np.isnan(features), fill, features), high > low
+        return np.where(varies, 2 * (filled - low) / np.where(varies, high - low, 1) - 1, 0)
 
     def undo(self, x: Column | str) -> Column:
-        """A scaled vector back in the features' own units."""
-        return unscale(x, self.column())
+        """A scaled vector back in the features' own units; a feature without values is null."""
+        return F.zip_with(x, self._column, _unscaled)
 
 
 @dataclass(frozen=True)
 class ModelInputs:
-    """The scaled vectors ``x`` of ``count`` buckets, cheap to read again, and their scaling."""
+    """The feature ``vectors`` of ``count`` buckets, cheap to read again, and their scaling."""
 
-    rows: DataFrame
+    vectors: DataFrame
     scaling: Scaling
     count: int
 
@@ -136,8 +146,17 @@ class ModelInputs:
         count, ranges = feature_ranges(vectors, spec=spec).first()
         if not count:
             raise ValueError("there are no feature rows to scale")
-        scaling = Scaling([span.asDict() for span in ranges])
-        return cls(scaling.apply(vectors), scaling, count)
+        return cls(vectors, Scaling([span.asDict() for span in ranges]), count)
+
+    @property
+    def rows(self) -> DataFrame:
+        """Each bucket with its scaled vector ``x``."""
+        return self.scaling.apply(self.vectors)
+
+    @property
+    def cells(self) -> DataFrame:
+        """Each bucket and ``feature_idx`` with its scaled ``value``."""
+        return self.scaling.apply_by_value(self.vectors)
 
     @property
     def width(self) -> int:

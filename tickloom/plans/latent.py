@@ -91,8 +91,7 @@ def generated_feature_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     points = read_table(spark, data_dir, "latent_points")
     decoded = inference.decode(points, stored_network(spark, data_dir, "vae"))
     real = scaled_features(spark, data_dir)
-    generated = decoded.where("valid").selectExpr("y AS x")
-    return diagnostics.compare_distributions(real.rows, generated, real.scaling.names)
+    return diagnostics.compare_distributions(real, decoded.where("valid"))
 
 
 def similar_past_minutes(spark: SparkSession, data_dir: str) -> DataFrame:

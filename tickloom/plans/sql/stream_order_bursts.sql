@@ -1,12 +1,9 @@
 WITH gaps AS (
-    SELECT *, epoch_us(time) - lag(epoch_us(time)) OVER (PARTITION BY symbol, date_string ORDER BY time
-                   SELECT *, epoch_us(time) - lag(epoch_us(time)) OVER (PARTITION BY symbol, date_string ORDER BY time)
-              AS gap
-    FROM {{scan_order_events}}
+    SELECT *, epoch_us(time) - lag(epoch_us(time)) OVER day AS gap
+    FROM {{scan_order_events}} WINDOW day AS (PARTITION BY symbol, date_string ORDER BY time)
 ), runs AS (
-    SELECT *, count(*) FILTER (gap > 2000000) OVER (PARTITION BY symbol, date_string
-               ORDER BY time) AS run
-    FROM gaps
+    SELECT *, count(*) FILTER (gap > 2000000) OVER day AS run
+    FROM gaps WINDOW day AS (PARTITION BY symbol, date_string ORDER BY time)
 )
 SELECT symbol, date_string, min(time) AS started, max(time) AS ended, count(*) AS event_count,
        count(*) FILTER (reason = 'Cancelled') AS cancel_count,
