@@ -135,6 +135,12 @@ def test_there_are_no_more_regimes_than_distinct_points(spark):
     assert labels["regime"].to_pylist() == [0] * 5 + [1] * 3 + [2]
 
 
+def test_rare_points_beside_a_crowd_still_get_their_own_regimes(spark):
+    points = np.outer([0, 0.01, 0.02, 0.1, 0.2, 1, 2, 10, 100], np.ones(3))
+    days = {"A": np.repeat(points, [300] + [1] * 8, axis=0)}
+    assert find_regimes(states_frame(spark, days)).labels.select("regime").distinct().count() == 8
+
+
 @pytest.fixture(scope="module")
 def wandering_days(spark):
     """Made-up days whose states keep 0.8 of their distance from the symbol's level each step."""

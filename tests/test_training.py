@@ -109,6 +109,16 @@ def test_sums_over_many_partitions_take_a_second_stage(inputs, x, monkeypatch):
     np.testing.assert_allclose(total, x.sum(axis=0), atol=1e-7)
 
 
+def test_large_dataset_is_trained_in_waves_that_cover_every_row(inputs, x, monkeypatch):
+    monkeypatch.setattr(matrices, "WAVE_TASK_ROWS", 1000)
+    blocks = training.training_blocks(inputs)
+    counts, means = zip(*(wave.mean(lambda part: part.sum(axis=0)) for wave in blocks.waves()))
+    assert (len(counts), sum(counts)) == (3, len(x))
+    np.testing.assert_allclose(np.dot(counts, means), x.sum(axis=0), atol=1e-7)
+    _, scores = training.fit_autoencoder(blocks, x.mean(axis=0), schedule=training.Schedule(1))
+    assert scores.rows == len(x) and scores.losses[0] < scores.baseline
+
+
 def test_model_selection_scores_on_the_latest_date(spark, market, rows, x, output):
     trials = jobs.ae_model_selection(spark, market, output).orderBy("test_loss").collect()
     held_out = np.array(rows["date_string"]) == WINTER_DAY

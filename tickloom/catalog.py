@@ -119,6 +119,7 @@ def statistics(family: str, aggregates: str, columns: str) -> tuple[Statistic, .
     return tuple(Statistic(family, *pair) for pair in product(aggregates.split(), columns.split()))
 
 
+# The standard features, group by group, in the order in which they fill a vector.
 _QUOTE_PRICES = "bid_price ask_price spread mid_price weighted_price"
 _QUOTE_CHANGES = "mid_price_diff2 mid_price_logreturn weighted_price_diff2 weighted_price_logreturn"
 

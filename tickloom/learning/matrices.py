@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -12,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.runtime import checkpoint, parallelism
+from tickloom.runtime import checkpoint, new_folder, parallelism
+from tickloom.sources.files import read_stored
 from tickloom.sources.schemas import BUCKET, DAY
 
 Batches = Iterator[pa.RecordBatch]
@@ -22,7 +24,8 @@ Total = np.ndarray | int
 
 # The most partial results that are ever brought together in the application process.
 FAN_IN = 64
-MIN_TASK_ROWS = 2048
+# Training gives a task at least the first number of rows, and at most the second in one job.
+MIN_TASK_ROWS, WAVE_TASK_ROWS = 2048, 32_768
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 1 << 20
@@ -149,25 +152,36 @@ class Blocks:
     """Vectors packed into matrices of bounded size, for algorithms that make many passes.
 
     Each row of ``frame`` holds the raw bytes of one ``matrix``, which a pass hands to NumPy without
-    decoding it. The frame is checkpointed, so a lost executor costs one task of one pass.
+    decoding it. The rows lie in the shared folder, so a lost executor costs one task of one pass.
     """
 
     frame: DataFrame
     width: int
     partitions: int
+    wave_count: int = 1
 
     @classmethod
     def shuffled(cls, frame: DataFrame, column: str, width: int, rows: int) -> Blocks:
-        """Pack about ``rows`` bucket vectors so that every block is a random sample of them."""
-        partitions = max(1, min(parallelism(frame.sparkSession), rows // MIN_TASK_ROWS))
+        """Pack ``rows`` bucket vectors so that every block is a random sample of them."""
+        spark = frame.sparkSession
+        partitions = max(1, min(parallelism(spark), rows // MIN_TASK_ROWS))
+        waves = math.ceil(rows / partitions / WAVE_TASK_ROWS)
 
         def pack(batches: Batches) -> Batches:
             for batch in filter(len, batches):
-                yield pa.record_batch({"matrix": [to_matrix(batch[column]).tobytes()]})
-
-        lottery = frame.select(F.xxhash64(*BUCKET).alias("lot"), column)
-        mixed = lottery.repartition(partitions, "lot").sortWithinPartitions("lot").select(column)
-        return cls(checkpoint(map_batches(mixed, pack, "matrix binary")), width, partitions)
+                present, starts = np.unique(batch["wave"], return_index=True)
+                parts = np.split(to_matrix(batch[column]), starts[1:])
+                yield pa.record_batch({"wave": present, "matrix": [p.tobytes() for p in parts]})
+
+        lot = F.xxhash64(*BUCKET)
+        lottery = frame.select(lot.alias("lot"), F.pmod(lot, waves).alias("wave"), column)
+        mixed = lottery.repartition(partitions, "lot").sortWithinPartitions("wave", "lot")
+        packed = map_batches(mixed, pack, "wave long, matrix binary")
+        if waves == 1:
+            return cls(checkpoint(packed), width, partitions)
+        folder = new_folder(spark, "blocks")
+        packed.write.partitionBy("wave").parquet(folder)
+        return cls(read_stored(spark, packed.schema, folder), width, partitions, waves)
 
     @classmethod
     def by_day(cls, frame: DataFrame, column: str, width: int) -> Blocks:
@@ -185,6 +199,11 @@ class Blocks:
         schema = extend_schema(frame, DAY, "times array<timestamp>, matrix binary")
         return cls(checkpoint(days.applyInArrow(pack, schema)), width, partitions)
 
+    def waves(self) -> list[Blocks]:
+        """Random, disjoint parts of shuffled blocks, each read without touching the others."""
+        parts = (self.frame.where(F.col("wave") == wave) for wave in range(self.wave_count))
+        return [Blocks(part, self.width, self.partitions) for part in parts]
+
     def fold(self, measure: Callable[[Matrices], Total]) -> np.ndarray:
         """In one pass, add up ``measure`` of each partition's matrices, flattened."""
         width = self.width
@@ -192,7 +211,8 @@ class Blocks:
         def partition_total(batches: Batches) -> Total:
             return measure(unpack(cell, width) for batch in batches for cell in batch["matrix"])
 
-        return sum_partitions(self.frame.select("matrix"), partition_total, self.partitions)
+        tasks = self.partitions * self.wave_count
+        return sum_partitions(self.frame.select("matrix"), partition_total, tasks)
 
     def mean(self, measure: Callable[[np.ndarray], np.ndarray]) -> tuple[int, np.ndarray]:
         """The number of rows, and the per-row mean of ``measure``, which sums over a matrix."""

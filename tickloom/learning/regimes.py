@@ -18,7 +18,7 @@ from tickloom.sources.schemas import BUCKET
 # Clustering stops when no centre moves by more than this share of a typical point's length.
 SETTLED = 1e-3
 MAX_ITERATIONS = 300
-MAX_SEEDS = 5
+MAX_ATTEMPTS = 5
 GRID = 1e-10
 
 
@@ -58,9 +58,11 @@ def find_regimes(states: DataFrame, count: int = 8, seed: int = 0) -> Regimes:
     points = checkpoint(_centred(states))
     typical = points.agg(F.sqrt(F.avg("total_distance2"))).first()[0]
     vectors = points.withColumn("features", array_to_vector(F.col("point")))
-    for attempt in range(MAX_SEEDS):
-        kmeans = KMeans(k=count, maxIter=MAX_ITERATIONS, tol=SETTLED * typical, seed=seed + attempt)
-        assigned = kmeans.fit(vectors).transform(vectors)
+    kmeans = KMeans(k=count, maxIter=MAX_ITERATIONS, tol=SETTLED * typical)
+    # k-means can leave a cluster empty. Each new attempt looks harder for starting centres.
+    for attempt in range(MAX_ATTEMPTS):
+        model = kmeans.setSeed(seed + attempt).setInitSteps(2 << attempt).fit(vectors)
+        assigned = model.transform(vectors)
         clusters = (
             assigned.groupBy("prediction")
             .agg(

@@ -148,6 +148,11 @@ class ModelInputs:
             raise ValueError("there are no feature rows to scale")
         return cls(vectors, Scaling([span.asDict() for span in ranges]), count)
 
+    def where(self, condition: Column) -> ModelInputs:
+        """Some of the buckets, still scaled like all of them."""
+        vectors = self.vectors.where(condition)
+        return ModelInputs(vectors, self.scaling, vectors.count())
+
     @property
     def rows(self) -> DataFrame:
         """Each bucket with its scaled vector ``x``."""
