@@ -30,6 +30,13 @@ def test_feature_table_stays_in_the_jvm_and_broadcasts_nothing(ticks, plan_of):
     assert not re.search("Python|Arrow|Broadcast|SinglePartition", plan_of(feature_table(ticks)))
 
 
+@pytest.mark.parametrize("packed", [False, True])
+def test_feature_table_reads_the_quotes_prices_once(ticks, plan_of, configure, packed):
+    configure("spark.sql.adaptive.enabled", False)
+    plan = plan_of(feature_table(ticks, packed=packed), "formatted")
+    assert len(re.findall("ReadSchema:.*bid_price", plan)) == 1
+
+
 def test_returns_and_bars_share_one_shuffle(ticks, plan_of):
     assert plan_of(quote_bars(ticks.quotes)).count("Exchange") == 1
 

@@ -99,6 +99,10 @@ class OrderFlow:
         if self.band is not None and self.band < 0:
             raise ValueError(f"a band cannot be {self.band} steps wide")
 
+    def admits(self, order_type: str | None, side: str | None) -> bool:
+        """Whether events of this type and side count, price aside."""
+        return self.order_type in (None, order_type) and self.side in (None, side)
+
     @property
     def name(self) -> str:
         reach = "" if self.band is None else f"_touch{self.band or ''}"
@@ -161,6 +165,8 @@ class FeatureSpec:
     def __post_init__(self) -> None:
         if self.tick_size <= 0:
             raise ValueError(f"the tick size must be positive, not {self.tick_size}")
+        if any(feature.band is not None for feature in self.order_totals):
+            raise ValueError("an order total cannot have a band")
         if len(set(self.names)) != len(self.names):
             raise ValueError("two features have the same name")
 

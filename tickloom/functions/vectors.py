@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,13 +11,18 @@ from pyspark.sql import functions as F
 from tickloom.catalog import Feature
 
 
-def pack(features: Sequence[Feature], element_type: str = "double") -> Column:
-    """The features' columns as one array, in the order given."""
-    values = ", ".join(f"cast({feature.name} AS {element_type})" for feature in features)
+def pack(features: Sequence[Feature]) -> Column:
+    """The features' columns as one array of doubles, in the order given."""
+    values = ", ".join(f"double({feature.name})" for feature in features)
     return F.expr(f"array({values})")
 
 
-def constant_array(values: Sequence, element_type: str) -> Column:
+def unpack(array: str, features: Sequence[Feature]) -> list[str]:
+    """The reverse of ``pack``, as SQL for ``selectExpr``."""
+    return [f"{array}[{index}] AS {feature.name}" for index, feature in enumerate(features)]
+
+
+def constant_array(values: Iterable, element_type: str) -> Column:
     """A literal array, sent to Spark in one call rather than one per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 

@@ -18,16 +18,17 @@ from tickloom.runtime import small_frame
 MIN_DRIFT_DEVIATION = 1e-6
 
 
-def catalog_coverage(table: DataFrame, spec: FeatureSpec = STANDARD_FEATURES) -> DataFrame:
+def catalog_coverage(vectors: DataFrame, spec: FeatureSpec = STANDARD_FEATURES) -> DataFrame:
     """Each feature's position, family, name and label, and the rows in which it has a value."""
-    each = ", ".join(f"count({name})" for name in spec.names)
-    counts = table.selectExpr(f"array({each}) AS counts")
-    texts = {
-        attribute: name_at([getattr(feature, attribute) for feature in spec.features])
-        for attribute in ("family", "name", "label")
-    }
-    rows = counts.selectExpr("posexplode(counts) AS (feature_idx, filled_rows)").withColumns(texts)
-    return rows.select("feature_idx", *texts, "filled_rows")
+    entries = [
+        {"feature_idx": index, "family": f.family, "name": f.name, "label": f.label}
+        for index, f in enumerate(spec.features)
+    ]
+    schema = "feature_idx int, family string, name string, label string"
+    cells = vectors.selectExpr("posexplode(features) AS (feature_idx, value)")
+    counts = cells.groupBy("feature_idx").agg(F.count("value").alias("filled_rows"))
+    listed = small_frame(vectors.sparkSession, entries, schema)
+    return listed.join(counts, "feature_idx", "left").fillna(0, ["filled_rows"])
 
 
 def profile_features(vectors: DataFrame, spec: FeatureSpec = STANDARD_FEATURES) -> DataFrame:

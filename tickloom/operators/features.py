@@ -1,4 +1,7 @@
-"""The feature tables: one row per symbol, day and bucket, one column per feature.
+"""The feature tables: one row per symbol, day and bucket.
+
+A table has one column per feature. If it is ``packed``, the book and order features are instead
+the two arrays ``book`` and ``orders``, which is cheaper when they are only to become vectors.
 
 Three definitions look ahead in time: returns compare a tick with the next one, leading quoteless
 buckets copy the day's first quoted bucket, and the touch is the bucket's first quote. A row
@@ -11,8 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tickloom.catalog import STANDARD_FEATURES, TOUCH, FeatureSpec
+from tickloom.functions.orders import touch_distance
+from tickloom.functions.vectors import pack, unpack
 from tickloom.operators.grid import align_to_grid, attach_bars, fill_gaps
-from tickloom.operators.order_flow import with_order_flow
+from tickloom.operators.order_flow import order_arrays, price_levels, session_orders
 from tickloom.operators.quotes import quote_bars
 from tickloom.operators.trades import trade_bars
 from tickloom.sessions import REGULAR_SESSION, Timetable
@@ -20,18 +25,34 @@ from tickloom.sources.schemas import conform
 from tickloom.sources.tables import Names, Ticks, select_days, symbol_days
 
 
-def _book(quotes: DataFrame, days: DataFrame, session: Timetable, spec: FeatureSpec) -> DataFrame:
-    """Gap-filled book features, with the touch whether or not the spec lists it."""
-    features = dict.fromkeys(spec.book + TOUCH)
-    return fill_gaps(quote_bars(quotes, session, list(features)), days, session)
-
-
-def _with_orders(
-    buckets: DataFrame, events: DataFrame, session: Timetable, spec: FeatureSpec
+def _book_and_orders(
+    quotes: DataFrame, events: DataFrame, days: DataFrame, session: Timetable, spec: FeatureSpec
 ) -> DataFrame:
-    rows = with_order_flow(buckets, events, session, spec, [feature.name for feature in TOUCH])
-    present = set(rows.columns)
-    return rows.selectExpr(*session.bucket_keys, *(name for name in spec.names if name in present))
+    """The arrays ``book`` and ``orders`` of every bucket of ``days``."""
+    keys = session.bucket_keys
+    statistics = list(dict.fromkeys(spec.book + TOUCH))
+    bars = quote_bars(quotes, session, statistics).select(*keys, pack(statistics).alias("book"))
+    # The book is joined twice. As one array, and with the key filters that one join would add
+    # anyway, it has the same plan in both, so Spark computes and shuffles it once.
+    book = fill_gaps(bars, days, session).where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+
+    levels = price_levels(session_orders(events, session, spec.venue), session)
+    distance = touch_distance(*(f"book[{statistics.index(price)}]" for price in TOUCH))
+    measured = attach_bars(levels, book, session).withColumn("distance", distance)
+    flow = order_arrays(measured, spec.orders, keys, spec.tick_size)
+    width = len(spec.book)
+    return attach_bars(book, flow, session).selectExpr(
+        *keys,
+        f"coalesce(slice(book, 1, {width}), array_repeat(double(NULL), {width})) AS book",
+        f"coalesce(orders, array_repeat(bigint(NULL), {len(spec.orders)})) AS orders",
+    )
+
+
+def _in_layout(table: DataFrame, spec: FeatureSpec, packed: bool) -> DataFrame:
+    if packed:
+        return table
+    arrays = {"book": unpack("book", spec.book), "orders": unpack("orders", spec.orders)}
+    return table.selectExpr(*(part for name in table.columns for part in arrays.get(name, [name])))
 
 
 def order_book_features(
@@ -43,17 +64,18 @@ def order_book_features(
     symbols: Names = None,
     dates: Names = None,
     days: DataFrame | None = None,
+    packed: bool = False,
 ) -> DataFrame:
     """Gap-filled book features and order-flow features of every bucket.
 
-    ``session`` gives the bounds and unit, and ``spec`` the venue and features. ``symbols`` and
-    ``dates`` restrict the ticks that are read. ``days`` lists the symbol-days to return, with
-    or without ticks; by default they are those found in the ticks.
+    ``session`` gives the bounds and unit, and ``spec`` the venue and features. ``days`` lists the
+    symbol-days to return, with or without ticks; by default they are those found in the ticks.
+    ``symbols`` and ``dates`` restrict both these and the ticks that are read.
     """
     quotes = select_days(conform(quotes, "quotes"), symbols, dates)
     events = select_days(conform(order_events, "order_events"), symbols, dates)
-    days = symbol_days(quotes, events) if days is None else days
-    return _with_orders(_book(quotes, days, session, spec), events, session, spec)
+    days = symbol_days(quotes, events) if days is None else select_days(days, symbols, dates)
+    return _in_layout(_book_and_orders(quotes, events, days, session, spec), spec, packed)
 
 
 def trade_features(
@@ -70,7 +92,7 @@ def trade_features(
     The arguments are those of ``order_book_features``.
     """
     trades = select_days(conform(trades, "trades"), symbols, dates)
-    days = symbol_days(trades) if days is None else days
+    days = symbol_days(trades) if days is None else select_days(days, symbols, dates)
     return align_to_grid(trade_bars(trades, session, spec.trades), days, session)
 
 
@@ -80,9 +102,10 @@ def feature_table(
     spec: FeatureSpec = STANDARD_FEATURES,
     *,
     days: DataFrame | None = None,
+    packed: bool = False,
 ) -> DataFrame:
     """Book, order-flow and trade features side by side, by default for every day with a tick."""
     days = ticks.days() if days is None else days
-    trades = trade_bars(ticks.trades, session, spec.trades)
-    buckets = attach_bars(_book(ticks.quotes, days, session, spec), trades, session)
-    return _with_orders(buckets, ticks.order_events, session, spec)
+    rows = _book_and_orders(ticks.quotes, ticks.order_events, days, session, spec)
+    table = attach_bars(rows, trade_bars(ticks.trades, session, spec.trades), session)
+    return _in_layout(table, spec, packed)

@@ -12,9 +12,9 @@ from tickloom.runtime import parallelism
 from tickloom.sessions import REGULAR_SESSION, Timetable
 
 
-def _spread(days: DataFrame, session: Timetable) -> DataFrame:
+def _spread(rows: DataFrame, session: Timetable) -> DataFrame:
     """Share out the days before each grows into hundreds or thousands of rows."""
-    return days.repartition(parallelism(days.sparkSession), *session.keys)
+    return rows.repartition(parallelism(rows.sparkSession), *session.keys)
 
 
 def _expand(rows: DataFrame, first: int | str, last: int | str, session: Timetable) -> DataFrame:
@@ -55,15 +55,13 @@ def fill_gaps(
     """
     day = Window.partitionBy(*session.keys).orderBy("timed")
     index = session.index("timed")
-    spans = bars.withColumns(
+    spans = _spread(bars, session).withColumns(
         {
             "_first": F.when(F.lag("timed").over(day).isNotNull(), index),
             "_last": F.lead(index).over(day) - 1,
         }
     )
-    if days is None:
-        spans = _spread(spans, session)
-    else:
+    if days is not None:
         spans = _spread(days, session).join(spans.hint("merge"), list(session.keys), "left")
     first, last = "coalesce(_first, 0)", f"coalesce(_last, {session.last_index})"
     values = [name for name in bars.columns if name not in session.bucket_keys]

@@ -15,8 +15,15 @@ from tickloom.sources.schemas import BUCKET, DAY
 
 
 def feature_vectors(table: DataFrame, spec: FeatureSpec = STANDARD_FEATURES) -> DataFrame:
-    """One array of doubles, ``features``, per bucket. A missing value is a null element."""
-    return table.select(*BUCKET, pack(spec.features).alias("features"))
+    """One array of doubles, ``features``, per row of a feature table, packed or not.
+
+    A missing value is a null element.
+    """
+    if "book" in table.columns:
+        vector = F.concat("book", F.col("orders").cast("array<double>"), pack(spec.trades))
+    else:
+        vector = pack(spec.features)
+    return table.select(*BUCKET, vector.alias("features"))
 
 
 def long_features(vectors: DataFrame, spec: FeatureSpec = STANDARD_FEATURES) -> DataFrame:

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product, starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.catalog import STANDARD_FEATURES, FeatureSpec, OrderFlow
+from tickloom.catalog import ORDER_TOTALS, STANDARD_FEATURES, FeatureSpec, OrderFlow
 from tickloom.functions import orders
 from tickloom.functions.prices import is_priced
+from tickloom.functions.vectors import constant_array
 from tickloom.operators.grid import attach_bars
 from tickloom.operators.quotes import touch_prices
 from tickloom.sessions import REGULAR_SESSION, Timetable
@@ -76,57 +78,59 @@ def price_levels(flow: DataFrame, session: Timetable = REGULAR_SESSION) -> DataF
     )
 
 
-def _conditional_sum(feature: OrderFlow) -> Column:
-    flags = [f"is_{name}" for name in (feature.order_type, feature.side) if name is not None]
-    if feature.band is not None:
-        flags.append(f"within_{feature.band}")
-    condition = " AND ".join(flags) or "true"
-    return F.expr(f"sum(if({condition}, {feature.measure}, NULL)) AS {feature.name}")
+def order_totals(flow: DataFrame, features: Sequence[OrderFlow] = ORDER_TOTALS) -> DataFrame:
+    """Per bucket, one column for each of ``features``, which have no band.
 
+    This is a single aggregate over events or price levels, so it also runs on a stream.
+    """
 
-def sum_order_flow(
-    flow: DataFrame,
-    features: Sequence[OrderFlow],
-    by: Sequence[str] = BUCKET,
-    *,
-    distance: Column | None = None,
-    tick_size: float = orders.TICK_SIZE,
-    carried: Sequence[str] = (),
-) -> DataFrame:
-    """All ``features`` of each group in one aggregate; each is null where nothing matches.
+    def total(feature: OrderFlow) -> Column:
+        wanted = {"order_type": feature.order_type, "side": feature.side}
+        tests = " AND ".join(f"{name} = '{value}'" for name, value in wanted.items() if value)
+        return F.expr(f"sum(if({tests or 'true'}, {feature.measure}, NULL)) AS {feature.name}")
 
-    ``flow`` holds events or price levels. Features with a band need their ``touch_distance``.
-    The ``carried`` columns, which must be constant within a group, are kept.
-    """
-    flags = {f"is_{name}": F.expr(f"order_type = '{name}'") for name in orders.ORDER_TYPES}
-    flags |= {f"is_{name}": F.expr(f"side = '{name}'") for name in orders.SIDES}
-    for band in sorted({feature.band for feature in features} - {None}):
-        flags[f"within_{band}"] = orders.within_band(distance, band, tick_size)
-    kept = [F.any_value(name).alias(name) for name in carried]
-    return flow.withColumns(flags).groupBy(*by).agg(*kept, *map(_conditional_sum, features))
+    return flow.groupBy(*BUCKET).agg(*map(total, features))
 
 
-def with_order_flow(
-    buckets: DataFrame,
-    events: DataFrame,
-    session: Timetable = REGULAR_SESSION,
-    spec: FeatureSpec = STANDARD_FEATURES,
-    touch: Sequence[str] = ("maxbid", "minask"),
+def order_arrays(
+    levels: DataFrame,
+    features: Sequence[OrderFlow],
+    by: Sequence[str] = BUCKET,
+    tick_size: float = orders.TICK_SIZE,
 ) -> DataFrame:
-    """Add the order features to ``buckets``, one row each, whose ``touch`` columns set the bands.
+    """Per group, the array ``orders`` of all ``features``; one with nothing to add up is null.
 
-    The buckets' own columns ride through the aggregate as one struct. That spares a second pass
-    for the touch and a wide join, and Spark aggregates the join's sorted output as it streams by.
+    ``levels`` are ``price_levels`` with their ``distance`` from the touch. They are first added
+    up per class of type and side, which takes one sum for each measure and band. The few classes
+    of a bucket are then added into the features they feed, so no level is tested against them all.
     """
-    keys = session.bucket_keys
-    own = ", ".join(name for name in buckets.columns if name not in keys)
-    levels = price_levels(session_orders(events, session, spec.venue), session)
-    sums = sum_order_flow(
-        attach_bars(buckets.selectExpr(*keys, f"struct({own}) AS own"), levels, session),
-        spec.orders,
-        keys,
-        distance=orders.touch_distance(*(f"own.{name}" for name in touch)),
-        tick_size=spec.tick_size,
-        carried=["own"],
+    sums = list(dict.fromkeys((feature.measure, feature.band) for feature in features))
+    classes = list(product((None, *orders.ORDER_TYPES), (None, *orders.SIDES)))
+    feeds = [
+        [sums.index((f.measure, f.band)) if f.admits(*kind) else None for f in features]
+        for kind in classes
+    ]
+
+    def band_sum(measure: str, band: int | None) -> Column:
+        if band is None:
+            return F.sum(measure)
+        return F.sum(F.when(orders.within_band(F.col("distance"), band, tick_size), F.col(measure)))
+
+    def add_class(totals: Column, entry: Column) -> Column:
+        def add(total: Column, source: Column) -> Column:
+            value = entry["sums"][source]
+            return F.when(source.isNull(), total).otherwise(F.coalesce(total + value, total, value))
+
+        return F.zip_with(totals, constant_array(feeds, "array<int>")[entry["kind"]], add)
+
+    labels = constant_array((",".join(filter(None, kind)) for kind in classes), "string")
+    kind = F.array_position(labels, F.concat_ws(",", "order_type", "side")) - 1
+    nothing = F.expr(f"array_repeat(bigint(NULL), {len(features)})")
+    return (
+        levels.groupBy(*by, "order_type", "side")
+        .agg(F.array(*starmap(band_sum, sums)).alias("sums"))
+        .withColumn("kind", kind)
+        .groupBy(*by)
+        .agg(F.collect_list(F.struct("kind", "sums")).alias("classes"))
+        .select(*by, F.aggregate("classes", nothing, add_class).alias("orders"))
     )
-    return sums.selectExpr(*keys, "own.*", *(feature.name for feature in spec.orders))

@@ -7,14 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import catalog
-from tickloom.catalog import STANDARD_FEATURES, FeatureSpec, Statistic
-from tickloom.functions.vectors import pack
+from tickloom.catalog import FeatureSpec, Statistic
 from tickloom.learning import feature_stats
 from tickloom.operators import features, grid, layouts, quotes
-from tickloom.operators.order_flow import session_orders, sum_order_flow, with_order_flow
+from tickloom.operators.order_flow import order_totals, session_orders
 from tickloom.operators.trades import trade_bars
 from tickloom.sessions import REGULAR_SESSION, TradingSession
-from tickloom.sources.schemas import BUCKET
 from tickloom.sources.tables import Ticks, read_table, read_tables, symbol_days
 
 
@@ -26,12 +24,8 @@ def _trade_bars(spark: SparkSession, data_dir: str, group: Sequence[Statistic])
     return trade_bars(read_table(spark, data_dir, "trades"), REGULAR_SESSION, group)
 
 
-def _packed(table: DataFrame) -> DataFrame:
-    """The table with its book and order features as the two arrays ``book`` and ``orders``."""
-    book = pack(STANDARD_FEATURES.book).alias("book")
-    orders = pack(STANDARD_FEATURES.orders, "bigint").alias("orders")
-    trades = [name for name in table.columns if name.startswith("trades_")]
-    return table.select(*BUCKET, book, orders, *trades)
+def _vectors(ticks: Ticks, session: TradingSession = REGULAR_SESSION) -> DataFrame:
+    return layouts.feature_vectors(features.feature_table(ticks, session, packed=True))
 
 
 def quote_open_close(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,14 +62,14 @@ def touch_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 24 order counts and volumes by type and side of every minute with an event."""
-    flow = session_orders(read_table(spark, data_dir, "order_events"))
-    return sum_order_flow(flow, catalog.ORDER_TOTALS)
+    return order_totals(session_orders(read_table(spark, data_dir, "order_events")))
 
 
 def order_flow_near_touch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 72 order counts and volumes near ``touch_prices``, beside those prices."""
-    events, spec = read_table(spark, data_dir, "order_events"), FeatureSpec(order_totals=())
-    return with_order_flow(touch_prices(spark, data_dir), events, REGULAR_SESSION, spec)
+    """The 72 order counts and volumes near the best prices of every minute, beside those prices."""
+    tables = read_tables(spark, data_dir, "quotes", "order_events")
+    spec = FeatureSpec(book=catalog.TOUCH, order_totals=())
+    return features.order_book_features(*tables, REGULAR_SESSION, spec)
 
 
 def trade_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +97,7 @@ def align_to_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_book_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 32 book and 96 order-flow features of every session minute."""
     tables = read_tables(spark, data_dir, "quotes", "order_events")
-    return _packed(features.order_book_features(*tables))
+    return features.order_book_features(*tables, packed=True)
 
 
 def trade_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,37 +107,35 @@ def trade_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 149 features of every session minute of every symbol-day with a tick."""
-    return _packed(features.feature_table(Ticks.from_folder(spark, data_dir)))
+    return features.feature_table(Ticks.from_folder(spark, data_dir), packed=True)
 
 
 def feature_table_displaced_open(spark: SparkSession, data_dir: str) -> DataFrame:
     """``feature_table`` with the opening minute, and so its auction, left out."""
     session = TradingSession(displace_open=True)
-    return _packed(features.feature_table(Ticks.from_folder(spark, data_dir), session))
+    return features.feature_table(Ticks.from_folder(spark, data_dir), session, packed=True)
 
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session minute's 149 features as one array of doubles, in catalog order."""
-    return layouts.feature_vectors(features.feature_table(Ticks.from_folder(spark, data_dir)))
+    return _vectors(Ticks.from_folder(spark, data_dir))
 
 
 def day_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every symbol-day as one matrix of 391 minutes by 149 features."""
     ticks = Ticks.from_folder(spark, data_dir)
-    vectors = layouts.feature_vectors(features.feature_table(ticks))
-    return layouts.day_sequences(vectors, ticks.days())
+    return layouts.day_sequences(_vectors(ticks), ticks.days())
 
 
 def hourly_features_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 149 features of each hour from the open, as one labelled row per value."""
-    table = features.feature_table(Ticks.from_folder(spark, data_dir), TradingSession(unit="HOUR"))
-    return layouts.long_features(layouts.feature_vectors(table))
+    hourly = _vectors(Ticks.from_folder(spark, data_dir), TradingSession(unit="HOUR"))
+    return layouts.long_features(hourly)
 
 
 def feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position, family, name and label of each feature, and how many minutes have a value."""
-    table = features.feature_table(Ticks.from_folder(spark, data_dir))
-    return feature_stats.catalog_coverage(table)
+    return feature_stats.catalog_coverage(feature_vectors(spark, data_dir))
 
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,13 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.catalog import STANDARD_FEATURES
-from tickloom.functions.vectors import pack
 from tickloom.learning.scaling import Scaling
 from tickloom.plans.features import feature_vectors
 from tickloom.plans.inputs import stored_network
 from tickloom.runtime import checkpoint, concurrently, new_folder
-from tickloom.sources.schemas import BUCKET, DAY, TICK_TABLES
+from tickloom.sources.schemas import DAY, TICK_TABLES
 from tickloom.sources.tables import read_tables, union_all
 from tickloom.streaming import features, monitors
 from tickloom.streaming.ingest import TickIngest
@@ -78,9 +76,7 @@ def stream_order_flow_near_touch(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The 72 counts and volumes near the best prices, from the quote and order streams together."""
-    rows = _replay(features.NearTouchStream, spark, data_dir, output, "quotes", "order_events")
-    near_touch = pack(STANDARD_FEATURES.near_touch, "bigint").alias("orders_near_touch")
-    return rows.select(*BUCKET, "maxbid", "minask", near_touch)
+    return _replay(features.NearTouchStream, spark, data_dir, output, "quotes", "order_events")
 
 
 def stream_latest_quote(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from tickloom.functions.prices import is_priced
 from tickloom.functions.ticks import at_first_tick
 from tickloom.operators.grid import fill_gaps
 from tickloom.operators.lookups import Lookup
-from tickloom.operators.order_flow import price_levels, session_orders, sum_order_flow
+from tickloom.operators.order_flow import order_arrays, order_totals, price_levels, session_orders
 from tickloom.operators.quotes import opening_quotes, quote_bars
 from tickloom.operators.trades import trade_bars
 from tickloom.runtime import concurrently
@@ -160,7 +160,7 @@ class OrderFlowStream(FeatureJob):
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         flow = session_orders(conform(feed, "order_events"), self.session, self.spec.venue)
-        return sum_order_flow(flow, self.spec.order_totals)
+        return order_totals(flow, self.spec.order_totals)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.features.write(batch, batch_id)
@@ -180,7 +180,7 @@ class NearTouchStream(FeatureJob):
         quote = "timed timestamp, bid_price double, ask_price double"
         self.levels = self.table("levels", f"{BUCKET_SCHEMA}, {level}")
         self.first_quotes = self.table("first_quotes", f"{TICK_SCHEMA}, {quote}")
-        schema = _feature_schema(self.spec.near_touch, "maxbid double", "minask double")
+        schema = f"{BUCKET_SCHEMA}, maxbid double, minask double, orders_near_touch array<bigint>"
         self.features = self.table("features", schema, BUCKET)
 
     def prepare(self, quotes: DataFrame, events: DataFrame) -> DataFrame:
@@ -202,11 +202,6 @@ class NearTouchStream(FeatureJob):
         in_reach = in_reach_of(touched, "timed")
         quotes, levels = (table.read(before=batch_id + 1).where(in_reach) for table in tables)
         touch = opening_quotes(quotes, self.session).join(touched.distinct(), list(BUCKET))
-        sums = sum_order_flow(
-            levels.join(touch, list(BUCKET)),
-            self.spec.near_touch,
-            distance=touch_distance(),
-            tick_size=self.spec.tick_size,
-            carried=("maxbid", "minask"),
-        )
-        self.features.write(sums, batch_id)
+        measured = levels.join(touch, list(BUCKET)).withColumn("distance", touch_distance())
+        rows = order_arrays(measured, self.spec.near_touch, touch.columns, self.spec.tick_size)
+        self.features.write(rows.withColumnRenamed("orders", "orders_near_touch"), batch_id)
