@@ -28,6 +28,7 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        .config("spark.buffer.pageSize", "1m")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

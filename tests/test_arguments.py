@@ -33,6 +33,8 @@ from tickloom.sources.schemas import conform
         lambda: FeatureSpec(bands=(5, 5)),
         lambda: FeatureSpec(bands=(-1,)),
         lambda: FeatureSpec(tick_size=0),
+        lambda: FeatureSpec(trades=()),
+        lambda: FeatureSpec(order_totals=(OrderFlow("number", band=3),)),
         lambda: OrderFlow("value"),
         lambda: Statistic("book", "mode", "spread"),
         lambda: preset_dates("5mo"),

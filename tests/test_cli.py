@@ -29,9 +29,11 @@ def test_backfill_train_encode_and_generate(spark, market, tmp_path, capsys):
     assert spark.read.parquet(f"{tmp_path}/new").where("size(features) = 149").count() == 7
 
 
-def test_features_for_custom_hours(spark, market, tmp_path):
+def test_features_of_catalog_tables_for_custom_hours(spark, ticks, tmp_path):
+    for view, table in zip("qot", ticks.tables().values()):
+        table.createOrReplaceTempView(view)
     chosen = "--symbols AAA --dates 2019-02-04 --hours 10:15 12:15 --unit HOUR"
-    run(f"features --data {market} --output {tmp_path}/out {chosen}")
+    run(f"features --tables q o t --output {tmp_path}/out {chosen}")
     written = spark.read.parquet(f"{tmp_path}/out")
     assert (written.count(), len(written.columns)) == (3, 3 + 149)
 

@@ -165,6 +165,8 @@ class FeatureSpec:
     def __post_init__(self) -> None:
         if self.tick_size <= 0:
             raise ValueError(f"the tick size must be positive, not {self.tick_size}")
+        if not (self.book and self.orders and self.trades):
+            raise ValueError("each family needs at least one feature")
         if any(feature.band is not None for feature in self.order_totals):
             raise ValueError("an order total cannot have a band")
         if len(set(self.names)) != len(self.names):

@@ -53,13 +53,19 @@ def _spec(options: Options) -> FeatureSpec:
     return FeatureSpec(options.venue, options.tick_size)
 
 
+def _ticks(spark: SparkSession, options: Options) -> Ticks:
+    if options.tables:
+        return Ticks.from_catalog(spark, options.tables)
+    return Ticks.from_folder(spark, options.data)
+
+
 def _store(spark: SparkSession, options: Options) -> FeatureStore:
     return FeatureStore(spark, options.store, _spec(options))
 
 
 def _features(spark: SparkSession, options: Options) -> None:
     """Write the feature table of every symbol-day with a tick."""
-    ticks = Ticks.from_folder(spark, options.data).select(options.symbols, options.dates)
+    ticks = _ticks(spark, options).select(options.symbols, options.dates)
     write_clustered(feature_table(ticks, _session(options), _spec(options)), options.output)
 
 
@@ -67,7 +73,7 @@ def _backfill(spark: SparkSession, options: Options) -> None:
     """Add the missing days of a dataset to a feature store."""
     written = backfill(
         _store(spark, options),
-        Ticks.from_folder(spark, options.data),
+        _ticks(spark, options),
         options.dataset,
         symbols=options.symbols,
         dates=options.dates,
@@ -81,7 +87,7 @@ def _backfill(spark: SparkSession, options: Options) -> None:
 
 def _refresh(spark: SparkSession, options: Options) -> None:
     """Recompute the stored days whose ticks came late."""
-    store, ticks = _store(spark, options), Ticks.from_folder(spark, options.data)
+    store, ticks = _store(spark, options), _ticks(spark, options)
     written = refresh_late_days(store, ticks, [_session(options)], options.loaded_since)
     print(f"symbol-days written: {written}")
 
@@ -138,6 +144,14 @@ def _feature_options() -> argparse.ArgumentParser:
     return parser
 
 
+def _tick_options() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(add_help=False)
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data", help="folder of the Parquet tables")
+    source.add_argument("--tables", nargs=3, metavar=TICK_TABLES, help="catalog tables instead")
+    return parser
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -151,15 +165,16 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(f"--{name}", required=True)
         return sub.add_argument
 
-    settings, chosen = _feature_options(), argparse.ArgumentParser(add_help=False)
+    source, settings = _tick_options(), _feature_options()
+    chosen = argparse.ArgumentParser(add_help=False)
     chosen.add_argument("--symbols", nargs="+", help="by default, all")
 
-    command(_features, "data output", settings, chosen)("--dates", nargs="+")
-    command(_refresh, "data store", settings)("--loaded-since", metavar="DATE")
+    command(_features, "output", source, settings, chosen)("--dates", nargs="+")
+    command(_refresh, "store", source, settings)("--loaded-since", metavar="DATE")
     command(_encode, "store dataset model output", settings, chosen)
     command(_run, "data output")("job", choices=JOBS, metavar="JOB")
 
-    add = command(_backfill, "data store dataset", settings, chosen)
+    add = command(_backfill, "store dataset", source, settings, chosen)
     add("--dates", nargs="+")
     add("--span", choices=DATE_PRESETS)
     add("--start", default=PRESET_START, help="first day of the span")

@@ -19,7 +19,7 @@ def pack(features: Sequence[Feature]) -> Column:
 
 def unpack(array: str, features: Sequence[Feature]) -> list[str]:
     """The reverse of ``pack``, as SQL for ``selectExpr``."""
-    return [f"{array}[{index}] AS {feature.name}" for index, feature in enumerate(features)]
+    return [f"{f.data_type}({array}[{index}]) AS {f.name}" for index, f in enumerate(features)]
 
 
 def constant_array(values: Iterable, element_type: str) -> Column:

@@ -125,11 +125,11 @@ class Ordered:
     ) -> Ordered:
         """Measure the keys, which runs a job, and slice the heavy ones.
 
-        With ``distinct``, repeated rows count once.
+        With ``distinct``, rows of a key that tie on ``order`` must be copies, and count once.
         """
         slice_rows = _slice_rows(rows, keys)
         if slice_rows is None:
-            rows = rows.repartition(*keys).distinct() if distinct else rows
+            rows = _without_copies(rows, keys, order) if distinct else rows
             return cls(rows, keys, order, sliced=False)
 
         rows = rows.distinct() if distinct else rows
@@ -179,6 +179,13 @@ class Ordered:
         return summaries.select(*self.keys, "_slice", F.struct(*carried).alias("_carried"))
 
 
+def _without_copies(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``distinct`` that needs no shuffle or sort beyond those of the window that follows it."""
+    position = F.struct(*order)
+    before = F.lag(position).over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_copy", position.eqNullSafe(before)).where("NOT _copy").drop("_copy")
+
+
 def _slice_rows(rows: DataFrame, keys: Sequence[str]) -> int | None:
     """How many rows a slice should hold, or ``None`` if no key is worth cutting."""
     spark = rows.sparkSession
@@ -203,6 +210,7 @@ class _Cuts:
     def sample(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int
     ) -> _Cuts:
+        """Cut at every few rows of a sample, whose size follows from the number of slices."""
         stride = min(SAMPLES_PER_SLICE, slice_rows)
         rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         by_key = checkpoint(

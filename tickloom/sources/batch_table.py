@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -59,10 +59,13 @@ class BatchTable:
         """The rows that one batch wrote."""
         return self._scan([self._folders()[batch_id]]).selectExpr(*self.columns)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that were current ``before`` a batch."""
+    def read(self, before: int | None = None, where: Column | None = None) -> DataFrame:
+        """The current rows, or those that were current ``before`` a batch.
+
+        ``where`` is applied in the scan. If it admits a row, it must admit any that supersedes it.
+        """
         folders = list(self._folders(before).values())
-        rows = self._scan(folders)
+        rows = self._scan(folders) if where is None else self._scan(folders).where(where)
         if self.keys and len(folders) > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("batch_id"))
             rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")

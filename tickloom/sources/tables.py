@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -61,9 +61,14 @@ class Ticks:
         """Read ``quotes.parquet``, ``order_events.parquet`` and ``trades.parquet``."""
         return cls(*read_tables(spark, data_dir, *TICK_TABLES))
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, names: Sequence[str] = TICK_TABLES) -> Ticks:
+        """Read the catalog tables or views that hold the quotes, order events and trades."""
+        return cls.from_frames(*map(spark.table, names))
+
     @classmethod
     def from_frames(cls, quotes: DataFrame, order_events: DataFrame, trades: DataFrame) -> Ticks:
-        """Check and adopt frames from any source, such as ``spark.table(...)``."""
+        """Check and adopt frames from any source."""
         return cls(*map(conform, (quotes, order_events, trades), TICK_TABLES))
 
     def tables(self) -> dict[str, DataFrame]:

@@ -98,7 +98,7 @@ class ReturnFeatureJob(FeatureJob):
         self.ticks.write(batch, batch_id)
         self.buckets.write(self.ticks.batch(batch_id).select(*BUCKET).distinct(), batch_id)
         affected = Lookup.of(self._affected_buckets(batch_id), BUCKET)
-        stored = self.ticks.read(before=batch_id + 1).where(in_reach_of(affected.rows, "timed"))
+        stored = self.ticks.read(before=batch_id + 1, where=in_reach_of(affected.rows, "timed"))
         ticks = affected.join(stored, "left_semi").drop("timed")
         self.features.write(self.recompute(ticks, affected.rows), batch_id)
 
@@ -200,7 +200,7 @@ class NearTouchStream(FeatureJob):
 
         touched = union_all(table.batch(batch_id).select(*BUCKET) for table in tables)
         in_reach = in_reach_of(touched, "timed")
-        quotes, levels = (table.read(before=batch_id + 1).where(in_reach) for table in tables)
+        quotes, levels = (table.read(before=batch_id + 1, where=in_reach) for table in tables)
         touch = opening_quotes(quotes, self.session).join(touched.distinct(), list(BUCKET))
         measured = levels.join(touch, list(BUCKET)).withColumn("distance", touch_distance())
         rows = order_arrays(measured, self.spec.near_touch, touch.columns, self.spec.tick_size)

@@ -4,17 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.sources.schemas import SCHEMAS, TICK_KEY, conform
+from tickloom.functions.clock import epoch_period
+from tickloom.operators.lookups import Lookup
+from tickloom.sources.batch_table import BatchTable
+from tickloom.sources.schemas import DAY, SCHEMAS, TICK_KEY, conform
 from tickloom.streaming.jobs import TableJob, in_reach_of
 
 
-def unseen_ticks(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """One copy of each tick of ``batch`` that is not among the ``stored`` ones.
+def store_unseen(batch: DataFrame, batch_id: int, ticks: BatchTable) -> None:
+    """Write one copy of each tick of ``batch`` that no earlier batch has stored.
 
-    Copies share their time, so only the stored ticks in the batch's time range are compared.
+    Copies share their time, so only the stored ticks of the batch's own minutes are compared.
     """
-    known = stored.where(in_reach_of(batch, "time"))
-    return batch.dropDuplicates(list(TICK_KEY)).join(known, list(TICK_KEY), "left_anti")
+    unseen = batch.dropDuplicates(list(TICK_KEY))
+    if batch_id:
+        minute = epoch_period("time", 60).alias("minute")
+        touched = Lookup.of(batch.select(*DAY, minute).distinct(), [*DAY, "minute"])
+        stored = ticks.read(batch_id, in_reach_of(batch, "time")).select(*TICK_KEY, minute)
+        unseen = unseen.join(touched.join(stored, "left_semi"), list(TICK_KEY), "left_anti")
+    ticks.write(unseen, batch_id)
 
 
 class TickIngest(TableJob):
@@ -29,7 +37,7 @@ class TickIngest(TableJob):
         return conform(feed, self.feed)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.ticks.write(unseen_ticks(batch, self.ticks.read(before=batch_id)), batch_id)
+        store_unseen(batch, batch_id, self.ticks)
 
     def result(self) -> DataFrame:
         return self.ticks.read()

@@ -97,9 +97,9 @@ class TableJob(StreamJob):
         self.tables.append(BatchTable(self.spark, f"{self.root}/{name}", schema, keys))
         return self.tables[-1]
 
-    def prepare(self, feed: DataFrame) -> DataFrame:
+    @abstractmethod
+    def prepare(self, *feeds: DataFrame) -> DataFrame:
         """The streaming transformations, whose output ``process`` gets batch by batch."""
-        return feed
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:

@@ -13,8 +13,8 @@ from tickloom.operators.order_flow import venue_orders
 from tickloom.operators.quotes import with_quote_prices
 from tickloom.runtime import checkpoint
 from tickloom.sources.schemas import DAY, conform
-from tickloom.sources.tables import select_days, union_all
-from tickloom.streaming.ingest import unseen_ticks
+from tickloom.sources.tables import union_all
+from tickloom.streaming.ingest import store_unseen
 from tickloom.streaming.jobs import TICK_SCHEMA, TableJob, in_reach_of
 
 
@@ -61,7 +61,7 @@ class SlidingVwapStream(TableJob):
         return trades.where("price > 0 AND trade_size > 0")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.trades.write(unseen_ticks(batch, self.trades.read(before=batch_id)), batch_id)
+        store_unseen(batch, batch_id, self.trades)
         added = (
             self.trades.batch(batch_id)
             .groupBy(*DAY, F.window("time", f"{self.minutes} minutes", "1 minute"))
@@ -69,7 +69,7 @@ class SlidingVwapStream(TableJob):
             .withColumn("window_start", F.col("window.start"))
             .drop("window")
         )
-        stored = self.windows.read(before=batch_id).where(in_reach_of(added, "window_start"))
+        stored = self.windows.read(before=batch_id, where=in_reach_of(added, "window_start"))
         both = stored.join(added, list(self._WINDOW), "left_semi").unionByName(added)
         totals = both.groupBy(*self._WINDOW).agg(*sums("trade_count", "volume", "value"))
         self.windows.write(totals, batch_id)
@@ -118,15 +118,14 @@ class OrderBurstStream(TableJob):
         gap = self.gap_seconds * MICROS
         extent = pieces.selectExpr("collect_set(date_string)", "unix_micros(min(started))")
         dates, first = extent.first()
-        nearby = select_days(self.runs.read(before=batch_id), dates=dates).where(
-            f"event_count > 0 AND unix_micros(ended) >= {(first or 0) - gap}"
-        )
+        recent = F.expr(f"ended >= timestamp_micros({(first or 0) - gap})")
+        nearby = self.runs.read(before=batch_id, where=F.col("date_string").isin(dates) & recent)
 
         day = Window.partitionBy(*DAY).orderBy("started", "period")
         reach = F.max(F.unix_micros("ended")).over(day.rowsBetween(Window.unboundedPreceding, -1))
         begins_run = F.unix_micros("started") > reach + gap
         changed = (
-            union_all([nearby, pieces])
+            union_all([nearby.where("event_count > 0"), pieces])
             .withColumn("begins_run", begins_run)
             .withColumn("run", F.count_if("begins_run").over(day))
             .groupBy(*DAY, "run")
