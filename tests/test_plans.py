@@ -53,6 +53,11 @@ def test_report_has_no_cross_join_or_single_task_stage(spark, market, plan_of, n
     assert not re.search("Cartesian|NestedLoop|SinglePartition", plan)
 
 
+@pytest.mark.parametrize("name", ["most_volatile_minutes", "reconstruction_outliers"])
+def test_ranking_is_cut_before_its_shuffle(spark, market, plan_of, name):
+    assert re.search("WindowGroupLimit.*Partial", plan_of(JOBS[name](spark, market)))
+
+
 @pytest.fixture(scope="module")
 def table(ticks):
     return feature_table(ticks).toArrow()

@@ -68,15 +68,16 @@ def test_shuffled_ticks_with_a_failure_and_compaction(spark, ticks, market, tmp_
     shuffled = [ticks.tables()[table].toArrow() for table in tables]
 
     def deliver(part):
-        feeds.deliver(*(rows.take(list(range(part, len(rows), 3))) for rows in shuffled))
+        feeds.deliver(*(rows.take(list(range(part, len(rows), 4))) for rows in shuffled))
 
     deliver(0)
     feeds.run()
     deliver(1)
     with pytest.raises(StreamingQueryException, match="made up"):
         feeds.run(fail_after_writing)
-    feeds.run().compact()
     deliver(2)
+    assert feeds.run().compact()
+    deliver(3)
     assert_equals_batch_result(name, feeds.run().result(), market)
 
 

@@ -66,7 +66,10 @@ def variance_signature(
 def most_volatile_buckets(
     trades: DataFrame, top: int = 20, session: TradingSession = REGULAR_SESSION
 ) -> DataFrame:
-    """Each date's ``top`` symbol-buckets by the sum of squared trade-to-trade log returns."""
+    """Each date's ``top`` symbol-buckets by the sum of squared trade-to-trade log returns.
+
+    Spark applies the rank limit in every task before the shuffle, so a date never meets whole.
+    """
     buckets = (
         session.assign(with_trade_returns(trades))
         .groupBy(*BUCKET)

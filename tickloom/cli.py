@@ -119,9 +119,12 @@ def _generate(spark: SparkSession, options: Options) -> None:
 
 def _stream(spark: SparkSession, options: Options) -> None:
     """Start or restart a streaming job on the files that land in <data>/<table>/."""
-    job, tables = STREAMS[options.job]
+    make_job, tables = STREAMS[options.job]
     feeds = [read_feed(spark, f"{options.data}/{table}", SCHEMAS[table]) for table in tables]
-    job(spark, options.output).start(*feeds, interval=options.interval).awaitTermination()
+    job = make_job(spark, options.output)
+    if options.compact:
+        print("folders no longer read:", *job.compact(), sep="\n")
+    job.start(*feeds, interval=options.interval).awaitTermination()
 
 
 def _run(spark: SparkSession, options: Options) -> None:
@@ -191,6 +194,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add = command(_stream, "data output")
     add("job", choices=STREAMS)
+    add("--compact", action="store_true", help="first merge the small batches of earlier runs")
     add("--interval", help="such as '1 minute'; by default, process what is there and stop")
     return parser
 

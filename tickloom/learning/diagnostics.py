@@ -21,7 +21,10 @@ TIE_DECIMALS = 6
 
 
 def worst_buckets(inputs: ModelInputs, network: Network, top: int = 10) -> DataFrame:
-    """Each symbol's ``top`` buckets by reconstruction loss, with the feature most to blame."""
+    """Each symbol's ``top`` buckets by reconstruction loss, with the feature most to blame.
+
+    Spark applies the rank limit in every task before the shuffle, so a symbol never meets whole.
+    """
     worst_first = F.round("loss", TIE_DECIMALS).desc()
     ranking = Window.partitionBy("symbol").orderBy(worst_first, "date_string", "timed")
     worst_feature = name_at(inputs.scaling.names, "worst_idx").alias("worst_feature")

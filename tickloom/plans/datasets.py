@@ -107,7 +107,7 @@ def requested_datasets_backfill(
     store, ticks = _open(spark, data_dir, output)
     log = read_table(spark, data_dir, "dataset_requests")
     backfill.serve_requests(store, ticks, log)
-    stored = describe_days(store).join(requests.requested_days(log), STORED_DAY)
+    stored = describe_days(store).join(requests.requested_days(log).hint("merge"), STORED_DAY)
     return stored.select(*requests.SERIES, "date_string", "family", *CHECKS)
 
 

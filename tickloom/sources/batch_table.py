@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,7 +16,13 @@ from pyspark.sql.types import StructType
 
 from tickloom.sources.files import matching_paths, read_folders, write_clustered
 
-_COMPACTED = "all-"
+
+class _Part(NamedTuple):
+    """A finished folder that holds the batches from ``first`` to ``last``."""
+
+    first: int
+    last: int
+    folder: str
 
 
 @dataclass(frozen=True)
@@ -34,45 +43,55 @@ class BatchTable:
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
-    def write(self, rows: DataFrame, batch_id: int, complete: bool = False) -> None:
-        """Store a batch's rows. If they are ``complete``, earlier batches are no longer read."""
-        attempt = (_COMPACTED if complete else "new-") + uuid.uuid4().hex
+    def write(self, rows: DataFrame, batch_id: int, since: int | None = None) -> None:
+        """Store a batch's rows. With ``since``, they stand in for all batches from that one on."""
+        attempt = f"from{batch_id if since is None else since}-{uuid.uuid4().hex}"
         columns = self.columns
         order = [name for name in ("symbol", "time", "timed") if name in columns]
         folder = f"{self.path}/batch_id={batch_id}/attempt={attempt}"
         write_clustered(rows.selectExpr(*columns), folder, sort_by=order)
 
-    def _folders(self, before: int | None = None) -> dict[int, str]:
-        folders = {}
-        for marker in sorted(matching_paths(self.spark, self.path, "batch_id=*/*/_SUCCESS")):
-            batch_id = int(re.findall(r"batch_id=(\d+)", marker)[-1])
-            if before is None or batch_id < before:
-                folders.setdefault(batch_id, marker.removesuffix("/_SUCCESS"))
-        complete = [n for n, folder in folders.items() if f"/attempt={_COMPACTED}" in folder]
-        return {n: folder for n, folder in folders.items() if n >= max(complete, default=0)}
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+    def _finished(self) -> list[_Part]:
+        markers = matching_paths(self.spark, self.path, "batch_id=*/attempt=from*/_SUCCESS")
+        names = (re.fullmatch(r"(.*/batch_id=(\d+)/attempt=from(\d+)-\w+)/.*", m) for m in markers)
+        return [_Part(int(name[3]), int(name[2]), name[1]) for name in names]
+
+    def _current(self, before: float = math.inf) -> list[_Part]:
+        """Parts that hold each batch once, newest first, preferring those that hold many."""
+        chosen = []
+        for part in sorted(self._finished(), key=lambda part: (-part.last, part)):
+            if part.last < before:
+                chosen.append(part)
+                before = part.first
+        return chosen
+
+    def _rows(self, parts: Sequence[_Part], where: Column | None = None) -> DataFrame:
         schema = f"{self.schema}, batch_id long, attempt string"
-        return read_folders(self.spark, schema, self.path, folders)
-
-    def batch(self, batch_id: int) -> DataFrame:
-        """The rows that one batch wrote."""
-        return self._scan([self._folders()[batch_id]]).selectExpr(*self.columns)
+        rows = read_folders(self.spark, schema, self.path, [part.folder for part in parts])
+        rows = rows if where is None else rows.where(where)
+        if self.keys and len(parts) > 1:
+            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("batch_id"))
+            rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
+        return rows.selectExpr(*self.columns)
 
-    def read(self, before: int | None = None, where: Column | None = None) -> DataFrame:
+    def read(self, before: float = math.inf, where: Column | None = None) -> DataFrame:
         """The current rows, or those that were current ``before`` a batch.
 
         ``where`` is applied in the scan. If it admits a row, it must admit any that supersedes it.
         """
-        folders = list(self._folders(before).values())
-        rows = self._scan(folders) if where is None else self._scan(folders).where(where)
-        if self.keys and len(folders) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("batch_id"))
-            rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
-        return rows.selectExpr(*self.columns)
+        return self._rows(self._current(before), where)
+
+    def batch(self, batch_id: int) -> DataFrame:
+        """The rows that one batch wrote."""
+        return self._rows([min(p for p in self._finished() if p.first == p.last == batch_id)])
 
-    def compact(self) -> None:
-        """Rewrite the current rows as one batch, so that reads stop listing the earlier ones."""
-        folders = self._folders()
-        if len(folders) > 1:
-            self.write(self.read(before=max(folders) + 1), max(folders), complete=True)
+    def compact(self) -> list[str]:
+        """Merge the batches since the last compaction, and list the folders no longer read.
+
+        Older history is not rewritten. Nor is the newest batch, which may yet be replayed.
+        """
+        singles = list(takewhile(lambda part: part.first == part.last, self._current()[1:]))
+        if len(singles) > 1:
+            self.write(self._rows(singles), singles[0].last, since=singles[-1].first)
+        finished, current = self._finished(), self._current()
+        return sorted(part.folder for part in set(finished) - set(current))

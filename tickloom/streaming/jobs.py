@@ -109,7 +109,6 @@ class TableJob(StreamJob):
         rows = self.prepare(*feeds)
         return rows.writeStream.outputMode(self.output_mode).foreachBatch(self.process)
 
-    def compact(self) -> None:
-        """Merge each table's many small batches; run it now and then, such as after the close."""
-        for table in self.tables:
-            table.compact()
+    def compact(self) -> list[str]:
+        """Merge the tables' recent batches, say after each close; list the folders this frees."""
+        return [folder for table in self.tables for folder in table.compact()]

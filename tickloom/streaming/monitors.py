@@ -37,7 +37,7 @@ class LatestQuoteStream(TableJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         updates = checkpoint(batch)
         unchanged = self.quotes.read(before=batch_id).join(updates, "symbol", "left_anti")
-        self.quotes.write(unchanged.unionByName(updates), batch_id, complete=True)
+        self.quotes.write(unchanged.unionByName(updates), batch_id, since=0)
 
     def result(self) -> DataFrame:
         return with_quote_prices(self.quotes.read())

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.runtime import concurrently
+from tickloom.sources.files import matching_paths
 from tickloom.streaming.jobs import StreamJob, read_feed
 
 
@@ -29,6 +30,8 @@ def replay(
     is a never-null number that orders the rows; by default, ``tick_arrival``.
     """
     spark = tables[0].sparkSession
+    if matching_paths(spark, folder, "landing"):
+        raise ValueError(f"{folder} already holds a replay, whose rows would be delivered twice")
     arrival = tick_arrival() if arrival is None else arrival
     shares = [part / runs for part in range(1, runs)]
     stops = tables[0].select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)
