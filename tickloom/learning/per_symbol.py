@@ -57,13 +57,17 @@ def _pack_shards(vectors: DataFrame, symbols: DataFrame) -> DataFrame:
     sharded = counts.join(vectors, spread_by="timed").selectExpr(
         "symbol", "pmod(hash(date_string, timed), shards) AS shard", "timed", "features"
     )
+    # Both sides derive from the same rows, and a cogroup needs columns that it can tell apart.
     ranges = _for_each_shard(symbols.toDF(*symbols.columns)).groupBy(SHARD)
     grouped = _by_shard(sharded).groupBy(SHARD).cogroup(ranges)
     return grouped.applyInArrow(pack, "symbol string, shard int, matrix binary")
 
 
 def _sweep(shards: DataFrame, models: DataFrame, shape: Shape, schedule: Schedule) -> DataFrame:
-    """Each symbol's ``state`` after training its shards apart and averaging them by size."""
+    """Each symbol's ``state`` after training its shards apart and averaging them by size.
+
+    Shards are averaged after each epoch; a symbol with only one does all its epochs at once.
+    """
 
     def train_shards(batches: Batches) -> Batches:
         for batch in batches:
@@ -75,7 +79,7 @@ def _sweep(shards: DataFrame, models: DataFrame, shape: Shape, schedule: Schedul
                     trainer = trainer.with_state(np.frombuffer(state.as_buffer()))
                 seeds = schedule.seed, trainer.step, batch["shard"][row].as_py()
                 random = np.random.default_rng(seeds)
-                for _ in range(schedule.epochs):
+                for _ in range(schedule.epochs if batch["shards"][row].as_py() == 1 else 1):
                     trainer = trainer.run_over(x, schedule.batch_rows, random)
                 share = (trainer.state() * len(x) / batch["rows"][row].as_py()).tobytes()
                 yield pa.record_batch({"symbol": batch["symbol"][row : row + 1], "state": [share]})
@@ -137,11 +141,12 @@ def fit_per_symbol(
     learning = facts.withColumn("state", F.lit(None).cast("binary"))
     useful = F.expr("mean_loss < baseline_loss OR baseline_loss = 0")
     finished = []
-    for _ in range(schedule.attempts):
+    for sweep in range(1, schedule.epochs + schedule.attempts):
         models = checkpoint(_sweep(shards, learning, shape, schedule)).join(facts, "symbol", "left")
         scored = models.join(checkpoint(_score(shards, models, shape)), "symbol", "left")
-        finished.append(scored.where(useful))
-        learning = scored.where(~useful)
+        done = useful & F.expr(f"shards = 1 OR {sweep >= schedule.epochs}")
+        finished.append(scored.where(done))
+        learning = scored.where(~done)
         if learning.isEmpty():
             break
 

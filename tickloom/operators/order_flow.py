@@ -106,6 +106,7 @@ def order_arrays(
     """
     sums = list(dict.fromkeys((feature.measure, feature.band) for feature in features))
     classes = list(product((None, *orders.ORDER_TYPES), (None, *orders.SIDES)))
+    # For each class and feature, the position of the class's sum that the feature takes, if any.
     feeds = [
         [sums.index((f.measure, f.band)) if f.admits(*kind) else None for f in features]
         for kind in classes

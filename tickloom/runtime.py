@@ -25,7 +25,9 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
     # The default, INT96, has no Parquet statistics, so filters on time could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording a call site for each column expression doubles the time to build a wide plan.
+    # Lets Spark drop a checkpoint once nothing uses it; a stream makes some in every batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a call site for each column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
