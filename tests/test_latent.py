@@ -12,6 +12,7 @@ from tickloom.learning.dynamics import DayGenerator, StateForecaster
 from tickloom.learning.matrices import Blocks
 from tickloom.learning.network import Network, Shape
 from tickloom.learning.regimes import find_regimes
+from tickloom.learning.scaling import ScaledVectors
 from tickloom.plans import latent as jobs
 from tickloom.plans.inputs import stored_network
 from tickloom.plans.training import latent_forecast
@@ -56,8 +57,8 @@ def test_samples_are_independent_normal_draws(spark, market, x, vae):
 
 
 def test_sample_depends_only_on_its_key_and_the_seed(inputs, vae):
-    some = inputs.rows.where("symbol = 'AAA'").repartition(3)
-    whole = inference.sample_states(inputs.rows, vae).where("symbol = 'AAA'")
+    some = ScaledVectors(inputs.vectors.where("symbol = 'AAA'").repartition(3), inputs.scaling)
+    whole = inference.sample_states(inputs, vae).where("symbol = 'AAA'")
     assert_same_rows(inference.sample_states(some, vae), whole)
     assert inference.sample_states(some, vae, seed=1).intersect(whole).isEmpty()
 
@@ -73,9 +74,11 @@ def test_variational_loss_is_that_of_the_returned_state(spark, market, x, vae):
     np.testing.assert_allclose(scored["mean_loss"], (kl + reconstruction).mean())
 
 
-def test_model_of_another_width_is_refused(vae):
-    with pytest.raises(ValueError, match="takes 149 features, not 21"):
-        inference.check_width(vae, 21)
+def test_unsuitable_network_is_refused(spark, market, inputs):
+    with pytest.raises(ValueError, match="takes 21 features, not 149"):
+        inference.encode(inputs, Network.initial(Shape.for_features(21), np.zeros(21), seed=0))
+    with pytest.raises(ValueError, match="only a variational network"):
+        inference.sample_states(inputs, stored_network(spark, market, "ae"))
 
 
 def test_principal_components_are_eigenvectors_of_the_covariance(spark, market, x):

@@ -94,7 +94,7 @@ def test_resumed_training_equals_one_run_on_one_machine(spark, market, x, output
 
 
 def test_unfinished_checkpoint_is_passed_over(spark, market, inputs, tmp_path):
-    blocks, folder = training.training_blocks(inputs), str(tmp_path)
+    blocks, folder = inputs.shuffled(), str(tmp_path)
     with pytest.raises(ValueError, match="no checkpoint"):
         train_with_checkpoints(blocks, folder, 2)
     start = Model(training.Trainer.start(stored_network(spark, market, "ae")), inputs.scaling)
@@ -111,7 +111,7 @@ def test_sums_over_many_partitions_take_a_second_stage(inputs, x, monkeypatch):
 
 def test_large_dataset_is_trained_in_waves_that_cover_every_row(inputs, x, monkeypatch):
     monkeypatch.setattr(matrices, "WAVE_TASK_ROWS", 1000)
-    blocks = training.training_blocks(inputs)
+    blocks = inputs.shuffled()
     counts, means = zip(*(wave.mean(lambda part: part.sum(axis=0)) for wave in blocks.waves()))
     assert (len(counts), sum(counts)) == (3, len(x))
     np.testing.assert_allclose(np.dot(counts, means), x.sum(axis=0), atol=1e-7)

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.vectors import name_at
 from tickloom.learning.inference import encode, reconstruct
-from tickloom.learning.matrices import sum_matrices
 from tickloom.learning.network import Network
 from tickloom.learning.scaling import ModelInputs
 from tickloom.operators.ordered import Ordered, running_sum
@@ -29,28 +26,22 @@ def worst_buckets(inputs: ModelInputs, network: Network, top: int = 10) -> DataF
     ranking = Window.partitionBy("symbol").orderBy(worst_first, "date_string", "timed")
     worst_feature = name_at(inputs.scaling.names, "worst_idx").alias("worst_feature")
     return (
-        reconstruct(inputs.rows, network, "loss", "worst_idx", "worst_error")
+        reconstruct(inputs, network, "loss", "worst_idx", "worst_error")
         .withColumn("rank_no", F.row_number().over(ranking))
         .where(F.col("rank_no") <= top)
         .select("symbol", "rank_no", "date_string", "timed", "loss", worst_feature, "worst_error")
     )
 
 
-def _column_means(inputs: ModelInputs, measure: Callable[[np.ndarray], list]) -> np.ndarray:
-    """Over all rows, the mean of each matrix that ``measure`` derives from a batch of ``x``."""
-    total = sum_matrices(inputs.rows, "x", lambda x: np.array([m.sum(axis=0) for m in measure(x)]))
-    return total / inputs.count
-
-
 def error_by_feature(inputs: ModelInputs, network: Network) -> DataFrame:
     """Each feature's mean and squared reconstruction error, and its share of variance explained."""
     centre = inputs.scaling.centre
 
-    def errors(x: np.ndarray) -> list[np.ndarray]:
+    def errors(x: np.ndarray) -> np.ndarray:
         error = network.decode(network.encode(x)) - x
-        return [error, np.square(error), np.square(x - centre)]
+        return np.array([part.sum(axis=0) for part in (error, error**2, (x - centre) ** 2)])
 
-    mean_error, mse, variance = _column_means(inputs, errors).reshape(3, -1)
+    mean_error, mse, variance = inputs.mean(errors).reshape(3, -1)
     rows = [
         {
             "feature_idx": i,
@@ -72,7 +63,7 @@ def dimension_usage(inputs: ModelInputs, network: Network) -> DataFrame:
     A collapsed dimension has a ``variance_z`` and ``mean_kl`` near 0 and a ``mean_noise`` near 1.
     """
     return (
-        encode(inputs.rows.select("x"), network)
+        encode(inputs, network)
         .selectExpr("z_log_var", "posexplode(z_mean) AS (dim_idx, m)")
         .withColumn("v", F.expr("z_log_var[dim_idx]"))
         .groupBy("dim_idx")

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tickloom.catalog import STANDARD_FEATURES, FeatureSpec
 from tickloom.functions.quantiles import estimate_percentiles, percentile_rows
 from tickloom.functions.vectors import name_at
-from tickloom.learning.matrices import sum_matrices
 from tickloom.learning.scaling import ModelInputs
 from tickloom.runtime import small_frame
 
@@ -114,7 +113,7 @@ def covariance(inputs: ModelInputs) -> np.ndarray:
         centred = x - centre
         return centred.T @ centred
 
-    return sum_matrices(inputs.rows, "x", scatter).reshape(inputs.width, -1) / inputs.count
+    return inputs.mean(scatter).reshape(inputs.width, -1)
 
 
 def correlations(inputs: ModelInputs) -> DataFrame:

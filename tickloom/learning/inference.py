@@ -1,7 +1,12 @@
-"""Applying a network to a DataFrame, batch or streaming. Columns it does not read pass through."""
+"""Applying a network to a DataFrame, batch or streaming. Columns it does not read pass through.
+
+Feature vectors are scaled in the same task that runs the network, which costs next to nothing.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +14,14 @@ from pyspark.sql import functions as F
 from tickloom.learning.matrices import map_matrices
 from tickloom.learning.network import Network, divergence, draw_state, squared_error
 from tickloom.learning.noise import noise_key, standard_normal
+from tickloom.learning.scaling import ScaledVectors
 from tickloom.runtime import checkpoint
 from tickloom.sources.schemas import BUCKET
 
+Outputs = dict[str, np.ndarray]
+
 _SCALAR_OUTPUTS = {"worst_idx": "int"} | dict.fromkeys(
-    ("loss", "kl", "reconstruction", "worst_error"), "double"
+    ("loss", "baseline_loss", "kl", "reconstruction", "worst_error"), "double"
 )
 
 
@@ -27,15 +35,32 @@ def check_width(network: Network, features: int) -> None:
         raise ValueError(f"the model takes {network.shape.inputs} features, not {features}")
 
 
-def encode(rows: DataFrame, network: Network) -> DataFrame:
-    """Replace ``x`` by ``z``, or for a variational network by ``z_mean`` and ``z_log_var``."""
-    outputs = network.shape.heads if network.shape.variational else ("z",)
+def _from_inputs(
+    inputs: ScaledVectors,
+    network: Network,
+    compute: Callable[..., Outputs],
+    outputs: Sequence[str],
+    seed: int | None = None,
+) -> DataFrame:
+    """Replace ``features`` by ``compute`` of the scaled rows and, given a ``seed``, their noise."""
+    check_width(network, inputs.width)
+    rows, scaling, columns = inputs.vectors, inputs.scaling, ["features"]
+    if seed is not None:
+        if not network.shape.variational:
+            raise ValueError("only a variational network has a distribution to draw from")
+        rows, columns = rows.withColumn("key", noise_key(seed, *BUCKET)), ["features", "key"]
 
-    def compute(x: np.ndarray) -> dict[str, np.ndarray]:
-        check_width(network, x.shape[1])
-        return dict(zip(outputs, network.heads(x)))
+    def scale_and_compute(features: np.ndarray, *keys: np.ndarray) -> Outputs:
+        noise = [standard_normal(key, network.shape.latent) for key in keys]
+        return compute(scaling.apply_to(features), *noise)
 
-    return map_matrices(rows, ["x"], compute, _declare(*outputs))
+    return map_matrices(rows, columns, scale_and_compute, _declare(*outputs))
+
+
+def encode(inputs: ScaledVectors, network: Network) -> DataFrame:
+    """Each row's ``z``, or for a variational network its ``z_mean`` and ``z_log_var``."""
+    outputs = network.shape.heads if network.shape.variational else ("z",)
+    return _from_inputs(inputs, network, lambda x: dict(zip(outputs, network.heads(x))), outputs)
 
 
 def decode(points: DataFrame, network: Network) -> DataFrame:
@@ -51,58 +76,56 @@ def decode(points: DataFrame, network: Network) -> DataFrame:
     return decoded.withColumn("y", F.expr("if(valid, y, NULL)"))
 
 
-def reconstruct(rows: DataFrame, network: Network, *outputs: str) -> DataFrame:
-    """Encode and decode ``x``, and replace it by the chosen ``outputs``.
+def reconstruct(inputs: ScaledVectors, network: Network, *outputs: str) -> DataFrame:
+    """Encode and decode each row, and return the chosen ``outputs``.
 
-    They are ``x``, ``z``, the reconstruction ``y``, its ``loss``, and the worst feature's position
-    and squared error, ``worst_idx`` and ``worst_error``. Only those asked for leave the task.
+    They are the state ``z``, the reconstruction ``y``, its ``loss``, the ``baseline_loss`` of
+    answering the mean vector instead, and the worst feature's position and squared error,
+    ``worst_idx`` and ``worst_error``. Only those asked for leave the task.
     """
+    centre = inputs.scaling.centre
 
-    def compute(x: np.ndarray) -> dict[str, np.ndarray]:
-        check_width(network, x.shape[1])
+    def compute(x: np.ndarray) -> Outputs:
         z = network.encode(x)
         y = network.decode(z)
         errors = np.square(x - y)
         return {
-            "x": x,
             "z": z,
             "y": y,
             "loss": errors.sum(axis=1),
+            "baseline_loss": squared_error(x, centre),
             "worst_idx": errors.argmax(axis=1).astype(np.int32),
             "worst_error": errors.max(axis=1),
         }
 
-    return map_matrices(rows, ["x"], compute, _declare(*outputs))
+    return _from_inputs(inputs, network, compute, outputs)
 
 
-def sample_states(rows: DataFrame, network: Network, seed: int = 0) -> DataFrame:
-    """Replace ``x`` by one draw ``z`` from a variational encoder, and the ``noise`` behind it."""
+def sample_states(inputs: ScaledVectors, network: Network, seed: int = 0) -> DataFrame:
+    """Each row's draw ``z`` from a variational encoder, and the ``noise`` behind it."""
 
-    def compute(x: np.ndarray, keys: np.ndarray) -> dict[str, np.ndarray]:
-        noise = standard_normal(keys, network.shape.latent)
+    def compute(x: np.ndarray, noise: np.ndarray) -> Outputs:
         return {"noise": noise, "z": draw_state(*network.heads(x), noise)}
 
-    keyed = rows.withColumn("key", noise_key(seed, *BUCKET))
-    return map_matrices(keyed, ["x", "key"], compute, _declare("noise", "z"))
+    return _from_inputs(inputs, network, compute, ("noise", "z"), seed)
 
 
-def variational_loss(rows: DataFrame, network: Network, seed: int = 0) -> DataFrame:
-    """Replace ``x`` by the ``z`` of ``sample_states``, and ``kl + reconstruction = loss``."""
+def variational_loss(inputs: ScaledVectors, network: Network, seed: int = 0) -> DataFrame:
+    """Each row's ``z`` of ``sample_states``, and its ``kl + reconstruction = loss``."""
 
-    def compute(x: np.ndarray, keys: np.ndarray) -> dict[str, np.ndarray]:
+    def compute(x: np.ndarray, noise: np.ndarray) -> Outputs:
         heads = network.heads(x)
-        z = draw_state(*heads, standard_normal(keys, network.shape.latent))
+        z = draw_state(*heads, noise)
         kl, error = divergence(*heads), squared_error(x, network.decode(z))
         return {"z": z, "kl": kl, "reconstruction": error, "loss": kl + error}
 
-    keyed = rows.withColumn("key", noise_key(seed, *BUCKET))
-    return map_matrices(keyed, ["x", "key"], compute, _declare("z", "kl", "reconstruction", "loss"))
+    return _from_inputs(inputs, network, compute, ("z", "kl", "reconstruction", "loss"), seed)
 
 
 def sample_prior(draws: DataFrame, network: Network, seed: int = 0) -> DataFrame:
     """Give each distinct row of ``draws`` a standard normal ``z`` and its decoded ``y``."""
 
-    def compute(keys: np.ndarray) -> dict[str, np.ndarray]:
+    def compute(keys: np.ndarray) -> Outputs:
         z = standard_normal(keys, network.shape.latent)
         return {"z": z, "y": network.decode(z)}
 

@@ -161,8 +161,15 @@ class Blocks:
     wave_count: int = 1
 
     @classmethod
-    def shuffled(cls, frame: DataFrame, column: str, width: int, rows: int) -> Blocks:
-        """Pack ``rows`` bucket vectors so that every block is a random sample of them."""
+    def shuffled(
+        cls,
+        frame: DataFrame,
+        column: str,
+        width: int,
+        rows: int,
+        prepare: Callable[[np.ndarray], np.ndarray],
+    ) -> Blocks:
+        """``prepare`` and pack ``rows`` bucket vectors so that every block is a random sample."""
         spark = frame.sparkSession
         partitions = max(1, min(parallelism(spark), rows // MIN_TASK_ROWS))
         waves = math.ceil(rows / partitions / WAVE_TASK_ROWS)
@@ -170,7 +177,7 @@ class Blocks:
         def pack(batches: Batches) -> Batches:
             for batch in filter(len, batches):
                 present, starts = np.unique(batch["wave"], return_index=True)
-                parts = np.split(to_matrix(batch[column]), starts[1:])
+                parts = np.split(prepare(to_matrix(batch[column])), starts[1:])
                 yield pa.record_batch({"wave": present, "matrix": [p.tobytes() for p in parts]})
 
         lot = F.xxhash64(*BUCKET)
@@ -180,7 +187,7 @@ class Blocks:
         if waves == 1:
             return cls(checkpoint(packed), width, partitions)
         folder = new_folder(spark, "blocks")
-        packed.write.partitionBy("wave").parquet(folder)
+        packed.write.option("parquet.enable.dictionary", False).partitionBy("wave").parquet(folder)
         return cls(read_stored(spark, packed.schema, folder), width, partitions, waves)
 
     @classmethod

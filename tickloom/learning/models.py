@@ -20,7 +20,7 @@ from tickloom.catalog import STANDARD_FEATURES, FeatureSpec
 from tickloom.learning.inference import reconstruct, sample_prior
 from tickloom.learning.matrices import Blocks
 from tickloom.learning.network import Network, Shape
-from tickloom.learning.scaling import RANGES_COLUMN, ModelInputs, Scaling
+from tickloom.learning.scaling import RANGES_COLUMN, ModelInputs, ScaledVectors, Scaling
 from tickloom.learning.training import (
     DEFAULT_SCHEDULE,
     Schedule,
@@ -29,7 +29,6 @@ from tickloom.learning.training import (
     evaluate,
     exact_step,
     fit_autoencoder,
-    training_blocks,
 )
 from tickloom.runtime import parallelism, small_frame
 from tickloom.sources.files import matching_paths, read_stored
@@ -60,13 +59,13 @@ class Model:
     ) -> tuple[Model, Scores]:
         """Scale feature vectors and train an autoencoder on them."""
         inputs = ModelInputs.fit(vectors, spec)
-        blocks, centre = training_blocks(inputs), inputs.scaling.centre
+        blocks, centre = inputs.shuffled(), inputs.scaling.centre
         trainer, scores = fit_autoencoder(blocks, centre, variational, schedule)
         return cls(trainer, inputs.scaling), scores
 
     def score(self, vectors: DataFrame) -> DataFrame:
         """Replace ``features`` by the latent state ``z`` and the reconstruction ``loss``."""
-        return reconstruct(self.scaling.apply(vectors), self.network, "z", "loss")
+        return reconstruct(ScaledVectors(vectors, self.scaling), self.network, "z", "loss")
 
     def check_features(self, spec: FeatureSpec) -> None:
         """Refuse features other than those the model was trained on, or in another order."""

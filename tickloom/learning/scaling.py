@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tickloom.catalog import STANDARD_FEATURES, FeatureSpec
 from tickloom.functions.vectors import constant_array, name_at
+from tickloom.learning.matrices import Blocks, sum_matrices
 from tickloom.runtime import checkpoint, small_frame
 from tickloom.sources.files import read_stored
 from tickloom.sources.schemas import BUCKET
@@ -128,11 +129,31 @@ class Scaling:
 
 
 @dataclass(frozen=True)
-class ModelInputs:
-    """The feature ``vectors`` of ``count`` buckets, cheap to read again, and their scaling."""
+class ScaledVectors:
+    """Feature ``vectors`` together with the ``scaling`` through which a model is to see them."""
 
     vectors: DataFrame
     scaling: Scaling
+
+    @property
+    def rows(self) -> DataFrame:
+        """Each bucket with its scaled vector ``x``."""
+        return self.scaling.apply(self.vectors)
+
+    @property
+    def cells(self) -> DataFrame:
+        """Each bucket and ``feature_idx`` with its scaled ``value``."""
+        return self.scaling.apply_by_value(self.vectors)
+
+    @property
+    def width(self) -> int:
+        return len(self.scaling.ranges)
+
+
+@dataclass(frozen=True)
+class ModelInputs(ScaledVectors):
+    """The vectors of ``count`` buckets, cheap to read again, and the scaling fitted to them."""
+
     count: int
 
     @classmethod
@@ -153,16 +174,12 @@ class ModelInputs:
         vectors = self.vectors.where(condition)
         return ModelInputs(vectors, self.scaling, vectors.count())
 
-    @property
-    def rows(self) -> DataFrame:
-        """Each bucket with its scaled vector ``x``."""
-        return self.scaling.apply(self.vectors)
+    def mean(self, measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """In one pass, the flat per-row mean of ``measure``, which sums over a scaled matrix."""
+        scale = self.scaling.apply_to
+        return sum_matrices(self.vectors, "features", lambda m: measure(scale(m))) / self.count
 
-    @property
-    def cells(self) -> DataFrame:
-        """Each bucket and ``feature_idx`` with its scaled ``value``."""
-        return self.scaling.apply_by_value(self.vectors)
-
-    @property
-    def width(self) -> int:
-        return len(self.scaling.ranges)
+    def shuffled(self) -> Blocks:
+        """The scaled vectors in random order, packed for training."""
+        scale = self.scaling.apply_to
+        return Blocks.shuffled(self.vectors, "features", self.width, self.count, scale)

@@ -25,7 +25,7 @@ def model_inputs(spark: SparkSession, data_dir: str, output: str | None = None)
 def ae_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every minute's latent state under the stored autoencoder."""
     network = stored_network(spark, data_dir, "ae")
-    return inference.encode(scaled_features(spark, data_dir).rows, network)
+    return inference.encode(scaled_features(spark, data_dir), network)
 
 
 def ae_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,26 +37,26 @@ def ae_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def ae_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored autoencoder's reconstruction loss on every minute, and its mean."""
     network = stored_network(spark, data_dir, "ae")
-    scored = inference.reconstruct(scaled_features(spark, data_dir).rows, network, "loss")
+    scored = inference.reconstruct(scaled_features(spark, data_dir), network, "loss")
     return inference.with_mean_loss(scored)
 
 
 def vae_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every minute's latent mean and log variance under the stored variational autoencoder."""
     network = stored_network(spark, data_dir, "vae")
-    return inference.encode(scaled_features(spark, data_dir).rows, network)
+    return inference.encode(scaled_features(spark, data_dir), network)
 
 
 def vae_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """One repeatable draw per minute from the variational encoder's distribution."""
     network = stored_network(spark, data_dir, "vae")
-    return inference.sample_states(scaled_features(spark, data_dir).rows, network, seed)
+    return inference.sample_states(scaled_features(spark, data_dir), network, seed)
 
 
 def vae_loss(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Every minute's sampled reconstruction error plus divergence from the prior."""
     network = stored_network(spark, data_dir, "vae")
-    scored = inference.variational_loss(scaled_features(spark, data_dir).rows, network, seed)
+    scored = inference.variational_loss(scaled_features(spark, data_dir), network, seed)
     return inference.with_mean_loss(scored)
 
 

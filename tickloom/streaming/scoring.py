@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickloom.learning.inference import check_width, reconstruct
+from tickloom.learning.inference import reconstruct
 from tickloom.learning.network import Network
-from tickloom.learning.scaling import Scaling
+from tickloom.learning.scaling import ScaledVectors, Scaling
 from tickloom.sources.files import read_stored
 from tickloom.sources.schemas import BUCKET
 from tickloom.streaming.jobs import BUCKET_SCHEMA, StreamJob
@@ -23,13 +23,12 @@ class LatentScoringStream(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, network: Network, scaling: Scaling) -> None:
         super().__init__(spark, root)
-        check_width(network, len(scaling.names))
         self.network, self.scaling = network, scaling
         self.path = f"{root}/latent_states"
 
     def writer(self, *feeds: DataFrame) -> DataStreamWriter:
         (vectors,) = feeds
-        inputs = self.scaling.apply(vectors.select(*BUCKET, "features"))
+        inputs = ScaledVectors(vectors.select(*BUCKET, "features"), self.scaling)
         sink = reconstruct(inputs, self.network, "z", "loss").writeStream.format("parquet")
         return sink.partitionBy("date_string").option("path", self.path)
 
