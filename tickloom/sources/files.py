@@ -6,10 +6,13 @@ import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 Schema = StructType | str
 
+SYMBOL_GROUPS = 8
+
 
 def literal_path(path: str) -> str:
     """``path`` escaped, because Spark and Hadoop take every path they read as a glob."""
@@ -53,15 +56,19 @@ def write_clustered(
     path: str,
     partition_by: Sequence[str] = ("date_string",),
     sort_by: Sequence[str] = ("symbol", "timed"),
+    symbol_groups: int = SYMBOL_GROUPS,
 ) -> None:
     """Write a new table with one folder per partition value and sorted rows in each file.
 
     A filter on a date then prunes folders, and one on a symbol prunes row groups and pages,
-    without the tiny file per symbol and day that a folder per symbol would mean. Rebalancing lets
-    Spark split a large partition over many tasks and pack small ones into one.
+    without the tiny file per symbol and day that a folder per symbol would mean. A folder's rows
+    are dealt into ``symbol_groups``, so that even a few dates keep many tasks busy; rebalancing
+    then lets Spark split large groups further and pack small ones together.
     """
-    balanced = rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by)
-    balanced.write.partitionBy(*partition_by).parquet(path)
+    grouped = rows.withColumn("_group", F.pmod(F.hash("symbol"), symbol_groups))
+    balanced = grouped.hint("rebalance", *partition_by, "_group").drop("_group")
+    in_order = balanced.sortWithinPartitions(*partition_by, *sort_by)
+    in_order.write.partitionBy(*partition_by).parquet(path)
 
 
 def store_and_read(rows: DataFrame, path: str, clustered: bool = False) -> DataFrame:
