@@ -21,7 +21,8 @@ def test_held_out_texts_mixed_texts_and_odd_rows(spark):
 
     truth = list(LETTERS) * 20
     rows = [(n, prose(n, 15, LETTERS[lang]).title()) for n, lang in enumerate(truth)]
-    rows += [(500, f"{prose(1, 200, LETTERS['l1'])} {prose(2, 200, LETTERS['l2'])}"), (501, "12 ?!")]
+    rows += [(500, f"{prose(1, 200, LETTERS['l1'])} {prose(2, 200, LETTERS['l2'])}")]
+    rows += [(501, "12 ?!")]
     result = model.predict(corpus(spark, rows + odd_documents())).collect()
     found = {row.doc_id: row for row in result}
     assert len(result) == len(rows + odd_documents()) and all(0 <= r.score <= 1 for r in result)

@@ -71,8 +71,8 @@ def best_fit_decreasing(bins: list[Bins], histogram: dict[int, int], capacity: i
         shelve(each)
     for length, waiting in sorted(histogram.items(), reverse=True):
         while waiting:
-            place = bisect_left(rooms, length)
-            best = by_room[rooms.pop(place)].pop() if place < len(rooms) else Bins(waiting, capacity)
+            place, empty = bisect_left(rooms, length), Bins(waiting, capacity)
+            best = by_room[rooms.pop(place)].pop() if place < len(rooms) else empty
             # A bin stays the best fit for this length until it takes no more of it.
             pieces = min(best.room // length, waiting)
             count = min(best.count, waiting // pieces)
@@ -140,7 +140,7 @@ def _best_configurations(
 def _most_valuable_bin(
     sizes: np.ndarray, prices: np.ndarray, capacity: int
 ) -> tuple[float, np.ndarray]:
-    """The unbounded knapsack over descending ``sizes``: its value, and how many of each it holds."""
+    """The unbounded knapsack over descending ``sizes``: its value and its count of each."""
     value, last = np.zeros(capacity + 1), np.full(capacity + 1, -1)
     for kind in reversed(range(len(sizes))):
         size, price = sizes[kind], prices[kind]

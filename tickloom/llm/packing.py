@@ -36,7 +36,7 @@ class Packing:
     placements: DataFrame
 
     def sequences(self) -> DataFrame:
-        """Each ``sequence_id`` with its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+        """Each ``sequence_id`` with its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
         placed = self.placements.join(self.pieces.select("piece_id", "ids"), "piece_id")
         parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
         gathered = placed.groupBy("sequence_id").agg(parts)
