@@ -18,13 +18,14 @@ from tickloom.runtime import session_builder
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session in a zone with a 45-minute offset, to expose anything that depends on it."""
     session = (
         session_builder("tickloom-tests")
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
@@ -39,7 +40,7 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_data() -> str:
     """The folder that holds the sample tables at three scales."""
-    return os.environ["TEST_DATA_DIR"]
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set")
 
 
 @pytest.fixture(scope="session")

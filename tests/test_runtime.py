@@ -1,6 +1,5 @@
 """Where working data goes, and that it does not depend on any executor."""
 
-from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -8,9 +7,9 @@ import pytest
 from tickloom.runtime import checkpoint, concurrently, new_folder, shared_folder
 
 
-def session_on(master, folder=None):
+def session_on(master, folder=None, warehouse="file:/home/me/warehouse"):
     session = Mock()
-    session.conf.get.return_value = folder
+    session.conf = {"spark.checkpoint.dir": folder, "spark.sql.warehouse.dir": warehouse}
     session.sparkContext.master = master
     session.sparkContext.getCheckpointDir.return_value = None
     return session
@@ -28,9 +27,9 @@ def test_cluster_without_a_shared_folder_is_refused(master):
         shared_folder(session_on(master))
 
 
-def test_single_machine_gets_a_temporary_folder(tmp_path, monkeypatch):
-    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
-    assert Path(shared_folder(session_on("local[4]"))).parent == tmp_path
+@pytest.mark.parametrize(("master", "warehouse"), [("local[4]", "file:/w"), ("yarn", "hdfs:///w")])
+def test_warehouse_serves_where_every_executor_can_reach_it(master, warehouse):
+    assert shared_folder(session_on(master, warehouse=warehouse)) == f"{warehouse}/tickloom-work"
 
 
 def test_checkpoint_needs_neither_its_source_nor_cached_blocks(spark, tmp_path):

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -29,6 +28,8 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for each column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The default makes 12 MB batches of feature vectors; smaller ones stay in the CPU cache.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2048",
 }
 
 
@@ -50,14 +51,15 @@ def parallelism(spark: SparkSession) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a single-machine session may leave it unset, and then gets a temporary folder.
+    Where it is unset, a folder in the session's warehouse serves. On a cluster that warehouse must
+    not lie on a local disk.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/tickloom-work"
+        if context.master.partition("[")[0] != "local" and folder.startswith("file:"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tickloom-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
