@@ -12,8 +12,8 @@ from tickloom.catalog import ORDER_TOTALS, STANDARD_FEATURES, FeatureSpec, Order
 from tickloom.functions import orders
 from tickloom.functions.prices import is_priced
 from tickloom.functions.vectors import constant_array
-from tickloom.operators.grid import attach_bars
 from tickloom.operators.quotes import touch_prices
+from tickloom.operators.salting import skewed_join
 from tickloom.sessions import REGULAR_SESSION, Timetable
 from tickloom.sources.schemas import BUCKET
 
@@ -57,11 +57,10 @@ def orders_with_touch(
 ) -> DataFrame:
     """``session_orders`` with their bucket's ``maxbid`` and ``minask``, and narrowest ``band``.
 
-    Nothing here relies on the join's partitioning, which leaves adaptive execution free to split
-    a busy bucket.
+    The events of a busy bucket are spread over several tasks, whatever is done with them next.
     """
-    touch = touch_prices(quotes, session)
-    rows = attach_bars(session_orders(events, session, spec.venue), touch, session)
+    flow, touch = session_orders(events, session, spec.venue), touch_prices(quotes, session)
+    rows = skewed_join(flow, touch, session.bucket_keys, "left")
     band = orders.narrowest_band(orders.touch_distance(), spec.bands, spec.tick_size)
     return rows.withColumn("band", band)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import epoch_period, parse_zoned
+from tickloom.operators.salting import skewed_join
 from tickloom.sources.schemas import DAY
 from tickloom.sources.tables import Ticks, union_all
 
@@ -77,5 +78,5 @@ def summarize_slices(slices: DataFrame, ticks: Ticks) -> DataFrame:
         F.expr(f"if(status = 'ok', coalesce(sum(sign * {name}), 0), NULL) AS {name}")
         for name in _TOTALS
     ]
-    measured = marks.join(totals, [*DAY, "second"], "left")
+    measured = skewed_join(marks, totals, [*DAY, "second"], "left")
     return measured.groupBy("slice_id", "status").agg(*differences)
