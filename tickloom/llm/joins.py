@@ -9,39 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.lookups import BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES
-from tickloom.runtime import checkpoint, parallelism
-
-SHARES_PER_TASK = 2
-KEY_SAMPLE_FRACTION = 0.01
-
-
-def hot_keys(counts: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
-    """The keys that hold more than one share of all rows, with the ``_salts`` that each needs.
-
-    The rows are divided into ``SHARES_PER_TASK`` shares per task, so there are fewer hot keys than
-    that whatever the data, and they can always be broadcast. ``counts`` is read twice.
-    """
-    shares = SHARES_PER_TASK * parallelism(counts.sparkSession)
-    total = counts.agg(F.sum(count)).first()[0] or 1
-    salts = F.ceil(F.col(count) * (shares / total)).cast("int")
-    return counts.select(*keys, salts.alias("_salts")).where("_salts > 1")
-
-
-def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: DataFrame, how: str = "inner"
-) -> DataFrame:
-    """A shuffle join that deals the ``rows`` of each ``hot`` key over several tasks.
-
-    A row's salt is the number of its input partition, which spreads even identical rows and is the
-    same when a task is retried. Only the hot keys' rows of ``table`` are copied.
-    """
-    salts = F.coalesce("_salts", F.lit(1))
-    dealt = rows.withColumn("_salt", F.spark_partition_id())
-    dealt = dealt.join(F.broadcast(hot), list(keys), "left")
-    dealt = dealt.withColumn("_salt", F.col("_salt") % salts).drop("_salts")
-    copied = table.join(F.broadcast(hot), list(keys), "left")
-    copied = copied.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
-    return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+from tickloom.operators.salting import hot_keys, salted_join, skewed_join
+from tickloom.runtime import checkpoint
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
@@ -69,6 +38,4 @@ class Side:
         limit = large.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
         if self.size_bytes <= int(limit):
             return large.join(F.broadcast(self.rows), list(keys), how)
-        sampled = large.select(*keys).sample(KEY_SAMPLE_FRACTION, seed=0)
-        counts = checkpoint(sampled.groupBy(*keys).count())
-        return salted_join(large, self.rows, keys, hot_keys(counts, keys, "count"), how)
+        return skewed_join(large, self.rows, keys, how)
