@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _position() -> Column:
+def tick_position() -> Column:
     """One number that sorts like ``(time, seq)``.
 
     Spark can keep a decimal in a hash aggregate's buffer; a struct would make it sort the ticks.
@@ -16,12 +16,12 @@ def _position() -> Column:
 
 def at_first_tick(value: Column | str) -> Column:
     """``value`` of the group's first tick by ``(time, seq)``, even if it is null."""
-    return F.min_by(value, _position())
+    return F.min_by(value, tick_position())
 
 
 def at_last_tick(value: Column | str) -> Column:
     """``value`` of the group's last tick by ``(time, seq)``, even if it is null."""
-    return F.max_by(value, _position())
+    return F.max_by(value, tick_position())
 
 
 def is_late() -> Column:

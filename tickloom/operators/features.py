@@ -18,20 +18,32 @@ from tickloom.functions.orders import touch_distance
 from tickloom.functions.vectors import pack, unpack
 from tickloom.operators.grid import align_to_grid, attach_bars, fill_gaps
 from tickloom.operators.order_flow import order_arrays, price_levels, session_orders
+from tickloom.operators.ordered import KeySizes, count_days
 from tickloom.operators.quotes import quote_bars
 from tickloom.operators.trades import trade_bars
 from tickloom.sessions import REGULAR_SESSION, Timetable
 from tickloom.sources.schemas import conform
-from tickloom.sources.tables import Names, Ticks, select_days, symbol_days
+from tickloom.sources.tables import Names, Ticks, as_list, select_days
+
+
+def _days_and_sizes(days: DataFrame | None, *tables: DataFrame) -> tuple[DataFrame, list]:
+    """The given days, or else those of the tables, whose sizes are then known as well."""
+    return count_days(*tables) if days is None else (days, [None] * len(tables))
 
 
 def _book_and_orders(
-    quotes: DataFrame, events: DataFrame, days: DataFrame, session: Timetable, spec: FeatureSpec
+    quotes: DataFrame,
+    events: DataFrame,
+    days: DataFrame,
+    session: Timetable,
+    spec: FeatureSpec,
+    quote_sizes: KeySizes | None,
 ) -> DataFrame:
     """The arrays ``book`` and ``orders`` of every bucket of ``days``."""
     keys = session.bucket_keys
     statistics = list(dict.fromkeys(spec.book + TOUCH))
-    bars = quote_bars(quotes, session, statistics).select(*keys, pack(statistics).alias("book"))
+    bars = quote_bars(quotes, session, statistics, quote_sizes)
+    bars = bars.select(*keys, pack(statistics).alias("book"))
     # The book is joined twice. As one array, and with the key filters that one join would add
     # anyway, it has the same plan in both, so Spark computes and shuffles it once.
     book = fill_gaps(bars, days, session).where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
@@ -74,8 +86,12 @@ def order_book_features(
     """
     quotes = select_days(conform(quotes, "quotes"), symbols, dates)
     events = select_days(conform(order_events, "order_events"), symbols, dates)
-    days = symbol_days(quotes, events) if days is None else select_days(days, symbols, dates)
-    return _in_layout(_book_and_orders(quotes, events, days, session, spec), spec, packed)
+    if dates is not None:
+        # Quotes and trades keep their later ticks, which returns look forward to.
+        events = events.where(session.hours_on(as_list(dates)))
+    days, (sizes, _) = _days_and_sizes(days, quotes, events)
+    rows = _book_and_orders(quotes, events, select_days(days, symbols, dates), session, spec, sizes)
+    return _in_layout(rows, spec, packed)
 
 
 def trade_features(
@@ -92,8 +108,9 @@ def trade_features(
     The arguments are those of ``order_book_features``.
     """
     trades = select_days(conform(trades, "trades"), symbols, dates)
-    days = symbol_days(trades) if days is None else select_days(days, symbols, dates)
-    return align_to_grid(trade_bars(trades, session, spec.trades), days, session)
+    days, (sizes,) = _days_and_sizes(days, trades)
+    bars = trade_bars(trades, session, spec.trades, sizes)
+    return align_to_grid(bars, select_days(days, symbols, dates), session)
 
 
 def feature_table(
@@ -105,7 +122,7 @@ def feature_table(
     packed: bool = False,
 ) -> DataFrame:
     """Book, order-flow and trade features side by side, by default for every day with a tick."""
-    days = ticks.days() if days is None else days
-    rows = _book_and_orders(ticks.quotes, ticks.order_events, days, session, spec)
-    table = attach_bars(rows, trade_bars(ticks.trades, session, spec.trades), session)
+    days, (quote_sizes, _, trade_sizes) = _days_and_sizes(days, *ticks.tables().values())
+    rows = _book_and_orders(ticks.quotes, ticks.order_events, days, session, spec, quote_sizes)
+    table = attach_bars(rows, trade_bars(ticks.trades, session, spec.trades, trade_sizes), session)
     return _in_layout(table, spec, packed)

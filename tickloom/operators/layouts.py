@@ -5,6 +5,8 @@ Positions always come from the catalog, never from the order of a table's column
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,8 +16,10 @@ from tickloom.sessions import REGULAR_SESSION, TradingSession
 from tickloom.sources.schemas import BUCKET, DAY
 
 
-def feature_vectors(table: DataFrame, spec: FeatureSpec = STANDARD_FEATURES) -> DataFrame:
-    """One array of doubles, ``features``, per row of a feature table, packed or not.
+def feature_vectors(
+    table: DataFrame, spec: FeatureSpec = STANDARD_FEATURES, keys: Sequence[str] = BUCKET
+) -> DataFrame:
+    """The ``keys`` and one array of doubles, ``features``, per row of a table, packed or not.
 
     A missing value is a null element.
     """
@@ -23,7 +27,7 @@ def feature_vectors(table: DataFrame, spec: FeatureSpec = STANDARD_FEATURES) ->
         vector = F.concat("book", F.col("orders").cast("array<double>"), pack(spec.trades))
     else:
         vector = pack(spec.features)
-    return table.select(*BUCKET, vector.alias("features"))
+    return table.select(*keys, vector.alias("features"))
 
 
 def long_features(vectors: DataFrame, spec: FeatureSpec = STANDARD_FEATURES) -> DataFrame:

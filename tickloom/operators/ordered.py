@@ -12,19 +12,21 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.runtime import checkpoint, parallelism
 from tickloom.sources.schemas import DAY, TICK_ORDER
+from tickloom.sources.tables import union_all
 
 MIN_SLICE_ROWS_SETTING = "spark.tickloom.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 20_000
 SLICES_PER_TASK_SETTING = "spark.tickloom.slicesPerTask"
 DEFAULT_SLICES_PER_TASK = 2
 
-# There are never more cuts than this, which bounds both tables that get broadcast.
+# The sample is sized for half as many cuts as this, which bounds both tables that get broadcast.
 MAX_CUTS = 65_536
 SAMPLES_PER_SLICE = 16
 
@@ -106,6 +108,26 @@ def latest(value: Column, inclusive: bool = True) -> Scan:
     )
 
 
+class KeySizes(NamedTuple):
+    """Upper bounds on the number of rows in all, and of the largest key."""
+
+    total: int | None
+    largest: int | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> KeySizes:
+        return cls(*rows.groupBy(*keys).count().selectExpr("sum(count)", "max(count)").first())
+
+
+def count_days(*tables: DataFrame) -> tuple[DataFrame, list[KeySizes]]:
+    """From one pass over the tables: the symbol-days found in any, and their sizes in each."""
+    tagged = union_all(t.select(*DAY, F.lit(i).alias("source")) for i, t in enumerate(tables))
+    counts = [F.expr(f"count_if(source = {i}) AS rows{i}") for i in range(len(tables))]
+    days = checkpoint(tagged.groupBy(*DAY).agg(*counts))
+    sizes = days.selectExpr(*(f"(sum(rows{i}), max(rows{i}))" for i in range(len(tables))))
+    return days.select(*DAY), [KeySizes(*pair) for pair in sizes.first()]
+
+
 @dataclass(frozen=True)
 class Ordered:
     """Rows in ``order`` within ``keys``, ready for ``Scan`` columns. Keys must not be null."""
@@ -122,12 +144,13 @@ class Ordered:
         keys: Sequence[str] = DAY,
         order: Sequence[str] = TICK_ORDER,
         distinct: bool = False,
+        sizes: KeySizes | None = None,
     ) -> Ordered:
-        """Measure the keys, which runs a job, and slice the heavy ones.
+        """Measure the keys, which runs a job unless their ``sizes`` are given; slice heavy ones.
 
         With ``distinct``, rows of a key that tie on ``order`` must be copies, and count once.
         """
-        slice_rows = _slice_rows(rows, keys)
+        slice_rows = _slice_rows(rows.sparkSession, sizes or KeySizes.of(rows, keys))
         if slice_rows is None:
             rows = _without_copies(rows, keys, order) if distinct else rows
             return cls(rows, keys, order, sliced=False)
@@ -186,10 +209,9 @@ def _without_copies(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return rows.withColumn("_copy", position.eqNullSafe(before)).where("NOT _copy").drop("_copy")
 
 
-def _slice_rows(rows: DataFrame, keys: Sequence[str]) -> int | None:
+def _slice_rows(spark: SparkSession, sizes: KeySizes) -> int | None:
     """How many rows a slice should hold, or ``None`` if no key is worth cutting."""
-    spark = rows.sparkSession
-    total, largest = rows.groupBy(*keys).count().selectExpr("sum(count)", "max(count)").first()
+    total, largest = sizes
     if not total:
         return None
     smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
@@ -218,7 +240,6 @@ class _Cuts:
             .sample(fraction=stride / slice_rows, seed=0)
             .withColumn("_rank", rank)
             .where(F.col("_rank") % stride == 0)
-            .limit(MAX_CUTS)
             .groupBy(*keys)
             .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
         )

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tickloom.catalog import BOOK_FEATURES, Statistic
 from tickloom.functions import prices
-from tickloom.functions.ticks import at_first_tick
+from tickloom.functions.ticks import at_first_tick, tick_position
 from tickloom.operators.grid import fill_gaps
-from tickloom.operators.ordered import Ordered, following, row_number
+from tickloom.operators.ordered import KeySizes, Ordered, following, row_number
 from tickloom.sessions import REGULAR_SESSION, Timetable
 
 
@@ -26,7 +26,7 @@ def with_quote_prices(quotes: DataFrame) -> DataFrame:
     )
 
 
-def with_quote_returns(quotes: DataFrame) -> DataFrame:
+def with_quote_returns(quotes: DataFrame, sizes: KeySizes | None = None) -> DataFrame:
     """Add ``row_no``, the derived prices, and their ``_diff``, ``_diff2`` and ``_logreturn``.
 
     Changes look forward, from a quote to the next of its symbol-day: a rising price gives a
@@ -34,7 +34,7 @@ def with_quote_returns(quotes: DataFrame) -> DataFrame:
     """
     compared = ("mid_price", "weighted_price")
     rows = (
-        Ordered.of(with_quote_prices(quotes))
+        Ordered.of(with_quote_prices(quotes), sizes=sizes)
         .with_columns(row_no=row_number(), **{f"next_{name}": following(name) for name in compared})
         .rows
     )
@@ -51,12 +51,18 @@ def quote_bars(
     quotes: DataFrame,
     session: Timetable = REGULAR_SESSION,
     features: Sequence[Statistic] = BOOK_FEATURES,
+    sizes: KeySizes | None = None,
 ) -> DataFrame:
     """Book features of every bucket that holds a quote.
 
-    Returns are taken before the session is cut out, so the next quote may lie beyond it.
+    Returns are taken before the session is cut out, so the next quote may lie beyond it. Features
+    that use no return need no sort, and are aggregated before the shuffle.
     """
-    ticks = session.assign(with_quote_returns(quotes))
+    priced = with_quote_prices(quotes)
+    if all(feature.column in priced.columns for feature in features):
+        ticks = session.assign(priced.withColumn("row_no", tick_position()))
+    else:
+        ticks = session.assign(with_quote_returns(quotes, sizes))
     return ticks.groupBy(*session.bucket_keys).agg(*(f.expression() for f in features))
 
 

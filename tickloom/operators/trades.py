@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom.catalog import TRADE_FEATURES, Statistic
 from tickloom.functions.prices import is_priced, log_ratio, squared
-from tickloom.operators.ordered import Ordered, following, row_number
+from tickloom.operators.ordered import KeySizes, Ordered, following, row_number
 from tickloom.sessions import REGULAR_SESSION, Timetable
 
 
@@ -18,13 +18,13 @@ def priced_trades(trades: DataFrame) -> DataFrame:
     return trades.where(is_priced()).withColumn("quantity", F.col("trade_size"))
 
 
-def with_trade_returns(trades: DataFrame) -> DataFrame:
+def with_trade_returns(trades: DataFrame, sizes: KeySizes | None = None) -> DataFrame:
     """``priced_trades`` with ``row_no``, ``price_diff``, ``price_diff2`` and ``logreturn``.
 
     Changes look forward, from a trade to the next of its symbol-day: a rising price gives a
     negative return, and the day's last trade has none.
     """
-    ordered = Ordered.of(priced_trades(trades))
+    ordered = Ordered.of(priced_trades(trades), sizes=sizes)
     rows = ordered.with_columns(row_no=row_number(), next_price=following("price")).rows
     diff = F.expr("price - next_price")
     changes = {
@@ -39,10 +39,11 @@ def trade_bars(
     trades: DataFrame,
     session: Timetable = REGULAR_SESSION,
     features: Sequence[Statistic] = TRADE_FEATURES,
+    sizes: KeySizes | None = None,
 ) -> DataFrame:
     """Trade features of every bucket that holds a priced trade.
 
     Returns are taken before the session is cut out, so the next trade may lie beyond it.
     """
-    ticks = session.assign(with_trade_returns(trades))
+    ticks = session.assign(with_trade_returns(trades, sizes))
     return ticks.groupBy(*session.bucket_keys).agg(*(f.expression() for f in features))

@@ -5,14 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom import catalog
 from tickloom.catalog import FeatureSpec, Statistic
 from tickloom.learning import feature_stats
 from tickloom.operators import features, grid, layouts, quotes
+from tickloom.operators.lookups import Lookup
 from tickloom.operators.order_flow import order_totals, session_orders
 from tickloom.operators.trades import trade_bars
-from tickloom.sessions import REGULAR_SESSION, TradingSession
+from tickloom.sessions import REGULAR_SESSION, SessionMix, TradingSession
+from tickloom.sources.schemas import DAY
 from tickloom.sources.tables import Ticks, read_table, read_tables, symbol_days
 
 
@@ -121,6 +124,21 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return _vectors(Ticks.from_folder(spark, data_dir))
 
 
+def features_any_step(
+    spark: SparkSession, data_dir: str, step_minutes: Sequence[int] = (5, 30)
+) -> DataFrame:
+    """The 149 features on grids of 5 and of 30 minutes, from one pass over the ticks."""
+    ticks = Ticks.from_folder(spark, data_dir)
+    sessions = [TradingSession(step=step) for step in step_minutes]
+    names = F.lit([session.name for session in sessions])
+    series = Lookup.of(ticks.days().withColumn("session", F.explode(names)), DAY)
+    mix = SessionMix(sessions, series)
+    table = features.feature_table(ticks, mix, days=series.rows, packed=True)
+    step = F.expr(f"int({mix.step_seconds} / 60) AS step_minutes")
+    vectors = layouts.feature_vectors(table, keys=mix.bucket_keys)
+    return vectors.select(*DAY, step, "timed", "features")
+
+
 def day_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every symbol-day as one matrix of 391 minutes by 149 features."""
     ticks = Ticks.from_folder(spark, data_dir)

@@ -5,12 +5,14 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY_SECONDS, EXCHANGE_ZONE, MICROS
+from tickloom.functions.filters import any_of, instant
 from tickloom.operators.lookups import Lookup
 from tickloom.sources.schemas import DAY
 
@@ -40,6 +42,7 @@ class Timetable:
     opening_second: int | str
     step_seconds: int | str
     last_index: int | str
+    sessions: Sequence[TradingSession]
 
     @property
     def bucket_keys(self) -> list[str]:
@@ -64,25 +67,40 @@ class Timetable:
         """Microseconds from the open on the row's ``date_string`` to ``time``."""
         return F.expr(f"unix_micros({time}) - {self._open_micros}")
 
-    def index(self, time: str = "time") -> Column:
-        """Number of the bucket that holds ``time``. It runs on beyond both ends of the session."""
-        return F.expr(f"floor((unix_micros({time}) - {self._open_micros}) / {self._step_micros})")
+    def index(self, time: str = "time", opens: str | None = None) -> Column:
+        """Number of the bucket that holds ``time``. It runs on beyond both ends of the session.
 
-    def start_of(self, index: str = "time_idx") -> Column:
+        ``opens`` names a column that already holds the day's open, in microseconds.
+        """
+        elapsed = f"unix_micros({time}) - {opens or self._open_micros}"
+        return F.expr(f"floor(({elapsed}) / {self._step_micros})")
+
+    def start_of(self, index: str = "time_idx", opens: str | None = None) -> Column:
         """The instant that names bucket number ``index``."""
         offset = f"({index}) * {self._step_micros}"
         if self.displace_open:
             offset = f"if(({index}) = 0, {OPEN_DISPLACEMENT_MICROS}, {offset})"
-        return F.expr(f"timestamp_micros({self._open_micros} + {offset})")
+        return F.expr(f"timestamp_micros({opens or self._open_micros} + {offset})")
 
     def assign(self, ticks: DataFrame) -> DataFrame:
         """Keep the ticks that fall in a bucket of their day; add its ``time_idx`` and ``timed``."""
+        # Coming out of a generator, the open is not worked out anew wherever it is used.
         return (
-            ticks.withColumn("time_idx", self.index())
+            ticks.withColumn("_opens", F.expr(f"explode(array({self._open_micros}))"))
+            .withColumn("time_idx", self.index(opens="_opens"))
             .where(f"time_idx BETWEEN {self.first_index} AND {self.last_index}")
-            .withColumn("timed", self.start_of())
+            .withColumn("timed", self.start_of(opens="_opens"))
+            .drop("_opens")
         )
 
+    def hours_on(self, dates: Sequence[str]) -> Column:
+        """Literal bounds on ``time`` that admit every tick in a bucket of these dates."""
+        time, stretches = F.col("time"), []
+        for date in sorted(dates):
+            starts, ends = zip(*(session.extent_micros(date) for session in self.sessions))
+            stretches.append((time >= instant(min(starts))) & (time < instant(max(ends))))
+        return any_of(stretches)
+
 
 def _second_of_day(clock: str) -> int:
     match = re.fullmatch(r"([01]\d|2[0-3]):([0-5]\d)", clock)
@@ -93,7 +111,7 @@ def _second_of_day(clock: str) -> int:
 
 @dataclass(frozen=True)
 class TradingSession(Timetable):
-    """Buckets one ``unit`` long, starting from ``start`` up to and including ``end``.
+    """Buckets of ``step`` times ``unit``, starting from ``start`` up to and including ``end``.
 
     The bucket that starts at ``end`` is a whole one, so 10:00 to 11:00 has 61 minutes and reaches
     to 11:01. With ``displace_open`` the first bucket is named one millisecond late and takes no
@@ -105,8 +123,11 @@ class TradingSession(Timetable):
     unit: str = "MINUTE"
     zone: str = EXCHANGE_ZONE
     displace_open: bool = False
+    step: int = 1
 
     def __post_init__(self) -> None:
+        if not isinstance(self.step, int) or self.step < 1:
+            raise ValueError(f"the step must be a positive whole number, not {self.step!r}")
         if self.unit not in UNIT_SECONDS:
             raise ValueError(f"unknown unit {self.unit!r}; use one of {list(UNIT_SECONDS)}")
         if _second_of_day(self.start) > _second_of_day(self.end):
@@ -126,7 +147,8 @@ class TradingSession(Timetable):
     @property
     def name(self) -> str:
         """A folder-safe name that differs between any two different sessions."""
-        parts = [self.start, self.end, self.unit, self.zone] + ["displaced"] * self.displace_open
+        step = self.unit if self.step == 1 else f"{self.step}{self.unit}"
+        parts = [self.start, self.end, step, self.zone] + ["displaced"] * self.displace_open
         return "-".join(parts).replace(":", "").replace("/", ".")
 
     @property
@@ -135,7 +157,7 @@ class TradingSession(Timetable):
 
     @property
     def step_seconds(self) -> int:
-        return UNIT_SECONDS[self.unit]
+        return self.step * UNIT_SECONDS[self.unit]
 
     @property
     def length_seconds(self) -> int:
@@ -145,6 +167,16 @@ class TradingSession(Timetable):
     def last_index(self) -> int:
         return self.length_seconds // self.step_seconds
 
+    @property
+    def sessions(self) -> Sequence[TradingSession]:
+        return [self]
+
+    def extent_micros(self, date: str) -> tuple[int, int]:
+        """When the first bucket of a date starts and the last one ends."""
+        opens = datetime.fromisoformat(f"{date}T{self.start}").replace(tzinfo=ZoneInfo(self.zone))
+        start = round(opens.timestamp())
+        return start * MICROS, (start + (self.last_index + 1) * self.step_seconds) * MICROS
+
 
 REGULAR_SESSION = TradingSession()
 
@@ -163,7 +195,7 @@ class SessionMix(Timetable):
         if len(shared) != 1:
             raise ValueError("mixed sessions must agree on the zone and on displacing the open")
         self.zone, self.displace_open = shared.pop()
-        self.wanted = wanted
+        self.sessions, self.wanted = sessions, wanted
 
         def per_row(attribute: str) -> str:
             cases = " ".join(f"WHEN '{s.name}' THEN {getattr(s, attribute)}" for s in sessions)
