@@ -5,18 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import EXCHANGE_ZONE, local_clock
+from tickloom.functions.clock import EXCHANGE_ZONE, is_weekday, local_clock
 from tickloom.functions.ticks import is_late
 from tickloom.operators import backfill, layouts, requests
-from tickloom.operators.calendar import with_business_days
-from tickloom.operators.store_reports import CHECKS, describe_days, describe_minutes, load_requests
+from tickloom.operators.calendar import preset_dates, with_business_days
+from tickloom.operators.store_reports import (
+    CHECKS,
+    content_checks,
+    describe_days,
+    describe_minutes,
+    load_requests,
+)
 from tickloom.plans.inputs import market_calendar
-from tickloom.runtime import new_folder
+from tickloom.runtime import checkpoint, new_folder
 from tickloom.sessions import REGULAR_SESSION, TradingSession
 from tickloom.sources.feature_store import STORED_DAY, FeatureStore
 from tickloom.sources.files import store_and_read
 from tickloom.sources.schemas import DAY
-from tickloom.sources.tables import Ticks, read_table
+from tickloom.sources.tables import Ticks, read_table, symbol_days, union_all
 
 MARKET_DATASET = "market"
 TICK_DAYS_DATASET = "tick-days"
@@ -100,6 +106,27 @@ def feature_backfill_overwrite(
     return _report(store, MARKET_DATASET, "written_by")
 
 
+def dataset_redefine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store a week, then redefine each symbol's dataset as its weekdays with all three feeds.
+
+    Every stored day is described as it now loads: with nothing, if it has left the list.
+    """
+    store, ticks = _open(spark, data_dir, output)
+    feeds = union_all(map(symbol_days, ticks.tables().values())).groupBy(*DAY).count()
+    feeds = checkpoint(feeds)
+    week = backfill.calendar_days(feeds, preset_dates("1wk"))
+    backfill.store_dataset(store, ticks, MARKET_DATASET, week)
+    complete = feeds.where((F.col("count") == 3) & is_weekday(F.col("date_string")))
+    backfill.store_dataset(store, ticks, MARKET_DATASET, complete, redefined=feeds)
+
+    listed = store.dataset_days(MARKET_DATASET)
+    rows = store.read_both(listed) if listed.isEmpty() else store.load(MARKET_DATASET)
+    loaded = rows.groupBy(*DAY).agg(*content_checks(store.spec.features))
+    stored = store.stored_days("orders").select(*DAY, F.col("run").alias("written_by"))
+    numbered = stored.join(layouts.number_days(listed), list(DAY), "left")
+    return numbered.join(loaded, list(DAY), "left").fillna(0, list(CHECKS))
+
+
 def requested_datasets_backfill(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -57,8 +57,9 @@ def write_clustered(
     partition_by: Sequence[str] = ("date_string",),
     sort_by: Sequence[str] = ("symbol", "timed"),
     symbol_groups: int = SYMBOL_GROUPS,
+    append: bool = False,
 ) -> None:
-    """Write a new table with one folder per partition value and sorted rows in each file.
+    """Write a new table, or ``append`` to one, with a folder per partition value and sorted rows.
 
     A filter on a date then prunes folders, and one on a symbol prunes row groups and pages,
     without the tiny file per symbol and day that a folder per symbol would mean. A folder's rows
@@ -68,7 +69,7 @@ def write_clustered(
     grouped = rows.withColumn("_group", F.pmod(F.hash("symbol"), symbol_groups))
     balanced = grouped.hint("rebalance", *partition_by, "_group").drop("_group")
     in_order = balanced.sortWithinPartitions(*partition_by, *sort_by)
-    in_order.write.partitionBy(*partition_by).parquet(path)
+    in_order.write.partitionBy(*partition_by).parquet(path, "append" if append else "error")
 
 
 def store_and_read(rows: DataFrame, path: str, clustered: bool = False) -> DataFrame:
