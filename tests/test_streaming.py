@@ -9,7 +9,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, expected
-from tests.markets import as_arrow, at, tick_rows
+from tests.markets import as_arrow, at, frame, tick_rows
+from tickloom.sources import batch_table
+from tickloom.sources.batch_table import BatchTable
+from tickloom.sources.files import matching_paths
 from tickloom.sources.schemas import SCHEMAS
 from tickloom.streaming import features, monitors
 from tickloom.streaming.ingest import TickIngest
@@ -109,6 +112,43 @@ def test_new_trade_rewrites_only_its_own_minute_and_the_one_before(spark, tmp_pa
     assert sorted(rewritten) == [at("10:20"), at("10:30")]
 
 
+def test_late_tick_reads_no_more_as_history_grows(spark, tmp_path, monkeypatch):
+    job = features.TradeFeatureStream(spark, str(tmp_path))
+    read, reads, listed = BatchTable.read, [], []
+
+    def process(batch_id, clocks, symbols, day):
+        ticks = [(clock, 100, 10.0) for clock in clocks]
+        rows = [row for symbol in symbols for row in tick_rows("trades", ticks, symbol, day)]
+        job.process(job.prepare(frame(spark, "trades", rows)), batch_id)
+
+    def watched_read(table, *arguments):
+        reads.append(read(table, *arguments))
+        return reads[-1]
+
+    def watched_listing(*arguments):
+        listed.extend(found := matching_paths(*arguments))
+        return found
+
+    def cost_of_late_tick(batch_id, symbol):
+        with monkeypatch.context() as patch:
+            patch.setattr(BatchTable, "read", watched_read)
+            patch.setattr(batch_table, "matching_paths", watched_listing)
+            listed.clear()
+            reads.clear()
+            process(batch_id, ["11:30"], symbol, "2019-02-01")
+        folders = {Path(file).parent for rows in reads for file in rows.inputFiles()}
+        return sum(rows.count() for rows in reads), len(folders), len(listed)
+
+    hours = [f"{hour}:00" for hour in range(10, 16)]
+    process(0, hours, "ABCD", "2019-02-01")
+    rows, folders, listings = cost_of_late_tick(1, "A")
+    for batch_id in range(2, 8):
+        process(batch_id, hours, "ABCD", f"2019-02-0{batch_id}")
+    assert rows == len(hours) + 3
+    # The first late tick has added one folder of ticks and one of buckets to that date.
+    assert cost_of_late_tick(8, "B") == (rows, folders + 2, listings)
+
+
 def test_late_event_joins_two_short_runs_into_a_burst(spark, tmp_path):
     feeds = Feeds(spark, tmp_path, monitors.OrderBurstStream, ["order_events"])
     events = [(f"10:00:0{second}", "MAIN", "Buy", "Cancelled", 5.0, -1) for second in "01563"]

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import math
 import re
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import takewhile
 from typing import NamedTuple
 
@@ -18,11 +17,22 @@ from tickloom.sources.files import matching_paths, read_folders, write_clustered
 
 
 class _Part(NamedTuple):
-    """A finished folder that holds the batches from ``first`` to ``last``."""
+    """A finished folder that holds the batches from ``first`` to ``last``, on these ``dates``."""
 
     first: int
     last: int
     folder: str
+    dates: frozenset[str]
+
+
+class Reach(NamedTuple):
+    """The stored rows that a batch may need: those on its ``dates`` that meet a ``condition``.
+
+    If the condition admits a row, it must admit any row that supersedes it.
+    """
+
+    dates: frozenset[str]
+    condition: Column
 
 
 @dataclass(frozen=True)
@@ -32,12 +42,16 @@ class BatchTable:
     Each attempt at a batch writes its own folder, and readers take one finished attempt per batch.
     A batch that is replayed after a failure is therefore never lost, doubled or seen in part.
     With ``keys`` the table is upserted: a row supersedes those of earlier batches with its key.
+
+    A finished folder never changes, so it is listed once and then remembered. Compact through the
+    object that the running job uses, or while the job is stopped.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str] = ()
+    _known: dict[int, list[_Part]] = field(default_factory=dict, repr=False, compare=False)
 
     @property
     def columns(self) -> list[str]:
@@ -50,40 +64,59 @@ class BatchTable:
         order = [name for name in ("symbol", "time", "timed") if name in columns]
         folder = f"{self.path}/batch_id={batch_id}/attempt={attempt}"
         write_clustered(rows.selectExpr(*columns), folder, sort_by=order)
-
-    def _finished(self) -> list[_Part]:
-        markers = matching_paths(self.spark, self.path, "batch_id=*/attempt=from*/_SUCCESS")
-        names = (re.fullmatch(r"(.*/batch_id=(\d+)/attempt=from(\d+)-\w+)/.*", m) for m in markers)
-        return [_Part(int(name[3]), int(name[2]), name[1]) for name in names]
-
-    def _current(self, before: float = math.inf) -> list[_Part]:
-        """Parts that hold each batch once, newest first, preferring those that hold many."""
+        self._known.pop(batch_id, None)
+
+    def _finished(self, batch_id: int | str) -> list[str]:
+        markers = matching_paths(self.spark, self.path, f"batch_id={batch_id}/attempt=*/_SUCCESS")
+        return [marker.removesuffix("/_SUCCESS") for marker in markers]
+
+    def _parts_ending_at(self, last: int) -> list[_Part]:
+        """The finished parts whose newest batch is ``last``; those that hold most come first."""
+        if not self._known.get(last):
+            parts = []
+            for folder in self._finished(last):
+                first = int(re.fullmatch(r".*/attempt=from(\d+)-\w+", folder)[1])
+                days = matching_paths(self.spark, folder, "date_string=*")
+                parts.append(_Part(first, last, folder, frozenset(map(_folder_value, days))))
+            self._known[last] = sorted(parts)
+        return self._known[last]
+
+    def _current(self, before: int | None = None) -> list[_Part]:
+        """Parts that hold each batch once, newest first. Superseded folders are never listed."""
+        if before is None:
+            batches = matching_paths(self.spark, self.path, "batch_id=*")
+            before = 1 + max(map(int, map(_folder_value, batches)), default=-1)
         chosen = []
-        for part in sorted(self._finished(), key=lambda part: (-part.last, part)):
-            if part.last < before:
-                chosen.append(part)
-                before = part.first
+        while before:
+            parts = self._parts_ending_at(before - 1)
+            chosen += parts[:1]
+            before = parts[0].first if parts else before - 1
         return chosen
 
-    def _rows(self, parts: Sequence[_Part], where: Column | None = None) -> DataFrame:
+    def _rows(self, parts: Sequence[_Part], reach: Reach | None = None) -> DataFrame:
+        folders = [
+            f"{part.folder}/date_string={date}"
+            for part in parts
+            for date in (part.dates & reach.dates if reach else part.dates)
+        ]
         schema = f"{self.schema}, batch_id long, attempt string"
-        rows = read_folders(self.spark, schema, self.path, [part.folder for part in parts])
-        rows = rows if where is None else rows.where(where)
+        rows = read_folders(self.spark, schema, self.path, folders)
+        rows = rows.where(reach.condition) if reach else rows
         if self.keys and len(parts) > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("batch_id"))
             rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
         return rows.selectExpr(*self.columns)
 
-    def read(self, before: float = math.inf, where: Column | None = None) -> DataFrame:
+    def read(self, before: int | None = None, reach: Reach | None = None) -> DataFrame:
         """The current rows, or those that were current ``before`` a batch.
 
-        ``where`` is applied in the scan. If it admits a row, it must admit any that supersedes it.
+        With a ``reach``, only the folders of its dates are opened, and filtered in the scan.
         """
-        return self._rows(self._current(before), where)
+        return self._rows(self._current(before), reach)
 
     def batch(self, batch_id: int) -> DataFrame:
         """The rows that one batch wrote."""
-        return self._rows([min(p for p in self._finished() if p.first == p.last == batch_id)])
+        return self._rows([min(p for p in self._parts_ending_at(batch_id) if p.first == batch_id)])
 
     def compact(self) -> list[str]:
         """Merge the batches since the last compaction, and list the folders no longer read.
@@ -93,5 +126,8 @@ class BatchTable:
         singles = list(takewhile(lambda part: part.first == part.last, self._current()[1:]))
         if len(singles) > 1:
             self.write(self._rows(singles), singles[0].last, since=singles[-1].first)
-        finished, current = self._finished(), self._current()
-        return sorted(part.folder for part in set(finished) - set(current))
+        return sorted(set(self._finished("*")) - {part.folder for part in self._current()})
+
+
+def _folder_value(folder: str) -> str:
+    return folder.rpartition("=")[2]

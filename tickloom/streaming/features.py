@@ -17,14 +17,12 @@ from tickloom.operators.lookups import Lookup
 from tickloom.operators.order_flow import order_arrays, order_totals, price_levels, session_orders
 from tickloom.operators.quotes import opening_quotes, quote_bars
 from tickloom.operators.trades import trade_bars
-from tickloom.runtime import concurrently
+from tickloom.runtime import checkpoint, concurrently
 from tickloom.sessions import REGULAR_SESSION, TradingSession
 from tickloom.sources.batch_table import BatchTable
 from tickloom.sources.schemas import BUCKET, DAY, TICK_ORDER, conform
-from tickloom.sources.tables import select_days, union_all
-from tickloom.streaming.jobs import BUCKET_SCHEMA, TICK_SCHEMA, TableJob, in_reach_of
-
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from tickloom.sources.tables import union_all
+from tickloom.streaming.jobs import BUCKET_SCHEMA, TICK_SCHEMA, TableJob, in_reach_of, same_days_as
 
 
 def _feature_schema(features: Sequence[Feature], *extra: str) -> str:
@@ -80,11 +78,10 @@ class ReturnFeatureJob(FeatureJob):
 
     def _affected_buckets(self, batch_id: int) -> DataFrame:
         touched = self.buckets.batch(batch_id).withColumn("touched", F.lit(True))
-        (dates,) = touched.agg(F.collect_set("date_string")).first()
-        known = select_days(self.buckets.read(before=batch_id), dates=dates)
+        known = self.buckets.read(batch_id, same_days_as(touched))
         day = Window.partitionBy(*DAY).orderBy("timed")
         return (
-            union_all([touched, known])
+            union_all([touched, known.join(touched.select(*DAY), list(DAY), "left_semi")])
             .repartition(*DAY)
             .groupBy(*BUCKET)
             .agg(F.max("touched").alias("touched"))
@@ -98,7 +95,7 @@ class ReturnFeatureJob(FeatureJob):
         self.ticks.write(batch, batch_id)
         self.buckets.write(self.ticks.batch(batch_id).select(*BUCKET).distinct(), batch_id)
         affected = Lookup.of(self._affected_buckets(batch_id), BUCKET)
-        stored = self.ticks.read(before=batch_id + 1, where=in_reach_of(affected.rows, "timed"))
+        stored = self.ticks.read(batch_id + 1, in_reach_of(affected.rows, "timed"))
         ticks = affected.join(stored, "left_semi").drop("timed")
         self.features.write(self.recompute(ticks, affected.rows), batch_id)
 
@@ -142,28 +139,24 @@ class BookFeatureStream(ReturnFeatureJob):
 
 
 class OrderFlowStream(FeatureJob):
-    """The order counts and volumes at any price, as a streaming aggregate.
+    """The order counts and volumes at any price.
 
-    Its state is one small row per active bucket, kept on disk by RocksDB.
+    A batch's totals are added to the stored ones of the same buckets. The stream itself keeps no
+    state, so a bucket costs nothing once events stop coming for it, and can still take a late one.
     """
 
-    output_mode = "update"
-
     def declare_tables(self) -> None:
         self.features = self.table("features", _feature_schema(self.spec.order_totals), BUCKET)
 
-    def settings(self) -> dict[str, str]:
-        return super().settings() | {
-            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        }
-
     def prepare(self, feed: DataFrame) -> DataFrame:
-        flow = session_orders(conform(feed, "order_events"), self.session, self.spec.venue)
-        return order_totals(flow, self.spec.order_totals)
+        return session_orders(conform(feed, "order_events"), self.session, self.spec.venue)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.features.write(batch, batch_id)
+        added = checkpoint(order_totals(batch, self.spec.order_totals))
+        stored = self.features.read(batch_id, in_reach_of(added, "timed"))
+        both = stored.join(added, list(BUCKET), "left_semi").unionByName(added)
+        totals = [F.sum(feature.name).alias(feature.name) for feature in self.spec.order_totals]
+        self.features.write(both.groupBy(*BUCKET).agg(*totals), batch_id)
 
 
 class NearTouchStream(FeatureJob):
@@ -200,7 +193,7 @@ class NearTouchStream(FeatureJob):
 
         touched = union_all(table.batch(batch_id).select(*BUCKET) for table in tables)
         in_reach = in_reach_of(touched, "timed")
-        quotes, levels = (table.read(before=batch_id + 1, where=in_reach) for table in tables)
+        quotes, levels = (table.read(batch_id + 1, in_reach) for table in tables)
         touch = opening_quotes(quotes, self.session).join(touched.distinct(), list(BUCKET))
         measured = levels.join(touch, list(BUCKET)).withColumn("distance", touch_distance())
         rows = order_arrays(measured, self.spec.near_touch, touch.columns, self.spec.tick_size)

@@ -7,12 +7,14 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tickloom.functions.clock import epoch_period
+from tickloom.functions.filters import among, any_of, instant, symbol_summary
 from tickloom.runtime import parallelism
-from tickloom.sources.batch_table import BatchTable
+from tickloom.sources.batch_table import BatchTable, Reach
 from tickloom.sources.files import Schema
 
 BUCKET_SCHEMA = "symbol string, date_string string, timed timestamp"
@@ -31,13 +33,31 @@ def read_feed(
     return reader.parquet(path)
 
 
-def in_reach_of(batch: DataFrame, time: str) -> Column:
-    """A filter, fit for pushing into a scan, for the batch's dates and its range of ``time``."""
-    dates, first, last = batch.selectExpr(
-        "collect_set(date_string)", f"unix_micros(min({time}))", f"unix_micros(max({time}))"
-    ).first()
-    span = F.col(time).between(*(F.timestamp_micros(F.lit(end or 0)) for end in (first, last)))
-    return F.col("date_string").isin(dates) & span
+def in_reach_of(batch: DataFrame, start: str, end: str | None = None, margin: int = 0) -> Reach:
+    """The stored rows near those of a batch, in time ``start`` or in spans ``start`` to ``end``.
+
+    Each date and hour of the batch gives its own symbols and range, widened by ``margin``
+    microseconds, so one late tick does not bring in the hours between, or the other symbols.
+    """
+    end = end or start
+    cells = batch.groupBy("date_string", epoch_period(start, 3600) % 24).agg(
+        symbol_summary(),
+        F.unix_micros(F.min(start)).alias("first"),
+        F.unix_micros(F.max(end)).alias("last"),
+    )
+    dates, conditions = set(), []
+    for cell in cells.collect():
+        earliest, latest = instant(cell.first - margin), instant(cell.last + margin)
+        conditions.append(among(cell.symbols) & (F.col(end) >= earliest) & (F.col(start) <= latest))
+        dates.add(cell.date_string)
+    return Reach(frozenset(dates), any_of(conditions))
+
+
+def same_days_as(batch: DataFrame) -> Reach:
+    """The stored rows of the batch's symbols on its dates, at any time."""
+    days = dict(batch.groupBy("date_string").agg(symbol_summary()).collect())
+    conditions = [(F.col("date_string") == date) & among(symbols) for date, symbols in days.items()]
+    return Reach(frozenset(days), any_of(conditions))
 
 
 @contextmanager

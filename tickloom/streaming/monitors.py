@@ -69,7 +69,7 @@ class SlidingVwapStream(TableJob):
             .withColumn("window_start", F.col("window.start"))
             .drop("window")
         )
-        stored = self.windows.read(before=batch_id, where=in_reach_of(added, "window_start"))
+        stored = self.windows.read(batch_id, in_reach_of(added, "window_start"))
         both = stored.join(added, list(self._WINDOW), "left_semi").unionByName(added)
         totals = both.groupBy(*self._WINDOW).agg(*sums("trade_count", "volume", "value"))
         self.windows.write(totals, batch_id)
@@ -116,10 +116,8 @@ class OrderBurstStream(TableJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         pieces = checkpoint(self._pieces(batch))
         gap = self.gap_seconds * MICROS
-        extent = pieces.selectExpr("collect_set(date_string)", "unix_micros(min(started))")
-        dates, first = extent.first()
-        recent = F.expr(f"ended >= timestamp_micros({(first or 0) - gap})")
-        nearby = self.runs.read(before=batch_id, where=F.col("date_string").isin(dates) & recent)
+        nearby = self.runs.read(batch_id, in_reach_of(pieces, "started", "ended", gap))
+        nearby = nearby.join(pieces.select(*DAY), list(DAY), "left_semi")
 
         day = Window.partitionBy(*DAY).orderBy("started", "period")
         reach = F.max(F.unix_micros("ended")).over(day.rowsBetween(Window.unboundedPreceding, -1))
