@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 from pathlib import Path
 
@@ -63,6 +64,12 @@ def _assert_same_column(
         assert not samples[0], f"{name}: {samples[0]} instead of {samples[1]}"
 
 
+def assert_parallel_plan(result: DataFrame) -> None:
+    """The plan has no cross join, and no stage that brings all rows to one task."""
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Cartesian|NestedLoop|SinglePartition", plan)
+
+
 def assert_same_rows(got: Rows, want: Rows, atol: float = 1e-12) -> None:
     """Both hold the same columns and, in any order, the same rows up to rounding."""
     got, want = in_key_order(got), in_key_order(want)

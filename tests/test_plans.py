@@ -5,13 +5,22 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows
-from tickloom import STANDARD_FEATURES, feature_table, feature_vectors, trade_features
+from tests.comparing import assert_parallel_plan, assert_same_rows
+from tests.markets import WINTER_DAY
+from tickloom import (
+    STANDARD_FEATURES,
+    TradingSession,
+    feature_table,
+    feature_vectors,
+    order_book_features,
+    trade_features,
+)
 from tickloom.operators.quotes import quote_bars
-from tickloom.plans import market as reports
+from tickloom.plans import sql, streams
 from tickloom.plans.registry import JOBS
 
-REPORTS = [name for name, job in JOBS.items() if job.__module__ == reports.__name__]
+# The plans of the jobs that have a statement are checked where they are compared with it.
+UNSTATED = [name for name in JOBS if name not in sql.names() and not hasattr(streams, name)]
 
 
 @pytest.fixture
@@ -47,10 +56,16 @@ def test_filters_and_column_choice_reach_the_scan(ticks, plan_of):
     assert "broker" not in plan
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_report_has_no_cross_join_or_single_task_stage(spark, market, plan_of, name):
-    plan = plan_of(JOBS[name](spark, market))
-    assert not re.search("Cartesian|NestedLoop|SinglePartition", plan)
+@pytest.mark.parametrize("name", UNSTATED)
+def test_job_has_no_cross_join_or_single_task_stage(spark, market, name):
+    assert_parallel_plan(JOBS[name](spark, market))
+
+
+def test_session_hours_reach_the_scan_of_order_events_alone(ticks, plan_of):
+    session = TradingSession.preset("1h", "SECOND")
+    table = order_book_features(ticks.quotes, ticks.order_events, session, dates=WINTER_DAY)
+    (bounded,) = re.findall(r"PushedFilters:.*LessThan\(time.*", plan_of(table, "formatted"))
+    assert "GreaterThanOrEqual(time," in bounded and "EqualTo(venue,MAIN)" in bounded
 
 
 @pytest.mark.parametrize("name", ["most_volatile_minutes", "reconstruction_outliers"])

@@ -4,7 +4,7 @@ from datetime import timedelta
 
 import pytest
 
-from tests.comparing import assert_same_rows, expected
+from tests.comparing import assert_parallel_plan, assert_same_rows, expected
 from tests.markets import WINTER_DAY, at, awkward_ticks, write_awkward_market
 from tickloom.plans import latent, sql
 from tickloom.plans.registry import JOBS
@@ -16,6 +16,7 @@ SKEW_SENSITIVE = [
     "quote_returns",
     "trade_returns",
     "feature_table",
+    "orders_with_touch",
     "requested_datasets_backfill",
     "tick_order_audit",
     "crossed_quote_episodes",
@@ -34,7 +35,9 @@ SKEW_SENSITIVE = [
 def assert_matches_statement(spark, name, data_dir):
     uses_model = JOBS[name].__module__ == latent.__name__ or name == "stream_latent_scoring"
     allowed = 1e-9 if uses_model else 1e-18 if name == "ewma_trade_variance" else 1e-12
-    assert_same_rows(JOBS[name](spark, data_dir), expected(name, data_dir), allowed)
+    result = JOBS[name](spark, data_dir)
+    assert_parallel_plan(result)
+    assert_same_rows(result, expected(name, data_dir), allowed)
 
 
 @pytest.fixture(scope="module")

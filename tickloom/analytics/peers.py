@@ -1,8 +1,9 @@
 """Each symbol's closest peers by the correlation of their returns.
 
 An exact answer has to weigh every other symbol, but no pair needs to become a row. Symbols are
-hashed into teams, in which each has a slot, and each tile of two teams is one task: it streams
-through the dates, adds up the pairs' moments as matrix products, and emits each symbol's best few.
+hashed into teams, in which each has a slot. For each tile of two teams and each group of dates, a
+task adds up the pairs' moments as matrix products. The groups are then summed in stripes of a few
+slots, and each stripe emits its symbols' best few peers.
 """
 
 from __future__ import annotations
@@ -24,7 +25,9 @@ from tickloom.sources.schemas import DAY
 
 MIN_DEVIATION = 1e-7
 TIE_DECIMALS = 9
+STRIPE_SLOTS = 16
 
+_MOMENTS_SCHEMA = "team int, peer_team int, stripe long, moments binary"
 _MATCH_SCHEMA = "team int, slot int, peer_team int, peer_slot int, shared long, correlation double"
 
 
@@ -66,22 +69,40 @@ def _correlations(moments: np.ndarray, min_shared: int) -> np.ndarray:
     return np.where((n >= min_shared) & varies, correlation, np.nan)
 
 
-def _best_in_tiles(tiles: DataFrame, size: int, top: int, min_shared: int) -> DataFrame:
-    def search(
-        teams: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+def _moments_by_stripe(tiles: DataFrame, size: int) -> DataFrame:
+    """The moments of each tile and date group, in stripes that start at the slot ``stripe``."""
+
+    def add_dates(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        team, other = (key.as_py() for key in teams)
         moments = np.zeros((6, size, size))
         for batch in batches:
             for left, right in zip(batch["cells"], batch["peer_cells"]):
                 moments += _date_moments(left.values, right.values, size)
+        starts = np.arange(0, size, STRIPE_SLOTS)
+        stripes = [moments[:, start : start + STRIPE_SLOTS].tobytes() for start in starts]
+        team, other = (pa.repeat(part, len(starts)) for part in key[:2])
+        yield pa.record_batch(dict(team=team, peer_team=other, stripe=starts, moments=stripes))
+
+    keys = "team", "peer_team", "date_group"
+    spread = tiles.repartition(parallelism(tiles.sparkSession), *keys)
+    return spread.groupBy(*keys).applyInArrow(add_dates, _MOMENTS_SCHEMA)
+
+
+def _best_in_stripes(stripes: DataFrame, size: int, top: int, min_shared: int) -> DataFrame:
+    def search(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        team, other, start = (part.as_py() for part in key)
+        parts = (np.frombuffer(cell.as_buffer()) for batch in batches for cell in batch["moments"])
+        moments = sum(parts).reshape(6, -1, size)
         shared, correlation = moments[0], _correlations(moments, min_shared)
-        views = [(team, other, shared, correlation)]
+        views = [(team, start, other, 0, shared, correlation)]
         if team == other:
-            np.fill_diagonal(correlation, np.nan)
+            np.fill_diagonal(correlation[:, start:], np.nan)
         else:
-            views.append((other, team, shared.T, correlation.T))
-        for own, peer, counts, scores in views:
+            views.append((other, 0, team, start, shared.T, correlation.T))
+        for own, own_start, peer, peer_start, counts, scores in views:
             # Slots follow symbol order, so a stable sort breaks ties by name.
             best = np.argsort(-scores.round(TIE_DECIMALS), axis=1, kind="stable")[:, :top]
             slots, places = np.nonzero(~np.isnan(np.take_along_axis(scores, best, axis=1)))
@@ -89,16 +110,17 @@ def _best_in_tiles(tiles: DataFrame, size: int, top: int, min_shared: int) -> Da
             yield pa.record_batch(
                 {
                     "team": np.full(len(slots), own, np.int32),
-                    "slot": slots.astype(np.int32),
+                    "slot": (own_start + slots).astype(np.int32),
                     "peer_team": np.full(len(slots), peer, np.int32),
-                    "peer_slot": peers.astype(np.int32),
+                    "peer_slot": (peer_start + peers).astype(np.int32),
                     "shared": counts[slots, peers].astype(np.int64),
                     "correlation": scores[slots, peers],
                 }
             )
 
-    spread = tiles.repartition(parallelism(tiles.sparkSession), "team", "peer_team")
-    return spread.groupBy("team", "peer_team").applyInArrow(search, _MATCH_SCHEMA)
+    keys = "team", "peer_team", "stripe"
+    spread = stripes.repartition(parallelism(stripes.sparkSession), *keys)
+    return spread.groupBy(*keys).applyInArrow(search, _MATCH_SCHEMA)
 
 
 def return_peers(
@@ -120,13 +142,15 @@ def return_peers(
     tiles = packed.withColumn("peer_team", F.expr(f"explode(sequence(team, {teams - 1}))")).join(
         partners.hint("merge"), ["peer_team", "date_string"]
     )
+    date_groups = 4 * math.ceil(parallelism(quotes.sparkSession) / math.comb(teams + 1, 2))
+    tiles = tiles.withColumn("date_group", F.pmod(F.hash("date_string"), date_groups))
 
     names = roster.rows.select("team", "slot", "symbol")
     ranking = Window.partitionBy("symbol").orderBy(
         F.round("correlation", TIE_DECIMALS).desc(), "peer"
     )
     return (
-        _best_in_tiles(tiles, size, top, min_shared)
+        _best_in_stripes(_moments_by_stripe(tiles, size), size, top, min_shared)
         .join(names, ["team", "slot"])
         .join(names.toDF("peer_team", "peer_slot", "peer"), ["peer_team", "peer_slot"])
         .withColumn("rank_no", F.row_number().over(ranking))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -15,6 +16,7 @@ from tickloom.learning.scaling import ModelInputs
 from tickloom.runtime import small_frame
 
 MIN_DRIFT_DEVIATION = 1e-6
+MAX_SKETCH_GROUPS = 64
 
 
 def catalog_coverage(vectors: DataFrame, spec: FeatureSpec = STANDARD_FEATURES) -> DataFrame:
@@ -54,18 +56,25 @@ def feature_percentiles(
 ) -> DataFrame:
     """Estimated percentiles of every unscaled feature, and its exact number of values ``n``.
 
-    Each feature has its own sketch in one ungrouped aggregate. Grouping by feature instead would
-    pass the number of sketches at which Spark starts to sort the input.
+    Sketches are merged by groups of a few features, in separate tasks. One group per feature would
+    pass the number of groups at which Spark starts to sort the input.
     """
+    count = len(spec.features)
+    width = math.ceil(count / MAX_SKETCH_GROUPS)
+    # A vector without values gives every feature its rows, even if there are no others.
+    blank = vectors.sparkSession.range(1).select(F.lit(None).cast("array<double>"))
+    firsts = F.explode(F.sequence(F.lit(0), F.lit(count - 1), F.lit(width)))
+    grouped = vectors.select("features").union(blank).withColumn("first", firsts).groupBy("first")
     sketches = [
         F.struct(
-            F.expr(f"count(features[{index}]) AS n"),
-            estimate_percentiles(f"features[{index}]", percents).alias("estimates"),
+            F.expr(f"count({value}) AS n"), estimate_percentiles(value, percents).alias("estimates")
         )
-        for index in range(len(spec.features))
+        for value in (f"get(features, first + {place})" for place in range(width))
     ]
-    summary = vectors.agg(F.array(*sketches).alias("sketches"))
-    rows = summary.selectExpr("posexplode(sketches) AS (feature_idx, f)").select(
+    each = grouped.agg(F.array(*sketches).alias("sketches"))
+    each = each.selectExpr("first", "posexplode(sketches) AS (place, f)")
+    each = each.withColumn("feature_idx", F.expr("first + place")).where(f"feature_idx < {count}")
+    rows = each.select(
         name_at(spec.names).alias("name"), "f.n", percentile_rows("f.estimates", percents, "value")
     )
     return rows.select("name", "pct", "n", "value")
