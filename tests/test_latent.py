@@ -112,10 +112,27 @@ def test_neighbours_with_many_cells_an_outlying_symbol_and_a_crowd(spark, monkey
     numbers = np.random.default_rng(0)
     days = {symbol: numbers.normal(size=(400, 12)) for symbol in "ABC"}
     days |= {"FAR": numbers.normal(50, size=(400, 12)), "SAME": np.zeros((800, 12))}
-    matches = neighbors.nearest_other_symbol(states_frame(spark, days), cell_rows=20)
+    states = states_frame(spark, days)
+    matches = neighbors.nearest_other_symbol(states, cell_rows=20, fan_out=10)
     assert_nearly_nearest(matches, np.vstack(list(days.values())))
 
 
+def test_neighbour_search_does_about_linear_work(spark, monkeypatch):
+    evaluations, measure = spark.sparkContext.accumulator(0), neighbors.squared_distances
+
+    def counted(left, right):
+        evaluations.add(len(left) * len(right))
+        return measure(left, right)
+
+    monkeypatch.setattr(neighbors, "squared_distances", counted)
+    numbers, work = np.random.default_rng(1), []
+    for rows in (500, 2000):
+        states = states_frame(spark, {name: numbers.normal(size=(rows, 4)) for name in "ABCD"})
+        assert neighbors.nearest_other_symbol(states, cell_rows=32, fan_out=20).count() == 4 * rows
+        work.append(evaluations.value - sum(work))
+    assert work[1] < 6 * work[0]
+
+
 def test_regimes_have_settled(spark, market, z, tmp_path):
     labels = in_key_order(jobs.latent_regimes(spark, market, str(tmp_path / "centres")))
     symbols, regime = np.array(labels["symbol"]), np.array(labels["regime"])
