@@ -1,13 +1,18 @@
 """Training jobs report true losses, beat their baselines, and store models that load again."""
 
+from itertools import product
+
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, in_key_order, matrix
-from tests.markets import WINTER_DAY
-from tickloom import STANDARD_FEATURES, FeatureSpec
-from tickloom.learning import matrices, training
+from tests.markets import DATES, WINTER_DAY
+from tickloom import STANDARD_FEATURES, FeatureSpec, TradingSession
+from tickloom.learning import matrices, per_symbol, training
+from tickloom.learning.day_scores import QUOTE_SERIES
+from tickloom.learning.forecasts import DirectionModel, VolatilityModel
 from tickloom.learning.models import (
     Model,
     latest_checkpoint,
@@ -58,8 +63,15 @@ def test_autoencoder_beats_the_mean_and_is_stored(spark, market, x, output):
     model = Model.load(spark, output)
     np.testing.assert_array_equal(model.network.parameters, network.parameters)
     model.check_features(STANDARD_FEATURES)
-    with pytest.raises(ValueError, match="different features"):
-        model.check_features(FeatureSpec(bands=(0, 5, 10, 20)))
+    for other in (
+        (FeatureSpec(bands=(0, 5, 10, 20)),),
+        (FeatureSpec(venue="ALT"),),
+        (STANDARD_FEATURES, TradingSession(unit="SECOND")),
+    ):
+        with pytest.raises(ValueError, match="different features"):
+            model.check_features(*other)
+    with pytest.raises(ValueError, match="only a variational"):
+        model.generate(spark, 10)
 
 
 def test_variational_autoencoder_reports_its_expected_loss(spark, market, x):
@@ -109,16 +121,77 @@ def test_sums_over_many_partitions_take_a_second_stage(inputs, x, monkeypatch):
     np.testing.assert_allclose(total, x.sum(axis=0), atol=1e-7)
 
 
-def test_large_dataset_is_trained_in_waves_that_cover_every_row(inputs, x, monkeypatch):
-    monkeypatch.setattr(matrices, "WAVE_TASK_ROWS", 1000)
-    blocks = inputs.shuffled()
+def test_large_dataset_is_trained_in_waves_that_cover_every_row(inputs, x):
+    schedule = training.Schedule(epochs=1, shards=3, wave_steps=16)
+    blocks = schedule.blocks_of(inputs)
     counts, means = zip(*(wave.mean(lambda part: part.sum(axis=0)) for wave in blocks.waves()))
     assert (len(counts), sum(counts)) == (3, len(x))
     np.testing.assert_allclose(np.dot(counts, means), x.sum(axis=0), atol=1e-7)
-    _, scores = training.fit_autoencoder(blocks, x.mean(axis=0), schedule=training.Schedule(1))
+    _, scores = training.fit_autoencoder(blocks, x.mean(axis=0), schedule=schedule)
     assert scores.rows == len(x) and scores.losses[0] < scores.baseline
 
 
+@pytest.mark.parametrize("variational", [False, True])
+def test_model_is_the_same_at_any_shuffle_width(spark, inputs, x, configure, variational):
+    fits = []
+    for width in (1, 4, 200):
+        configure("spark.sql.shuffle.partitions", width)
+        settings = spark.conf.getAll
+        dealt = inputs.vectors.repartition(min(width, 9))
+        model, scores = Model.fit(dealt, variational=variational)
+        assert scores.rows == len(x) and spark.conf.getAll == settings
+        fits.append((model.trainer.step, scores.losses[0]))
+    assert fits[1:] == [pytest.approx(fits[0], rel=0.02)] * 2
+
+
+def test_training_that_runs_out_of_epochs_is_an_error(inputs, vectors):
+    endless = training.Schedule(wave_steps=4, min_gain=0, max_epochs=2)
+    with pytest.raises(training.TrainingStalled, match="after 2 epochs"):
+        training.fit_autoencoder(inputs.shuffled(), inputs.scaling.centre, schedule=endless)
+    hasty = training.Schedule(epochs=1, max_epochs=1)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(training.TrainingStalled):
+        patch.setattr(per_symbol, "squared_error", lambda x, centre: np.full(len(x), 1e-30))
+        fit_per_symbol(vectors.where("symbol = 'LONE'"), schedule=hasty)
+
+
+@pytest.mark.parametrize("sign", [1, -1])
+def test_direction_weights_follow_the_labels_of_twenty_cases(spark, sign):
+    cases = spark.range(20).selectExpr(
+        "if(id % 2 = 0, 3, -3) AS net_orders",
+        f"net_orders * {sign} > 0 AS went_up",
+        "9 AS new_orders",
+        *(f"0 AS {name}" for name in ("net_cancelled", "net_executed", "bid_size", "ask_size")),
+    )
+    assert (sign * DirectionModel.fit(cases).weights[:2] > 0.2).all()
+
+
+@pytest.mark.parametrize(("swing", "persists"), [("period DIV 3", True), ("period", False)])
+def test_volatility_weights_follow_twenty_cases(spark, swing, persists):
+    periods = spark.range(24).selectExpr(
+        "string(id DIV 6) AS symbol",
+        "'2019-02-04' AS date_string",
+        "int(id % 6) AS period",
+        f"double(1 + 2 * ((id DIV 6 + {swing}) % 2)) AS actual",
+    )
+    from_previous, from_day, _ = VolatilityModel.fit(periods).weights
+    assert (from_previous > from_day) == persists and abs(from_previous - from_day) > 0.02
+
+
+def test_each_date_is_encoded_by_a_model_of_the_dates_before_it(spark, market, vectors, output):
+    states = in_key_order(jobs.walk_forward_latent_states(spark, market, output))
+    assert sorted(set(states["date_string"].to_pylist())) == list(DATES[1:])
+    for day in DATES[1:]:
+        own = states.filter(np.array(states["date_string"]) == day)
+        history = ModelInputs.of_stored(vectors.where(F.col("date_string") < day))
+        today = history.scaling.apply(vectors.where(F.col("date_string") == day))
+        x, model = matrix(in_key_order(today)["x"]), Model.load(spark, f"{output}/models/{day}")
+        assert set(own["train_rows"].to_pylist()) == {history.count}
+        np.testing.assert_allclose(matrix(own["z"]), model.network.encode(x), atol=1e-7)
+        baseline = np.square(x - history.scaling.centre).sum(axis=1)
+        np.testing.assert_allclose(own["baseline_loss"], baseline)
+        assert np.median(own["loss"]) < np.median(baseline)
+
+
 def test_model_selection_scores_on_the_latest_date(spark, market, rows, x, output):
     trials = jobs.ae_model_selection(spark, market, output).orderBy("test_loss").collect()
     held_out = np.array(rows["date_string"]) == WINTER_DAY
@@ -182,10 +255,48 @@ def test_generated_minutes_stay_in_range_and_repeat_with_their_seed(spark, marke
     assert not np.allclose(matrix(in_key_order(model.generate(spark, 10, seed=4))["z"]), z[:10])
 
 
-def test_generated_days_are_whole_and_stay_at_the_right_price_level(spark, market, x):
-    days = jobs.generate_trading_days(spark, market).toPandas()
+def generated_and_real(spark, data_dir):
+    def named(rows):
+        table = rows.toArrow()
+        features = pd.DataFrame(matrix(table["features"]), columns=STANDARD_FEATURES.names)
+        return pd.concat([table.drop_columns("features").to_pandas(), features], axis=1)
+
+    generated = jobs.generate_trading_days(spark, data_dir).drop("z")
+    return named(generated), named(feature_vectors(spark, data_dir))
+
+
+def assert_possible(days):
+    def exceeds(low, high):
+        return (days[low] > days[high]).any()
+
+    for series, edge in product(QUOTE_SERIES, ("first", "last")):
+        assert not exceeds(f"book_min_{series}", f"book_{edge}_{series}")
+        assert not exceeds(f"book_{edge}_{series}", f"book_max_{series}")
+    assert not exceeds("trades_min_price", "trades_vol_weighted_price")
+    assert not exceeds("trades_mean_quantity", "trades_max_quantity")
+    counts = days.filter(like="orders_number").fillna(0).rename(columns=lambda name: name[14:])
+    assert (counts % 1 == 0).all(axis=None)
+    assert counts.eval("all_buy + all_sell <= all_all >= new_all + executed_all").all()
+    assert counts.eval("new_buy_touch <= new_buy_touch5 <= new_buy_touch50 <= new_buy").all()
+
+
+def test_generated_days_are_whole_and_possible(spark, market, x):
+    days, _ = generated_and_real(spark, market)
     assert len(days) == len(x) and not days.duplicated(["symbol", "day_idx", "time_idx"]).any()
     assert (days.local_time.min(), days.local_time.max()) == ("09:30:00", "16:00:00")
-    position = STANDARD_FEATURES.names.index("book_max_ask_price")
-    level = days.features.str[position].groupby(days.symbol).median()
+    level = days.groupby("symbol").book_max_ask_price.median()
     assert level["B.UN"] < level["C/WT"] < level["AAA"]
+    assert_possible(days)
+
+
+def test_generated_days_keep_each_symbols_price_and_spread(spark, sample_data):
+    days, real = generated_and_real(spark, f"{sample_data}/sf0.01")
+    assert_possible(days)
+    crossed = [rows.eval("book_first_bid_price > book_first_ask_price") for rows in (days, real)]
+    assert crossed[0].mean() == pytest.approx(crossed[1].mean(), abs=0.005)
+    for name, allowed in (("book_first_mid_price", 0.05), ("book_first_spread", 0.5)):
+        medians = (rows.groupby("symbol")[name].median() for rows in (days, real))
+        np.testing.assert_allclose(*medians, rtol=allowed)
+    paths = days.sort_values(["symbol", "day_idx", "time_idx"]).book_first_bid_price.to_numpy()
+    real_paths = real.sort_values(["symbol", "timed"]).book_first_bid_price.to_numpy()
+    assert (paths == real_paths).mean() < 0.5

@@ -46,7 +46,9 @@ STREAMS = {
 
 def _session(options: Options) -> TradingSession:
     start, end = options.hours or SESSION_PRESETS[options.session]
-    return TradingSession(start, end, options.unit, options.zone, options.displace_open)
+    return TradingSession(
+        start, end, options.unit, options.zone, options.displace_open, options.step
+    )
 
 
 def _spec(options: Options) -> FeatureSpec:
@@ -81,6 +83,7 @@ def _backfill(spark: SparkSession, options: Options) -> None:
         start=options.start,
         session=_session(options),
         overwrite=options.overwrite,
+        redefine=options.redefine,
     )
     print(f"symbol-days written: {written}")
 
@@ -92,13 +95,24 @@ def _refresh(spark: SparkSession, options: Options) -> None:
     print(f"symbol-days written: {written}")
 
 
+def _compact(spark: SparkSession, options: Options) -> None:
+    """Copy the current rows and the datasets of a feature store into a new one."""
+    _store(spark, options).copy_to(options.output)
+
+
+def _load(spark: SparkSession, options: Options) -> None:
+    """Write a stored dataset, or some of its symbols, with one named column per feature."""
+    table = _store(spark, options).load(options.dataset, _session(options), options.symbols)
+    write_clustered(table, options.output)
+
+
 def _train(spark: SparkSession, options: Options) -> None:
     """Train an autoencoder on a stored dataset, and save it."""
     store = _store(spark, options)
     table = store.load(options.dataset, _session(options), options.symbols)
     vectors = feature_vectors(table, store.spec)
     schedule = Schedule(epochs=options.epochs, seed=options.seed)
-    model, scores = Model.fit(vectors, store.spec, options.variational, schedule)
+    model, scores = Model.fit(vectors, store.spec, options.variational, schedule, _session(options))
     model.save(spark, options.model)
     print(f"rows: {scores.rows}, loss: {scores.losses[0]:.4f}, baseline: {scores.baseline:.4f}")
 
@@ -106,15 +120,17 @@ def _train(spark: SparkSession, options: Options) -> None:
 def _encode(spark: SparkSession, options: Options) -> None:
     """Write the latent state and loss of every bucket of a stored dataset."""
     store, model = _store(spark, options), Model.load(spark, options.model)
-    model.check_features(store.spec)
+    model.check_features(store.spec, _session(options))
     table = store.load(options.dataset, _session(options), options.symbols)
     write_clustered(model.score(feature_vectors(table, store.spec)), options.output)
 
 
 def _generate(spark: SparkSession, options: Options) -> None:
-    """Write feature vectors decoded from random latent states."""
+    """Write features decoded from a variational model's prior, as vectors and by name."""
     model = Model.load(spark, options.model)
-    model.generate(spark, options.count, options.seed).write.parquet(options.output)
+    named = (f"features[{index}] AS {name}" for index, name in enumerate(model.scaling.names))
+    generated = model.generate(spark, options.count, options.seed)
+    generated.selectExpr("*", *named).write.parquet(options.output)
 
 
 def _stream(spark: SparkSession, options: Options) -> None:
@@ -140,6 +156,7 @@ def _feature_options() -> argparse.ArgumentParser:
     parser.add_argument("--session", choices=SESSION_PRESETS, default="fullday")
     parser.add_argument("--hours", nargs=2, metavar="HH:MM", help="start and end, if not a preset")
     parser.add_argument("--unit", choices=UNIT_SECONDS, default="MINUTE")
+    parser.add_argument("--step", type=int, default=1, help="units per bucket")
     parser.add_argument("--zone", default=EXCHANGE_ZONE)
     parser.add_argument("--displace-open", action="store_true", help="skip the opening bucket")
     parser.add_argument("--venue", default=LISTING_VENUE)
@@ -174,6 +191,8 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_features, "output", source, settings, chosen)("--dates", nargs="+")
     command(_refresh, "store", source, settings)("--loaded-since", metavar="DATE")
+    command(_compact, "store output", settings)
+    command(_load, "store dataset output", settings, chosen)
     command(_encode, "store dataset model output", settings, chosen)
     command(_run, "data output")("job", choices=JOBS, metavar="JOB")
 
@@ -182,10 +201,11 @@ def _parser() -> argparse.ArgumentParser:
     add("--span", choices=DATE_PRESETS)
     add("--start", default=PRESET_START, help="first day of the span")
     add("--overwrite", action="store_true")
+    add("--redefine", action="store_true", help="replace the dataset's dates instead of adding")
 
     add = command(_train, "store dataset model", settings, chosen)
     add("--variational", action="store_true")
-    add("--epochs", type=int, default=DEFAULT_SCHEDULE.epochs)
+    add("--epochs", type=int, default=DEFAULT_SCHEDULE.epochs, help="at least so many")
     add("--seed", type=int, default=0)
 
     add = command(_generate, "model output")

@@ -1,7 +1,8 @@
 """Forecasts made straight from ticks: the next move's direction and the next period's volatility.
 
-Every input is known before the period it predicts. Models are fitted with Spark ML and applied as
-plain column expressions.
+Every input is known before the period it predicts. Models are fitted from sums over all cases, with
+a penalty that pulls towards starting weights, so the same fit serves twenty cases and a billion.
+They are applied as plain column expressions.
 """
 
 from __future__ import annotations
@@ -10,9 +11,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,12 +20,14 @@ from tickloom.functions import orders
 from tickloom.functions.prices import in_millionths
 from tickloom.functions.vectors import constant_array
 from tickloom.learning.parameters import SavedArrays
+from tickloom.learning.training import TrainingStalled
 from tickloom.operators.order_flow import session_orders
 from tickloom.sessions import REGULAR_SESSION, TradingSession
 from tickloom.sources.schemas import DAY
 
-# With fewer training cases than this, a fit is mostly noise and the starting weights are kept.
-MIN_CASES = 100
+# The starting weights count as much as about this many cases.
+PRIOR_CASES = 20
+MAX_NEWTON_STEPS = 50
 
 
 def split_latest_date(cases: DataFrame, dated: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -36,9 +36,16 @@ def split_latest_date(cases: DataFrame, dated: DataFrame) -> tuple[DataFrame, Da
     return cases.where(F.col("date_string") < latest), cases.where(F.col("date_string") == latest)
 
 
-def _labelled(cases: DataFrame, inputs: Sequence[str], label: str) -> DataFrame:
-    features = array_to_vector(F.expr(f"array({', '.join(inputs)})"))
-    return cases.select(features.alias("features"), F.col(label).cast("double").alias("label"))
+def _normal_equations(
+    cases: DataFrame, inputs: Sequence[str], weight: Column, residual: Column
+) -> tuple[int, np.ndarray, np.ndarray]:
+    """The number of cases, and their sums of weight * x * x' and of residual * x."""
+    terms = [F.expr(term) for term in inputs]
+    products = [[*(weight * a * b for b in terms), residual * a] for a in terms]
+    sums = [F.coalesce(F.sum(product), F.lit(0.0)) for row in products for product in row]
+    count, *totals = cases.agg(F.count("*"), *sums).first()
+    table = np.reshape(totals, (len(terms), -1))
+    return count, table[:, :-1], table[:, -1]
 
 
 def _combine(inputs: Sequence[str], weights: np.ndarray) -> Column:
@@ -94,14 +101,23 @@ class DirectionModel(SavedArrays):
         "asinh(net_executed)",
         "coalesce(try_divide(bid_size - ask_size, abs(bid_size) + abs(ask_size)), 0)",
     )
+    STARTING_WEIGHTS = (0.1, 0, 0, 0, 0)
 
     @classmethod
     def fit(cls, cases: DataFrame) -> DirectionModel:
         """Learn from ``direction_cases``, with no intercept: balanced flow means even odds."""
-        if cases.count() < MIN_CASES:
-            return cls(np.array([0.1, 0, 0, 0, 0]))
-        regression = LogisticRegression(regParam=0.01, fitIntercept=False, tol=1e-5)
-        return cls(regression.fit(_labelled(cases, cls.INPUTS, "went_up")).coefficients.toArray())
+        start, probability = np.array(cls.STARTING_WEIGHTS), F.col("probability")
+        # A case at even odds has a curvature of one quarter.
+        weights, pull = start, PRIOR_CASES / 4 * np.eye(len(start))
+        spread, miss = probability * (1 - probability), F.col("went_up").cast("int") - probability
+        for _ in range(MAX_NEWTON_STEPS):
+            scored = cls(weights).predict(cases)
+            _, curvature, slope = _normal_equations(scored, cls.INPUTS, spread, miss)
+            step = np.linalg.solve(curvature + pull, slope - pull @ (weights - start))
+            weights = weights + step / max(1, np.linalg.norm(step))
+            if np.abs(step).max() < 1e-4:
+                return cls(weights)
+        raise TrainingStalled(f"the weights still move after {MAX_NEWTON_STEPS} steps")
 
     def predict(self, cases: DataFrame) -> DataFrame:
         """Add the ``probability`` of a rise."""
@@ -145,6 +161,7 @@ class VolatilityModel(SavedArrays):
     weights: np.ndarray
 
     INPUTS = ("from_previous", "from_day", "usual")
+    STARTING_WEIGHTS = (0.5, 0.5, 0)
 
     @staticmethod
     def _with_inputs(periods: DataFrame, profile: np.ndarray) -> DataFrame:
@@ -162,14 +179,16 @@ class VolatilityModel(SavedArrays):
     @classmethod
     def fit(cls, periods: DataFrame) -> VolatilityModel:
         """Learn from ``volatility_periods``."""
-        by_period = periods.groupBy("period").agg(F.avg("actual"), F.count("*")).collect()
-        _, means, counts = np.array(sorted(by_period), dtype=float).reshape(-1, 3).T
-        if counts[1:].sum() < MIN_CASES or not means[1:].any():
-            return cls(np.empty(0), np.array([0.5, 0.5, 0]))
-        profile = np.maximum(means, means.mean() / 10)
-        cases = _labelled(cls._with_inputs(periods, profile), cls.INPUTS, "actual")
-        regression = LinearRegression(fitIntercept=False, solver="normal")
-        return cls(profile, regression.fit(cases).coefficients.toArray())
+        by_period = sorted(periods.groupBy("period").agg(F.avg("actual")).collect())
+        means = np.array([mean for _, mean in by_period])
+        # The floor keeps a period in which nothing traded from dividing by zero.
+        profile = np.maximum(means, means.mean() / 10 if means.any() else np.finfo(float).eps)
+        start, cases = np.array(cls.STARTING_WEIGHTS), cls._with_inputs(periods, profile)
+        miss = F.col("actual") - _combine(cls.INPUTS, start)
+        count, gram, cross = _normal_equations(cases, cls.INPUTS, F.lit(1.0), miss)
+        typical = np.trace(gram) / (len(start) * max(count, 1)) or 1.0
+        pull = PRIOR_CASES * typical * np.eye(len(start))
+        return cls(profile, start + np.linalg.solve(gram + pull, cross))
 
     def predict(self, periods: DataFrame) -> DataFrame:
         """Every period but a day's first, with its ``previous`` and ``predicted`` volatility."""

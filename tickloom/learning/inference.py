@@ -35,6 +35,11 @@ def check_width(network: Network, features: int) -> None:
         raise ValueError(f"the model takes {network.shape.inputs} features, not {features}")
 
 
+def _require_variational(network: Network) -> None:
+    if not network.shape.variational:
+        raise ValueError("only a variational network has a distribution to draw from")
+
+
 def _from_inputs(
     inputs: ScaledVectors,
     network: Network,
@@ -46,8 +51,7 @@ def _from_inputs(
     check_width(network, inputs.width)
     rows, scaling, columns = inputs.vectors, inputs.scaling, ["features"]
     if seed is not None:
-        if not network.shape.variational:
-            raise ValueError("only a variational network has a distribution to draw from")
+        _require_variational(network)
         rows, columns = rows.withColumn("key", noise_key(seed, *BUCKET)), ["features", "key"]
 
     def scale_and_compute(features: np.ndarray, *keys: np.ndarray) -> Outputs:
@@ -124,6 +128,7 @@ def variational_loss(inputs: ScaledVectors, network: Network, seed: int = 0) ->
 
 def sample_prior(draws: DataFrame, network: Network, seed: int = 0) -> DataFrame:
     """Give each distinct row of ``draws`` a standard normal ``z`` and its decoded ``y``."""
+    _require_variational(network)
 
     def compute(keys: np.ndarray) -> Outputs:
         z = standard_normal(keys, network.shape.latent)

@@ -24,11 +24,6 @@ Total = np.ndarray | int
 
 # The most partial results that are ever brought together in the application process.
 FAN_IN = 64
-# Training gives a task at least the first number of rows, and at most the second in one job.
-MIN_TASK_ROWS, WAVE_TASK_ROWS = 2048, 32_768
-
-BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 1 << 20
 
 
 def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -65,20 +60,6 @@ def extend_schema(frame: DataFrame, kept: Sequence[str], added: str) -> StructTy
     return StructType([frame.schema[name] for name in kept] + StructType.fromDDL(added).fields)
 
 
-def map_batches(
-    frame: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
-) -> DataFrame:
-    """``mapInArrow`` in batches of about 1 MB, unless the session has chosen a size itself.
-
-    Spark's default makes 12 MB batches of feature vectors. Small ones stay in the CPU cache, and
-    their results fit the socket's buffer, so a worker is not left blocked in both directions.
-    """
-    settings = frame.sparkSession.conf
-    if settings.get(BATCH_BYTES_SETTING, None) is None:
-        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
-    return frame.mapInArrow(function, schema)
-
-
 def map_matrices(
     frame: DataFrame,
     inputs: Sequence[str],
@@ -99,7 +80,7 @@ def map_matrices(
             columns = [batch[name] for name in kept] + [to_column(results[name]) for name in added]
             yield pa.record_batch(columns, names=kept + added)
 
-    return map_batches(frame, apply, schema)
+    return frame.mapInArrow(apply, schema)
 
 
 def _one_vector_per_task(frame: DataFrame, measure: Callable[[Batches], Total]) -> DataFrame:
@@ -107,7 +88,7 @@ def _one_vector_per_task(frame: DataFrame, measure: Callable[[Batches], Total])
         if isinstance(vector := measure(batches), np.ndarray):
             yield pa.record_batch({"vector": [vector.astype(np.float64).tobytes()]})
 
-    return map_batches(frame, emit, "vector binary")
+    return frame.mapInArrow(emit, "vector binary")
 
 
 def _add_vectors(batches: Batches) -> Total:
@@ -166,29 +147,29 @@ class Blocks:
         frame: DataFrame,
         column: str,
         width: int,
-        rows: int,
+        shards: int,
+        waves: int,
         prepare: Callable[[np.ndarray], np.ndarray],
     ) -> Blocks:
-        """``prepare`` and pack ``rows`` bucket vectors so that every block is a random sample."""
-        spark = frame.sparkSession
-        partitions = max(1, min(parallelism(spark), rows // MIN_TASK_ROWS))
-        waves = math.ceil(rows / partitions / WAVE_TASK_ROWS)
-
-        def pack(batches: Batches) -> Batches:
-            for batch in filter(len, batches):
-                present, starts = np.unique(batch["wave"], return_index=True)
-                parts = np.split(prepare(to_matrix(batch[column])), starts[1:])
-                yield pa.record_batch({"wave": present, "matrix": [p.tobytes() for p in parts]})
-
-        lot = F.xxhash64(*BUCKET)
-        lottery = frame.select(lot.alias("lot"), F.pmod(lot, waves).alias("wave"), column)
-        mixed = lottery.repartition(partitions, "lot").sortWithinPartitions("wave", "lot")
-        packed = map_batches(mixed, pack, "wave long, matrix binary")
+        """``prepare`` bucket vectors, and deal them into ``waves`` of ``shards`` random blocks.
+
+        A row's block and place follow from its keys, whatever the session or the partitioning.
+        """
+
+        def pack(block: pa.Table) -> pa.Table:
+            matrix = prepare(to_matrix(block.sort_by("lot")[column])).tobytes()
+            return pa.table({"wave": [block["block"][0].as_py() // shards], "matrix": [matrix]})
+
+        lot, count, spark = F.xxhash64(*BUCKET), shards * waves, frame.sparkSession
+        block = F.pmod(lot, count).cast("int").alias("block")
+        dealt = frame.select(lot.alias("lot"), block, column)
+        blocks = dealt.repartitionById(count, "block").groupBy("block")
+        packed = blocks.applyInArrow(pack, "wave long, matrix binary")
         if waves == 1:
-            return cls(checkpoint(packed), width, partitions)
+            return cls(checkpoint(packed), width, shards)
         folder = new_folder(spark, "blocks")
         packed.write.option("parquet.enable.dictionary", False).partitionBy("wave").parquet(folder)
-        return cls(read_stored(spark, packed.schema, folder), width, partitions, waves)
+        return cls(read_stored(spark, packed.schema, folder), width, shards, waves)
 
     @classmethod
     def by_day(cls, frame: DataFrame, column: str, width: int) -> Blocks:

@@ -1,8 +1,8 @@
 """Saving and loading models, and training that resumes from what it saved.
 
-A saved model is one Parquet row that holds the network and its optimiser state, as raw doubles, and
-the scaling with the feature order, so that none can be used without the others. Networks can also
-be exchanged as a readable weights table with one row per unit.
+A saved model is one Parquet row that holds the network and its optimiser state, as raw doubles, the
+scaling with the feature order, and the settings of those features, so that none can be used without
+the others. Networks can also be exchanged as a readable weights table with one row per unit.
 """
 
 from __future__ import annotations
@@ -31,19 +31,29 @@ from tickloom.learning.training import (
     fit_autoencoder,
 )
 from tickloom.runtime import parallelism, small_frame
+from tickloom.sessions import REGULAR_SESSION, TradingSession
 from tickloom.sources.files import matching_paths, read_stored
 
 SHAPE_TYPE = "struct<inputs: int, hidden: int, latent: int, variational: boolean>"
-MODEL_SCHEMA = f"shape {SHAPE_TYPE}, rate double, state binary, {RANGES_COLUMN}"
+MODEL_SCHEMA = f"shape {SHAPE_TYPE}, rate double, state binary, settings string, {RANGES_COLUMN}"
 WEIGHTS_SCHEMA = "layer string, unit_idx int, bias double, weights array<double>"
 
 
+def feature_settings(spec: FeatureSpec, session: TradingSession) -> str:
+    """A name for all that decides the features' values: venue, definitions, hours and step."""
+    return f"{spec.name}/{session.name}"
+
+
+STANDARD_SETTINGS = feature_settings(STANDARD_FEATURES, REGULAR_SESSION)
+
+
 @dataclass(frozen=True)
 class Model:
-    """A trained network together with the scaling that its inputs need."""
+    """A trained network, the scaling that its inputs need, and their ``feature_settings``."""
 
     trainer: Trainer
     scaling: Scaling
+    settings: str = STANDARD_SETTINGS
 
     @property
     def network(self) -> Network:
@@ -56,24 +66,28 @@ class Model:
         spec: FeatureSpec = STANDARD_FEATURES,
         variational: bool = False,
         schedule: Schedule = DEFAULT_SCHEDULE,
+        session: TradingSession = REGULAR_SESSION,
     ) -> tuple[Model, Scores]:
-        """Scale feature vectors and train an autoencoder on them."""
+        """Scale feature vectors of this ``spec`` and ``session``, and train an autoencoder."""
         inputs = ModelInputs.fit(vectors, spec)
-        blocks, centre = inputs.shuffled(), inputs.scaling.centre
+        blocks, centre = schedule.blocks_of(inputs), inputs.scaling.centre
         trainer, scores = fit_autoencoder(blocks, centre, variational, schedule)
-        return cls(trainer, inputs.scaling), scores
+        return cls(trainer, inputs.scaling, feature_settings(spec, session)), scores
 
     def score(self, vectors: DataFrame) -> DataFrame:
         """Replace ``features`` by the latent state ``z`` and the reconstruction ``loss``."""
         return reconstruct(ScaledVectors(vectors, self.scaling), self.network, "z", "loss")
 
-    def check_features(self, spec: FeatureSpec) -> None:
-        """Refuse features other than those the model was trained on, or in another order."""
-        if spec.names != self.scaling.names:
-            raise ValueError("the model was trained on different features")
+    def check_features(self, spec: FeatureSpec, session: TradingSession = REGULAR_SESSION) -> None:
+        """Refuse features with other names, order, venue, hours or step than those trained on."""
+        if (offered := feature_settings(spec, session)) != self.settings:
+            raise ValueError(f"trained on different features: {self.settings}, not {offered}")
 
     def generate(self, spark: SparkSession, count: int, seed: int = 0) -> DataFrame:
-        """``count`` standard normal states ``z``, decoded into ``features`` in their own units."""
+        """``count`` standard normal states ``z``, decoded into ``features`` in their own units.
+
+        Only a variational model has such a prior; any other is refused.
+        """
         draws = spark.range(count, numPartitions=parallelism(spark)).toDF("sample_idx")
         decoded = sample_prior(draws, self.network, seed)
         return decoded.select("sample_idx", "z", self.scaling.undo("y").alias("features"))
@@ -84,6 +98,7 @@ class Model:
             "shape": asdict(self.network.shape),
             "rate": self.trainer.rate,
             "state": self.trainer.state().tobytes(),
+            "settings": self.settings,
             "ranges": self.scaling.ranges,
         }
         small_frame(spark, [row], MODEL_SCHEMA).write.parquet(path)
@@ -99,7 +114,7 @@ class Model:
         shape = Shape(**row["shape"].asDict())
         blank = Trainer.start(Network(shape, np.zeros(shape.size)), row["rate"])
         scaling = Scaling([span.asDict() for span in row["ranges"]])
-        return cls(blank.with_state(np.frombuffer(row["state"])), scaling)
+        return cls(blank.with_state(np.frombuffer(row["state"])), scaling, row["settings"])
 
 
 def weights_table(spark: SparkSession, network: Network) -> DataFrame:

@@ -1,8 +1,8 @@
 """One autoencoder per symbol, each with its own scaling, all trained in the same Spark jobs.
 
-Models are rows of a DataFrame and never pass through the application process. A symbol with a
-long history is cut into random shards of bounded size, which train apart and are averaged after
-each sweep, as in ``tickloom.learning.training``.
+Models are rows of a DataFrame and never pass through the application process. A symbol's rows are
+dealt into random shards of bounded size, which train apart and are averaged after each sweep, as in
+``tickloom.learning.training``.
 """
 
 from __future__ import annotations
@@ -16,17 +16,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.catalog import STANDARD_FEATURES, FeatureSpec
-from tickloom.learning.matrices import Batches, map_batches, to_matrix, unpack
+from tickloom.learning.matrices import Batches, to_matrix, unpack
+from tickloom.learning.models import feature_settings
 from tickloom.learning.network import Network, Shape, squared_error
 from tickloom.learning.scaling import Scaling, feature_ranges
-from tickloom.learning.training import DEFAULT_SCHEDULE, LEARNING_RATE, Schedule, Trainer, chunks
+from tickloom.learning.training import LEARNING_RATE, Schedule, Trainer, TrainingStalled, chunks
 from tickloom.operators.lookups import Lookup
 from tickloom.runtime import checkpoint, parallelism
+from tickloom.sessions import REGULAR_SESSION, TradingSession
 from tickloom.sources.schemas import BUCKET
 from tickloom.sources.tables import union_all
 
 SHARD = ["symbol", "shard"]
 SHARD_ROWS = 16_384
+SYMBOL_SCHEDULE = Schedule(wave_steps=64)
 
 
 def _by_shard(frame: DataFrame) -> DataFrame:
@@ -64,10 +67,7 @@ def _pack_shards(vectors: DataFrame, symbols: DataFrame) -> DataFrame:
 
 
 def _sweep(shards: DataFrame, models: DataFrame, shape: Shape, schedule: Schedule) -> DataFrame:
-    """Each symbol's ``state`` after training its shards apart and averaging them by size.
-
-    Shards are averaged after each epoch; a symbol with only one does all its epochs at once.
-    """
+    """Each symbol's ``state`` after training its shards apart and averaging them by size."""
 
     def train_shards(batches: Batches) -> Batches:
         for batch in batches:
@@ -77,10 +77,7 @@ def _sweep(shards: DataFrame, models: DataFrame, shape: Shape, schedule: Schedul
                 trainer = Trainer.start(Network.initial(shape, centre, schedule.seed))
                 if state.is_valid:
                     trainer = trainer.with_state(np.frombuffer(state.as_buffer()))
-                seeds = schedule.seed, trainer.step, batch["shard"][row].as_py()
-                random = np.random.default_rng(seeds)
-                for _ in range(schedule.epochs if batch["shards"][row].as_py() == 1 else 1):
-                    trainer = trainer.run_over(x, schedule.batch_rows, random)
+                trainer = trainer.run_over(x, schedule)
                 share = (trainer.state() * len(x) / batch["rows"][row].as_py()).tobytes()
                 yield pa.record_batch({"symbol": batch["symbol"][row : row + 1], "state": [share]})
 
@@ -91,7 +88,7 @@ def _sweep(shards: DataFrame, models: DataFrame, shape: Shape, schedule: Schedul
         yield pa.record_batch({"symbol": [key[0].as_py()], "state": [state.tobytes()]})
 
     schema = "symbol string, state binary"
-    shares = map_batches(_beside_shards(shards, models), train_shards, schema)
+    shares = _beside_shards(shards, models).mapInArrow(train_shards, schema)
     return shares.groupBy("symbol").applyInArrow(add_shares, schema)
 
 
@@ -111,7 +108,8 @@ def _score(shards: DataFrame, models: DataFrame, shape: Shape) -> DataFrame:
 
     schema = "symbol string, rows bigint, baseline double, loss double"
     return (
-        map_batches(_beside_shards(shards, models), score_shards, schema)
+        _beside_shards(shards, models)
+        .mapInArrow(score_shards, schema)
         .groupBy("symbol")
         .agg(
             F.expr("sum(baseline / rows) AS baseline_loss"),
@@ -123,13 +121,15 @@ def _score(shards: DataFrame, models: DataFrame, shape: Shape) -> DataFrame:
 def fit_per_symbol(
     vectors: DataFrame,
     spec: FeatureSpec = STANDARD_FEATURES,
-    schedule: Schedule = DEFAULT_SCHEDULE,
+    schedule: Schedule = SYMBOL_SCHEDULE,
     shard_rows: int = SHARD_ROWS,
+    session: TradingSession = REGULAR_SESSION,
 ) -> DataFrame:
     """One row per symbol with its model, ``train_rows``, ``baseline_loss`` and ``mean_loss``.
 
-    Symbols whose model does not yet beat answering their mean get further sweeps. Written as
-    Parquet, the result can be read with ``Model.load(spark, path, symbol)``.
+    Symbols whose model does not yet beat answering their mean get further sweeps, and raise
+    ``TrainingStalled`` if those run out. Written as Parquet, the result can be read with
+    ``Model.load(spark, path, symbol)``.
     """
     vectors = checkpoint(vectors.select(*BUCKET, "features"))
     ranges = feature_ranges(vectors, ["symbol"], spec)
@@ -141,20 +141,24 @@ def fit_per_symbol(
     learning = facts.withColumn("state", F.lit(None).cast("binary"))
     useful = F.expr("mean_loss < baseline_loss OR baseline_loss = 0")
     finished = []
-    for sweep in range(1, schedule.epochs + schedule.attempts):
-        models = checkpoint(_sweep(shards, learning, shape, schedule)).join(facts, "symbol", "left")
-        scored = models.join(checkpoint(_score(shards, models, shape)), "symbol", "left")
-        done = useful & F.expr(f"shards = 1 OR {sweep >= schedule.epochs}")
-        finished.append(scored.where(done))
-        learning = scored.where(~done)
-        if learning.isEmpty():
-            break
+    for sweep in range(1, max(schedule.epochs, schedule.max_epochs) + 1):
+        states = checkpoint(_sweep(shards, learning, shape, schedule))
+        learning = states.join(facts, "symbol", "left")
+        if sweep >= schedule.epochs:
+            scored = learning.join(checkpoint(_score(shards, learning, shape)), "symbol", "left")
+            finished.append(scored.where(useful))
+            learning = scored.where(~useful)
+            if learning.isEmpty():
+                break
+    else:
+        raise TrainingStalled(f"the model of {learning.first().symbol} does not beat its mean")
 
     described = F.struct(*(F.lit(value).alias(name) for name, value in asdict(shape).items()))
+    settings = F.lit(feature_settings(spec, session))
     report = "symbol", "rows AS train_rows", "baseline_loss", "mean_loss"
     return (
-        union_all([*finished, learning])
+        union_all(finished)
         .join(symbols.select("symbol", "ranges"), "symbol", "left")
-        .withColumns({"shape": described, "rate": F.lit(LEARNING_RATE)})
-        .selectExpr(*report, "shape", "rate", "state", "ranges")
+        .withColumns({"shape": described, "rate": F.lit(LEARNING_RATE), "settings": settings})
+        .selectExpr(*report, "shape", "rate", "state", "settings", "ranges")
     )

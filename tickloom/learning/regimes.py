@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.vectors import constant_array, squared_distance
+from tickloom.learning.training import TrainingStalled
 from tickloom.operators.lookups import Lookup
 from tickloom.runtime import checkpoint, small_frame
 from tickloom.sources.schemas import BUCKET
@@ -72,8 +73,11 @@ def find_regimes(states: DataFrame, count: int = 8, seed: int = 0) -> Regimes:
             )
             .collect()
         )
-        if len(clusters) == count or not any(cluster.divisible for cluster in clusters):
+        complete = len(clusters) == count or not any(cluster.divisible for cluster in clusters)
+        if complete and model.summary.numIter < MAX_ITERATIONS:
             break
+    else:
+        raise TrainingStalled(f"{MAX_ATTEMPTS} attempts did not settle on {count} regimes")
 
     clusters.sort(key=lambda cluster: (-cluster.size, cluster.prediction))
     predictions = constant_array([cluster.prediction for cluster in clusters], "int")

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.catalog import STANDARD_FEATURES, FeatureSpec
 from tickloom.functions.vectors import constant_array, name_at
-from tickloom.learning.matrices import Blocks, sum_matrices
+from tickloom.learning.matrices import Batches, Blocks, extend_schema, sum_matrices, to_matrix
 from tickloom.runtime import checkpoint, small_frame
 from tickloom.sources.files import read_stored
 from tickloom.sources.schemas import BUCKET
@@ -20,6 +22,34 @@ RANGE_TYPE = "struct<name: string, fill: double, low: double, high: double, cent
 RANGES_COLUMN = f"ranges array<{RANGE_TYPE}>"
 
 
+def _batch_statistics(vectors: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each feature's counts, sum and extremes within every batch and group, by whole vectors."""
+
+    def reduce_batches(batches: Batches) -> Batches:
+        for batch in filter(len, batches):
+            matrix = to_matrix(batch["features"])
+            places = pa.table({name: batch[name] for name in by} | {"row": np.arange(len(batch))})
+            keyed = places.append_column("batch", [np.zeros(len(batch))]).group_by([*by, "batch"])
+            for group in keyed.aggregate([("row", "list")]).to_batches(max_chunksize=1):
+                x = matrix[group["row_list"][0].values]
+                width, absent = x.shape[1], np.isnan(x).sum(axis=0)
+                yield pa.record_batch(
+                    {name: pa.repeat(group[name][0], width) for name in by}
+                    | {
+                        "feature_idx": np.arange(width, dtype=np.int32),
+                        "rows": np.full(width, len(x)),
+                        "present": len(x) - absent,
+                        "total": np.nansum(x, axis=0),
+                        "smallest": pa.array(np.fmin.reduce(x), mask=absent == len(x)),
+                        "largest": pa.array(np.fmax.reduce(x), mask=absent == len(x)),
+                    }
+                )
+
+    counts = "feature_idx int, rows long, present long"
+    schema = extend_schema(vectors, by, f"{counts}, total double, smallest double, largest double")
+    return vectors.select(*by, "features").mapInArrow(reduce_batches, schema)
+
+
 def feature_ranges(
     vectors: DataFrame, by: Sequence[str] = (), spec: FeatureSpec = STANDARD_FEATURES
 ) -> DataFrame:
@@ -29,14 +59,14 @@ def feature_ranges(
     ``high`` bound the filled feature, and ``centre`` is its mean once scaled.
     """
     stats = (
-        vectors.select(*by, F.posexplode("features").alias("feature_idx", "value"))
+        _batch_statistics(vectors, by)
         .groupBy(*by, "feature_idx")
         .agg(
-            F.expr("count(*) AS rows"),
-            F.expr("count(value) AS present"),
-            F.expr("avg(value) AS mean"),
-            F.expr("min(value) AS smallest"),
-            F.expr("max(value) AS largest"),
+            F.expr("sum(rows) AS rows"),
+            F.expr("sum(present) AS present"),
+            F.expr("try_divide(sum(total), sum(present)) AS mean"),
+            F.expr("min(smallest) AS smallest"),
+            F.expr("max(largest) AS largest"),
         )
     )
     is_activity = constant_array([feature.counts_activity for feature in spec.features], "boolean")
@@ -179,7 +209,7 @@ class ModelInputs(ScaledVectors):
         scale = self.scaling.apply_to
         return sum_matrices(self.vectors, "features", lambda m: measure(scale(m))) / self.count
 
-    def shuffled(self) -> Blocks:
-        """The scaled vectors in random order, packed for training."""
-        scale = self.scaling.apply_to
-        return Blocks.shuffled(self.vectors, "features", self.width, self.count, scale)
+    def shuffled(self, shards: int = 8, block_rows: int = 16_384) -> Blocks:
+        """The scaled vectors in waves of ``shards`` random blocks, of up to ``block_rows`` each."""
+        waves, scale = math.ceil(self.count / (shards * block_rows)), self.scaling.apply_to
+        return Blocks.shuffled(self.vectors, "features", self.width, shards, waves, scale)
