@@ -50,7 +50,8 @@ PRIOR_WEIGHTS = {
     "quoted_density": 0.0,
 }
 STEM_LETTERS = (5, 10)
-MIN_PRECISION = 0.45
+# The log likelihood ratio by which a term must stand out from words in general.
+MIN_SURPRISE = 10
 
 
 @dataclass(frozen=True)
@@ -205,15 +206,18 @@ def _telling_terms(counts: DataFrame, max_terms: int) -> list[Term]:
     words = counts.withColumn("is_stem", F.lit(False))
     candidates = words.union(stems.withColumn("is_stem", F.lit(True))).where("toxic > 0")
 
-    toxic, clean = counts.agg(F.sum("toxic"), F.sum("clean")).first()
-    usual = toxic / (toxic + clean) if toxic else 0
-    # The lower end of Wilson's interval at two deviations, counting each context once.
+    toxic, clean = counts.agg(F.sum("toxic"), F.sum("clean")).fillna(0).first()
+    usual = (toxic + 1) / (toxic + clean + 2)
+    # Uses are scaled down so that each context counts once.
     share = F.col("toxic") / (F.col("toxic") + F.col("clean"))
     uses = F.bit_count("contexts") / share
+    against = F.coalesce((1 - share) * F.log((1 - share) / (1 - usual)), F.lit(0.0))
+    surprise = uses * (share * F.log(share / usual) + against)
+    sure = candidates.where((surprise >= MIN_SURPRISE) & (share >= (1 + usual) / 2))
+    # A term weighs as much as the lower end of Wilson's interval at two deviations.
     margin = 2 * F.sqrt(share * (1 - share) / uses + 1 / uses**2)
     sureness = ((share + 2 / uses - margin) / (1 + 4 / uses)).alias("sureness")
-    rated = candidates.select("word", sureness, "is_stem")
-    sure = rated.where(F.col("sureness") >= usual + MIN_PRECISION * (1 - usual))
+    sure = sure.select("word", sureness, "is_stem")
     surest = sure.orderBy(F.desc("sureness"), "word", "is_stem").limit(max_terms)
     return [Term(*row) for row in surest.collect()]
 
