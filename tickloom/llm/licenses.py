@@ -17,11 +17,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.vectors import constant_array
 from tickloom.llm.documents import keyed_texts, whole_text
 from tickloom.llm.expressions import indices, let
 from tickloom.llm.joins import Side
 from tickloom.llm.license_notices import NOTICES, TAGS
-from tickloom.runtime import checkpoint, small_frame
+from tickloom.runtime import checkpoint
 
 WORD = r"[\p{L}\p{N}]+"
 
@@ -65,7 +66,8 @@ class Banding:
 def standard_templates(spark: SparkSession) -> DataFrame:
     """Notices of common licenses, as ``license`` and ``text``."""
     rows = [{"license": name, "text": text} for name, text in NOTICES + TAGS]
-    return small_frame(spark, rows, "license string, text string")
+    notices = constant_array(rows, "struct<license: string, text: string>")
+    return spark.range(1, numPartitions=1).select(F.inline(notices))
 
 
 def scan_licenses(
