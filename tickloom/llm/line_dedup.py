@@ -192,25 +192,40 @@ def _near_an_earlier_line(
 ) -> DataFrame:
     """The ``line_id`` of each line within ``max_edits`` of an earlier one that shares a key.
 
-    The lines of a crowded key are dealt into blocks, and each pair of blocks is its own join key.
+    The lines of a crowded key are dealt into blocks, and first meet only their own. That settles
+    nearly all of a large group of variants. Only the rest then meet every block of their key.
     """
-    crowded = entries.groupBy("key").agg(F.ceil(F.count("*") / block_lines).alias("blocks"))
-    entries = Side.of(crowded.where("blocks > 1")).join(entries, ["key"], "left")
-    blocks = F.coalesce("blocks", F.lit(1))
-    dealt = entries.join(texts.hint("merge"), "line_id").select(
-        "*",
-        F.pmod("line_id.a", blocks).alias("own_block"),
-        F.explode(indices(blocks)).alias("other_block"),
-    )
-    close = (
-        F.expr("late.key = early.key")
-        & F.expr("late.own_block = early.other_block AND late.other_block = early.own_block")
-        & F.expr(f"bit_count(late.pairs ^ early.pairs) <= {4 * max_edits}")
-        & F.expr("early.first < late.first")
-        & within_edits(F.col("late.line"), F.col("early.line"), max_edits)
-    )
-    found = dealt.alias("late").join(dealt.alias("early").hint("merge"), close, "left_semi")
-    return found.select("line_id").distinct()
+
+    def block_counts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("key").agg(F.ceil(F.count("*") / block_lines).alias(name))
+
+    def matches(late: DataFrame, early: DataFrame) -> DataFrame:
+        close = (
+            F.expr("late.key = early.key AND late.tile = early.tile")
+            & F.expr(f"bit_count(late.pairs ^ early.pairs) <= {4 * max_edits}")
+            & F.expr("early.first < late.first")
+            & within_edits(F.col("late.line"), F.col("early.line"), max_edits)
+        )
+        late, early = (side.join(texts.hint("merge"), "line_id") for side in (late, early))
+        found = late.alias("late").join(early.alias("early").hint("merge"), close, "left_semi")
+        return found.select("line_id").distinct()
+
+    crowded = Side.of(block_counts(entries, "across").where("across > 1"))
+    dealt = crowded.join(entries, ["key"], "left")
+    dealt = dealt.withColumn("tile", F.expr("pmod(line_id.a, coalesce(across, 1))"))
+    found = matches(dealt, dealt)
+    if not crowded.count:
+        return found
+
+    found, dealt = checkpoint(found), dealt.where("across > 1")
+    strays = checkpoint(dealt.join(found, "line_id", "left_anti"))
+    stray_blocks = Side.of(block_counts(strays, "down"))
+    late, early = (stray_blocks.join(side, ["key"]) for side in (strays, dealt))
+    # Tiles are numbered row by row: a stray's block is a row, and any line's block a column.
+    row = F.expr("pmod(line_id.b, down) * across")
+    late = late.withColumn("tile", F.explode(F.sequence(row, row + F.col("across") - 1)))
+    early = early.withColumn("tile", F.expr("explode(sequence(tile, down * across - 1, across))"))
+    return found.union(matches(late, early))
 
 
 def _cleaned(docs: DataFrame, matching: dict) -> DataFrame:
