@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_parallel_plan, assert_same_rows
+from tests.comparing import assert_same_rows
 from tests.markets import WINTER_DAY
 from tickloom import (
     STANDARD_FEATURES,
@@ -16,16 +16,13 @@ from tickloom import (
     trade_features,
 )
 from tickloom.operators.quotes import quote_bars
-from tickloom.plans import sql, streams
 from tickloom.plans.registry import JOBS
 
-# The plans of the jobs that have a statement are checked where they are compared with it.
-UNSTATED = [name for name in JOBS if name not in sql.names() and not hasattr(streams, name)]
-
 
 @pytest.fixture
 def plan_of(capsys, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.maxMetadataStringLength", 10_000)
 
     def explain(frame, mode="simple"):
         capsys.readouterr()
@@ -56,11 +53,6 @@ def test_filters_and_column_choice_reach_the_scan(ticks, plan_of):
     assert "broker" not in plan
 
 
-@pytest.mark.parametrize("name", UNSTATED)
-def test_job_has_no_cross_join_or_single_task_stage(spark, market, name):
-    assert_parallel_plan(JOBS[name](spark, market))
-
-
 def test_session_hours_reach_the_scan_of_order_events_alone(ticks, plan_of):
     session = TradingSession.preset("1h", "SECOND")
     table = order_book_features(ticks.quotes, ticks.order_events, session, dates=WINTER_DAY)

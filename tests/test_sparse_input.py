@@ -2,19 +2,27 @@
 
 import pytest
 
-from tests.comparing import assert_same_rows, expected
+from tests.comparing import assert_parallel_plan, assert_same_rows, expected
 from tests.markets import tick_rows, write_tables
 from tickloom.plans import sql
 from tickloom.plans.registry import JOBS
 
-# Jobs that collect, sample or fit something, with the rows they return where SQL cannot say.
+# Every job whose result SQL cannot state, with the number of rows that it returns.
 ROW_COUNTS = {
     "approx_feature_quantiles": 745,
+    "approx_price_levels": 0,
+    "approx_spread_quantiles": 6,
     "garch_fit": 0,
+    "vae_sample": 391,
+    "vae_loss": 391,
     "approx_latent_neighbor": 0,
     "latent_regimes": 391,
     "feature_pca": 64,
     "ae_fit": 469,
+    "vae_fit": 533,
+    "ae_fit_resume": 11,
+    "ticks_to_latent_states": 391,
+    "walk_forward_latent_states": 0,
     "ae_fit_per_symbol": 1,
     "ae_model_selection": 0,
     "vae_generate": 391,
@@ -49,8 +57,10 @@ def test_job_matches_its_statement(spark, lone_quote, name):
     assert_same_rows(JOBS[name](spark, lone_quote), expected(name, lone_quote), atol=1e-9)
 
 
-@pytest.mark.parametrize("name", ROW_COUNTS)
-def test_job_returns_whole_rows_without_nan(spark, lone_quote, name):
-    rows = JOBS[name](spark, lone_quote).collect()
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in sql.names()])
+def test_job_has_a_parallel_plan_and_whole_rows_without_nan(spark, lone_quote, name):
+    result = JOBS[name](spark, lone_quote)
+    assert_parallel_plan(result)
+    rows = result.collect()
     assert len(rows) == ROW_COUNTS[name]
     assert "nan" not in repr([tuple(row) for row in rows])
