@@ -3,7 +3,7 @@
 1. Documents with equal sets become one node.
 2. The leading, rarest tokens of every set form index lists. Linked sets always share a list.
 3. Lists with the same first node are united and cut by set size into cells, so that a set travels
-   a few times rather than once for each token. Only sets that are in a cell are built in full.
+   a few times rather than once for each token. Only the texts of sets in a cell travel at all.
 4. Cells are cut into blocks of bounded size, and tasks join them with ``set_skipping``. Every block
    also holds its cell's pivot. Sets that reach the pivot are related through it and need not meet;
    only the others are then joined against the cell's remaining blocks.
@@ -14,12 +14,12 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +32,8 @@ from tickloom.llm.set_skipping import link_sets, prefix_length
 from tickloom.llm.shingles import frequency_classes, shingle_sets
 from tickloom.runtime import checkpoint, parallelism
 
+SetMaker = Callable[[pa.Array], list[np.ndarray]]
+
 # What a set adds to the load of a block besides its tokens, so that short sets are bounded too.
 SET_LOAD = 2048
 # Blocks that meet in pairs are this much larger, because each is copied once per partner block.
@@ -55,7 +57,10 @@ def similar_components(
     exact, corpus = Fraction(threshold).limit_denominator(10**6), keyed_texts(docs)
     classes = docs.sparkSession.sparkContext.broadcast(frequency_classes(corpus, shingle_words))
 
-    profiles = _profiles(corpus, shingle_words, exact, classes)
+    def sets_of(batch: pa.Array) -> list[np.ndarray]:
+        return shingle_sets(batch, shingle_words, classes.value)
+
+    profiles = _profiles(corpus, sets_of, exact)
     groups = profiles.where("size > 0").groupBy("digest")
     groups = groups.agg(F.min("row").alias("node"), F.count("*").alias("copies"))
     copied = Side.of(groups.where("copies > 1").drop("copies"))
@@ -63,8 +68,8 @@ def similar_components(
     nodes = rows.where("node = row")
 
     members = checkpoint(_cell_members(nodes, exact))
-    sets = _full_sets(corpus, nodes, members, shingle_words, classes)
-    roots = Side.of(connected_components(_links(members, sets, exact, block_load)))
+    join_tiles = partial(_join_tiles, _member_texts(corpus, nodes, members), sets_of, exact)
+    roots = Side.of(connected_components(_links(members, join_tiles, block_load)))
 
     rows = roots.join(rows.select("doc", "size", "node"), ["node"], "left")
     rows = rows.withColumn("root", F.coalesce("root", "node"))
@@ -95,12 +100,12 @@ def drop_near_duplicates(docs: DataFrame, **similarity) -> DataFrame:
     return kept.union(once.select("original.*"))
 
 
-def _profiles(corpus: DataFrame, width: int, threshold: Fraction, classes: Broadcast) -> DataFrame:
+def _profiles(corpus: DataFrame, sets_of: SetMaker, threshold: Fraction) -> DataFrame:
     """Each row's number, and the size, digest and leading tokens of its set."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            sets = shingle_sets(chunk["text"], width, classes.value)
+            sets = sets_of(chunk["text"])
             prefixes = [tokens[: prefix_length(len(tokens), threshold)] for tokens in sets]
             columns = {
                 "size": [len(tokens) for tokens in sets],
@@ -149,21 +154,14 @@ def _cell_members(nodes: DataFrame, threshold: Fraction) -> DataFrame:
     return members.select("cell", "node", "load", "pivot", "cell_load")
 
 
-def _full_sets(
-    corpus: DataFrame, nodes: DataFrame, members: DataFrame, width: int, classes: Broadcast
-) -> DataFrame:
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            sets = shingle_sets(chunk["text"], width, classes.value)
-            yield pa.record_batch({"node": chunk["node"], "tokens": [s.tobytes() for s in sets]})
-
+def _member_texts(corpus: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
+    """The text of every node in a cell. It is half the size of its set, and so travels instead."""
     wanted = Side.of(nodes.select("node", "doc").join(members, "node", "left_semi"))
     # A repeated row would bring its text more than once.
-    found = wanted.join(corpus, ["doc"]).select("node", "text").distinct()
-    return checkpoint(found.mapInArrow(build, "node long, tokens binary"))
+    return checkpoint(wanted.join(corpus, ["doc"]).select("node", "text").distinct())
 
 
-def _links(members: DataFrame, sets: DataFrame, threshold: Fraction, block_load: int) -> DataFrame:
+def _links(members: DataFrame, join_tiles: partial, block_load: int) -> DataFrame:
     """Edges that connect exactly the nodes that a chain of links connects."""
     blocks = F.ceil(F.col("cell_load") / block_load)
     own_blocks = F.when(F.col("node") == F.col("pivot"), indices(blocks))
@@ -172,7 +170,7 @@ def _links(members: DataFrame, sets: DataFrame, threshold: Fraction, block_load:
     load = members.agg(F.sum("load")).first()[0] or 0
     tiles = max(4 * parallelism(members.sparkSession), math.ceil(load / block_load))
     tile = F.pmod(F.xxhash64("cell", "block"), F.lit(tiles))
-    within = _join_tiles(dealt.withColumns({"tile": tile, "label": F.col("node")}), sets, threshold)
+    within = join_tiles(dealt.withColumns({"tile": tile, "label": F.col("node")}))
     edges = within.selectExpr("node", "label AS other")
 
     divided = members.where(blocks > 1).where("node != pivot")
@@ -192,21 +190,23 @@ def _links(members: DataFrame, sets: DataFrame, threshold: Fraction, block_load:
     probed = divided.withColumn("down", F.explode(indices(down)))
     paired = probing.union(probed.withColumn("across", _block(across)))
     paired = paired.withColumn("tile", F.xxhash64("cell", "down", "across"))
-    return edges.union(_join_tiles(paired, sets, threshold).select("node", "label"))
+    return edges.union(join_tiles(paired).select("node", "label"))
 
 
 def _block(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("node"), blocks)
 
 
-def _join_tiles(placed: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _join_tiles(
+    texts: DataFrame, sets_of: SetMaker, threshold: Fraction, placed: DataFrame
+) -> DataFrame:
     """Join each tile. A node reaches its new ``label``, and if ``settled`` also its pivot."""
 
     def join(tile: pa.Table) -> pa.Table:
         nodes, firsts, member = np.unique(
             tile["node"].to_numpy(), return_index=True, return_inverse=True
         )
-        tokens = [np.frombuffer(raw, np.int64) for raw in tile["tokens"].take(firsts).to_pylist()]
+        tokens = sets_of(tile["text"].take(firsts).combine_chunks())
         by_size = np.argsort([len(each) for each in tokens], kind="stable")
         labels = tile["label"].to_numpy()[firsts]
         labels[by_size] = link_sets([tokens[i] for i in by_size], labels[by_size], threshold)
@@ -218,5 +218,5 @@ def _join_tiles(placed: DataFrame, sets: DataFrame, threshold: Fraction) -> Data
 
     schema = "cell long, node long, pivot long, label long, settled boolean"
     placed = placed.select("tile", "cell", "node", "pivot", "label")
-    filled = placed.join(sets.hint("merge"), "node")
+    filled = placed.join(texts.hint("merge"), "node")
     return checkpoint(filled.groupBy("tile").applyInArrow(join, schema))

@@ -1,9 +1,9 @@
 """Sets of word shingles as sorted 64-bit tokens, with the rarest shingles first.
 
-A token is 4 bits of frequency class, 6 bits that fall with the shingle's length, and 54 bits of its
-hash. Sorting tokens therefore puts a corpus's common shingles last and, among the rest, long ones
-first, since long words are rare. The order only decides how well a join can prune, never what it
-finds. Two different shingles of one length are taken as equal with probability 2 ** -54.
+A token is 4 bits for how often the shingle occurs in the corpus, 6 bits for how common its words
+are, and 54 bits of its hash. Sorting tokens therefore puts much repeated shingles last and, among
+the rest, those first that are least likely to recur by chance. The order only decides how well a
+join can prune, never what it finds. Different shingles collide with probability 2 ** -54 at most.
 """
 
 from __future__ import annotations
@@ -19,40 +19,55 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import Words, hash_strings, mix, offsets_of, ranges, text_chunks
 
-HASH_BITS, LENGTH_BITS, CLASS_BITS = 54, 6, 4
-COUNTERS = 1 << 21
+HASH_BITS, WORD_BITS, CLASS_BITS = 54, 6, 4
+# One table holds the counters of shingles, followed by those of words.
+SHINGLE_COUNTERS, WORD_COUNTERS = 1 << 21, 1 << 20
+COUNTERS = SHINGLE_COUNTERS + WORD_COUNTERS
 COUNTER_SLICES = 256
 SUMMING_GROUPS = 1024
+GRADES_PER_DOUBLING = 3
 
 
-def shingle_tokens(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Every shingle of ``width`` words, without its frequency class, and each text's offsets.
+class Shingles:
+    """Every shingle of ``width`` words in some texts: their ``hashes``, and the texts' ``offsets``.
 
     Words are parted by ASCII white space, and A to Z are lower-cased. A text of fewer words is one
     shingle, and a text without words has none.
     """
-    words = Words.of(pc.ascii_lower(texts))
-    # Zeros after each text keep its last shingles apart from the next text.
-    starts = words.offsets[:-1] + (width - 1) * np.arange(len(texts))
-    places, total = ranges(starts, words.counts), len(words.codes) + (width - 1) * len(texts)
-    hashes, lengths = np.zeros(total + width, np.uint64), np.zeros(total + width, np.int32)
-    hashes[places] = hash_strings(words.vocabulary)[words.codes]
-    lengths[places] = pc.binary_length(words.vocabulary).to_numpy()[words.codes]
-
-    factors = mix(np.arange(1, width + 1, dtype=np.uint64)) | 1
-    hashed = sum(hashes[i : i + total] * factors[i] for i in range(width))
-    length = sum(lengths[i : i + total] for i in range(width))
-    shortness = np.maximum((1 << LENGTH_BITS) - 1 - length, 0).astype(np.uint64)
-    tokens = shortness << HASH_BITS | mix(hashed) >> (64 - HASH_BITS)
-    counts = np.maximum(words.counts - width + 1, words.counts > 0)
-    return tokens[ranges(starts, counts)], offsets_of(counts)
+
+    def __init__(self, texts: pa.Array, width: int):
+        self.width, self.words = width, Words.of(pc.ascii_lower(texts))
+        self.word_hashes, lengths = hash_strings(self.words.vocabulary), self.words.counts
+        # A gap after each text keeps its last shingles apart from the next text.
+        starts = offsets_of(lengths + width - 1)
+        counts = np.maximum(lengths - width + 1, lengths > 0)
+        self._places, self._firsts = ranges(starts[:-1], lengths), ranges(starts[:-1], counts)
+        self._total, self.offsets = starts[-1], offsets_of(counts)
+        factors = mix(np.arange(1, width + 1, dtype=np.uint64)) | 1
+        self.hashes = (mix(self.sums(self.word_hashes, factors)) >> (64 - HASH_BITS)).view(np.int64)
+
+    def sums(self, by_word: np.ndarray, factors: np.ndarray) -> np.ndarray:
+        """For each shingle, the sum of its words' values times the factors of their places."""
+        spaced = np.zeros(self._total + self.width, by_word.dtype)
+        spaced[self._places] = by_word[self.words.codes]
+        return sum(spaced[i : i + self._total] * f for i, f in enumerate(factors))[self._firsts]
+
+    @property
+    def counters(self) -> np.ndarray:
+        return self.hashes % SHINGLE_COUNTERS
+
+    @property
+    def word_counters(self) -> np.ndarray:
+        return SHINGLE_COUNTERS + self.word_hashes.view(np.int64) % WORD_COUNTERS
 
 
 def shingle_sets(texts: pa.Array, width: int, classes: np.ndarray) -> list[np.ndarray]:
     """Each text's distinct tokens in ascending order, as signed numbers."""
-    tokens, offsets = shingle_tokens(texts, width)
-    signed_class = classes[_counter(tokens)].astype(np.int64) - (1 << CLASS_BITS - 1)
-    tokens = signed_class << (HASH_BITS + LENGTH_BITS) | tokens.view(np.int64)
+    shingles = Shingles(texts, width)
+    grades = shingles.sums(classes[shingles.word_counters], np.ones(width, np.int32)) // width
+    signed_class = classes[shingles.counters].astype(np.int64) - (1 << CLASS_BITS - 1)
+    tokens = (signed_class << WORD_BITS | grades) << HASH_BITS | shingles.hashes
+    offsets = shingles.offsets
     for start, end in pairwise(offsets.tolist()):
         tokens[start:end].sort()
     first = np.ones(len(tokens) + 1, bool)
@@ -62,16 +77,18 @@ def shingle_sets(texts: pa.Array, width: int, classes: np.ndarray) -> list[np.nd
 
 
 def frequency_classes(docs: DataFrame, width: int) -> np.ndarray:
-    """Count all shingles in a table of fixed size, and grade each counter by its excess.
+    """Count all shingles and words in a table of fixed size, and grade each counter.
 
-    The class is the logarithm of a counter's lead over the median counter. Tasks send their tables
+    A grade is the logarithm of a counter's lead over the median counter. Tasks send their tables
     in slices, which are summed in two levels, so that no task adds up more than a small part.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(COUNTERS, np.int64)
         for chunk in text_chunks(batches):
-            np.add.at(table, _counter(shingle_tokens(chunk["text"], width)[0]), 1)
+            shingles = Shingles(chunk["text"], width)
+            np.add.at(table, shingles.counters, 1)
+            np.add.at(table, shingles.word_counters, np.bincount(shingles.words.codes))
         if table.any():
             slices = [_packed(part) for part in np.split(table, COUNTER_SLICES)]
             yield pa.record_batch({"slice": np.arange(COUNTER_SLICES), "counts": slices})
@@ -87,12 +104,11 @@ def frequency_classes(docs: DataFrame, width: int) -> np.ndarray:
     table = np.zeros((COUNTER_SLICES, COUNTERS // COUNTER_SLICES), np.int64)
     for number, counts in tables.groupBy("slice").applyInArrow(add, schema).collect():
         table[number] = _unpacked(counts)
-    excess = np.maximum(table.ravel() - max(np.median(table), 1), 0)
-    return np.minimum(np.ceil(np.log2(1 + excess)), (1 << CLASS_BITS) - 1).astype(np.uint8)
-
-
-def _counter(tokens: np.ndarray) -> np.ndarray:
-    return tokens.view(np.int64) & COUNTERS - 1
+    shingles, words = np.split(table.ravel(), [SHINGLE_COUNTERS])
+    repeats = np.ceil(np.log2(1 + np.maximum(shingles - max(np.median(shingles), 1), 0)))
+    commonness = GRADES_PER_DOUBLING * np.log2(1 + words / max(np.median(words), 1))
+    grades = repeats.clip(max=(1 << CLASS_BITS) - 1), commonness.clip(max=(1 << WORD_BITS) - 1)
+    return np.concatenate(grades).astype(np.uint8)
 
 
 def _packed(counts: np.ndarray) -> bytes:
