@@ -1,7 +1,9 @@
 """An exact Jaccard self-join of word shingle sets, by set-relation skipping.
 
 1. Documents with equal sets become one node.
-2. The leading, rarest tokens of every set form index lists. Linked sets always share a list.
+2. The leading, rarest tokens of every set form index lists. Linked sets always share a list, and
+   one more for each token by which those prefixes are lengthened. A set that is in too few shared
+   lists, as one that merely quotes a passage is, can have no link.
 3. Lists with the same first node are united and cut by set size into cells, so that a set travels
    a few times rather than once for each token. Only the texts of sets in a cell travel at all.
 4. Cells are cut into blocks of bounded size, and tasks join them with ``set_skipping``. Every block
@@ -20,7 +22,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import lists_of, offsets_of, text_chunks
@@ -38,6 +40,8 @@ SetMaker = Callable[[pa.Array], list[np.ndarray]]
 SET_LOAD = 2048
 # Blocks that meet in pairs are this much larger, because each is copied once per partner block.
 PAIRED_BLOCK_FACTOR = 4
+# A prefix is lengthened by one token for every so many of its set.
+TOKENS_PER_EXTRA = 40
 
 
 def similar_components(
@@ -106,7 +110,10 @@ def _profiles(corpus: DataFrame, sets_of: SetMaker, threshold: Fraction) -> Data
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             sets = sets_of(chunk["text"])
-            prefixes = [tokens[: prefix_length(len(tokens), threshold)] for tokens in sets]
+            prefixes = [
+                tokens[: prefix_length(len(tokens), threshold) + len(tokens) // TOKENS_PER_EXTRA]
+                for tokens in sets
+            ]
             columns = {
                 "size": [len(tokens) for tokens in sets],
                 "digest": [hashlib.blake2b(tokens, digest_size=16).digest() for tokens in sets],
@@ -124,7 +131,10 @@ def _cell_members(nodes: DataFrame, threshold: Fraction) -> DataFrame:
     entries = nodes.select("node", "size", F.posexplode("prefix").alias("position", "token"))
     lists = entries.groupBy("token").agg(F.min("node").alias("head"), F.count("*").alias("entries"))
     shared = join_groups(entries, checkpoint(lists.where("entries > 1")), ["token"], "entries")
-    united = shared.groupBy("head", "node", "size").agg(F.min("position").alias("position"))
+    united = shared.groupBy("head", "node", "size").agg(
+        F.min("position").alias("position"), F.count("*").alias("lists")
+    )
+    united = united.withColumn("lists", F.sum("lists").over(Window.partitionBy("node")))
 
     def band(size: Column) -> Column:
         return F.floor(F.log(F.greatest(size, F.lit(1))) / math.log(max(1 / threshold, 1.05)))
@@ -133,7 +143,7 @@ def _cell_members(nodes: DataFrame, threshold: Fraction) -> DataFrame:
     top, bottom = threshold.as_integer_ratio()
     smallest = F.expr(f"(size * {top} + {bottom - 1}) DIV {bottom}")
     largest = F.expr(f"least(size, (size - position) * {top + bottom} DIV {top} - size)")
-    visits = united.where(smallest <= largest)
+    visits = united.where((smallest <= largest) & (F.col("lists") * TOKENS_PER_EXTRA > smallest))
     visits = visits.withColumn("band", F.explode(F.sequence(band(smallest), band(largest))))
     indexed = (largest == F.col("size")) & (F.col("band") == band(F.col("size")))
     visits = visits.select(
@@ -148,8 +158,10 @@ def _cell_members(nodes: DataFrame, threshold: Fraction) -> DataFrame:
         F.sum("load").alias("cell_load"),
         F.count("*").alias("members"),
         F.bool_or("indexed").alias("useful"),
+        F.bit_xor(F.xxhash64("node")).alias("roster"),
     )
-    cells = checkpoint(cells.where("useful AND members > 1"))
+    # Of cells with the very same members, one is enough.
+    cells = checkpoint(cells.where("useful AND members > 1").dropDuplicates(["pivot", "roster"]))
     members = join_groups(visits, cells, ["cell"], "members")
     return members.select("cell", "node", "load", "pivot", "cell_load")
 
