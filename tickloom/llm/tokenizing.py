@@ -15,8 +15,8 @@ from tokenizers import Tokenizer
 
 from tickloom.llm.arrays import Words, lists_of, rows_of, text_chunks
 
-# The more text is encoded at once, the fewer of its words are new.
-ENCODE_BYTES = 18 << 20
+# The more text is encoded at once, the fewer of its words are new, and the more memory it takes.
+ENCODE_BYTES = 12 << 20
 STRINGS_PER_CALL = 64
 WORDS_PER_STRING = 256
 LETTERS = "[A-Za-zß-öø-ÿ]+"
