@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import string
 from fractions import Fraction
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +24,7 @@ from tickloom.runtime import checkpoint
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # A mark is one number that orders k-grams by hash, then by position, and also tells their k.
 GRAM_BITS, POSITION_BITS = 6, 30
+STRETCH = 8
 
 
 def contamination(
@@ -45,17 +45,13 @@ def contamination(
     index, guarantees = _benchmark_index(benchmark, span)
 
     words = keyed_texts(docs).select("doc", _words(F.col("text")).alias("words"))
-    # A null mark stands for the document itself, so that one scan also reports the clean ones.
-    marks = F.array_append(_winnow(F.col("words"), guarantees), F.lit(None).cast("long"))
-    marked = words.select("doc", "words", F.explode(marks).alias("mark"))
-    n_words = F.when(F.isnull("mark"), F.size("words")).cast("long").alias("n_words")
+    marked = _winnow(words, dict.fromkeys(guarantees, F.lit(True)))
+    n_words = F.when(F.isnull("stretch"), F.size("words")).cast("long").alias("n_words")
     prints = marked.select("doc", n_words, *_fingerprint_columns(span))
     joined = index.join(prints, ["fingerprint"], "left")
     joined = joined.where(F.isnotnull("needed") | F.isnotnull("n_words"))
 
-    matched = F.isnotnull("needed")
-    left = F.when(matched, _shared_words(F.col("before"), F.col("item_before"), span))
-    right = F.when(matched, _shared_words(F.col("after"), F.col("item_after"), span))
+    left, right = _shared_words("before", "item_before"), _shared_words("after", "item_after")
     extended = joined.withColumns({"left": left, "right": right})
     hit = F.col("left") + F.col("right") >= F.col("needed")
     covered = F.sequence(F.col("position") - F.col("left"), F.col("position") + F.col("right") - 1)
@@ -97,8 +93,8 @@ def _benchmark_index(benchmark: DataFrame, span: int) -> tuple[Side, list[int]]:
     items = checkpoint(items.withColumn("guarantee", guarantee))
     guarantees = sorted(items.agg(F.collect_set("guarantee")).first()[0]) or [span]
 
-    marks = [F.when(F.col("guarantee") == g, _winnow(F.col("words"), [g])) for g in guarantees]
-    marked = items.withColumn("mark", F.explode(F.coalesce(*marks)))
+    marked = _winnow(items, {each: F.col("guarantee") == each for each in guarantees})
+    marked = marked.where(F.isnotnull("mark"))
     prints = marked.select("item_id", "needed", *_fingerprint_columns(span)).drop("position")
     prints = prints.withColumnsRenamed({"before": "item_before", "after": "item_after"})
     return Side.of(prints.distinct()), guarantees
@@ -111,26 +107,35 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(lowered, F.lit(WORD), 0)
 
 
-def _winnow(words: Column, guarantees: list[int]) -> Column:
-    """The marks of the k-grams that are smallest in some stretch of ``guarantee`` words."""
+def _winnow(texts: DataFrame, guarantees: dict[int, Column]) -> DataFrame:
+    """A row for the ``mark`` of each k-gram that is the smallest in some run of a text's ``words``.
 
-    def minima(hashes: Column, guarantee: int) -> Column:
+    ``guarantees`` gives each length of run, and the texts that it applies to. Every text also gets
+    one row with a null ``stretch``, so that the same scan reports the texts without a match.
+
+    Windows are taken a stretch at a time with one column per hash, rather than by array lambdas.
+    That keeps the whole scan in generated code, where the words are not copied for every mark.
+    """
+    words, stretch = F.col("words"), F.col("stretch")
+    stretches = F.array_append(F.sequence(F.lit(0), F.size(words), F.lit(STRETCH)), None)
+    rows = texts.withColumn("stretch", F.explode(stretches))
+    places = range(STRETCH + max(guarantees) - 1)
+    hashes = [f"hash{i}" for i in places]
+    rows = rows.withColumns({hashes[i]: F.xxhash64(F.get(words, stretch + i)) for i in places})
+
+    marks, minima = {}, []
+    for guarantee, applies in guarantees.items():
         gram = (guarantee + 1) // 2
         window = guarantee - gram + 1
-
-        def mark(position: Column) -> Column:
-            hashed = F.shiftleft(F.xxhash64(F.slice(hashes, position + 1, gram)), POSITION_BITS)
-            return F.shiftleft(hashed.bitwiseOR(position), GRAM_BITS).bitwiseOR(gram)
-
-        def smallest(marks: Column) -> Column:
-            starts = indices(F.size(marks) - window + 1)
-            return F.transform(starts, lambda start: F.array_min(F.slice(marks, start + 1, window)))
-
-        positions = indices(F.size(hashes) - gram + 1)
-        return F.array_distinct(let(F.transform(positions, mark), smallest))
-
-    hashes = F.transform(words, lambda word: F.xxhash64(word))
-    return let(hashes, lambda bound: F.concat(*[minima(bound, g) for g in guarantees]))
+        names = [f"mark{guarantee}_{i}" for i in range(STRETCH + window - 1)]
+        for i, name in enumerate(names):
+            hashed = F.shiftleft(F.xxhash64(*hashes[i : i + gram]), POSITION_BITS)
+            marks[name] = F.shiftleft(hashed.bitwiseOR(stretch + i), GRAM_BITS).bitwiseOR(gram)
+        for i in range(STRETCH):
+            smallest = F.least(*names[i : i + window]) if window > 1 else F.col(names[i])
+            minima.append(F.when(applies & (stretch + (i + guarantee) <= F.size(words)), smallest))
+    chosen = F.explode(F.array_distinct(F.array(*minima))).alias("mark")
+    return rows.withColumns(marks).select(*texts.columns, "stretch", chosen)
 
 
 def _fingerprint_columns(span: int) -> list[Column]:
@@ -147,11 +152,10 @@ def _fingerprint_columns(span: int) -> list[Column]:
     ]
 
 
-def _shared_words(ours: Column, theirs: Column, most: int) -> Column:
-    """How many leading words, of at most ``most``, two arrays have in common."""
-    differ = [~F.coalesce(F.get(ours, i) == F.get(theirs, i), F.lit(False)) for i in range(most)]
-    cases = reduce(lambda chain, i: chain.when(differ[i], i), range(1, most), F.when(differ[0], 0))
-    return cases.otherwise(most)
+def _shared_words(ours: str, theirs: str) -> Column:
+    """How many leading words two arrays have in common."""
+    equal = F.zip_with(ours, theirs, lambda one, other: one.eqNullSafe(other))
+    return (F.array_position(F.array_append(equal, False), False) - 1).cast("int")
 
 
 def _runs(positions: Column) -> Column:
