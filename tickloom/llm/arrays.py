@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -26,6 +28,18 @@ def text_chunks(
             marks = np.linspace(0, ends[-1], ends[-1] // chunk_bytes + 2)[1:-1]
             cuts = np.unique([0, *np.searchsorted(ends, marks), batch.num_rows])
             yield from (batch.slice(start, end - start) for start, end in pairwise(cuts))
+            release_memory()
+
+
+def release_memory() -> None:
+    """Return freed memory to the system.
+
+    Arrow and the C library each keep what they once needed, and neither can use the other's share.
+    Spark reuses Python workers, so a worker would come to hold the sum of both peaks.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 class Words(NamedTuple):

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tickloom.llm.arrays import Words, lists_of, rows_of, text_chunks
+from tickloom.llm.arrays import Words, lists_of, release_memory, rows_of, text_chunks
 
 # The more text is encoded at once, the fewer of its words are new, and the more memory it takes.
 ENCODE_BYTES = 12 << 20
@@ -40,6 +40,9 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        # A model's word cache outlives it, so a reused worker would grow with every task.
+        if hasattr(self.tokenizer.model, "_resize_cache"):
+            self.tokenizer.model._resize_cache(0)
         suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
         vocabulary = self.tokenizer.get_vocab() if suffix else {}
         self.word_ends = np.array([i for token, i in vocabulary.items() if token.endswith(suffix)])
@@ -112,7 +115,7 @@ def map_token_ids(
         for chunk in text_chunks(batches, ENCODE_BYTES):
             encoder = encoder or Encoder(definition)
             yield chunk["doc_id"], encoder.encode(chunk["text"], end_id)
-            pa.default_memory_pool().release_unused()
+            release_memory()
 
     return docs.mapInArrow(lambda batches: use(encode(batches)), schema)
 
