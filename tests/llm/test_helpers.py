@@ -5,15 +5,18 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import frame
+from tests.llm.corpora import bag, frame
+from tickloom.llm import joins
 from tickloom.llm.arrays import Words, text_chunks
 from tickloom.llm.components import connected_components
 from tickloom.llm.fitting import fit_logistic, sigmoid
 from tickloom.llm.joins import Side
+from tickloom.operators.salting import skewed_join
 
 
 def test_hot_key_is_spread_over_tasks_and_loses_no_row(spark, as_if_huge, configure):
@@ -26,6 +29,23 @@ def test_hot_key_is_spread_over_tasks_and_loses_no_row(spark, as_if_huge, config
     assert max(count for _, count in per_task) < 20_000
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_sparse_join_equals_a_plain_one_and_shuffles_few_rows(spark, as_if_huge, monkeypatch, how):
+    shuffled = []
+
+    def watched_join(rows, *arguments):
+        shuffled.append(rows.count())
+        return skewed_join(rows, *arguments)
+
+    monkeypatch.setattr(joins, "skewed_join", watched_join)
+    rows = spark.range(4000).selectExpr("id", "nullif(id % 2000, 7) AS key")
+    entries = [(key, -key) for key in range(0, 2000, 20)] + [(20, 1), (None, 2)]
+    table = frame(spark, entries, "key int, value long")
+    joined, plain = Side.of(table).sparse_join(rows, ["key"], how), rows.join(table, "key", how)
+    assert joined.dtypes == plain.dtypes and bag(joined.collect()) == bag(plain.collect())
+    assert 200 <= shuffled[0] < 400
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     chain = random.Random(1).sample(range(40), 40)
     edges = [*pairwise(chain), *((200, leaf) for leaf in range(100, 150)), (7, 7)]

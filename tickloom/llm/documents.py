@@ -37,4 +37,4 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose ``doc`` is not in ``rejected``."""
     unwanted = Side.of(rejected.select("doc").distinct())
-    return unwanted.join(keyed_rows(docs), ["doc"], "left_anti").select("original.*")
+    return unwanted.sparse_join(keyed_rows(docs), ["doc"], "left_anti").select("original.*")

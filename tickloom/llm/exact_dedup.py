@@ -158,6 +158,6 @@ def _keepers(run: np.ndarray, rank_bits: np.uint64) -> pa.Table:
 
 def _compare_texts(hashed: DataFrame, keepers: DataFrame) -> None:
     shared = Side.of(keepers.where("group_size > 1").select("digest"))
-    variants = shared.join(hashed.select("digest", "text"), ["digest"], "left_semi").distinct()
-    if variants.count() != shared.count:
+    variants = shared.sparse_join(hashed.select("digest", "text"), ["digest"], "left_semi")
+    if variants.distinct().count() != shared.count:
         raise DigestCollision("different texts share a digest")

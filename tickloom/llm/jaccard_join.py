@@ -100,7 +100,7 @@ def drop_near_duplicates(docs: DataFrame, **similarity) -> DataFrame:
     kept, repeated = without(docs, surplus), Side.of(surplus.where("keep").select("doc"))
     if not repeated.count:
         return kept
-    once = repeated.join(keyed_rows(docs), ["doc"], "left_semi").dropDuplicates(["doc"])
+    once = repeated.sparse_join(keyed_rows(docs), ["doc"], "left_semi").dropDuplicates(["doc"])
     return kept.union(once.select("original.*"))
 
 
@@ -170,7 +170,7 @@ def _member_texts(corpus: DataFrame, nodes: DataFrame, members: DataFrame) -> Da
     """The text of every node in a cell. It is half the size of its set, and so travels instead."""
     wanted = Side.of(nodes.select("node", "doc").join(members, "node", "left_semi"))
     # A repeated row would bring its text more than once.
-    return checkpoint(wanted.join(corpus, ["doc"]).select("node", "text").distinct())
+    return checkpoint(wanted.sparse_join(corpus, ["doc"]).select("node", "text").distinct())
 
 
 def _links(members: DataFrame, join_tiles: partial, block_load: int) -> DataFrame:

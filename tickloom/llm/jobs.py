@@ -50,7 +50,7 @@ def held_out() -> Column:
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from the labelled documents that are not held out. Toxic wins if labels disagree."""
     known = labels.where(~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return ToxicityModel().fit(Side.of(known).join(texts(docs), ["doc_id"]))
+    return ToxicityModel().fit(Side.of(known).sparse_join(texts(docs), ["doc_id"]))
 
 
 def packed_pieces(docs: DataFrame) -> DataFrame:

@@ -4,14 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.lookups import BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES
 from tickloom.operators.salting import hot_keys, salted_join, skewed_join
 from tickloom.runtime import checkpoint
 
+# A Bloom filter has at most this many 64-bit words, so it can be broadcast for any corpus.
+FILTER_WORDS = 1 << 21
+FILTER_HASHES = 3
+# With 4 keys to a word about 1% of other keys pass the filter, and with 32 about half.
+KEYS_PER_WORD, MOST_KEYS_PER_WORD = 4, 32
+
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
     """Join rows to the stored summary of their group, whose column ``size`` counts them."""
@@ -33,9 +40,44 @@ class Side:
         count, size = rows.selectExpr("count(*)", "sum(octet_length(to_json(struct(*))))").first()
         return cls(rows, count, size or 0)
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the rows may be broadcast."""
+        conf = self.rows.sparkSession.conf
+        limit = conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
+        return self.size_bytes <= int(limit)
+
     def join(self, large: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``large``, as the left side. Either way of joining gives the same rows."""
-        limit = large.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        if self.size_bytes <= int(limit):
+        if self.is_small:
             return large.join(F.broadcast(self.rows), list(keys), how)
         return skewed_join(large, self.rows, keys, how)
+
+    def sparse_join(self, large: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """The rows of ``join``, for a ``large`` that is costly to move and mostly has no match.
+
+        A side too large to broadcast sends a Bloom filter of its keys, and only the rows that pass
+        it are shuffled. A left or anti join takes the others from a second scan, where they lie.
+        A side with too many keys for the filter to help is joined without it.
+        """
+        if self.is_small or self.count > FILTER_WORDS * MOST_KEYS_PER_WORD:
+            return self.join(large, keys, how)
+        # Equal values hash alike only if they have one type.
+        hashed = F.xxhash64(*(F.col(key).try_cast(dict(large.dtypes)[key]) for key in keys))
+        word, bits = _filter_place(hashed, min(FILTER_WORDS, self.count // KEYS_PER_WORD + 1))
+        words = checkpoint(self.rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_set")))
+        tested = large.withColumn("_word", word).join(F.broadcast(words), "_word", "left")
+        passes = F.col("_set").bitwiseAND(bits).eqNullSafe(bits)
+
+        joined = skewed_join(tested.where(passes).drop("_word", "_set"), self.rows, keys, how)
+        if how in ("inner", "left_semi"):
+            return joined
+        unmatched = [name if name in large.columns else F.lit(None) for name in joined.columns]
+        return joined.union(tested.where(~passes).select(unmatched))
+
+
+def _filter_place(hashed: Column, words: int) -> tuple[Column, Column]:
+    """The word of a Bloom filter that a hash belongs to, and its bits there."""
+    places = [F.shiftright(hashed, 6 * i).bitwiseAND(63).cast("int") for i in range(FILTER_HASHES)]
+    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
+    return F.pmod(F.shiftright(hashed, 6 * FILTER_HASHES), words), reduce(Column.bitwiseOR, bits)

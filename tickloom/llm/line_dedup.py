@@ -49,8 +49,8 @@ def duplicate_lines(
     firsts = places.groupBy("line_id").agg(F.min("place").alias("first"), F.count("*").alias("n"))
     firsts = checkpoint(suspects.join(firsts, ["line_id"], "left").where("n > 1 OR suspect"))
 
-    texts = suspects.join(lines.select("line_id", "line"), ["line_id"], "left_semi").distinct()
-    texts = texts.join(firsts.where("suspect").select("line_id", "first"), "line_id")
+    texts = suspects.sparse_join(lines.select("line_id", "line"), ["line_id"], "left_semi")
+    texts = texts.distinct().join(firsts.where("suspect").select("line_id", "first"), "line_id")
     texts = checkpoint(texts.withColumn("pairs", _pair_parities(F.col("line"))))
     near = _near_an_earlier_line(entries, texts, max_edits, block_lines)
 
@@ -184,7 +184,7 @@ def _shared_keys(lines: DataFrame, max_edits: int, min_length: int) -> DataFrame
     several = F.min("line_id.a") != F.max("line_id.a")
     keys = keyed.groupBy("key").agg((several & F.bool_or("is_segment")).alias("shared"))
     shared = Side.of(keys.where("shared").select("key"))
-    return checkpoint(shared.join(keyed.drop("is_segment"), ["key"], "left_semi").distinct())
+    return checkpoint(shared.sparse_join(keyed.drop("is_segment"), ["key"], "left_semi").distinct())
 
 
 def _near_an_earlier_line(
@@ -243,4 +243,4 @@ def _cleaned(docs: DataFrame, matching: dict) -> DataFrame:
 
     untouched = F.when(F.isnull("exact_lines"), F.col("original.text"))
     text = untouched.otherwise(let(_lines("original.text"), remaining))
-    return Side.of(removals).join(keyed_rows(docs), ["doc"], "left").withColumn("text", text)
+    return Side.of(removals).sparse_join(keyed_rows(docs), ["doc"], "left").withColumn("text", text)
