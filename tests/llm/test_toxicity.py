@@ -63,6 +63,16 @@ def test_learns_new_terms_but_not_the_words_of_a_much_copied_text(spark):
     assert bag(kept.select("doc_id", "text").collect()) == bag(clean)
 
 
+def test_filter_agrees_with_the_scores_in_one_scan(spark, tmp_path):
+    corpus(spark, [(1, "you idiot"), *odd_documents()]).write.parquet(f"{tmp_path}/docs")
+    docs, model = spark.read.parquet(f"{tmp_path}/docs"), ToxicityModel()
+    kept, mild = model.drop_toxic(docs, 0.3), model.score(docs).where("score < 0.3")
+    assert kept.schema == docs.schema and kept.count() == len(odd_documents())
+    assert bag(kept.select("doc_id").collect()) == bag(mild.select("doc_id").collect())
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
+
+
 def test_empty_tables(spark):
     assert ToxicityModel().fit(frame(spark, [], LABELLED)) == ToxicityModel()
     assert ToxicityModel().score(corpus(spark, [])).collect() == []

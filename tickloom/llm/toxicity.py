@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from tickloom.learning.matrices import to_column
 from tickloom.llm.arrays import Words, hash_strings, text_chunks
-from tickloom.llm.documents import keyed_texts, whole_text, without
+from tickloom.llm.documents import keyed_texts, whole_text
 from tickloom.llm.fitting import fit_logistic, matrix_of, sample_features
 from tickloom.llm.lexicon import EXACT, MISSPELLED, NO_MATCH, STEM, Matcher, Term, normal_forms
 from tickloom.runtime import checkpoint
@@ -89,14 +89,26 @@ class ToxicityModel:
         The counts are ``n_hits`` and, among those, ``n_misspelled`` and ``n_quoted``. The score
         depends on the text alone. A null or empty text scores like any text without a hit.
         """
-        logit = sum(weight * F.col("evidence")[i] for i, weight in enumerate(self.weights))
-        score = (0.5 + 0.5 * F.tanh(logit / 2)).alias("score")
+        score = self._weigh(F.col("evidence")).alias("score")
         described = self._with_evidence(keyed_texts(docs))
         return described.select("doc", "doc.doc_id", score, "n_hits", "n_misspelled", "n_quoted")
 
     def drop_toxic(self, docs: DataFrame, threshold: float) -> DataFrame:
-        """The rows of ``docs``, unchanged, that score below ``threshold``."""
-        return without(docs, self.score(docs).where(F.col("score") >= threshold))
+        """The rows of ``docs``, unchanged, that score below ``threshold``. Nothing is shuffled."""
+        terms, max_edits = self.terms, self.max_edits
+
+        @F.arrow_udf("array<double>")
+        def evidence(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            matcher = Matcher(terms, max_edits)
+            for chunk in text_chunks(pa.record_batch({"text": texts}) for texts in batches):
+                yield _evidence(chunk["text"], matcher)["evidence"]
+
+        return docs.where(self._weigh(evidence(whole_text())) < threshold)
+
+    def _weigh(self, evidence: Column) -> Column:
+        parts = F.zip_with(evidence, F.lit(list(self.weights)), lambda x, weight: x * weight)
+        logit = F.aggregate(parts, F.lit(0.0), lambda total, part: total + part)
+        return 0.5 + 0.5 * F.tanh(logit / 2)
 
     def _with_evidence(self, rows: DataFrame) -> DataFrame:
         terms, max_edits = self.terms, self.max_edits
