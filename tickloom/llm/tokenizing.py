@@ -17,6 +17,8 @@ from tickloom.llm.arrays import Words, lists_of, release_memory, rows_of, text_c
 
 # The more text is encoded at once, the fewer of its words are new, and the more memory it takes.
 ENCODE_BYTES = 12 << 20
+# An encoder remembers the ids of words up to this size; further words are encoded in each batch.
+REMEMBERED_BYTES = 24 << 20
 STRINGS_PER_CALL = 64
 WORDS_PER_STRING = 256
 LETTERS = "[A-Za-zß-öø-ÿ]+"
@@ -32,7 +34,7 @@ class Encoder:
     """Gives the same ids as ``Tokenizer.encode`` without special tokens.
 
     A tokenizer that marks word ends, lower-cases and drops white space encodes a word the same way
-    wherever it stands. Each distinct word of a batch is then encoded only once, which is several
+    wherever it stands. Each distinct word is then encoded once and remembered, which is several
     times faster. Any other tokenizer gets the texts as they are.
     """
 
@@ -46,6 +48,7 @@ class Encoder:
         suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
         vocabulary = self.tokenizer.get_vocab() if suffix else {}
         self.word_ends = np.array([i for token, i in vocabulary.items() if token.endswith(suffix)])
+        self.known, self.known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
         probe = pa.array([PROBE])
         self.by_word = bool(suffix) and self._encode_words(probe) == self._encode_each(probe)
 
@@ -73,14 +76,22 @@ class Encoder:
         for mark in ".,":
             spaced = pc.replace_substring(spaced, mark, f" {mark}")
         pieces = Words.of(pc.if_else(ordinary, spaced, words.vocabulary))
-
-        bare = pc.match_substring_regex(pieces.vocabulary, f"^{LETTERS}$")
-        bare = bare.to_numpy(zero_copy_only=False)
-        bare_ids = self._encode_bare_words(pieces.vocabulary.filter(bare))
-        other_ids = self._encode_each(pieces.vocabulary.filter(~bare))
-        places = np.where(bare, np.cumsum(bare), len(bare_ids) + np.cumsum(~bare)) - 1
-        ids = pa.concat_arrays([bare_ids, other_ids]).take(places)
-        return _spell_out(words, _spell_out(pieces, ids))
+        return _spell_out(words, _spell_out(pieces, self._recall(pieces.vocabulary)))
+
+    def _recall(self, pieces: pa.Array) -> pa.ListArray:
+        """The ids of distinct pieces. Only those that earlier batches did not hold are encoded."""
+        known = self.known.cast(pieces.type)
+        places = pc.index_in(pieces, known).fill_null(-1).to_numpy().copy()
+        new = np.flatnonzero(places < 0)
+        is_bare = pc.match_substring_regex(pieces.take(new), f"^{LETTERS}$")
+        is_bare = is_bare.to_numpy(zero_copy_only=False)
+        bare, others = pieces.take(new[is_bare]), pieces.take(new[~is_bare])
+        places[np.append(new[is_bare], new[~is_bare])] = len(known) + np.arange(len(new))
+        parts = self.known_ids, self._encode_bare_words(bare), self._encode_each(others)
+        known, ids = pa.concat_arrays([known, bare, others]), pa.concat_arrays(parts)
+        if known.nbytes + ids.nbytes <= REMEMBERED_BYTES:
+            self.known, self.known_ids = known, ids
+        return ids.take(places)
 
     def _encode_bare_words(self, words: pa.Array) -> pa.ListArray:
         """Encode words of letters many at a time, and part the ids after each word-end token."""
@@ -107,14 +118,17 @@ def map_token_ids(
     The tokenizer file is read where the application runs; executors need no copy of it.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    # A Python worker keeps its copy of a broadcast from task to task, until one does not use it.
+    # An encoder left in that copy serves the worker's next tasks, and is freed after them.
+    kept = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.ListArray]]:
         # Spark gives a task one core, so the library's own threads would only compete for it.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = None
         for chunk in text_chunks(batches, ENCODE_BYTES):
-            encoder = encoder or Encoder(definition)
-            yield chunk["doc_id"], encoder.encode(chunk["text"], end_id)
+            if "encoder" not in kept.value:
+                kept.value["encoder"] = Encoder(kept.value["definition"])
+            yield chunk["doc_id"], kept.value["encoder"].encode(chunk["text"], end_id)
             release_memory()
 
     return docs.mapInArrow(lambda batches: use(encode(batches)), schema)
