@@ -14,8 +14,10 @@ from tickloom.llm import jobs
         (jobs.exact_dedup, jobs.EXACT_DEDUP_SQL),
         (jobs.benchmark_contamination, jobs.BENCHMARK_CONTAMINATION_SQL),
         (jobs.jaccard_components, jobs.JACCARD_COMPONENTS_SQL),
+        (jobs.infilling_examples, jobs.INFILLING_EXAMPLES_SQL),
+        (jobs.phrase_collocations, jobs.PHRASE_COLLOCATIONS_SQL),
     ],
-    ids=["exact_dedup", "benchmark_contamination", "jaccard_components"],
+    ids=lambda value: getattr(value, "__name__", "sql"),
 )
 def test_job_equals_its_sql(spark, sample_data, job, sql):
     folder, database = f"{sample_data}/sf0.01", duckdb.connect()

@@ -12,14 +12,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.llm.collocations import collocations, frequent_phrases, strongest
 from tickloom.llm.decontamination import contamination
 from tickloom.llm.documents import texts
 from tickloom.llm.exact_dedup import exact_duplicates
+from tickloom.llm.infilling import fill_in_middle, original_text
 from tickloom.llm.jaccard_join import similar_components
 from tickloom.llm.joins import Side
 from tickloom.llm.language import LanguageModel
 from tickloom.llm.licenses import scan_licenses
 from tickloom.llm.line_dedup import dedup_lines
+from tickloom.llm.mixing import mix_sources, repeating_weights
 from tickloom.llm.packing import pack_documents
 from tickloom.llm.pseudonyms import pseudonymize
 from tickloom.llm.token_files import read_token_files, write_token_files
@@ -136,6 +139,33 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.select("doc_id", held_out(), "lang_pred", "score", "ambiguous")
 
 
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text as a fill-in-the-middle example, with digests of it and of the text restored."""
+    return fill_in_middle(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        F.col("prefix_units").alias("prefix_chars"),
+        F.col("middle_units").alias("middle_chars"),
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(original_text(), 256).alias("restored_sha256"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two or three words."""
+    phrases = frequent_phrases(read_corpus_table(spark, data_dir), min_count=10, max_words=3)
+    return strongest(collocations(phrases), top=2000)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words taken from every document for a mix of 1.5 corpora, with two epochs at most."""
+    docs, weights = read_corpus_table(spark, data_dir), repeating_weights((3, 1, 2))
+    allotted = mix_sources(docs, weights, total_share=1.5, max_epochs=2).allotments()
+    taken = (F.col("copies") * F.col("size")).alias("taken")
+    return allotted.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
 EXACT_DEDUP_SQL = """
 SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
        doc_id = max(doc_id) OVER same AS kept, sha256(coalesce(text, '')) AS text_sha256
@@ -206,3 +236,58 @@ WITH RECURSIVE worded AS (
 SELECT doc_id, n_shingles, min(target) AS component_id, count(*) AS component_size
 FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
 """
+
+INFILLING_EXAMPLES_SQL = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole, length(whole) AS n,
+           [('0x' || substr(sha256('1:' || doc_id), 1 + 8 * i, 8))::BIGINT FOR i IN range(4)] AS h
+    FROM documents
+), cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low,
+           greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+           '<P>' || whole[:low] AS p, '<M>' || whole[low + 1:high] AS m,
+           '<S>' || whole[high + 1:] AS s,
+           CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+                WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+)
+SELECT doc_id, n, form, if(form = 'plain', NULL, low) AS prefix_chars,
+       if(form = 'plain', NULL, high - low) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN p || s || m WHEN 'spm' THEN s || p || m ELSE whole END)
+           AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM cut
+"""
+
+PHRASE_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS piece
+    FROM documents
+), onward AS (
+    SELECT lang, unnest([piece[i:i + 2] FOR i IN range(1, len(piece) + 1)]) AS run FROM pieces
+), counts AS (
+    SELECT lang, run[:size] AS words, count(*) AS f
+    FROM onward, range(1, 4) sizes(size) WHERE size <= len(run) GROUP BY ALL
+), candidates AS (
+    SELECT lang, words, f AS a FROM counts WHERE len(words) > 1 AND f >= 10
+), cuts AS (
+    SELECT *, unnest(range(1, len(words))) AS k FROM candidates own
+    WHERE NOT EXISTS (
+        SELECT * FROM candidates longer
+        WHERE longer.lang = own.lang AND len(longer.words) = 3 AND 100 * longer.a >= 50 * own.a
+              AND own.words IN (longer.words[:2], longer.words[2:]))
+), scored AS (
+    SELECT cuts.lang, array_to_string(cuts.words, ' ') AS phrase, a, head.f AS l, tail.f AS r,
+           (1000000::HUGEINT * a * a // (head.f::HUGEINT * tail.f))::BIGINT AS score
+    FROM cuts
+    JOIN counts head ON head.lang = cuts.lang AND head.words = cuts.words[:k]
+    JOIN counts tail ON tail.lang = cuts.lang AND tail.words = cuts.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored JOIN (SELECT lang, count(*) AS n FROM onward GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""
