@@ -122,7 +122,7 @@ def test_sums_over_many_partitions_take_a_second_stage(inputs, x, monkeypatch):
 
 
 def test_large_dataset_is_trained_in_waves_that_cover_every_row(inputs, x):
-    schedule = training.Schedule(epochs=1, shards=3, wave_steps=16)
+    schedule = training.Schedule(epochs=1, waves=3, wave_steps=16)
     blocks = schedule.blocks_of(inputs)
     counts, means = zip(*(wave.mean(lambda part: part.sum(axis=0)) for wave in blocks.waves()))
     assert (len(counts), sum(counts)) == (3, len(x))

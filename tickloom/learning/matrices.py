@@ -3,25 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.runtime import checkpoint, new_folder, parallelism
-from tickloom.sources.files import read_stored
+from tickloom.sources.files import matching_paths, read_stored
 from tickloom.sources.schemas import BUCKET, DAY
 
 Batches = Iterator[pa.RecordBatch]
 Matrices = Iterator[np.ndarray]
+MatrixFunction = Callable[[np.ndarray], np.ndarray]
 # A sum of arrays, which is the number 0 if there were none.
 Total = np.ndarray | int
 
-# The most partial results that are ever brought together in the application process.
+# About the most partial results that one task, or the application process, adds up.
 FAN_IN = 64
 
 
@@ -97,22 +98,18 @@ def _add_vectors(batches: Batches) -> Total:
 def sum_partitions(
     frame: DataFrame, measure: Callable[[Batches], Total], partitions: int
 ) -> np.ndarray:
-    """Add up one flat vector per partition.
-
-    Many partitions are first added in ``FAN_IN`` tasks, so the result stays small at any scale.
-    """
+    """Add up one flat vector per partition, in a tree whose nodes have ``FAN_IN`` children."""
     partials = _one_vector_per_task(frame, measure)
-    if partitions > FAN_IN:
-        partials = _one_vector_per_task(partials.repartition(FAN_IN), _add_vectors)
+    while partitions > FAN_IN:
+        partitions = -(-partitions // FAN_IN)
+        partials = _one_vector_per_task(partials.repartition(partitions), _add_vectors)
     vectors = [np.frombuffer(row.vector) for row in partials.collect()]
     if not vectors:
         raise ValueError("there are no rows to learn from")
     return sum(vectors)
 
 
-def sum_matrices(
-    frame: DataFrame, column: str, measure: Callable[[np.ndarray], np.ndarray]
-) -> np.ndarray:
+def sum_matrices(frame: DataFrame, column: str, measure: MatrixFunction) -> np.ndarray:
     """In one pass, add up ``measure`` of every batch of the array ``column``, flattened."""
 
     def partition_total(batches: Batches) -> Total:
@@ -127,48 +124,53 @@ def unpack(cell: pa.Scalar, width: int) -> np.ndarray:
     return np.frombuffer(cell.as_buffer()).reshape(-1, width)
 
 
+def random_part(purpose: str, parts: Column | int) -> Column:
+    """Which of so many parts a bucket falls in. Draws for different purposes are independent."""
+    return F.pmod(F.xxhash64(F.lit(purpose), *BUCKET), parts)
+
+
 @dataclass(frozen=True)
 class Blocks:
     """Vectors packed into matrices of bounded size, for algorithms that make many passes.
 
     Each row of ``frame`` holds the raw bytes of one ``matrix``, which a pass hands to NumPy without
-    decoding it. The rows lie in the shared folder, so a lost executor costs one task of one pass.
+    decoding it, and sees through ``view``. The rows lie in the shared folder, so a lost executor
+    costs one task of one pass. A pass over one wave has at most ``partitions`` tasks.
     """
 
     frame: DataFrame
     width: int
     partitions: int
-    wave_count: int = 1
+    wave_numbers: Sequence[int] = (0,)
+    view: MatrixFunction = np.asarray
 
     @classmethod
-    def shuffled(
+    def dealt(
         cls,
-        frame: DataFrame,
-        column: str,
+        vectors: DataFrame,
         width: int,
+        wave: Column,
+        shard: Column,
         shards: int,
-        waves: int,
-        prepare: Callable[[np.ndarray], np.ndarray],
+        prepare: MatrixFunction = np.asarray,
     ) -> Blocks:
-        """``prepare`` bucket vectors, and deal them into ``waves`` of ``shards`` random blocks.
+        """``prepare`` the buckets' ``features``, and store one block for each wave and shard.
 
-        A row's block and place follow from its keys, whatever the session or the partitioning.
+        A row's place in its block follows from its keys, whatever the session or the partitioning.
         """
 
         def pack(block: pa.Table) -> pa.Table:
-            matrix = prepare(to_matrix(block.sort_by("lot")[column])).tobytes()
-            return pa.table({"wave": [block["block"][0].as_py() // shards], "matrix": [matrix]})
-
-        lot, count, spark = F.xxhash64(*BUCKET), shards * waves, frame.sparkSession
-        block = F.pmod(lot, count).cast("int").alias("block")
-        dealt = frame.select(lot.alias("lot"), block, column)
-        blocks = dealt.repartitionById(count, "block").groupBy("block")
-        packed = blocks.applyInArrow(pack, "wave long, matrix binary")
-        if waves == 1:
-            return cls(checkpoint(packed), width, shards)
-        folder = new_folder(spark, "blocks")
+            matrix = prepare(to_matrix(block.sort_by("lot")["features"])).tobytes()
+            return block.select(["wave", "shard"]).slice(0, 1).append_column("matrix", [[matrix]])
+
+        spark, folder = vectors.sparkSession, new_folder(vectors.sparkSession, "blocks")
+        labels = wave.cast("int").alias("wave"), shard.cast("int").alias("shard")
+        dealt = vectors.select(*labels, F.xxhash64(*BUCKET).alias("lot"), "features")
+        blocks = dealt.repartitionById(shards, "shard").groupBy("wave", "shard")
+        packed = blocks.applyInArrow(pack, "wave int, shard int, matrix binary")
         packed.write.option("parquet.enable.dictionary", False).partitionBy("wave").parquet(folder)
-        return cls(read_stored(spark, packed.schema, folder), width, shards, waves)
+        waves = (int(path.rpartition("=")[2]) for path in matching_paths(spark, folder, "wave=*"))
+        return cls(read_stored(spark, packed.schema, folder), width, shards, sorted(waves))
 
     @classmethod
     def by_day(cls, frame: DataFrame, column: str, width: int) -> Blocks:
@@ -187,21 +189,48 @@ class Blocks:
         return cls(checkpoint(days.applyInArrow(pack, schema)), width, partitions)
 
     def waves(self) -> list[Blocks]:
-        """Random, disjoint parts of shuffled blocks, each read without touching the others."""
-        parts = (self.frame.where(F.col("wave") == wave) for wave in range(self.wave_count))
-        return [Blocks(part, self.width, self.partitions) for part in parts]
+        """The waves of dealt blocks that hold a row, each read without touching the others."""
+        return [
+            replace(self, frame=self.frame.where(F.col("wave") == wave), wave_numbers=[wave])
+            for wave in self.wave_numbers
+        ]
+
+    def first_shards(self, shards: int) -> Blocks:
+        """The dealt blocks of the shards below a number; the scan skips all others."""
+        return replace(self, frame=self.frame.where(F.col("shard") < shards), partitions=shards)
 
     def fold(self, measure: Callable[[Matrices], Total]) -> np.ndarray:
         """In one pass, add up ``measure`` of each partition's matrices, flattened."""
-        width = self.width
+        return self._fold(lambda blocks: measure(matrix for (matrix,) in blocks))
+
+    def mean(self, measure: MatrixFunction) -> tuple[int, np.ndarray]:
+        """The number of rows, and the per-row mean of ``measure``, which sums over a matrix."""
+        return self._mean(measure)
 
-        def partition_total(batches: Batches) -> Total:
-            return measure(unpack(cell, width) for batch in batches for cell in batch["matrix"])
+    def random_mean(
+        self, measure: Callable[[np.ndarray, np.random.Generator], np.ndarray], *seeds: int
+    ) -> tuple[int, np.ndarray]:
+        """``mean`` of dealt blocks, each with a generator of its own that a retry repeats."""
 
-        tasks = self.partitions * self.wave_count
-        return sum_partitions(self.frame.select("matrix"), partition_total, tasks)
+        def seeded(matrix: np.ndarray, wave: int, shard: int) -> np.ndarray:
+            return measure(matrix, np.random.default_rng([wave, shard, len(seeds), *seeds]))
 
-    def mean(self, measure: Callable[[np.ndarray], np.ndarray]) -> tuple[int, np.ndarray]:
-        """The number of rows, and the per-row mean of ``measure``, which sums over a matrix."""
-        total = self.fold(lambda matrices: sum(np.append(len(m), measure(m)) for m in matrices))
+        return self._mean(seeded, "wave", "shard")
+
+    def _mean(self, measure: Callable[..., np.ndarray], *labels: str) -> tuple[int, np.ndarray]:
+        def add_up(blocks: Iterator[tuple]) -> Total:
+            return sum(np.append(len(block[0]), measure(*block)) for block in blocks)
+
+        total = self._fold(add_up, *labels)
         return int(total[0]), total[1:] / total[0]
+
+    def _fold(self, measure: Callable[[Iterator[tuple]], Total], *labels: str) -> np.ndarray:
+        width, view = self.width, self.view
+
+        def blocks(batches: Batches) -> Iterator[tuple]:
+            for batch in batches:
+                matrices = (view(unpack(cell, width)) for cell in batch["matrix"])
+                yield from zip(matrices, *(batch[name].to_pylist() for name in labels))
+
+        rows, tasks = self.frame.select("matrix", *labels), self.partitions * len(self.wave_numbers)
+        return sum_partitions(rows, lambda batches: measure(blocks(batches)), tasks)

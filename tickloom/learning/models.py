@@ -1,15 +1,17 @@
 """Saving and loading models, and training that resumes from what it saved.
 
 A saved model is one Parquet row that holds the network and its optimiser state, as raw doubles, the
-scaling with the feature order, and the settings of those features, so that none can be used without
-the others. Networks can also be exchanged as a readable weights table with one row per unit.
+scaling with the feature order, and the settings of those features and of the training, so that none
+can be used without the others. Networks can also be exchanged as a readable weights table with one
+row per unit.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 
 import numpy as np
 import pyarrow.compute as pc
@@ -35,7 +37,10 @@ from tickloom.sessions import REGULAR_SESSION, TradingSession
 from tickloom.sources.files import matching_paths, read_stored
 
 SHAPE_TYPE = "struct<inputs: int, hidden: int, latent: int, variational: boolean>"
-MODEL_SCHEMA = f"shape {SHAPE_TYPE}, rate double, state binary, settings string, {RANGES_COLUMN}"
+MODEL_SCHEMA = (
+    f"shape {SHAPE_TYPE}, rate double, state binary,"
+    f" settings string, training string, {RANGES_COLUMN}"
+)
 WEIGHTS_SCHEMA = "layer string, unit_idx int, bias double, weights array<double>"
 
 
@@ -49,11 +54,15 @@ STANDARD_SETTINGS = feature_settings(STANDARD_FEATURES, REGULAR_SESSION)
 
 @dataclass(frozen=True)
 class Model:
-    """A trained network, the scaling that its inputs need, and their ``feature_settings``."""
+    """A trained network, the scaling that its inputs need, and their ``feature_settings``.
+
+    ``training`` holds the fields of the schedule that it was trained by.
+    """
 
     trainer: Trainer
     scaling: Scaling
     settings: str = STANDARD_SETTINGS
+    training: dict[str, float] = field(default_factory=dict)
 
     @property
     def network(self) -> Network:
@@ -72,7 +81,8 @@ class Model:
         inputs = ModelInputs.fit(vectors, spec)
         blocks, centre = schedule.blocks_of(inputs), inputs.scaling.centre
         trainer, scores = fit_autoencoder(blocks, centre, variational, schedule)
-        return cls(trainer, inputs.scaling, feature_settings(spec, session)), scores
+        settings = feature_settings(spec, session)
+        return cls(trainer, inputs.scaling, settings, asdict(schedule)), scores
 
     def score(self, vectors: DataFrame) -> DataFrame:
         """Replace ``features`` by the latent state ``z`` and the reconstruction ``loss``."""
@@ -99,6 +109,7 @@ class Model:
             "rate": self.trainer.rate,
             "state": self.trainer.state().tobytes(),
             "settings": self.settings,
+            "training": json.dumps(self.training),
             "ranges": self.scaling.ranges,
         }
         small_frame(spark, [row], MODEL_SCHEMA).write.parquet(path)
@@ -114,7 +125,8 @@ class Model:
         shape = Shape(**row["shape"].asDict())
         blank = Trainer.start(Network(shape, np.zeros(shape.size)), row["rate"])
         scaling = Scaling([span.asDict() for span in row["ranges"]])
-        return cls(blank.with_state(np.frombuffer(row["state"])), scaling, row["settings"])
+        trainer = blank.with_state(np.frombuffer(row["state"]))
+        return cls(trainer, scaling, row["settings"], json.loads(row["training"] or "{}"))
 
 
 def weights_table(spark: SparkSession, network: Network) -> DataFrame:
@@ -173,6 +185,6 @@ def train_with_checkpoints(
         losses[step], trainer = exact_step(blocks, trainer)
         if trainer.step % every == 0 or trainer.step == steps:
             path = f"{folder}/step-{trainer.step}-{uuid.uuid4().hex}"
-            Model(trainer, model.scaling).save(spark, path)
+            replace(model, trainer=trainer).save(spark, path)
     losses[trainer.step] = evaluate(blocks, [trainer.network], model.scaling.centre, None).losses[0]
     return losses

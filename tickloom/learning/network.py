@@ -82,12 +82,18 @@ class Network:
         random = np.random.default_rng(seed)
         for weights, _ in network.layers.values():
             weights[:] = random.uniform(-1, 1, weights.shape) * np.sqrt(6 / sum(weights.shape))
-        weights, bias = network.layers["enc_hidden"]
-        bias[:] = -centre @ weights
-        weights, bias = network.layers["dec_out"]
-        weights /= 10
-        bias[:] = np.arctanh(np.clip(centre, -1 + 1e-6, 1 - 1e-6))
-        return network
+        network.layers["dec_out"][0][:] /= 10
+        return network.recentred(np.zeros_like(centre), centre)
+
+    def recentred(self, before: np.ndarray, after: np.ndarray) -> Network:
+        """A copy whose biases follow the inputs' mean as it moves from ``before`` to ``after``."""
+        moved = replace(self, parameters=self.parameters.copy())
+        weights, bias = moved.layers["enc_hidden"]
+        bias -= (after - before) @ weights
+        old, new = np.arctanh(np.clip([before, after], -1 + 1e-6, 1 - 1e-6))
+        _, bias = moved.layers["dec_out"]
+        bias += new - old
+        return moved
 
     def __reduce__(self) -> tuple:
         return type(self), (self.shape, self.parameters)

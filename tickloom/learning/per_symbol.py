@@ -7,6 +7,7 @@ dealt into random shards of bounded size, which train apart and are averaged aft
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from dataclasses import asdict
 
@@ -20,7 +21,7 @@ from tickloom.learning.matrices import Batches, to_matrix, unpack
 from tickloom.learning.models import feature_settings
 from tickloom.learning.network import Network, Shape, squared_error
 from tickloom.learning.scaling import Scaling, feature_ranges
-from tickloom.learning.training import LEARNING_RATE, Schedule, Trainer, TrainingStalled, chunks
+from tickloom.learning.training import Schedule, Trainer, TrainingStalled, chunks
 from tickloom.operators.lookups import Lookup
 from tickloom.runtime import checkpoint, parallelism
 from tickloom.sessions import REGULAR_SESSION, TradingSession
@@ -74,10 +75,12 @@ def _sweep(shards: DataFrame, models: DataFrame, shape: Shape, schedule: Schedul
             for row in range(len(batch)):
                 x, state = unpack(batch["matrix"][row], shape.inputs), batch["state"][row]
                 centre = batch["centre"][row].values.to_numpy()
-                trainer = Trainer.start(Network.initial(shape, centre, schedule.seed))
+                network = Network.initial(shape, centre, schedule.seed)
+                trainer = Trainer.start(network, schedule.rate)
                 if state.is_valid:
                     trainer = trainer.with_state(np.frombuffer(state.as_buffer()))
-                trainer = trainer.run_over(x, schedule)
+                seeds = [schedule.seed, trainer.step, batch["shard"][row].as_py()]
+                trainer = trainer.run_over(x, schedule, np.random.default_rng(seeds))
                 share = (trainer.state() * len(x) / batch["rows"][row].as_py()).tobytes()
                 yield pa.record_batch({"symbol": batch["symbol"][row : row + 1], "state": [share]})
 
@@ -159,6 +162,7 @@ def fit_per_symbol(
     return (
         union_all(finished)
         .join(symbols.select("symbol", "ranges"), "symbol", "left")
-        .withColumns({"shape": described, "rate": F.lit(LEARNING_RATE), "settings": settings})
-        .selectExpr(*report, "shape", "rate", "state", "settings", "ranges")
+        .withColumns({"shape": described, "rate": F.lit(schedule.rate), "settings": settings})
+        .withColumn("training", F.lit(json.dumps(asdict(schedule))))
+        .selectExpr(*report, "shape", "rate", "state", "settings", "training", "ranges")
     )

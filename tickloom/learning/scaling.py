@@ -8,22 +8,31 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.catalog import STANDARD_FEATURES, FeatureSpec
 from tickloom.functions.vectors import constant_array, name_at
-from tickloom.learning.matrices import Batches, Blocks, extend_schema, sum_matrices, to_matrix
+from tickloom.learning.matrices import (
+    Batches,
+    Blocks,
+    extend_schema,
+    random_part,
+    sum_matrices,
+    to_matrix,
+)
 from tickloom.runtime import checkpoint, small_frame
 from tickloom.sources.files import read_stored
 from tickloom.sources.schemas import BUCKET
 
 RANGE_TYPE = "struct<name: string, fill: double, low: double, high: double, centre: double>"
 RANGES_COLUMN = f"ranges array<{RANGE_TYPE}>"
+# How a feature's statistics over parts of the rows merge into those over all of them.
+_MERGES = {"rows": F.sum, "present": F.sum, "total": F.sum, "smallest": F.min, "largest": F.max}
 
 
-def _batch_statistics(vectors: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each feature's counts, sum and extremes within every batch and group, by whole vectors."""
+def _statistics(vectors: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each feature's counts, sum and extremes in every group, first taken by whole batches."""
 
     def reduce_batches(batches: Batches) -> Batches:
         for batch in filter(len, batches):
@@ -47,7 +56,9 @@ def _batch_statistics(vectors: DataFrame, by: Sequence[str]) -> DataFrame:
 
     counts = "feature_idx int, rows long, present long"
     schema = extend_schema(vectors, by, f"{counts}, total double, smallest double, largest double")
-    return vectors.select(*by, "features").mapInArrow(reduce_batches, schema)
+    parts = vectors.select(*by, "features").mapInArrow(reduce_batches, schema)
+    merged = (merge(name).alias(name) for name, merge in _MERGES.items())
+    return parts.groupBy(*by, "feature_idx").agg(*merged)
 
 
 def feature_ranges(
@@ -58,17 +69,21 @@ def feature_ranges(
     A missing count or volume is filled with 0 and any other feature with its mean. ``low`` and
     ``high`` bound the filled feature, and ``centre`` is its mean once scaled.
     """
-    stats = (
-        _batch_statistics(vectors, by)
-        .groupBy(*by, "feature_idx")
-        .agg(
-            F.expr("sum(rows) AS rows"),
-            F.expr("sum(present) AS present"),
-            F.expr("try_divide(sum(total), sum(present)) AS mean"),
-            F.expr("min(smallest) AS smallest"),
-            F.expr("max(largest) AS largest"),
-        )
-    )
+    return _ranges(_statistics(vectors, by), by, spec)
+
+
+def running_ranges(vectors: DataFrame, spec: FeatureSpec = STANDARD_FEATURES) -> DataFrame:
+    """For each ``date_string``, the ``feature_ranges`` of that date and all before it together.
+
+    The vectors are read once; only the dates' statistics are merged.
+    """
+    so_far = Window.partitionBy("feature_idx").orderBy("date_string")
+    merged = {name: merge(name).over(so_far) for name, merge in _MERGES.items()}
+    return _ranges(_statistics(vectors, ["date_string"]).withColumns(merged), ["date_string"], spec)
+
+
+def _ranges(stats: DataFrame, by: Sequence[str], spec: FeatureSpec) -> DataFrame:
+    stats = stats.withColumn("mean", F.try_divide("total", "present"))
     is_activity = constant_array([feature.counts_activity for feature in spec.features], "boolean")
     # A computed mean can stray past a constant feature's only value, which would make it vary.
     bounded_mean = F.expr("least(greatest(mean, smallest), largest)")
@@ -209,7 +224,14 @@ class ModelInputs(ScaledVectors):
         scale = self.scaling.apply_to
         return sum_matrices(self.vectors, "features", lambda m: measure(scale(m))) / self.count
 
-    def shuffled(self, shards: int = 8, block_rows: int = 16_384) -> Blocks:
-        """The scaled vectors in waves of ``shards`` random blocks, of up to ``block_rows`` each."""
-        waves, scale = math.ceil(self.count / (shards * block_rows)), self.scaling.apply_to
-        return Blocks.shuffled(self.vectors, "features", self.width, shards, waves, scale)
+    def shuffled(
+        self, waves: int = 1, block_rows: int = 4096, wave: Column | None = None
+    ) -> Blocks:
+        """The scaled vectors in ``waves``, each in as many random blocks of ``block_rows`` as fit.
+
+        Rows fall in a random wave unless ``wave`` names it.
+        """
+        wave = random_part("wave", waves) if wave is None else wave
+        shards = math.ceil(self.count / (waves * block_rows))
+        shard, scale = random_part("shard", shards), self.scaling.apply_to
+        return Blocks.dealt(self.vectors, self.width, wave, shard, shards, scale)
