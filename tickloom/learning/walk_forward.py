@@ -1,21 +1,37 @@
-"""Latent states without look-ahead: every date is encoded by a model of the dates before it."""
+"""Latent states without look-ahead: every date is encoded by a model of the dates before it.
+
+The work that dates share is done once. One pass takes each date's statistics, whose running merge
+gives every scaling. A second packs the unscaled vectors into shards that each hold a single date,
+in date order, so any history is just the first so many shards. Each network then starts from the
+one before it, and needs few passes over its history.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import asdict, replace
+from itertools import pairwise
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.catalog import STANDARD_FEATURES, FeatureSpec
 from tickloom.learning.inference import reconstruct
-from tickloom.learning.matrices import extend_schema
+from tickloom.learning.matrices import Blocks, extend_schema, random_part
 from tickloom.learning.models import Model, feature_settings
-from tickloom.learning.scaling import ModelInputs, ScaledVectors
-from tickloom.learning.training import DEFAULT_SCHEDULE, Schedule, fit_autoencoder
-from tickloom.runtime import concurrently, new_folder, small_frame
+from tickloom.learning.scaling import ScaledVectors, Scaling, running_ranges
+from tickloom.learning.training import (
+    DEFAULT_SCHEDULE,
+    Schedule,
+    Trainer,
+    fit_autoencoder,
+    refit_autoencoder,
+)
+from tickloom.runtime import new_folder, small_frame
 from tickloom.sessions import REGULAR_SESSION, TradingSession
-from tickloom.sources.files import store_and_read
+from tickloom.sources.files import read_stored, store_and_read, write_clustered
 from tickloom.sources.schemas import BUCKET
-from tickloom.sources.tables import union_all
 
 _STATE = "train_rows bigint, z array<double>, loss double, baseline_loss double"
 
@@ -23,6 +39,7 @@ _STATE = "train_rows bigint, z array<double>, loss double, baseline_loss double"
 def walk_forward(
     vectors: DataFrame,
     models: str,
+    states: str,
     spec: FeatureSpec = STANDARD_FEATURES,
     session: TradingSession = REGULAR_SESSION,
     schedule: Schedule = DEFAULT_SCHEDULE,
@@ -30,24 +47,56 @@ def walk_forward(
     """The state ``z`` and ``loss`` of every bucket of every date but the first.
 
     A date's scaling and network are fitted on the ``train_rows`` of all earlier dates, and saved
-    under ``<models>/<date>``. ``baseline_loss`` is that of answering the mean of those rows. The
-    vectors are first stored by date, so that each fit reads its own history and nothing else.
+    under ``<models>/<date>``. Its rows are then added to the table at ``states``, whose scan is
+    returned. ``baseline_loss`` is that of answering the mean of the earlier rows.
     """
-    spark, date = vectors.sparkSession, F.col("date_string")
+    spark, settings = vectors.sparkSession, feature_settings(spec, session)
+    vectors = vectors.select(*BUCKET, "features")
     stored = store_and_read(vectors, new_folder(spark, "vectors"), clustered=True)
-    dates = sorted(stored.agg(F.collect_set(date)).first()[0])
+    schema = extend_schema(stored, BUCKET, _STATE)
+    so_far = running_ranges(stored, spec).toArrow().sort_by("date_string")
+    dates, rows = so_far["date_string"].to_pylist(), so_far["rows"].to_pylist()
+    if len(dates) < 2:
+        return small_frame(spark, [], schema.toDDL())
 
-    def encode(day: str) -> DataFrame:
-        history = ModelInputs.of_stored(stored.where(date < day), spec)
-        blocks, centre = schedule.blocks_of(history), history.scaling.centre
-        trainer, _ = fit_autoencoder(blocks, centre, schedule=schedule)
-        fitted = Model(trainer, history.scaling, feature_settings(spec, session))
-        fitted.save(spark, f"{models}/{day}")
+    shards = np.cumsum([schedule.shards_for(own) for own in np.diff(rows, prepend=0)]).tolist()
+    blocks, model = _pack_dates(stored, dates[:-1], shards[:-1], spec, schedule), None
+    for last, day in enumerate(dates[1:]):
+        scaling = Scaling(so_far["ranges"][last].as_py())
+        trainer = _fit(blocks.first_shards(shards[last]), scaling, model, schedule)
+        Model(trainer, scaling, settings, asdict(schedule)).save(spark, f"{models}/{day}")
 
         model = Model.load(spark, f"{models}/{day}")
-        rows = ScaledVectors(stored.where(date == day), model.scaling)
-        states = reconstruct(rows, model.network, "z", "loss", "baseline_loss")
-        return states.withColumn("train_rows", F.lit(history.count))
+        inputs = ScaledVectors(stored.where(F.col("date_string") == day), model.scaling)
+        encoded = reconstruct(inputs, model.network, "z", "loss", "baseline_loss")
+        counted = encoded.withColumn("train_rows", F.lit(rows[last]).cast("long"))
+        write_clustered(counted, states, append=last > 0)
+    return read_stored(spark, schema, states).select(schema.names)
+
+
+def _pack_dates(
+    vectors: DataFrame,
+    dates: Sequence[str],
+    shards_so_far: Sequence[int],
+    spec: FeatureSpec,
+    schedule: Schedule,
+) -> Blocks:
+    """The unscaled vectors of ``dates``, each in its own stretch of shards."""
+    stretches = [
+        {"date_string": day, "first": first, "shards": beyond - first}
+        for day, (first, beyond) in zip(dates, pairwise([0, *shards_so_far]), strict=True)
+    ]
+    schema = "date_string string, first int, shards int"
+    calendar = F.broadcast(small_frame(vectors.sparkSession, stretches, schema))
+    wave = random_part("wave", schedule.waves)
+    shard = F.col("first") + random_part("shard", F.col("shards"))
+    dated = vectors.join(calendar, "date_string")
+    return Blocks.dealt(dated, len(spec.features), wave, shard, shards_so_far[-1])
+
 
-    nothing = small_frame(spark, [], extend_schema(stored, BUCKET, _STATE).toDDL())
-    return union_all([nothing, *concurrently(spark, encode, dates[1:])])
+def _fit(unscaled: Blocks, scaling: Scaling, previous: Model | None, schedule: Schedule) -> Trainer:
+    history = replace(unscaled, view=scaling.apply_to)
+    if previous is None:
+        return fit_autoencoder(history, scaling.centre, schedule=schedule)[0]
+    network = previous.network.recentred(previous.scaling.centre, scaling.centre)
+    return refit_autoencoder(history, scaling.centre, network, schedule)[0]
