@@ -5,10 +5,11 @@ import sys
 from pyspark import cloudpickle
 
 from tickloom.catalog import STANDARD_FEATURES, FeatureSpec
-from tickloom.operators.backfill import backfill, refresh_late_days, serve_requests
+from tickloom.operators.backfill import add_features, backfill, refresh_late_days, serve_requests
 from tickloom.operators.features import feature_table, order_book_features, trade_features
 from tickloom.operators.layouts import day_sequences, feature_tensor, feature_vectors
 from tickloom.sessions import REGULAR_SESSION, TradingSession
+from tickloom.sources.compaction import compact, copy_store
 from tickloom.sources.feature_store import FeatureStore, MissingDaysError
 from tickloom.sources.schemas import SchemaError
 from tickloom.sources.tables import Ticks
@@ -22,7 +23,10 @@ __all__ = [
     "SchemaError",
     "Ticks",
     "TradingSession",
+    "add_features",
     "backfill",
+    "compact",
+    "copy_store",
     "day_sequences",
     "feature_table",
     "feature_tensor",

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import re
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import product
 
@@ -35,6 +36,17 @@ _LABELS = {
 
 MEASURES = ("volume", "number")
 
+# The tick columns that each family of statistics can aggregate.
+COLUMNS = {
+    "book": (
+        *("bid_price", "ask_price", "bid_size", "ask_size", "spread"),
+        *("mid_price", "mid_price_diff", "mid_price_diff2", "mid_price_logreturn"),
+        *("weighted_price", "weighted_price_diff", "weighted_price_diff2"),
+        "weighted_price_logreturn",
+    ),
+    "trades": ("quantity", "price", "price_diff", "price_diff2", "logreturn"),
+}
+
 
 @dataclass(frozen=True)
 class Statistic:
@@ -48,6 +60,18 @@ class Statistic:
     def __post_init__(self) -> None:
         if self.aggregate not in AGGREGATES:
             raise ValueError(f"unknown aggregate {self.aggregate!r}; use one of {list(AGGREGATES)}")
+        if self.family not in COLUMNS:
+            raise ValueError(f"unknown family {self.family!r}; use one of {list(COLUMNS)}")
+        columns = list(COLUMNS[self.family])
+        if self.column not in columns and (self.aggregate, self.column) != ("count", "*"):
+            raise ValueError(f"unknown column {self.column!r}; use one of {columns}")
+        if (self.family, self.aggregate) == ("book", "vol_weighted"):
+            raise ValueError("only trades have a volume to weight by")
+
+    @property
+    def definition(self) -> str:
+        """The text that ``parse_feature`` reads."""
+        return ":".join(filter(None, (self.family, self.aggregate, self.column, self.alias)))
 
     @property
     def name(self) -> str:
@@ -99,6 +123,12 @@ class OrderFlow:
         if self.band is not None and self.band < 0:
             raise ValueError(f"a band cannot be {self.band} steps wide")
 
+    @property
+    def definition(self) -> str:
+        """The text that ``parse_feature`` reads."""
+        reach = "" if self.band is None else f":{self.band}"
+        return f"orders:{self.measure}:{self.order_type or 'all'}:{self.side or 'all'}{reach}"
+
     def admits(self, order_type: str | None, side: str | None) -> bool:
         """Whether events of this type and side count, price aside."""
         return self.order_type in (None, order_type) and self.side in (None, side)
@@ -118,6 +148,20 @@ class OrderFlow:
 Feature = Statistic | OrderFlow
 
 
+def parse_feature(definition: str) -> Feature:
+    """Read ``<book|trades>:<aggregate>:<column>`` or ``orders:<measure>:<type>:<side>[:<band>]``.
+
+    A type or side of ``all`` means no restriction, as in ``orders:volume:new:all:25``.
+    """
+    match definition.split(":"):
+        case ["orders", measure, order_type, side, *band] if len(band) <= 1:
+            kind = (None if text == "all" else text.title() for text in (order_type, side))
+            return OrderFlow(measure, *kind, *map(int, band))
+        case ["book" | "trades" as family, aggregate, column, *alias] if len(alias) <= 1:
+            return Statistic(family, aggregate, column, *alias)
+    raise ValueError(f"{definition!r} does not define a feature")
+
+
 def statistics(family: str, aggregates: str, columns: str) -> tuple[Statistic, ...]:
     """Every aggregate of every column; both are lists separated by blanks."""
     return tuple(Statistic(family, *pair) for pair in product(aggregates.split(), columns.split()))
@@ -149,6 +193,10 @@ ORDER_TOTALS = tuple(
 )
 
 
+def _by_family(features: Sequence[Feature]) -> list[tuple]:
+    return [tuple(f for f in features if f.family == name) for name in ("book", "orders", "trades")]
+
+
 @dataclass(frozen=True)
 class FeatureSpec:
     """Which features to compute. The defaults give 32 book, 96 order and 21 trade features."""
@@ -161,6 +209,7 @@ class FeatureSpec:
     book: tuple[Statistic, ...] = BOOK_FEATURES
     order_totals: tuple[OrderFlow, ...] = ORDER_TOTALS
     trades: tuple[Statistic, ...] = TRADE_FEATURES
+    further_orders: tuple[OrderFlow, ...] = ()
 
     def __post_init__(self) -> None:
         if self.tick_size <= 0:
@@ -172,6 +221,19 @@ class FeatureSpec:
         if len(set(self.names)) != len(self.names):
             raise ValueError("two features have the same name")
 
+    def plus(self, features: Sequence[Feature]) -> FeatureSpec:
+        """This spec with further features, each at the end of its family."""
+        book, orders, trades = _by_family(features)
+        book, orders, trades = self.book + book, self.further_orders + orders, self.trades + trades
+        return replace(self, book=book, further_orders=orders, trades=trades)
+
+    def only(self, features: Sequence[Feature]) -> FeatureSpec:
+        """The least spec for these features; a family without any gets a single cheap one."""
+        book, orders, trades = _by_family(features)
+        book, orders, trades = book or TOUCH[:1], orders or ORDER_TOTALS[:1], trades or TRADE_COUNT
+        chosen = {"book": book, "further_orders": orders, "trades": trades}
+        return replace(self, bands=(), order_totals=(), **chosen)
+
     @cached_property
     def near_touch(self) -> tuple[OrderFlow, ...]:
         """The order features that are restricted to a price band."""
@@ -180,7 +242,7 @@ class FeatureSpec:
 
     @property
     def orders(self) -> tuple[OrderFlow, ...]:
-        return self.near_touch + self.order_totals
+        return self.near_touch + self.order_totals + self.further_orders
 
     @property
     def features(self) -> tuple[Feature, ...]:

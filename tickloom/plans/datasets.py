@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import product, starmap
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.catalog import MEASURES, Feature, OrderFlow, Statistic
 from tickloom.functions.clock import EXCHANGE_ZONE, is_weekday, local_clock
 from tickloom.functions.ticks import is_late
 from tickloom.operators import backfill, layouts, requests
@@ -13,6 +17,7 @@ from tickloom.operators.store_reports import (
     CHECKS,
     content_checks,
     describe_days,
+    describe_features,
     describe_minutes,
     load_requests,
 )
@@ -27,6 +32,14 @@ from tickloom.sources.tables import Ticks, read_table, symbol_days, union_all
 MARKET_DATASET = "market"
 TICK_DAYS_DATASET = "tick-days"
 
+# The mean spread, order flow in five wider price bands, and the volume traded.
+_WIDE_FLOWS = MEASURES, (None, "New", "Executed"), (None, "Buy", "Sell"), (25, 100, 250, 500, 1000)
+FURTHER_FEATURES = (
+    Statistic("book", "mean", "spread"),
+    *starmap(OrderFlow, product(*_WIDE_FLOWS)),
+    Statistic("trades", "sum", "quantity"),
+)
+
 
 def _open(spark: SparkSession, data_dir: str, output: str | None) -> tuple[FeatureStore, Ticks]:
     store = FeatureStore(spark, output or new_folder(spark, "features"))
@@ -106,6 +119,24 @@ def feature_backfill_overwrite(
     return _report(store, MARKET_DATASET, "written_by")
 
 
+def feature_store_add_features(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    features: Sequence[Feature] = FURTHER_FEATURES,
+) -> DataFrame:
+    """Backfill a store, add further features to all its days, and describe each as it loads.
+
+    The features are asked for twice; the second time finds nothing to write.
+    """
+    store, ticks = _open(spark, data_dir, output)
+    _fill_market(store, ticks)
+    for _ in range(2):
+        backfill.add_features(store, ticks, features)
+    widened = store.widened()
+    return describe_features(widened, widened.load(MARKET_DATASET))
+
+
 def dataset_redefine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a week, then redefine each symbol's dataset as its weekdays with all three feeds.
 

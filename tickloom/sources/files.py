@@ -19,11 +19,53 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\[\]{}*?])", r"\\\1", path)
 
 
+def _located(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that holds a path, and the path as that wants it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def matching_paths(spark: SparkSession, folder: str, pattern: str = "") -> list[str]:
     """The paths under ``folder`` that match a glob; without one, the folder if it exists."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{literal_path(folder)}/{pattern}")
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return [status.getPath().toString() for status in found or []]
+    system, location = _located(spark, f"{literal_path(folder)}/{pattern}")
+    return [status.getPath().toString() for status in system.globStatus(location) or []]
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder."""
+    system, location = _located(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
+class OwnFolders:
+    """The folders that were made through this very object. It moves or removes no others."""
+
+    def __init__(self) -> None:
+        self._made: set[str] = set()
+
+    def claim(self, spark: SparkSession, folder: str) -> str:
+        """Note that ``folder``, which must not exist yet, is about to be written."""
+        if matching_paths(spark, folder):
+            raise FileExistsError(folder)
+        self._made.add(folder)
+        return folder
+
+    def publish(self, spark: SparkSession, staging: str, part: str, table: str) -> None:
+        """Move a ``part`` of an own folder to the same place under ``table``, by one rename."""
+        if staging not in self._made:
+            raise PermissionError(staging)
+        system, staged = _located(spark, f"{staging}/{part}")
+        _, published = _located(spark, self.claim(spark, f"{table}/{part}"))
+        if not (system.mkdirs(published.getParent()) and system.rename(staged, published)):
+            raise OSError(f"could not move {staged} to {published}")
+
+    def discard(self, spark: SparkSession, folder: str) -> bool:
+        """Remove ``folder`` if it is an own one, and tell whether it is gone."""
+        if folder not in self._made:
+            return False
+        self._made.remove(folder)
+        system, location = _located(spark, folder)
+        return system.delete(location, True)
 
 
 def read_folders(
