@@ -5,6 +5,7 @@ import shutil
 import pytest
 
 from tickloom.cli import main
+from tickloom.learning.models import Model
 
 
 def run(command):
@@ -29,6 +30,29 @@ def test_backfill_train_encode_and_generate(spark, market, tmp_path, capsys):
     assert spark.read.parquet(f"{tmp_path}/new").where("size(features) = 149").count() == 7
 
 
+def test_widen_fit_and_compact(spark, market, tmp_path, capsys):
+    store = f"--store {tmp_path}/store --session 1h"
+    run(f"backfill --data {market} {store} --dataset day --dates 2019-02-04 --symbols AAA")
+    run(f"widen book:mean:spread orders:number:new:all:25 --data {market} {store}")
+    schedule = "--rate 0.002 --batches 2 --epochs 1"
+    run(f"fit {store} --dataset day --with-added --model {tmp_path}/model {schedule}")
+    model = Model.load(spark, f"{tmp_path}/model")
+    assert (model.network.shape.inputs, model.trainer.step, model.trainer.rate) == (151, 2, 0.002)
+    assert "epoch 1: loss" in capsys.readouterr().out
+    run(f"compact {store}")
+    _, unread = capsys.readouterr().out.splitlines()
+    assert "/orders/run=1/" in unread
+
+
+def test_schedule_reaches_a_ready_made_job(spark, market, tmp_path, capsys):
+    run(f"run ae_fit --data {market} --output {tmp_path} --rate 0.002 --waves 1 --min-gain 1")
+    model = Model.load(spark, f"{tmp_path}/stored")
+    assert model.trainer.rate == model.training["rate"] == 0.002 and model.training["waves"] == 1
+    with pytest.raises(SystemExit):
+        run(f"run scan_trades --data {market} --output {tmp_path}/other --waves 1")
+    assert "takes no training schedule" in capsys.readouterr().err
+
+
 def test_features_of_catalog_tables_for_custom_hours(spark, ticks, tmp_path):
     for view, table in zip("qot", ticks.tables().values()):
         table.createOrReplaceTempView(view)

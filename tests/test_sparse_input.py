@@ -21,6 +21,7 @@ ROW_COUNTS = {
     "ae_fit": 469,
     "vae_fit": 533,
     "ae_fit_resume": 11,
+    "stored_dataset_fit": 10,
     "ticks_to_latent_states": 391,
     "walk_forward_latent_states": 0,
     "ae_fit_per_symbol": 1,

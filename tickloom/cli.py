@@ -5,22 +5,25 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import fields, replace
 from functools import partial
 
 from pyspark.sql import SparkSession
 
-from tickloom.catalog import FeatureSpec
+from tickloom.catalog import FeatureSpec, parse_feature
 from tickloom.functions.clock import EXCHANGE_ZONE
 from tickloom.functions.orders import LISTING_VENUE, TICK_SIZE
 from tickloom.learning.models import Model
-from tickloom.learning.training import DEFAULT_SCHEDULE, Schedule
-from tickloom.operators.backfill import backfill, refresh_late_days
+from tickloom.learning.stored_datasets import BatchSchedule, StoredDataset
+from tickloom.learning.training import Schedule
+from tickloom.operators.backfill import add_features, backfill, refresh_late_days
 from tickloom.operators.calendar import DATE_PRESETS, PRESET_START
 from tickloom.operators.features import feature_table
 from tickloom.operators.layouts import feature_vectors
 from tickloom.plans.registry import JOBS, summary
 from tickloom.runtime import session_builder
 from tickloom.sessions import SESSION_PRESETS, UNIT_SECONDS, TradingSession
+from tickloom.sources.compaction import compact, copy_store
 from tickloom.sources.feature_store import FeatureStore, MissingDaysError
 from tickloom.sources.files import write_clustered
 from tickloom.sources.schemas import SCHEMAS, TICK_TABLES
@@ -62,7 +65,14 @@ def _ticks(spark: SparkSession, options: Options) -> Ticks:
 
 
 def _store(spark: SparkSession, options: Options) -> FeatureStore:
-    return FeatureStore(spark, options.store, _spec(options))
+    store = FeatureStore(spark, options.store, _spec(options))
+    return store.widened() if getattr(options, "with_added", False) else store
+
+
+def _given(options: Options, schedule: type) -> dict[str, float]:
+    """The fields of a kind of schedule that the command line sets."""
+    values = {field.name: getattr(options, field.name) for field in fields(schedule)}
+    return {name: value for name, value in values.items() if value is not None}
 
 
 def _features(spark: SparkSession, options: Options) -> None:
@@ -95,9 +105,21 @@ def _refresh(spark: SparkSession, options: Options) -> None:
     print(f"symbol-days written: {written}")
 
 
+def _widen(spark: SparkSession, options: Options) -> None:
+    """Add features to every stored day of a session."""
+    store, added = _store(spark, options), list(map(parse_feature, options.features))
+    written = add_features(store, _ticks(spark, options), added, [_session(options)])
+    print(f"symbol-days written: {written}")
+
+
 def _compact(spark: SparkSession, options: Options) -> None:
-    """Copy the current rows and the datasets of a feature store into a new one."""
-    _store(spark, options).copy_to(options.output)
+    """Part a store's current rows from all others, or copy just these into a new store."""
+    if options.output:
+        copy_store(_store(spark, options), options.output)
+        return
+    print("bytes and paths of the folders no longer read:")
+    for folder, size in compact(_store(spark, options)).items():
+        print(f"{size}\t{folder}")
 
 
 def _load(spark: SparkSession, options: Options) -> None:
@@ -110,19 +132,35 @@ def _train(spark: SparkSession, options: Options) -> None:
     """Train an autoencoder on a stored dataset, and save it."""
     store = _store(spark, options)
     table = store.load(options.dataset, _session(options), options.symbols)
-    vectors = feature_vectors(table, store.spec)
-    schedule = Schedule(epochs=options.epochs, seed=options.seed)
-    model, scores = Model.fit(vectors, store.spec, options.variational, schedule, _session(options))
+    spec, schedule = store.full_spec, Schedule(**_given(options, Schedule))
+    vectors = feature_vectors(table, spec)
+    model, scores = Model.fit(vectors, spec, options.variational, schedule, _session(options))
     model.save(spark, options.model)
     print(f"rows: {scores.rows}, loss: {scores.losses[0]:.4f}, baseline: {scores.baseline:.4f}")
 
 
+def _fit(spark: SparkSession, options: Options) -> None:
+    """Train on a stored dataset by one exact step per batch, and print every epoch's loss."""
+    store, session = _store(spark, options), _session(options)
+    schedule = BatchSchedule(**_given(options, BatchSchedule))
+    dataset = StoredDataset.load(store, options.dataset, session, options.symbols)
+    if options.start_from:
+        start = Model.load(spark, options.start_from)
+        start.check_features(store.full_spec, session)
+        network = start.network
+    else:
+        network = dataset.new_network(options.variational, schedule.seed)
+    model, losses = dataset.fit(network, schedule)
+    model.save(spark, options.model)
+    print(*(f"epoch {epoch}: loss {loss:.4f}" for epoch, loss in enumerate(losses)), sep="\n")
+
+
 def _encode(spark: SparkSession, options: Options) -> None:
     """Write the latent state and loss of every bucket of a stored dataset."""
     store, model = _store(spark, options), Model.load(spark, options.model)
-    model.check_features(store.spec, _session(options))
+    model.check_features(store.full_spec, _session(options))
     table = store.load(options.dataset, _session(options), options.symbols)
-    write_clustered(model.score(feature_vectors(table, store.spec)), options.output)
+    write_clustered(model.score(feature_vectors(table, store.full_spec)), options.output)
 
 
 def _generate(spark: SparkSession, options: Options) -> None:
@@ -146,8 +184,14 @@ def _stream(spark: SparkSession, options: Options) -> None:
 def _run(spark: SparkSession, options: Options) -> None:
     """Run a ready-made job; its result goes to <output>/result, its stores beside that."""
     job = JOBS[options.job]
-    stores = "output" in inspect.signature(job).parameters
-    result = job(spark, options.data, **({"output": f"{options.output}/stored"} if stores else {}))
+    parameters, arguments = inspect.signature(job).parameters, {}
+    if "output" in parameters:
+        arguments["output"] = f"{options.output}/stored"
+    if changes := _given(options, Schedule):
+        if "schedule" not in parameters:
+            raise ValueError(f"{options.job} takes no training schedule")
+        arguments["schedule"] = replace(parameters["schedule"].default, **changes)
+    result = job(spark, options.data, **arguments)
     result.write.parquet(f"{options.output}/result")
 
 
@@ -172,6 +216,14 @@ def _tick_options() -> argparse.ArgumentParser:
     return parser
 
 
+def _schedule_options(schedule: type) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(add_help=False)
+    group = parser.add_argument_group("schedule", inspect.getdoc(schedule).replace("``", ""))
+    for field in fields(schedule):
+        group.add_argument(f"--{field.name.replace('_', '-')}", type=type(field.default))
+    return parser
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -188,13 +240,18 @@ def _parser() -> argparse.ArgumentParser:
     source, settings = _tick_options(), _feature_options()
     chosen = argparse.ArgumentParser(add_help=False)
     chosen.add_argument("--symbols", nargs="+", help="by default, all")
+    loaded = argparse.ArgumentParser(add_help=False, parents=[settings, chosen])
+    loaded.add_argument("--with-added", action="store_true", help="also the features of 'widen'")
 
     command(_features, "output", source, settings, chosen)("--dates", nargs="+")
     command(_refresh, "store", source, settings)("--loaded-since", metavar="DATE")
-    command(_compact, "store output", settings)
-    command(_load, "store dataset output", settings, chosen)
-    command(_encode, "store dataset model output", settings, chosen)
-    command(_run, "data output")("job", choices=JOBS, metavar="JOB")
+    command(_compact, "store", settings)("--output", help="a new folder to copy into")
+    command(_load, "store dataset output", loaded)
+    command(_encode, "store dataset model output", loaded)
+    command(_run, "data output", _schedule_options(Schedule))("job", choices=JOBS, metavar="JOB")
+
+    add = command(_widen, "store", source, settings)
+    add("features", nargs="+", help="such as book:mean:spread or orders:volume:new:buy:25")
 
     add = command(_backfill, "store dataset", source, settings, chosen)
     add("--dates", nargs="+")
@@ -203,10 +260,12 @@ def _parser() -> argparse.ArgumentParser:
     add("--overwrite", action="store_true")
     add("--redefine", action="store_true", help="replace the dataset's dates instead of adding")
 
-    add = command(_train, "store dataset model", settings, chosen)
+    add = command(_train, "store dataset model", loaded, _schedule_options(Schedule))
     add("--variational", action="store_true")
-    add("--epochs", type=int, default=DEFAULT_SCHEDULE.epochs, help="at least so many")
-    add("--seed", type=int, default=0)
+
+    add = command(_fit, "store dataset model", loaded, _schedule_options(BatchSchedule))
+    add("--variational", action="store_true")
+    add("--start-from", metavar="MODEL", help="a saved model, instead of a new network")
 
     add = command(_generate, "model output")
     add("--count", type=int, required=True)
