@@ -1,5 +1,8 @@
 """Packed sequences hold every token once, and are about as few as can be."""
 
+import os
+import subprocess
+import sys
 import zlib
 from collections import Counter
 
@@ -55,5 +58,35 @@ def test_configurations_beat_plain_best_fit_on_its_worst_case():
     assert sum(bins.count for bins in pack_histogram(histogram, 100, 0.2, 10)) == 9000
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(1, 30), max_size=9))
+def test_plan_is_within_one_bin_of_trying_every_packing(lengths):
+    def fewest(waiting, rooms):
+        if not waiting:
+            return len(rooms)
+        first, *rest = waiting
+        fitting = [i for i, room in enumerate(rooms) if room >= first]
+        choices = [[*rooms[:i], rooms[i] - first, *rooms[i + 1 :]] for i in fitting]
+        return min(fewest(rest, each) for each in [*choices, [*rooms, 30 - first]])
+
+    used = sum(bins.count for bins in pack_histogram(Counter(lengths), 30, 1 / 3, 256))
+    assert used - fewest(sorted(lengths, reverse=True), []) in (0, 1)
+
+
+def test_hundreds_of_sizes_are_packed_in_a_process_that_has_forked():
+    script = """
+import os
+from tickloom.llm.linear_grouping import pack_histogram
+if not os.fork():
+    os._exit(0)
+histogram = dict.fromkeys(range(1400, 2697), 9)
+print(sum(bins.count for bins in pack_histogram(histogram, 4096, 1 / 3, 256)))
+"""
+    plain = {name: value for name, value in os.environ.items() if "NUM_THREADS" not in name}
+    plain["PYTHONPATH"] = os.pathsep.join(sys.path)
+    used = int(subprocess.check_output([sys.executable, "-c", script], env=plain, timeout=120))
+    assert used <= 1.01 * 9 * 1297 / 2
+
+
 def test_empty_table(spark, word_tokenizer):
     assert pack_documents(corpus(spark, []), word_tokenizer, 1).sequences().collect() == []

@@ -6,6 +6,7 @@ depend on the capacity, and not on how many pieces there are.
 
 from __future__ import annotations
 
+import itertools
 from bisect import bisect_left, insort
 from collections import defaultdict, deque
 from typing import NamedTuple
@@ -13,7 +14,8 @@ from typing import NamedTuple
 import numpy as np
 
 TOLERANCE = 1e-6
-EXCHANGES_PER_SIZE = 16
+# The search ends once it is proved to be within so many bins of the optimum.
+GAP_BINS = 0.5
 EXCHANGES_PER_INVERSION = 64
 
 
@@ -114,29 +116,52 @@ def _best_configurations(
 ) -> list[tuple[np.ndarray, int]]:
     """The fewest bins that hold ``demand``, rounded down, by simplex with generated columns.
 
-    Every basis on the way is a valid packing, so the search may end while it gains only crumbs.
+    If no bin is worth more than ``value`` at the current prices, no packing takes fewer than the
+    current bins divided by it (Farley, 1990). That bound, and no count of steps, ends the search.
     """
     if not len(sizes):
         return []
     basis = np.diag(capacity // sizes)
     # Slightly unequal demands rule out ties, so that every exchange gains something.
     demand = demand + np.random.default_rng(0).uniform(1e-4, 1e-3, len(sizes))
-    for exchange in range(EXCHANGES_PER_SIZE * len(sizes)):
+    for exchange in itertools.count():
         if exchange % EXCHANGES_PER_INVERSION == 0:
-            inverse = np.linalg.inv(basis.T)
+            inverse = _inverted(basis.T)
+        amounts = (inverse * demand).sum(axis=1)
         value, configuration = _most_valuable_bin(sizes, inverse.sum(axis=0), capacity)
-        if value <= 1 + TOLERANCE:
+        if value <= 1 + TOLERANCE or amounts.sum() * (1 - 1 / value) < GAP_BINS:
             break
-        amounts, step = inverse @ demand, inverse @ configuration
+        step = (inverse * configuration).sum(axis=1)
         falling = np.flatnonzero(step > TOLERANCE)
         leaving = falling[np.argmin(amounts[falling] / step[falling])]
-        row = inverse[leaving] / step[leaving]
-        inverse -= np.outer(step, row)
-        inverse[leaving], basis[leaving] = row, configuration
-    counts = np.floor(np.linalg.solve(basis.T, demand) + 0.05).astype(np.int64).tolist()
+        _pivot(inverse, step, leaving)
+        basis[leaving] = configuration
+    counts = np.floor(amounts + 0.05).astype(np.int64).tolist()
     return [(each, count) for each, count in zip(basis, counts, strict=True) if count > 0]
 
 
+def _pivot(table: np.ndarray, column: np.ndarray, row: int) -> None:
+    """Apply to ``table`` the row operations that leave of ``column`` just a 1 in this row."""
+    leading, touched = table[row] / column[row], np.flatnonzero(column)
+    table[touched] -= np.outer(column[touched], leading)
+    table[row] = leading
+
+
+def _inverted(matrix: np.ndarray) -> np.ndarray:
+    """The inverse by Gauss-Jordan elimination.
+
+    NumPy's own would call a threaded BLAS, which can block for ever in a process that has forked,
+    as one that has started Spark has.
+    """
+    size = len(matrix)
+    table = np.hstack([matrix, np.eye(size)])
+    for row in range(size):
+        largest = row + np.argmax(np.abs(table[row:, row]))
+        table[[row, largest]] = table[[largest, row]]
+        _pivot(table, table[:, row].copy(), row)
+    return table[:, size:]
+
+
 def _most_valuable_bin(
     sizes: np.ndarray, prices: np.ndarray, capacity: int
 ) -> tuple[float, np.ndarray]:
