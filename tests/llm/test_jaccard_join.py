@@ -11,13 +11,13 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import LOWER_ASCII, bag, corpus, odd_documents, prose
 from tickloom.llm.jaccard_join import similar_components
-from tickloom.llm.set_skipping import BlockIndex, link_sets
+from tickloom.llm.set_skipping import Answers, Bitmaps, BlockIndex, link_sets
 
 
-def components(sets, threshold):
+def components(sets, threshold, sides=None):
     labels = list(range(len(sets)))
     for i, j in combinations(range(len(sets)), 2):
-        shared = len(sets[i] & sets[j])
+        shared = 0 if sides and sides[i] == sides[j] else len(sets[i] & sets[j])
         if shared and shared >= threshold * (len(sets[i]) + len(sets[j]) - shared):
             low, high = sorted((labels[i], labels[j]))
             labels = [low if label == high else label for label in labels]
@@ -74,6 +74,45 @@ def test_skipping_loses_no_link(sets, threshold):
     assert found.tolist() == components(sets, threshold)
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.frozensets(st.integers(0, 200), max_size=4), min_size=2, max_size=25))
+def test_variants_of_one_set_are_bounded_soundly_and_joined_across_sides(changes):
+    sets, threshold = sorted((set(range(60)) ^ each for each in changes), key=len), Fraction(19, 20)
+    arrays, everyone = [np.array(sorted(each)) for each in sets], np.arange(len(sets))
+    bounds = Bitmaps(BlockIndex(arrays, Fraction(1))).most_shared(0, everyone[1:])
+    assert (bounds >= [len(sets[0] & other) for other in sets[1:]]).all()
+    assert link_sets(arrays, everyone, threshold).tolist() == components(sets, threshold)
+    across = link_sets(arrays, everyone, threshold, everyone % 2 == 1)
+    assert across.tolist() == components(sets, threshold, list(everyone % 2))
+
+
+def test_links_are_derived_from_a_similar_set_that_is_not_linked():
+    sets = [np.arange(start, start + 40) for start in (7, 4, 3, 0)]
+    index, others = BlockIndex(sets, Fraction(9, 10)), np.arange(3)
+    answers = Answers(index, base=3)
+    assert index.reaching(3, others, answers.overlaps(others)).tolist() == []
+    assert 2 in answers.similar(others) and answers.derived_links(2, others[:2]).tolist() == [1]
+
+
+def test_crowd_of_near_misses_keeps_its_few_links(spark):
+    """Forms with 39 two-valued fields in 200 words are linked if three fields differ at most."""
+    template, chance = [f"word{place}" for place in range(200)], np.random.default_rng(1)
+    forms = chance.integers(1 << 39, size=8000)
+    forms[:60] = forms[60:120] ^ np.resize([0b111, 0b1111, 0b101 << 30], 60)
+
+    def text(form):
+        fields = {4 + 5 * bit: str(form >> bit & 1) for bit in range(39)}
+        return " ".join(f"{word}={fields.get(place)}" for place, word in enumerate(template))
+
+    expected = np.arange(len(forms))
+    for form in forms:
+        linked = expected[np.bitwise_count(forms ^ form) <= 3]
+        expected[np.isin(expected, linked)] = linked.min()
+    result = similar_components(corpus(spark, list(enumerate(map(text, forms.tolist())))), 3, 0.9)
+    assert [row.component_id for row in result.orderBy("doc_id").collect()] == expected.tolist()
+    assert 40 <= len(forms) - len(set(expected)) < 50
+
+
 def test_entries_that_stand_too_late_are_skipped():
     common = list(range(100, 117))
     sets = [[1, 2, 50, *common], [50, 60, 61, *common], [50, *common, *range(200, 206)]]

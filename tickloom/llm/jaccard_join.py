@@ -1,4 +1,4 @@
-"""An exact Jaccard self-join of word shingle sets, by set-relation skipping.
+"""A Jaccard self-join of word shingle sets that loses no link, by set-relation skipping.
 
 1. Documents with equal sets become one node.
 2. The leading, rarest tokens of every set form index lists. Linked sets always share a list, and
@@ -8,8 +8,11 @@
    a few times rather than once for each token. Only the texts of sets in a cell travel at all.
 4. Cells are cut into blocks of bounded size, and tasks join them with ``set_skipping``. Every block
    also holds its cell's pivot. Sets that reach the pivot are related through it and need not meet;
-   only the others are then joined against the cell's remaining blocks.
+   only the others are then joined against the cell's remaining blocks, each pair of blocks once.
 5. Tasks return one link per set, never all pairs, and the links are closed into components.
+
+Hashes stand for what they hash. Two given shingles are confused with probability 2 ** -54, which
+would move one overlap by one; two cells of one pivot are taken for equal with 2 ** -64.
 """
 
 from __future__ import annotations
@@ -35,17 +38,22 @@ from tickloom.llm.shingles import frequency_classes, shingle_sets
 from tickloom.runtime import checkpoint, parallelism
 
 SetMaker = Callable[[pa.Array], list[np.ndarray]]
+TileJoin = Callable[[DataFrame], DataFrame]
 
 # What a set adds to the load of a block besides its tokens, so that short sets are bounded too.
-SET_LOAD = 2048
+SET_LOAD = 256
 # Blocks that meet in pairs are this much larger, because each is copied once per partner block.
-PAIRED_BLOCK_FACTOR = 4
+PAIRED_BLOCK_FACTOR = 3
 # A prefix is lengthened by one token for every so many of its set.
 TOKENS_PER_EXTRA = 40
 
 
 def similar_components(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_load: int = 1 << 19
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    block_load: int = 1 << 19,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
 
@@ -54,11 +62,17 @@ def similar_components(
     is true for that first document. A text without words, or null, is linked to nothing. Null ids
     rank after all others, and shared ids by a hash of their text. A repeated row is one document.
 
+    ``earlier`` may give, by ``doc``, a ``text`` that a document had before it was cleaned. The
+    document then has the links of both its texts.
+
     ``block_load`` bounds the tokens of a block, and so the memory of a task. It changes no result.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be positive, and threshold in (0, 1]")
-    exact, corpus = Fraction(threshold).limit_denominator(10**6), keyed_texts(docs)
+    exact = Fraction(threshold).limit_denominator(10**6)
+    corpus = keyed_texts(docs).withColumn("current", F.lit(True))
+    if earlier is not None:
+        corpus = corpus.union(earlier.select("doc", "text", F.lit(False)))
     classes = docs.sparkSession.sparkContext.broadcast(frequency_classes(corpus, shingle_words))
 
     def sets_of(batch: pa.Array) -> list[np.ndarray]:
@@ -72,10 +86,14 @@ def similar_components(
     nodes = rows.where("node = row")
 
     members = checkpoint(_cell_members(nodes, exact))
-    join_tiles = partial(_join_tiles, _member_texts(corpus, nodes, members), sets_of, exact)
-    roots = Side.of(connected_components(_links(members, join_tiles, block_load)))
-
-    rows = roots.join(rows.select("doc", "size", "node"), ["node"], "left")
+    texts = _member_texts(corpus, nodes, members)
+    edges = _links(members, texts, partial(_join_tiles, sets_of, exact), block_load)
+    if earlier is not None:
+        versions = rows.where("size > 0").groupBy("doc").agg(F.max("node"), F.min("node"))
+        edges = checkpoint(edges.union(versions.drop("doc")).where("node != other"))
+    roots = Side.of(connected_components(edges))
+
+    rows = roots.join(rows.where("current").select("doc", "size", "node"), ["node"], "left")
     rows = rows.withColumn("root", F.coalesce("root", "node"))
     rank = F.struct(F.isnull("doc.doc_id").alias("unnamed"), "doc")
     components = rows.groupBy("root").agg(
@@ -119,9 +137,9 @@ def _profiles(corpus: DataFrame, sets_of: SetMaker, threshold: Fraction) -> Data
                 "digest": [hashlib.blake2b(tokens, digest_size=16).digest() for tokens in sets],
                 "prefix": lists_of(np.concatenate(prefixes), offsets_of([*map(len, prefixes)])),
             }
-            yield pa.record_batch({"doc": chunk["doc"]} | columns)
+            yield pa.record_batch({"doc": chunk["doc"], "current": chunk["current"]} | columns)
 
-    doc = "doc struct<doc_id: long, text_hash: long>"
+    doc = "doc struct<doc_id: long, text_hash: long>, current boolean"
     profiles = corpus.mapInArrow(profile, f"{doc}, size long, digest binary, prefix array<long>")
     return checkpoint(profiles.withColumn("row", F.monotonically_increasing_id()))
 
@@ -168,60 +186,87 @@ def _cell_members(nodes: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _member_texts(corpus: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
     """The text of every node in a cell. It is half the size of its set, and so travels instead."""
-    wanted = Side.of(nodes.select("node", "doc").join(members, "node", "left_semi"))
+    wanted = Side.of(nodes.select("node", "doc", "current").join(members, "node", "left_semi"))
     # A repeated row would bring its text more than once.
-    return checkpoint(wanted.sparse_join(corpus, ["doc"]).select("node", "text").distinct())
+    texts = wanted.sparse_join(corpus, ["doc", "current"]).select("node", "text").distinct()
+    return checkpoint(texts).hint("merge")
 
 
-def _links(members: DataFrame, join_tiles: partial, block_load: int) -> DataFrame:
+def _links(members: DataFrame, texts: DataFrame, join: TileJoin, block_load: int) -> DataFrame:
     """Edges that connect exactly the nodes that a chain of links connects."""
-    blocks = F.ceil(F.col("cell_load") / block_load)
-    own_blocks = F.when(F.col("node") == F.col("pivot"), indices(blocks))
-    dealt = members.withColumn("block", F.explode(own_blocks.otherwise(F.array(_block(blocks)))))
+    load, largest = members.agg(F.sum("load"), F.max("cell_load")).fillna(0).first()
+    members = members.withColumn("blocks", F.ceil(F.col("cell_load") / block_load))
+    copied = F.expr("node = pivot AND blocks > 1")
+    dealt = members.where(~copied).join(texts, "node").withColumn("block", _block("blocks"))
+    if largest > block_load:
+        dealt = dealt.union(_in_every_block(members.where(copied).join(texts, "node")))
     # Most cells are tiny, so blocks are gathered into tiles of about one block's load.
-    load = members.agg(F.sum("load")).first()[0] or 0
     tiles = max(4 * parallelism(members.sparkSession), math.ceil(load / block_load))
     tile = F.pmod(F.xxhash64("cell", "block"), F.lit(tiles))
-    within = join_tiles(dealt.withColumns({"tile": tile, "label": F.col("node")}))
+    within = join(dealt.withColumns({"tile": tile, "side": F.lit(False), "label": F.col("node")}))
     edges = within.selectExpr("node", "label AS other")
-
-    divided = members.where(blocks > 1).where("node != pivot")
-    divided = checkpoint(divided.join(within, ["cell", "node", "pivot"]))
-    strays = divided.where("NOT settled").groupBy("cell").agg(F.sum("load").alias("stray_load"))
-    strays = Side.of(strays)
-    if not strays.count:
+    if largest <= block_load:
         return edges
 
-    paired_load = PAIRED_BLOCK_FACTOR * block_load
-    across = F.ceil(F.col("cell_load") / paired_load)
-    down = F.ceil(F.col("stray_load") / paired_load)
-    label = F.when(F.col("settled"), F.col("pivot")).otherwise(F.col("label"))
-    divided = strays.join(divided, ["cell"]).withColumn("label", label)
-    probing = divided.where("NOT settled").withColumn("down", _block(down))
-    probing = probing.withColumn("across", F.explode(indices(across)))
-    probed = divided.withColumn("down", F.explode(indices(down)))
-    paired = probing.union(probed.withColumn("across", _block(across)))
-    paired = paired.withColumn("tile", F.xxhash64("cell", "down", "across"))
-    return edges.union(join_tiles(paired).select("node", "label"))
+    divided = members.where("blocks > 1 AND node != pivot").join(within, ["cell", "node", "pivot"])
+    paired = _in_block_pairs(checkpoint(divided), texts, PAIRED_BLOCK_FACTOR * block_load)
+    return edges if paired is None else edges.union(join(paired).select("node", "label"))
 
 
-def _block(blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("node"), blocks)
+def _block(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("node"), F.col(blocks))
 
 
-def _join_tiles(
-    texts: DataFrame, sets_of: SetMaker, threshold: Fraction, placed: DataFrame
-) -> DataFrame:
+def _in_every_block(pivots: DataFrame) -> DataFrame:
+    """Copy each pivot to its cell's blocks, in two steps, so that no task makes all the copies."""
+    lanes = F.ceil(F.sqrt("blocks"))
+    spread = pivots.withColumn("block", F.explode(indices(lanes)))
+    spread = spread.repartition(parallelism(pivots.sparkSession), "cell", "block")
+    return spread.withColumn("block", F.explode(F.sequence("block", F.col("blocks") - 1, lanes)))
+
+
+def _in_block_pairs(divided: DataFrame, texts: DataFrame, block_load: int) -> DataFrame | None:
+    """Tiles in which each stray, a node that did not reach its pivot, meets all of its cell once.
+
+    A cell's strays fill its first blocks and the settled nodes the rest. There is a tile for each
+    block of strays, and one with two sides for that block and each later one.
+    """
+
+    def blocks_for(which: Column) -> Column:
+        return F.ceil(F.sum(F.when(which, F.col("load")).otherwise(0)) / block_load)
+
+    settled, strays = F.col("settled"), F.col("stray_blocks")
+    cells = divided.groupBy("cell").agg(
+        blocks_for(~settled).alias("stray_blocks"), blocks_for(settled).alias("settled_blocks")
+    )
+    cells = Side.of(cells.where(strays > 0))
+    if not cells.count:
+        return None
+    own = F.when(settled, strays + _block("settled_blocks")).otherwise(_block("stray_blocks"))
+    partners = F.when(settled, strays).otherwise(strays + F.col("settled_blocks"))
+    paired = cells.join(divided, ["cell"]).join(texts, "node")
+    return paired.withColumn("partner", F.explode(indices(partners))).withColumns(
+        {
+            "tile": F.xxhash64("cell", F.least(own, "partner"), F.greatest(own, "partner")),
+            "side": own > F.col("partner"),
+            "label": F.when(settled, F.col("pivot")).otherwise(F.col("label")),
+        }
+    )
+
+
+def _join_tiles(sets_of: SetMaker, threshold: Fraction, placed: DataFrame) -> DataFrame:
     """Join each tile. A node reaches its new ``label``, and if ``settled`` also its pivot."""
 
     def join(tile: pa.Table) -> pa.Table:
         nodes, firsts, member = np.unique(
             tile["node"].to_numpy(), return_index=True, return_inverse=True
         )
-        tokens = sets_of(tile["text"].take(firsts).combine_chunks())
+        chunks = text_chunks(tile.select(["text"]).take(firsts).to_batches())
+        tokens = [each for chunk in chunks for each in sets_of(chunk["text"])]
         by_size = np.argsort([len(each) for each in tokens], kind="stable")
-        labels = tile["label"].to_numpy()[firsts]
-        labels[by_size] = link_sets([tokens[i] for i in by_size], labels[by_size], threshold)
+        labels, sides = (tile[name].to_numpy()[firsts] for name in ("label", "side"))
+        sets = [tokens[i] for i in by_size]
+        labels[by_size] = link_sets(sets, labels[by_size], threshold, sides[by_size])
         pivots = tile["pivot"].to_numpy()
         place = np.searchsorted(nodes, pivots).clip(max=len(nodes) - 1)
         settled = (nodes[place] == pivots) & (labels[place] == labels[member])
@@ -229,6 +274,6 @@ def _join_tiles(
         return pa.table(known | {"label": labels[member], "settled": settled})
 
     schema = "cell long, node long, pivot long, label long, settled boolean"
-    placed = placed.select("tile", "cell", "node", "pivot", "label")
-    filled = placed.join(texts.hint("merge"), "node")
-    return checkpoint(filled.groupBy("tile").applyInArrow(join, schema))
+    placed = placed.select("tile", "side", "cell", "node", "pivot", "label", "text")
+    tiles = placed.repartition(parallelism(placed.sparkSession), "tile").groupBy("tile")
+    return checkpoint(tiles.applyInArrow(join, schema))

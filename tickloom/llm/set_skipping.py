@@ -1,17 +1,25 @@
 """Joining one tile of sets with both kinds of skipping of Wang, Qin, Lin, Zhang and Chang (2017).
 
 Index lists are cut into blocks of one set size and ordered by position, so a probe skips the rest
-of a block at the first entry that stands too late. A set that is linked to one already answered
-takes over that set's overlaps, and corrects them by the few tokens in which the two differ.
+of a block at the first entry that stands too late. Bitmaps then bound each candidate's overlap, and
+only those that can still reach the threshold are counted. A set that is much like one already
+answered, whether or not it is linked to it, takes over that set's overlaps, and corrects them by
+the few tokens in which the two differ.
 """
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 import numpy as np
 
-from tickloom.llm.arrays import offsets_of, ranges
+from tickloom.llm.arrays import offsets_of, ranges, stretch_sums
+
+# A bitmap has so many bits for each token in which two linked sets of the usual size may differ.
+BITS_PER_DIFFERENCE = 16
+# A set derives its overlaps from one from which it differs in at most this share of its tokens.
+DERIVING_SHARE = 0.5
 
 
 def required_overlap(size_sum: np.ndarray, threshold: Fraction) -> np.ndarray:
@@ -25,10 +33,16 @@ def prefix_length(size: int, threshold: Fraction) -> int:
 
 
 class BlockIndex:
-    """An inverted index over the leading tokens of sorted sets that come in ascending size."""
+    """An inverted index over the leading tokens of sorted sets that come in ascending size.
+
+    If ``sides`` marks some sets, they meet only the unmarked ones, which have lists of their own.
+    """
 
-    def __init__(self, sets: list[np.ndarray], threshold: Fraction):
-        self.threshold = threshold
+    def __init__(
+        self, sets: list[np.ndarray], threshold: Fraction, sides: np.ndarray | None = None
+    ):
+        sides = np.zeros(len(sets), bool) if sides is None else sides
+        self.threshold, self.probed_sides = threshold, sides ^ sides.any()
         self.sizes = np.array([len(tokens) for tokens in sets])
         self.offsets = offsets_of(self.sizes)
         vocabulary, self.codes = np.unique(np.concatenate(sets), return_inverse=True)
@@ -40,7 +54,7 @@ class BlockIndex:
         entries = ranges(self.offsets[:-1], indexed)
         owner = owner[entries]
         position = entries - self.offsets[owner]
-        block_keys = self.codes[entries] * self.stride + self.sizes[owner]
+        block_keys = (2 * self.codes[entries] + sides[owner]) * self.stride + self.sizes[owner]
         order = np.lexsort((position, block_keys))
         self.block_keys, self.block_starts, block = np.unique(
             block_keys[order], return_index=True, return_inverse=True
@@ -53,7 +67,8 @@ class BlockIndex:
     def candidates(self, member: int) -> np.ndarray:
         """The earlier sets that pass the length, prefix and position filters against this one."""
         size, (top, bottom) = int(self.sizes[member]), self.threshold.as_integer_ratio()
-        lists = self.tokens(member)[: prefix_length(size, self.threshold)] * self.stride
+        prefix = self.tokens(member)[: prefix_length(size, self.threshold)]
+        lists = (2 * prefix + self.probed_sides[member]) * self.stride
         # The later a token stands, the smaller a partner has to be for the rest to suffice.
         largest = np.minimum(size, (size - np.arange(len(lists))) * (top + bottom) // top - size)
         first = np.searchsorted(self.block_keys, lists + size - len(lists) + 1)
@@ -66,6 +81,11 @@ class BlockIndex:
         owners = self.entry_owners[ranges(starts, ends - starts)]
         return np.flatnonzero(np.bincount(owners)[:member])
 
+    def reaching(self, member: int, others: np.ndarray, overlaps: np.ndarray) -> np.ndarray:
+        """Those ``others`` that would be linked to this set if they had these overlaps with it."""
+        needed = required_overlap(self.sizes[member] + self.sizes[others], self.threshold)
+        return others[overlaps >= needed]
+
     def count_in(self, others: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """How many of ``tokens`` each of the ``others`` holds."""
         wanted = others[:, None] * self.n_codes + tokens
@@ -73,39 +93,86 @@ class BlockIndex:
         return (found == wanted).sum(axis=1)
 
 
-def link_sets(sets: list[np.ndarray], labels: np.ndarray, threshold: Fraction) -> np.ndarray:
+class Bitmaps:
+    """Upper bounds on overlaps, from a few machine words per set (Sandes, Teodoro and Melo, 2020).
+
+    Every token that several sets hold toggles one bit, so two sets differ in at least as many such
+    tokens as their bitmaps differ in bits. Tokens that one set alone holds are counted exactly.
+    """
+
+    def __init__(self, index: BlockIndex):
+        is_common = np.bincount(index.codes) > 1
+        held = is_common[index.codes]
+        self.common = stretch_sums(held.astype(np.int32), index.offsets)
+        differing = 2 * (1 - index.threshold) / (1 + index.threshold) * float(index.sizes.mean())
+        words = max(1, math.ceil(BITS_PER_DIFFERENCE * differing / 64))
+        word, bit = np.divmod((np.cumsum(is_common) % (64 * words))[index.codes[held]], 64)
+        word += np.repeat(words * np.arange(len(self.common)), self.common)
+        bits = np.zeros(words * len(self.common), np.uint64)
+        np.bitwise_xor.at(bits, word, np.uint64(1) << bit.view(np.uint64))
+        self.bits = np.ascontiguousarray(bits.reshape(-1, words).T)
+
+    def most_shared(self, member: int, others: np.ndarray) -> np.ndarray:
+        toggled = self.bits.take(others, axis=1) ^ self.bits[:, member, None]
+        differing = np.bitwise_count(toggled).sum(axis=0, dtype=np.int32)
+        return (self.common[member] + self.common[others] - differing) // 2
+
+
+class Answers:
+    """One set's exact overlaps, each counted when first needed, and what follows from them."""
+
+    def __init__(self, index: BlockIndex, base: int):
+        self.index, self.tokens = index, index.tokens(base)
+        self.known = np.full(len(index.sizes), -1)
+
+    def overlaps(self, others: np.ndarray) -> np.ndarray:
+        unknown = others[self.known[others] < 0]
+        self.known[unknown] = self.index.count_in(unknown, self.tokens)
+        return self.known[others]
+
+    def similar(self, others: np.ndarray) -> np.ndarray:
+        """Those ``others`` that are close enough to the base to derive their links from it."""
+        sizes = self.index.sizes[others]
+        differing = len(self.tokens) + sizes - 2 * self.overlaps(others)
+        return others[differing <= DERIVING_SHARE * sizes]
+
+    def derived_links(self, member: int, others: np.ndarray) -> np.ndarray:
+        """Those ``others`` that a similar set is linked to, from its few differing tokens."""
+        index, tokens = self.index, self.index.tokens(member)
+        gained = np.setdiff1d(tokens, self.tokens, assume_unique=True)
+        lost = np.setdiff1d(self.tokens, tokens, assume_unique=True)
+        others = index.reaching(member, others, self.overlaps(others) + len(gained))
+        change = index.count_in(others, gained) - index.count_in(others, lost)
+        return index.reaching(member, others, self.known[others] + change)
+
+
+def link_sets(
+    sets: list[np.ndarray], labels: np.ndarray, threshold: Fraction, sides: np.ndarray | None = None
+) -> np.ndarray:
     """Give each set, in ascending size, the smallest label that it can reach by links.
 
     Sets that already share a label are not compared, since a link between them adds nothing.
     """
-    index, labels = BlockIndex(sets, threshold), labels.copy()
-    answered = np.zeros(len(sets), bool)
+    index, labels = BlockIndex(sets, threshold, sides), labels.copy()
+    bitmaps, answered = Bitmaps(index), np.zeros(len(sets), bool)
 
-    def strangers(member: int) -> np.ndarray:
+    def contenders(member: int) -> np.ndarray:
         answered[member] = True
         others = index.candidates(member)
-        return others[labels[others] != labels[member]]
+        others = others[labels[others] != labels[member]]
+        return index.reaching(member, others, bitmaps.most_shared(member, others))
 
-    def link(member: int, others: np.ndarray, overlaps: np.ndarray) -> np.ndarray:
-        needed = required_overlap(index.sizes[member] + index.sizes[others], threshold)
-        linked = others[overlaps >= needed]
+    def link(member: int, linked: np.ndarray) -> None:
         if len(linked):
             joined = labels[np.append(linked, member)]
             labels[np.isin(labels, joined)] = joined.min()
-        return linked
 
     for base in reversed(range(len(sets))):
-        if answered[base] or not len(others := strangers(base)):
+        if answered[base] or not len(others := contenders(base)):
             continue
-        base_tokens, overlaps = index.tokens(base), np.full(len(sets), -1)
-        overlaps[others] = index.count_in(others, base_tokens)
-        for similar in link(base, others, overlaps[others]):
-            if answered[similar] or not len(others := strangers(similar)):
-                continue
-            unknown = others[overlaps[others] < 0]
-            overlaps[unknown] = index.count_in(unknown, base_tokens)
-            gained = np.setdiff1d(index.tokens(similar), base_tokens, assume_unique=True)
-            lost = np.setdiff1d(base_tokens, index.tokens(similar), assume_unique=True)
-            change = index.count_in(others, gained) - index.count_in(others, lost)
-            link(similar, others, overlaps[others] + change)
+        answers = Answers(index, base)
+        link(base, index.reaching(base, others, answers.overlaps(others)))
+        for similar in answers.similar(others):
+            if not answered[similar] and len(theirs := contenders(similar)):
+                link(similar, answers.derived_links(similar, theirs))
     return labels
