@@ -1,17 +1,39 @@
 """The lexicon automaton, context scores and learning. The abuse here is made up for the tests."""
 
+import math
 import random
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import bag, corpus, edit_distance, frame, odd_documents, prose
+from tickloom.llm import toxicity
 from tickloom.llm.lexicon import EXACT, MISSPELLED, NO_MATCH, STEM, Matcher, Term
-from tickloom.llm.toxicity import ToxicityModel
+from tickloom.llm.toxicity import PRIOR_WEIGHTS, ToxicityModel
 
 LABELLED = "text string, toxic int"
 WORDS = st.text("abé", min_size=1, max_size=12)
+USED = [
+    "I said you idiot",
+    "'tis you, idiot",
+    "'tis the work of an idiot, and the boys' fault",
+    'a stray " mark, idiot',
+    '"never closed by this idiot',
+    'you are an "idiot"',
+    '"you are an idiot"',
+    'the sign read "stop" and this idiot read "go"',
+    "So they said. Idiot!",
+]
+MENTIONED = [
+    'The letter read "we all think that the new manager is an idiot" and nothing more',
+    'The caller shouted "you idiot" and hung up',
+    "The note read ‘it's clear that the boss is an idiot’, and no more",
+    "La lettre : « le directeur de cette maison est un idiot » et rien de plus",
+    "Im Brief stand „der neue Leiter der Abteilung ist ein Idiot“ und sonst nichts",
+    "you called me an idiot",
+]
 
 
 @settings(max_examples=300, deadline=None)
@@ -42,6 +64,56 @@ def test_abuse_is_told_from_quotation_and_misspelling_does_not_hide_it(spark):
     assert [row.n_quoted for row in rows] == [0, 0, 0, 0, 1, 1, 0]
 
 
+def test_only_paired_marks_quote_and_direct_address_outweighs_a_cue(spark):
+    texts = USED + MENTIONED
+    scores = ToxicityModel().score(corpus(spark, list(enumerate(texts)), parts=1)).collect()
+    assert sorted(texts[row.doc_id] for row in scores if row.score >= 0.3) == sorted(USED)
+
+
+def score_word_by_word(words):
+    marks = [i for i, word in enumerate(words) if word in "«»"]
+    pairs = [(a, b) for a, b in zip(marks, marks[1:]) if words[a] + words[b] == "«»"]
+    inside = {i for a, b in pairs if b - a + 1 < len(words) for i in range(a, b + 1)}
+
+    def nearness(hit, cue, places):
+        found = [i for i in places if 0 <= i < len(words) and words[i] == cue and i not in inside]
+        found = [i for i in found if "end." not in words[min(i, hit) : max(i, hit)]]
+        return max((0.9 ** (abs(i - hit) - 1) for i in found), default=0)
+
+    amounts = dict.fromkeys(["exact", "stem", "misspelled", "aimed", "quoted"], 0)
+    for hit in (i for i, word in enumerate(words) if word in ("idiot", "idiat")):
+        aimed = nearness(hit, "you", range(hit - 4, hit + 5))
+        reported = nearness(hit, "said", range(hit - 4, hit))
+        quoted = max((hit in inside) * (1 - aimed), reported * (reported > aimed))
+        amounts["exact" if words[hit] == "idiot" else "misspelled"] += 1 - quoted
+        amounts["aimed"] += aimed * (1 - quoted)
+        amounts["quoted"] += quoted
+    logit = PRIOR_WEIGHTS["bias"]
+    for name, amount in amounts.items():
+        logit += PRIOR_WEIGHTS[f"{name}_amount"] * math.log1p(amount)
+        logit += PRIOR_WEIGHTS[f"{name}_density"] * math.log1p(100 * amount / max(len(words), 50))
+    return 1 / (1 + math.exp(-logit))
+
+
+def test_scores_equal_reading_word_by_word(spark):
+    chance, words = random.Random(8), ["idiot", "idiat", "you", "said", "«", "»", "end.", *"abcde"]
+    texts = [chance.choices(words, k=chance.choice([0, 3, 8, 70])) for _ in range(600)]
+    scores = ToxicityModel().score(corpus(spark, list(enumerate(map(" ".join, texts)))))
+    found = [row.score for row in scores.orderBy("doc_id").collect()]
+    assert found == pytest.approx(list(map(score_word_by_word, texts)))
+
+
+def test_every_telling_term_is_kept_or_the_fit_fails(spark, monkeypatch):
+    chance, insults = random.Random(9), sorted(set(prose("insults", 9000, "qvwxyzj").split()))
+    labelled = [(" ".join(chance.sample(insults, len(insults))), 1) for _ in range(16)]
+    labelled = frame(spark, [*labelled, ("mild words " * 200_000, 0)], LABELLED)
+    assert len(insults) > 5000
+    assert set(insults) <= {term.text for term in ToxicityModel(max_edits=0).fit(labelled).terms}
+    monkeypatch.setattr(toxicity, "LEXICON_BYTES", 1000)
+    with pytest.raises(ValueError, match="a lexicon of"):
+        ToxicityModel().fit(labelled)
+
+
 def test_learns_new_terms_but_not_the_words_of_a_much_copied_text(spark):
     chance, insults = random.Random(6), ["zorblax", "quixnar", "vexwomp"]
 

@@ -49,7 +49,8 @@ class Matcher:
 
     A state is the set of (trie node, edits used) that the letters read so far can reach. States and
     their transitions are built when a word first needs them, and all words advance together, so the
-    cost per letter does not grow with the lexicon.
+    cost per letter does not grow with the lexicon. Harmless words match only exactly, and are kept
+    in a plain set beside the trie.
     """
 
     def __init__(self, terms: Sequence[Term], max_edits: int = 1):
@@ -59,7 +60,9 @@ class Matcher:
         self.ending: dict[int, Term] = {}
         self.rest_of_word: dict[int, int] = {}
         for term in terms:
-            self._insert(term)
+            if term.weight:
+                self._insert(term)
+        self.harmless = pa.array([term.text for term in terms if not term.weight], pa.string())
         self.states: list[State] = []
         self.numbers: dict[State, int] = {}
         self.verdicts: list[tuple[int, float]] = []
@@ -78,12 +81,14 @@ class Matcher:
             states[alive], depth = targets[moves.indices.to_numpy()], depth + 1
             unsettled = np.array([not self._is_settled(state) for state in targets])
             alive = alive[unsettled[moves.indices.to_numpy()] & (lengths[alive] > depth)]
-        kinds, weights = map(np.array, zip(*self.verdicts, strict=True))
-        return kinds[states], weights[states]
+        kinds, weights = (np.array(each)[states] for each in zip(*self.verdicts, strict=True))
+        inexact = np.flatnonzero(kinds > EXACT)
+        cleared = inexact[np.asarray(pc.is_in(words.take(inexact), self.harmless))]
+        kinds[cleared], weights[cleared] = EXACT, 0
+        return kinds, weights
 
     def _allowed_edits(self, term: Term) -> int:
-        fuzzy = term.weight > 0 and not term.is_stem
-        return min(self.max_edits, len(term.text) // LETTERS_PER_EDIT) if fuzzy else 0
+        return 0 if term.is_stem else min(self.max_edits, len(term.text) // LETTERS_PER_EDIT)
 
     def _new_node(self) -> int:
         self.children.append({})

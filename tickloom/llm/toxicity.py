@@ -1,6 +1,6 @@
 """Toxicity scores from a lexicon that tolerates misspellings, and from the context of its hits.
 
-``lexicon.Matcher`` finds the terms. The words around each hit tell whether it is quoted or reported
+``lexicon.Matcher`` finds the terms, and ``quotation`` tells whether each is quoted or reported
 rather than used, and whether it is aimed at the reader. A logistic model weighs that evidence. Both
 the lexicon and the weights start from built-in values and are learned further from labelled texts.
 """
@@ -12,7 +12,6 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,18 +21,11 @@ from tickloom.llm.arrays import Words, hash_strings, text_chunks
 from tickloom.llm.documents import keyed_texts, whole_text
 from tickloom.llm.fitting import fit_logistic, matrix_of, sample_features
 from tickloom.llm.lexicon import EXACT, MISSPELLED, NO_MATCH, STEM, Matcher, Term, normal_forms
+from tickloom.llm.quotation import context_scores
 from tickloom.runtime import checkpoint
 
 # Common English insults, which a model knows before it has seen a label.
 SEED_TERMS = ("asshole", "bastard", "cretin", "dumbass", "idiot", "imbecile", "moron", "scumbag")
-# Words that report or discuss speech, and words that address the reader, in four languages.
-REPORTING_WORDS = (
-    *("called", "quoted", "said", "slur", "term", "word", "wrote"),
-    *("nannte", "sagte", "wort", "dit", "mot", "traité", "dijo", "llamó", "palabra"),
-)
-ADDRESSING_WORDS = ("you", "you're", "your", "bist", "dich", "toi", "vous", "eres", "tú")
-OPENING_QUOTE, CLOSING_QUOTE = "^[(]?[\"'“„‘«]", "[\"'”“’»][.,;:!?)]*$"
-CONTEXT_WORDS, CUE_DECAY = 4, 0.9
 # The evidence about a text, and its weight before any label is seen. Amounts are log(1 + summed
 # term weights); densities are the same per hundred words.
 PRIOR_WEIGHTS = {
@@ -52,6 +44,8 @@ PRIOR_WEIGHTS = {
 STEM_LETTERS = (5, 10)
 # The log likelihood ratio by which a term must stand out from words in general.
 MIN_SURPRISE = 10
+# Every task holds the whole lexicon, so one that learns more text than this is refused.
+LEXICON_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -62,20 +56,19 @@ class ToxicityModel:
     weights: tuple[float, ...] = tuple(PRIOR_WEIGHTS.values())
     max_edits: int = 1
 
-    def fit(
-        self, labelled: DataFrame, max_terms: int = 5000, sample_rows: int = 20_000
-    ) -> ToxicityModel:
+    def fit(self, labelled: DataFrame, sample_rows: int = 20_000) -> ToxicityModel:
         """A model that has also learned from ``text`` and ``toxic`` (1 or 0; null is left out).
 
-        Words are counted over all labelled rows. The model takes the ``max_terms`` surest words and
-        stems, and as many harmless words that resemble them. Its weights are then fitted on at most
-        ``sample_rows`` rows. With no labelled row, nothing changes.
+        Words are counted over all labelled rows. The model takes every word and stem that is surely
+        toxic, and every harmless word that resembles one; if either kind exceeds ``LEXICON_BYTES``
+        it raises an error and drops none. Its weights are then fitted on at most ``sample_rows``
+        rows. With no labelled row, nothing changes.
         """
         label = (F.col("toxic").cast("int") != 0).alias("label")
         labelled = labelled.where(F.isnotnull("toxic")).select(whole_text().alias("text"), label)
         counts = checkpoint(_word_counts(labelled))
-        terms = (*self.terms, *_telling_terms(counts, max_terms))
-        harmless = _lookalikes(counts, terms, self.max_edits, max_terms)
+        terms = (*self.terms, *_telling_terms(counts))
+        harmless = _lookalikes(counts, terms, self.max_edits)
         model = replace(self, terms=(*harmless, *terms))
 
         sample = sample_features(labelled, model._with_evidence, sample_rows)
@@ -130,7 +123,7 @@ def _evidence(texts: pa.Array, matcher: Matcher) -> dict[str, pa.Array | np.ndar
     hits = np.flatnonzero((weights > 0)[words.codes])
     owner = np.searchsorted(words.offsets, hits, "right") - 1
     kind, weight = kinds[words.codes[hits]], weights[words.codes[hits]]
-    quoted, aimed = _context_scores(words, hits, owner)
+    quoted, aimed = context_scores(words, hits)
 
     shares = [(kind == each) * (1 - quoted) for each in (EXACT, STEM, MISSPELLED)]
     columns = [np.ones(len(texts))]
@@ -145,30 +138,6 @@ def _evidence(texts: pa.Array, matcher: Matcher) -> dict[str, pa.Array | np.ndar
     }
 
 
-def _context_scores(words: Words, hits: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, ...]:
-    """How surely, from 0 to 1, each hit is quoted, and is aimed at the reader.
-
-    A hit between quotation marks is quoted. Cue words count less the further away they stand.
-    """
-    steps = np.arange(-CONTEXT_WORDS, CONTEXT_WORDS + 1)
-    places = hits[:, None] + steps
-    inside = (places >= words.offsets[owner, None]) & (places < words.offsets[owner + 1, None])
-    around = words.vocabulary.take(words.codes[np.where(inside, places, hits[:, None]).ravel()])
-
-    def where(test: pa.Array) -> np.ndarray:
-        return test.to_numpy(zero_copy_only=False).reshape(places.shape) & inside
-
-    def cue(cues: Sequence[str]) -> np.ndarray:
-        nearness = CUE_DECAY ** np.maximum(np.abs(steps) - 1, 0)
-        return where(pc.is_in(normal_forms(around), pa.array(cues, around.type))) * nearness
-
-    opens = where(pc.match_substring_regex(around, OPENING_QUOTE))
-    closes = where(pc.match_substring_regex(around, CLOSING_QUOTE))
-    still_open = opens[:, steps <= 0].sum(axis=1) > closes[:, steps < 0].sum(axis=1)
-    quoted = np.maximum(still_open, cue(REPORTING_WORDS)[:, steps < 0].max(axis=1))
-    return quoted, cue(ADDRESSING_WORDS).max(axis=1)
-
-
 def _word_counts(labelled: DataFrame) -> DataFrame:
     """For each ``word``: its ``toxic`` and ``clean`` uses, and a bit per toxic use's ``contexts``.
 
@@ -206,7 +175,7 @@ def _summed_counts() -> list[Column]:
     return [*sums, F.bit_or("contexts").alias("contexts")]
 
 
-def _telling_terms(counts: DataFrame, max_terms: int) -> list[Term]:
+def _telling_terms(counts: DataFrame) -> list[Term]:
     """The words and stems whose uses are surely toxic far more often than words in general."""
     shortest, longest = STEM_LETTERS
     letters = F.sequence(F.lit(shortest), F.least(F.length("word") - 1, F.lit(longest)))
@@ -229,13 +198,11 @@ def _telling_terms(counts: DataFrame, max_terms: int) -> list[Term]:
     # A term weighs as much as the lower end of Wilson's interval at two deviations.
     margin = 2 * F.sqrt(share * (1 - share) / uses + 1 / uses**2)
     sureness = ((share + 2 / uses - margin) / (1 + 4 / uses)).alias("sureness")
-    sure = sure.select("word", sureness, "is_stem")
-    surest = sure.orderBy(F.desc("sureness"), "word", "is_stem").limit(max_terms)
-    return [Term(*row) for row in surest.collect()]
+    return _collected(sure.select("word", sureness, "is_stem"))
 
 
-def _lookalikes(counts: DataFrame, terms: Sequence[Term], max_edits: int, most: int) -> list[Term]:
-    """The commonest words of clean texts that would pass for a misspelling or a stem's word."""
+def _lookalikes(counts: DataFrame, terms: Sequence[Term], max_edits: int) -> list[Term]:
+    """The words of clean texts that would pass for a misspelling or a stem's word."""
 
     def mistaken(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = Matcher(terms, max_edits)
@@ -243,6 +210,14 @@ def _lookalikes(counts: DataFrame, terms: Sequence[Term], max_edits: int, most:
             yield batch.filter(~np.isin(matcher.match(batch["word"])[0], (NO_MATCH, EXACT)))
 
     # Words seen once stay out, so that fitting meets as many chance matches as new texts will.
-    harmless = counts.where("clean > 1 AND clean > toxic").select("word", "clean")
-    found = harmless.mapInArrow(mistaken, harmless.schema)
-    return [Term(row.word, 0.0) for row in found.orderBy(F.desc("clean"), "word").take(most)]
+    harmless = counts.where("clean > 1 AND clean > toxic").select("word")
+    return _collected(harmless.mapInArrow(mistaken, harmless.schema).select("word", F.lit(0.0)))
+
+
+def _collected(terms: DataFrame) -> list[Term]:
+    """All these rows as terms, in order, once their size is known to allow it."""
+    terms = checkpoint(terms)
+    size = terms.agg(F.sum(F.octet_length("word"))).first()[0] or 0
+    if size > LEXICON_BYTES:
+        raise ValueError(f"the labels yield a lexicon of {size} bytes; the most is {LEXICON_BYTES}")
+    return sorted(Term(*row) for row in terms.collect())
