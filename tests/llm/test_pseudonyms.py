@@ -7,6 +7,7 @@ import random
 import re
 from datetime import date, datetime, timedelta
 from ipaddress import IPv4Address
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ SAMPLES = {
     "phone": ["+1 (017) 555-0199", "017-555-0199", "+44 20 7946 0958"],
 }
 INVALID = (
-    "4111111111111112, 2021-02-29, 13/01/2020, 1899-12-31, 666-12-3456, 256.1.1.1, 1.2.3.4.5, "
+    "4111111111111112, 2021-02-29, 13/13/2020, 1899-12-31, 666-12-3456, 256.1.1.1, 1.2.3.4.5, "
     "01.2.3.4, DE88370400440532013000, a4111111111111111, 12345, me@home"
 )
 
@@ -53,7 +54,8 @@ def test_values_change_within_their_format_and_stay_linked(spark):
     new = {}
     for (kind, value), row in zip(values, replaced, strict=True):
         new[value] = pseudonym = row.findings[0].pseudonym
-        assert list(map(tuple, row.findings)) == [(kind, pseudonym)] * 2
+        starts = len("see "), len(f"see {value}, or (")
+        assert row.findings == [(kind, pseudonym, start) for start in starts]
         assert row.text == f"see {pseudonym}, or ({pseudonym})."
         assert pseudonym != value and layout(pseudonym) == layout(value)
     assert all(luhn(new[value]) for value in SAMPLES["card"])
@@ -84,6 +86,89 @@ def test_round_trip_needs_the_secret(spark):
     assert wrong.where(F.col("text").contains("User")).count() == 0
 
 
+def test_neighbouring_numbers_and_words_hide_no_value(spark):
+    cases = [
+        ("paid in 2020 ", "card", "4111 1111 1111 1111", ""),
+        ("", "card", "4111 1111 1111 1111", " 2020"),
+        ("code after ", "card", "4111 1111 1111 1111", " 003"),
+        ("", "card", "6011 1111 1111 1111 110", ""),
+        ("", "card", "3056 930902 5904", " 12"),
+        ("", "iban", "BE68 5390 0754 7034", " 100 EUR"),
+        ("", "iban", "BE68 5390 0754 7034", " BANK"),
+        ("AB12 ", "iban", "BE68 5390 0754 7034", ""),
+        ("", "iban", "MT84 MALT 0110 0001 2345 MTLC AST0 01S", ""),
+        ("", "date", "25/12/1985", ""),
+        ("🙂 ", "date", "3/7/1985", ""),
+        ("", "date", "1985-12-25", "T10:00"),
+        ("", "phone", "415 555 0199", ""),
+    ]
+    rows = [(n, before + value + after) for n, (before, _, value, after) in enumerate(cases)]
+    hidden = pseudonymize(corpus(spark, rows), SECRET).orderBy("doc_id").collect()
+    new = {}
+    for (before, kind, value, after), row in zip(cases, hidden, strict=True):
+        pseudonym = new.setdefault(value, row.findings[0].pseudonym)
+        assert row.findings == [(kind, pseudonym, len(before))] and pseudonym != value
+        assert row.text == before + pseudonym + after and layout(pseudonym) == layout(value)
+    assert new["25/12/1985"].split("/")[::-1] == new["1985-12-25"].split("-")
+    assert bag(restore(corpus(spark, [row[:2] for row in hidden]), SECRET).collect()) == bag(rows)
+
+
+def is_date(value):
+    first, second, year = map(int, value.split("/"))
+    month, day = (first, second) if first <= 12 else (second, first)
+    days = (date(year, 1, 1) + timedelta(n) for n in range(366))
+    return 1900 <= year < 2100 and any((each.month, each.day) == (month, day) for each in days)
+
+
+def search_all_spans(text):
+    """Try every stretch of whole words, then settle the overlaps of the valid ones."""
+
+    def precedence(value):
+        if re.fullmatch(r"BE\d\d( ?[\dA-Z]){12}", value) and iban(value):
+            return 0, "iban"
+        if re.fullmatch(r"\d{4}( \d{4}){3}( \d{3})?", value) and luhn(value):
+            return (1 if value[0] in "3456" else 3), "card"
+        if re.fullmatch(r"\d\d?/\d\d?/\d{4}", value) and is_date(value):
+            return 2, "date"
+        return re.fullmatch(r"\d{3} \d{3} \d{4}", value) and (4, "phone")
+
+    valid, chosen = [], []
+    for first, last in product(list(re.finditer(r"\w+", text)), repeat=2):
+        if found := precedence(text[first.start() : last.end()]):
+            glued = text[: first.start()].endswith("/")
+            valid.append((3 if glued else found[0], first.start(), last.end(), found[1]))
+    for _, start, end, kind in sorted(valid):
+        if all(end <= other[0] or other[1] <= start for other in chosen):
+            chosen.append((start, end, kind))
+    return sorted(chosen)
+
+
+def test_numbers_side_by_side_match_a_search_of_all_spans(spark):
+    chance, some = random.Random(7), ["4111 1111 1111 1111", "BE68 5390 0754 7034"]
+
+    def number():
+        group = f"{chance.randrange(10**4):04}"
+        day = "/".join(str(chance.randint(*span)) for span in ((1, 31), (1, 14), (1880, 2120)))
+        return chance.choice([*[group] * 9, group[:3], f"415 555 {group}", day, "EUR", *some])
+
+    rows = [(n, " ".join(number() for _ in range(14))) for n in range(300)]
+    hidden = pseudonymize(corpus(spark, rows + odd_documents()), SECRET).checkpoint()
+    found = {
+        row.doc_id: [(at, at + len(new), kind) for kind, new, at in row.findings]
+        for row in hidden.collect()
+    }
+    assert [found[n] for n, _ in rows] == [search_all_spans(text) for _, text in rows]
+    restored = restore(hidden, SECRET, findings="findings")
+    assert bag(restored.collect()) == bag(rows + odd_documents())
+
+
+def test_every_day_of_four_years_gets_a_real_date_of_its_own(spark):
+    days = [date(1999, 1, 1) + timedelta(n) for n in range(1461)]
+    text = " ".join(map(str, days))
+    new = pseudonymize(corpus(spark, [(1, text)]), SECRET, ["date"]).first().text.split()
+    assert len(set(map(date.fromisoformat, new))) == len(days)
+
+
 def test_feistel_network_is_a_permutation(spark):
     places = "array(struct(id % 7 AS digit, 7L AS radix), struct(id DIV 7 AS digit, 30L AS radix))"
     permuted = spark.range(210).select(feistel(F.expr(places), F.lit("key"))).collect()

@@ -19,3 +19,18 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def indices(count: Column) -> Column:
     """The array 0, 1, ..., ``count`` - 1; empty unless ``count`` is positive."""
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
+
+
+def characters(text: Column) -> Column:
+    """The array of a text's code points."""
+    return F.when(text != "", F.split(text, "")).otherwise(F.array())
+
+
+def running_totals(numbers: Column) -> Column:
+    """The sum of an array up to each element, by doubling, since appending would copy it anew."""
+
+    def double(sums: Column, step: Column) -> Column:
+        back = F.pow(2, step).cast("int")
+        return F.transform(sums, lambda total, i: F.coalesce(total + F.get(sums, i - back), total))
+
+    return F.aggregate(indices(F.ceil(F.log2(F.size(numbers)))), numbers, double)

@@ -1,9 +1,10 @@
 """Format-preserving pseudonyms for personal data, in column expressions alone.
 
-A pattern finds candidates, and each kind's own test validates them. A valid value is written as
-digits with a radix per place, permuted by a keyed Feistel network, and written back into the same
-layout with fresh check digits. The map is one-to-one and depends on nothing but the secret, so
-equal values stay linked across documents and runs without a shuffle or table, and it can be undone.
+Patterns find candidates at every start, each kind's own test validates them, and only then are
+overlaps settled. A valid value is written as digits with a radix per place, permuted by a keyed
+Feistel network, and written back into the same layout with fresh check digits. The map is
+one-to-one and depends on nothing but the secret, so equal values stay linked across documents and
+runs without a shuffle or table, and it can be undone.
 
 The network follows the alternating form of FFX (Bellare, Rogaway and Spies, 2010) with SHA-256 as
 its mixing function. It is not a certified FF1 implementation.
@@ -19,29 +20,51 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.expressions import let
+from tickloom.llm.expressions import characters, indices, let, running_totals
+from tickloom.llm.spans import cut_out, part
 
 FEISTEL_STEPS = 10
-FIRST_DATE = "1900-01-01"
-# The 73,049 days from 1900 to 2099, as a product of two radices.
-DATE_RADICES = (17, 4297)
+# A permuted value that is not valid, such as 31 April, is permuted again. At most one in ten is.
+WALK_STEPS = 24
+FIRST_YEAR, YEARS = 1900, 200
 PHONE_DIGITS = 9
 NUMBER_START = r"(?<![0-9A-Za-z])(?<![0-9]\.)"
 NUMBER_END = r"(?![0-9A-Za-z]|\.[0-9])"
+# The countries of the IBAN registry, by the length of their numbers.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
 
 
 @dataclass(frozen=True)
 class Format:
     """A kind of personal data.
 
-    ``pattern`` may depend on a value's layout but not on its digits, so that it finds pseudonyms
-    again. ``places`` gives the (digit, radix) pairs to permute, and ``render`` puts digits back.
+    ``places`` gives the (digit, radix) pairs to permute, and ``render`` puts digits back. If a
+    kind's length is ``open_ended``, a value may end after any group of its pattern's match.
     """
 
-    pattern: str
     valid: Callable[[Column], Column]
     places: Callable[[Column], Column]
     render: Callable[[Column, Column], Column]
+    open_ended: bool = False
 
 
 def _place(digit: Column, radix: Column | int) -> Column:
@@ -62,6 +85,31 @@ def _fill(value: Column, parts: Column, pattern: str = "[0-9]") -> Column:
     return F.array_join(pairs, "")
 
 
+def _symbols(value: Column) -> Column:
+    return F.regexp_extract_all(value, F.lit("[0-9A-Za-z]"), 0)
+
+
+def _alphabet(symbol: Column) -> Column:
+    digit = F.when(symbol <= "9", string.digits)
+    return digit.when(symbol <= "Z", string.ascii_uppercase).otherwise(string.ascii_lowercase)
+
+
+def _symbol_places(value: Column) -> Column:
+    """Each digit among the digits, and each letter among those of its case."""
+
+    def place(symbol: Column) -> Column:
+        return _place(F.position(symbol, _alphabet(symbol)) - 1, F.length(_alphabet(symbol)))
+
+    return F.transform(_symbols(value), place)
+
+
+def _render_symbols(value: Column, digits: Column) -> Column:
+    def symbol(old: Column, digit: Column) -> Column:
+        return F.substr(_alphabet(old), digit.cast("int") + 1, F.lit(1))
+
+    return _fill(value, F.zip_with(_symbols(value), digits, symbol), "[0-9A-Za-z]")
+
+
 def _luhn_remainder(digits: Column) -> Column:
     def weigh(digit: Column, place: Column) -> Column:
         return F.when(place % 2 == 0, digit).when(digit < 5, 2 * digit).otherwise(2 * digit - 9)
@@ -70,23 +118,42 @@ def _luhn_remainder(digits: Column) -> Column:
     return F.aggregate(weighted, F.lit(0).cast("long"), lambda total, term: total + term) % 10
 
 
+def _valid_card(value: Column) -> Column:
+    """Three digits after four groups that are valid alone are no part of the number."""
+    digits = _numbers(value)
+    ends_sooner = value.rlike(r"[ -]\d{3}$") & (_luhn_remainder(F.slice(digits, 1, 16)) == 0)
+    return (_luhn_remainder(digits) == 0) & ~ends_sooner
+
+
 def _render_card(value: Column, middle: Column) -> Column:
     body = F.concat(F.slice(_numbers(value), 1, 1), middle)
     check = F.pmod(-_luhn_remainder(F.array_append(body, 0)), 10)
     return _fill(value, F.array_append(body, check))
 
 
+def _account(value: Column) -> Column:
+    return F.substr(value, F.lit(5))
+
+
 def _iban_remainder(value: Column) -> Column:
-    moved = F.concat(F.substr(value, F.lit(5)), F.substring(value, 1, 4))
-    symbols = F.regexp_extract_all(moved, F.lit("[0-9A-Z]"), 0)
+    symbols = _symbols(F.concat(_account(value), F.substring(value, 1, 4)))
     numbers = F.transform(symbols, lambda symbol: F.conv(symbol, 36, 10).cast("int"))
     return F.aggregate(
         numbers, F.lit(0), lambda rest, n: (rest * F.when(n < 10, 10).otherwise(100) + n) % 97
     )
 
 
-def _render_iban(value: Column, account: Column) -> Column:
-    unchecked = _fill(value, F.concat(F.lit([0, 0]), account))
+def _valid_iban(value: Column) -> Column:
+    """A country that is not in the registry may have any length."""
+    compact = F.replace(value, F.lit(" "))
+    unfit = (f"({names.replace(' ', '|')})(?!.{{{n - 2}}}$)" for n, names in IBAN_COUNTRIES.items())
+    fits = ~compact.rlike(f"^({'|'.join(unfit)})") & F.substring(value, 3, 2).between("02", "98")
+    return fits & (_iban_remainder(value) == 1)
+
+
+def _render_iban(value: Column, digits: Column) -> Column:
+    account = _render_symbols(_account(value), digits)
+    unchecked = F.concat(F.substring(value, 1, 2), F.lit("00"), account)
     return F.overlay(unchecked, F.format_string("%02d", 98 - _iban_remainder(unchecked)), 3)
 
 
@@ -124,95 +191,93 @@ def _render_address(value: Column, digits: Column) -> Column:
     return _fill(value, octets, "[0-9]+")
 
 
-def _day_number(value: Column) -> Column:
-    """Days since ``FIRST_DATE`` of a real year-month-day, month/day/year or day.month.year."""
-    a, b, c = (_numbers(value, "[0-9]+")[i].cast("int") for i in range(3))
-    year = F.when(value.contains("-"), a).otherwise(c)
-    month = F.when(value.contains("/"), a).otherwise(b)
-    day = F.when(value.contains("-"), c).when(value.contains("/"), b).otherwise(a)
+def _date_order(value: Column) -> Column:
+    """Which of a date's numbers are its year, month and day.
+
+    Where either could come first, the month does between slashes, and otherwise the day.
+    """
+    first, second = (_numbers(value, "[0-9]+")[i] for i in range(2))
+    month_first = (first <= 12) & (value.contains("/") | (second > 12))
+    order = F.when(value.rlike(r"^\d{4}"), F.lit([0, 1, 2]))
+    return order.when(month_first, F.lit([2, 0, 1])).otherwise(F.lit([2, 1, 0]))
+
+
+def _with_date(value: Column, body: Callable[[Column, Column, Column], Column]) -> Column:
+    fields = F.transform(_date_order(value), lambda i: _numbers(value, "[0-9]+")[i])
+    return let(fields, lambda bound: body(bound[0], bound[1], bound[2]))
+
+
+def _is_real_date(year: Column, month: Column, day: Column) -> Column:
     date = F.format_string("%04d-%02d-%02d", year, month, day).try_cast("date")
-    return F.datediff(date, F.lit(FIRST_DATE))
+    return year.between(FIRST_YEAR, FIRST_YEAR + YEARS - 1) & date.isNotNull()
 
 
-def _date_places(value: Column) -> Column:
-    days, (few, many) = _day_number(value), DATE_RADICES
-    return F.array(_place(F.floor(days / many), few), _place(days % many, many))
+def _date_floor(number: Column) -> Column:
+    """Months and days stay below 10, from 10 to 12, or above, so every layout reads as before."""
+    return F.when(number < 10, 1).when(number <= 12, 10).otherwise(13)
 
 
-def _render_date(value: Column, digits: Column) -> Column:
-    date = F.date_add(F.lit(FIRST_DATE), (digits[0] * DATE_RADICES[1] + digits[1]).cast("int"))
-    layout = F.when(value.contains("-"), "$1-$2-$3").when(value.contains("/"), "$2/$3/$1")
-    parts = F.lit("(.+)-(.+)-(.+)")
-    return F.regexp_replace(date.cast("string"), parts, layout.otherwise("$3.$2.$1"))
+def _date_places(year: Column, month: Column, day: Column) -> Column:
+    def in_range(number: Column) -> Column:
+        radix = F.when(number < 10, 9).when(number <= 12, 3).otherwise(19)
+        return _place(number - _date_floor(number), radix)
 
+    decade = _place(F.floor((year - FIRST_YEAR) / 10), YEARS // 10)
+    return F.array(decade, _place(year % 10, 10), in_range(month), in_range(day))
 
-def _render_phone(value: Column, digits: Column) -> Column:
-    old = _numbers(value)
-    return _fill(value, F.concat(F.slice(old, 1, F.size(old) - PHONE_DIGITS), digits))
 
+def _render_date(value: Column, digits: Column) -> Column:
+    def fields(_: Column, month: Column, day: Column) -> Column:
+        year = FIRST_YEAR + 10 * digits[0] + digits[1]
+        return F.array(year, _date_floor(month) + digits[2], _date_floor(day) + digits[3])
 
-def _mailbox_symbols(value: Column) -> Column:
-    return F.regexp_extract_all(F.substring_index(value, "@", 1), F.lit("[0-9A-Za-z]"), 0)
+    new = F.map_from_arrays(_date_order(value), _with_date(value, fields).cast("array<string>"))
+    old = F.regexp_extract_all(value, F.lit("[0-9]+"), 0)
+    padded = F.transform(old, lambda number, i: F.lpad(new[i], F.length(number), "0"))
+    return _fill(value, padded, "[0-9]+")
 
 
-def _alphabet(symbol: Column) -> Column:
-    digit = F.when(symbol <= "9", string.digits)
-    return digit.when(symbol <= "Z", string.ascii_uppercase).otherwise(string.ascii_lowercase)
+def _render_phone(value: Column, digits: Column) -> Column:
+    old = _numbers(value)
+    return _fill(value, F.concat(F.slice(old, 1, F.size(old) - PHONE_DIGITS), digits))
 
 
-def _mailbox_place(symbol: Column) -> Column:
-    return _place(F.position(symbol, _alphabet(symbol)) - 1, F.length(_alphabet(symbol)))
+def _mailbox(value: Column) -> Column:
+    return F.substring_index(value, "@", 1)
 
 
 def _render_email(value: Column, digits: Column) -> Column:
-    def symbol(old: Column, digit: Column) -> Column:
-        return F.substr(_alphabet(old), digit.cast("int") + 1, F.lit(1))
+    domain = F.substring_index(value, "@", -1)
+    return F.concat_ws("@", _render_symbols(_mailbox(value), digits), domain)
 
-    symbols = F.zip_with(_mailbox_symbols(value), digits, symbol)
-    mailbox = _fill(F.substring_index(value, "@", 1), symbols, "[0-9A-Za-z]")
-    return F.concat_ws("@", mailbox, F.substring_index(value, "@", -1))
 
-
-# Where patterns overlap, the earlier one wins.
 FORMATS = {
     "email": Format(
-        r"(?<![\p{L}0-9._+-])[\p{L}0-9._+-]++@[0-9A-Za-z-]{1,63}(?:\.[0-9A-Za-z-]{1,63}){1,8}",
-        lambda value: F.size(_mailbox_symbols(value)) > 0,
-        lambda value: F.transform(_mailbox_symbols(value), _mailbox_place),
+        lambda value: _mailbox(value).rlike("[0-9A-Za-z]"),
+        lambda value: _symbol_places(_mailbox(value)),
         _render_email,
     ),
     "iban": Format(
-        rf"{NUMBER_START}[A-Z]{{2}}\d\d(?: ?[0-9A-Z]{{4}}){{2,7}}(?: ?\d{{1,3}})?{NUMBER_END}",
-        lambda value: (_iban_remainder(value) == 1) & F.substring(value, 3, 2).between("02", "98"),
-        lambda value: _decimal_places(_numbers(F.substr(value, F.lit(5)))),
-        _render_iban,
+        _valid_iban, lambda value: _symbol_places(_account(value)), _render_iban, open_ended=True
     ),
     "card": Format(
-        rf"{NUMBER_START}\d{{4}}(?:\d{{9,15}}|(?:[ -]\d{{4}}){{3}}|[ -]\d{{6}}[ -]\d{{5}})"
-        + NUMBER_END,
-        lambda value: _luhn_remainder(_numbers(value)) == 0,
+        _valid_card,
         lambda value: _decimal_places(_numbers(value, "(?<=.)[0-9](?=.)")),
         _render_card,
+        open_ended=True,
     ),
-    "ssn": Format(
-        rf"{NUMBER_START}\d{{3}}-\d\d-\d{{4}}{NUMBER_END}", _valid_ssn, _ssn_places, _render_ssn
-    ),
+    "ssn": Format(_valid_ssn, _ssn_places, _render_ssn),
     "ipv4": Format(
-        rf"{NUMBER_START}\d{{1,3}}(?:\.\d{{1,3}}){{3}}{NUMBER_END}",
         _valid_address,
         lambda value: F.transform(_numbers(value, "[0-9]+"), _octet_place),
         _render_address,
     ),
     "date": Format(
-        rf"{NUMBER_START}(?:\d{{4}}-\d\d-\d\d|\d\d/\d\d/\d{{4}}|\d\d\.\d\d\.\d{{4}})"
-        rf"(?:(?=T\d)|{NUMBER_END})",
-        lambda value: _day_number(value).between(0, DATE_RADICES[0] * DATE_RADICES[1] - 1),
-        _date_places,
+        lambda value: _with_date(value, _is_real_date),
+        lambda value: _with_date(value, _date_places),
         _render_date,
     ),
     "phone": Format(
-        rf"{NUMBER_START}(?:(?:\+\d[ .-]?)?(?:\(\d{{3}}\) ?|\d{{3}}[.-])\d{{3}}[ .-]\d{{4}}"
-        rf"|\+\d(?:[ -]?\d){{9,14}}){NUMBER_END}",
         lambda value: ~value.startswith("+0"),
         lambda value: _decimal_places(F.slice(_numbers(value), -PHONE_DIGITS, PHONE_DIGITS)),
         _render_phone,
@@ -220,23 +285,67 @@ FORMATS = {
 }
 
 
+def _alone(pattern: str) -> str:
+    return f"{NUMBER_START}(?:{pattern}){NUMBER_END}"
+
+
+_EMAIL = r"(?<![\p{L}0-9._+-])[\p{L}0-9._+-]++@[0-9A-Za-z-]{1,63}(?:\.[0-9A-Za-z-]{1,63}){1,8}"
+_IBAN = _alone(r"[A-Z]{2}\d\d(?: ?[0-9A-Z]){11,30}")
+# Up to 15 digits after a plus sign are a phone number.
+_CARD = _alone(
+    r"(?!(?<=\+)[1-9]\d{12,14}(?!\d))"
+    r"\d{4}(?:\d{9,15}|(?:[ -]\d{4}){3}(?:[ -]\d{3})?|[ -]\d{6}[ -]\d{4,5})"
+)
+_DATES = [rf"\d{{4}}{mark}\d\d?{mark}\d\d?" for mark in "-/"]
+_DATES += [rf"\d\d?[{mark}]\d\d?[{mark}]\d{{4}}" for mark in "-/."]
+
+# Each kind's patterns, by precedence. Two kinds come twice: an IBAN of a registered country, and a
+# card that begins like those of the large issuers, beat numbers around them that pass by chance.
+LAYOUTS = (
+    ("email", _EMAIL),
+    ("iban", rf"(?=[A-Z]{{2}}\d)(?={'|'.join(' '.join(IBAN_COUNTRIES.values()).split())}){_IBAN}"),
+    ("card", rf"(?=[3-6])(?<!\d[-/]){_CARD}"),
+    ("ssn", _alone(r"\d{3}-\d\d-\d{4}")),
+    ("ipv4", _alone(r"\d{1,3}(?:\.\d{1,3}){3}")),
+    ("date", rf"{NUMBER_START}(?:{'|'.join(_DATES)})(?:(?=T\d)|{NUMBER_END})"),
+    ("iban", _IBAN),
+    ("card", _CARD),
+    ("phone", _alone(r"(?:\+\d[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}")),
+    ("phone", _alone(r"\+\d(?:[ -]?\d){9,14}")),
+)
+
+
 def pseudonymize(docs: DataFrame, secret: str, kinds: Sequence[str] = tuple(FORMATS)) -> DataFrame:
     """Replace each valid value of these ``kinds`` by another valid one of the same layout.
 
-    Cards keep their first digit, IBANs their letters, phone numbers all but their last nine digits,
-    and e-mail addresses their domain and any letters beyond ASCII. Dates stay within 1900 to 2099.
-    Candidates that fail their test, such as a wrong check digit or 30 February, are left alone.
+    Cards keep their first digit, IBANs their country, phone numbers all but their last nine digits,
+    and e-mail addresses their domain and any letters beyond ASCII. Dates stay within 1900 to 2099,
+    and keep whether their month and day are below 10 or above 12. Candidates that fail their test,
+    such as a wrong check digit or 30 February, are left alone and hide no other. Of two valid
+    values that overlap, the one earlier in ``LAYOUTS``, or else in the text, is replaced.
 
-    Returns one row per input row: ``doc_id``, the new ``text``, and ``findings``, the ``kind`` and
-    ``pseudonym`` of each replacement in order. A null text stays null and has no findings. A key
-    derived from ``secret`` is part of the query plan, so guard event logs like the secret itself.
+    Returns one row per input row: ``doc_id``, the new ``text``, and ``findings``, the ``kind``,
+    ``pseudonym`` and ``start`` (in characters, from 0) of each replacement in order. A null text
+    stays null and has no findings. A key derived from ``secret`` is part of the query plan, so
+    guard event logs like the secret itself.
     """
-    return _rewrite(docs, secret, kinds, direction=1)
+    return _rewrite(_with_found_parts(docs, kinds), secret, kinds, direction=1)
 
 
-def restore(docs: DataFrame, secret: str, kinds: Sequence[str] = tuple(FORMATS)) -> DataFrame:
-    """Undo ``pseudonymize`` with the same secret and kinds, giving ``doc_id`` and ``text``."""
-    return _rewrite(docs, secret, kinds, direction=-1).drop("findings")
+def restore(
+    docs: DataFrame, secret: str, kinds: Sequence[str] = tuple(FORMATS), findings: str | None = None
+) -> DataFrame:
+    """Undo ``pseudonymize`` with the same secret and kinds, giving ``doc_id`` and ``text``.
+
+    Given the name of its column of ``findings``, this is always exact. Without, the pseudonyms are
+    searched for again, which goes wrong where one happens to form another valid value with the
+    digits right beside it.
+    """
+    if findings is None:
+        parted = _with_found_parts(docs, kinds)
+    else:
+        parted = docs.select("doc_id", "text", _listed_parts(F.col(findings)).alias("parts"))
+    return _rewrite(parted, secret, kinds, direction=-1).drop("findings")
 
 
 def feistel(places: Column, key: Column, direction: int = 1) -> Column:
@@ -259,26 +368,64 @@ def feistel(places: Column, key: Column, direction: int = 1) -> Column:
     return F.aggregate(F.lit(list(range(FEISTEL_STEPS))[::direction]), places["digit"], step)
 
 
-def _rewrite(docs: DataFrame, secret: str, kinds: Sequence[str], direction: int) -> DataFrame:
+def _text() -> Column:
+    return F.col("text").cast("string")
+
+
+def _with_found_parts(docs: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """Each text's ``parts``: its valid values and what lies between. Null if it can hold none."""
+    whole = F.when(_text().rlike("[0-9@]"), F.array(part(None, _text())))
+    parted = docs.select("doc_id", "text", whole.alias("parts"))
+    for kind, pattern in LAYOUTS:
+        if kind in kinds:
+            form = FORMATS[kind]
+            parts = cut_out(F.col("parts"), kind, pattern, form.valid, form.open_ended)
+            parted = parted.withColumn("parts", parts)
+    return parted
+
+
+def _listed_parts(findings: Column) -> Column:
+    """The text cut at its findings."""
+    ends = F.transform(findings, lambda each: each["start"] + F.length(each["pseudonym"]))
+    gaps = F.array_prepend(ends, 0), F.array_append(findings["start"], F.length(_text()))
+
+    def between(text: Column) -> Column:
+        return F.zip_with(*gaps, lambda a, b: F.array_join(F.slice(text, a + 1, b - a), ""))
+
+    def pair(gap: Column, finding: Column) -> Column:
+        return F.array(part(None, gap), part(finding["kind"], finding["pseudonym"]))
+
+    return F.flatten(F.zip_with(let(characters(_text()), between), findings, pair))
+
+
+def _pseudonym(value: Column, form: Format, key: Column, direction: int) -> Column:
+    def walk(current: Column, step: Column) -> Column:
+        digits = let(form.places(current), lambda places: feistel(places, key, direction))
+        permuted = let(digits, lambda bound: form.render(current, bound))
+        return F.when((step > 0) & form.valid(current), current).otherwise(permuted)
+
+    return F.aggregate(indices(F.lit(WALK_STEPS)), value, walk)
+
+
+def _rewrite(parted: DataFrame, secret: str, kinds: Sequence[str], direction: int) -> DataFrame:
     if not secret or not kinds or set(kinds) - set(FORMATS):
         raise ValueError(f"give a secret, and kinds from {', '.join(FORMATS)}")
-    formats = {kind: form for kind, form in FORMATS.items() if kind in kinds}
-    pattern = "|".join(form.pattern for form in formats.values())
-
-    def finding(value: Column, kind: str, form: Format) -> Column:
-        key = F.lit(hashlib.sha256(f"{kind}:{secret}".encode()).hexdigest())
-        digits = let(form.places(value), lambda places: feistel(places, key, direction))
-        pseudonym = let(digits, lambda bound: form.render(value, bound))
-        found = F.struct(F.lit(kind).alias("kind"), pseudonym.alias("pseudonym"))
-        return F.when(value.rlike(f"^(?:{form.pattern})$"), F.when(form.valid(value), found))
-
-    def replace(value: Column) -> Column:
-        unchanged = F.struct(F.lit(None).cast("string").alias("kind"), value.alias("pseudonym"))
-        return F.coalesce(*[finding(value, *item) for item in formats.items()], unchanged)
-
-    text, found = F.col("text").cast("string"), F.col("found")
-    candidates = F.regexp_extract_all(text, F.lit(pattern), 0)
-    scanned = docs.select("doc_id", "text", F.transform(candidates, replace).alias("found"))
-    rewritten = F.when(F.size(found) > 0, _fill(text, found["pseudonym"], pattern)).otherwise(text)
-    findings = F.coalesce(F.filter(found, lambda item: item["kind"].isNotNull()), F.array())
-    return scanned.select("doc_id", rewritten.alias("text"), findings.alias("findings"))
+
+    def replace(old: Column) -> Column:
+        def as_kind(kind: str) -> Column:
+            key = F.lit(hashlib.sha256(f"{kind}:{secret}".encode()).hexdigest())
+            new = _pseudonym(old["text"], FORMATS[kind], key, direction)
+            return F.when(old["kind"] == kind, new)
+
+        return part(old["kind"], F.coalesce(*map(as_kind, kinds), old["text"]))
+
+    def finding(new: Column, end: Column) -> Column:
+        start = (end - F.length(new["text"])).alias("start")
+        return F.struct(new["kind"].alias("kind"), new["text"].alias("pseudonym"), start)
+
+    replaced = parted.withColumn("parts", F.transform("parts", replace))
+    ends = running_totals(F.transform("parts.text", lambda text: F.length(text)))
+    findings = F.filter(F.zip_with("parts", ends, finding), lambda each: each["kind"].isNotNull())
+    text = F.when(F.isnotnull("text"), F.coalesce(F.array_join("parts.text", ""), _text()))
+    results = {"text": text, "findings": F.coalesce(findings, F.array())}
+    return replaced.withColumns(results).drop("parts")
