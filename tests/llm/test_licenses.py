@@ -1,11 +1,12 @@
 """License scans find quoted and slightly changed notices wherever they stand, and nothing else."""
 
 import random
+import re
 
 import pytest
 
 from tests.llm.corpora import bag, corpus, frame, odd_documents, prose
-from tickloom.llm.license_notices import NOTICES, TAGS
+from tickloom.llm.license_notices import FULL_TEXTS, NOTICES, TAGS, full_text
 from tickloom.llm.licenses import Banding, scan_licenses
 
 TEMPLATES = "license string, text string"
@@ -22,6 +23,46 @@ def test_every_standard_notice_is_found_and_told_from_its_relatives(spark):
     assert bag(found) == bag((doc_id, expected.get(doc_id, [])) for doc_id, _ in rows)
 
 
+def licenses_of(spark, texts):
+    rows = scan_licenses(corpus(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    return [row.licenses for row in rows]
+
+
+def test_full_texts_get_their_own_license_and_no_rival_version(spark):
+    def as_comment(text):
+        """Deliberately corrupted: every 60th word after the title is changed."""
+        words = ["changed" if n % 60 == 59 else word for n, word in enumerate(text.split())]
+        return "\n".join(f"// {' '.join(words[n : n + 9])}" for n in range(0, len(words), 9))
+
+    texts = [*map(full_text, FULL_TEXTS)]
+    texts += [f"{prose(n, 7 * n)} {as_comment(t)} {prose(-n, 9)}" for n, t in enumerate(texts)]
+    assert licenses_of(spark, texts) == [[name] for name in FULL_TEXTS] * 2
+
+
+def test_neighbours_all_count_and_unknown_versions_get_no_license(spark):
+    gnu = "under the terms of the GNU %s Public License as published by the Free Software "
+    gnu += "Foundation; either version %s of the License, or any later version. "
+    regents = re.sub(r"(?i)copyright\sholders?", "Regents", full_text("BSD-3-Clause"))
+    cases = {
+        full_text("LGPL-3.0") + full_text("GPL-3.0"): ["GPL-3.0", "LGPL-3.0"],
+        full_text("MPL-2.0") + "The rest is under the MIT License.": ["MIT", "MPL-2.0"],
+        regents * 3: ["BSD-3-Clause"],
+        regents + full_text("BSD-2-Clause"): ["BSD-2-Clause", "BSD-3-Clause"],
+        gnu % ("Lesser General", "3") + gnu % ("General", "2.0"): ["GPL-2.0", "LGPL-3.0"],
+        gnu % ("General", "4"): [],
+        gnu % ("General", "2.1"): [],
+        re.sub(r"(?i)version\s3", "version 4", full_text("GPL-3.0")): [],
+        "Licensed under the Apache License, Version 1.1": [],
+        "Creative Commons Attribution-ShareAlike 3.0 International License": [],
+    }
+    assert licenses_of(spark, cases) == list(cases.values())
+
+
+def test_required_words_are_in_their_texts():
+    for name, required in FULL_TEXTS.items():
+        assert re.search(r"\W+".join(required.split()), full_text(name), re.IGNORECASE)
+
+
 def test_containment_matches_brute_force(spark, either_join):
     def shingles(words):
         return set(zip(words, words[1:], words[2:], strict=False))

@@ -6,25 +6,32 @@ retrieve chunks through MinHash bands. A retrieved chunk tells where its templat
 share of the template's shingles that are really there is then counted exactly.
 
 Shingles that are in no template can neither collide nor count, and are left out before hashing.
-That only raises a window's similarity to a chunk, and ordinary prose is never shuffled.
+That only raises a window's similarity to a chunk. A window with too few left to hold any chunk, as
+nearly all of ordinary prose are, is not hashed at all.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.vectors import constant_array
 from tickloom.llm.documents import keyed_texts, whole_text
 from tickloom.llm.expressions import indices, let
 from tickloom.llm.joins import Side
-from tickloom.llm.license_notices import NOTICES, TAGS
-from tickloom.runtime import checkpoint
+from tickloom.llm.license_notices import template_rows
+from tickloom.runtime import checkpoint, parallelism
 
-WORD = r"[\p{L}\p{N}]+"
+# A version is one word, so that 2.1 does not pass for 2, while 2.0 does.
+WORD = r"(\p{L}+|\p{N}+(?:\.0*[1-9]\d*)?)(?:(?<=\d)\.0+)?"
+# Where a template lies is first narrowed down to one stride, or to this share of a long template.
+PLACES_PER_LENGTH = 8
+# Matches meet their rivals in cells of so many words.
+RIVAL_CELL_WORDS = 64
 
 
 @dataclass(frozen=True)
@@ -43,9 +50,13 @@ class Banding:
         if not (0 < self.min_containment <= 1 and 0 < self.recall < 1 and self.stride > 0):
             raise ValueError("min_containment and recall must be shares, and stride positive")
 
+    def least_shared(self, chunk: int) -> int:
+        """How many shingles of a chunk such a window holds."""
+        return math.ceil(self.min_containment * chunk - 1e-9)
+
     def least_similarity(self, chunk: int) -> float:
         """The Jaccard similarity of a chunk of so many shingles to the worst such window."""
-        shared = math.ceil(self.min_containment * chunk - 1e-9)
+        shared = self.least_shared(chunk)
         return shared / (2 * self.stride + chunk - shared)
 
     @property
@@ -64,10 +75,9 @@ class Banding:
 
 
 def standard_templates(spark: SparkSession) -> DataFrame:
-    """Notices of common licenses, as ``license`` and ``text``."""
-    rows = [{"license": name, "text": text} for name, text in NOTICES + TAGS]
-    notices = constant_array(rows, "struct<license: string, text: string>")
-    return spark.range(1, numPartitions=1).select(F.inline(notices))
+    """Notices, tags and full texts of common licenses: ``license``, ``text`` and ``required``."""
+    row = "struct<license: string, text: string, required: array<string>>"
+    return spark.range(1, numPartitions=1).select(F.inline(constant_array(template_rows(), row)))
 
 
 def scan_licenses(
@@ -76,34 +86,34 @@ def scan_licenses(
     banding: Banding = Banding(),
     shingle_words: int = 3,
 ) -> DataFrame:
-    """Find the license notices in every document.
+    """Find the license notices and texts in every document.
 
     A template matches where a stretch about as long as itself holds ``banding.min_containment`` of
-    its distinct shingles. Case and punctuation are ignored. Where matches overlap, as those of two
-    versions of one license do, only the most complete stays; equally complete ones all stay, unless
-    one is longer. Templates without a license, or with fewer words than a shingle, match nothing.
+    its distinct shingles. If it has an array of ``required`` phrases, such as its version, their
+    shingles must all be there, near their places. Case and punctuation are ignored. A match whose
+    middle lies within a stronger one, which has more shingles found less shingles missed, is
+    absorbed by it; equally strong ones both stay. Templates without a license, or with fewer words
+    than a shingle, match nothing.
 
     Returns one row per input row: ``doc_id``, the sorted ``licenses``, and ``matches``: each
     template's best ``start`` and ``end`` in words, ``license``, ``containment`` and ``shingles``.
     Both are empty where nothing is found, as in a null text.
     """
     templates = standard_templates(docs.sparkSession) if templates is None else templates
-    named = templates.where(F.isnotnull("license")).select("license", whole_text().alias("text"))
-    template = F.struct("license", F.xxhash64("text").alias("wording")).alias("template")
-    patterns = _shingles(named.distinct().select(template, "text"), shingle_words, banding.stride)
-    patterns = checkpoint(patterns)
+    patterns = checkpoint(_patterns(templates, shingle_words, banding.stride))
+    chunks = checkpoint(_chunks(patterns, banding))
 
-    corpus = keyed_texts(docs)
-    vocabulary = Side.of(patterns.select("shingle").distinct())
+    corpus, held = keyed_texts(docs), chunks.select(F.explode("members").alias("shingle"), "need")
+    vocabulary = Side.of(held.groupBy("shingle").agg(F.min("need").alias("need")))
     shingles = _shingles(corpus, shingle_words, banding.stride).drop("length")
-    shingles = checkpoint(vocabulary.join(shingles, ["shingle"], "left_semi"))
+    shingles = checkpoint(vocabulary.join(shingles, ["shingle"]))
 
-    matches = _verify(_retrieve(shingles, patterns, banding), shingles, patterns, shingle_words)
-    matches = matches.where(F.col("match.containment") >= banding.min_containment)
+    candidates = checkpoint(_retrieve(shingles, chunks, banding))
+    matches = _verify(candidates, shingles, patterns, shingle_words)
+    matches = checkpoint(matches.where(F.col("match.containment") >= banding.min_containment))
     merit = F.struct("match.containment", -F.col("match.start"), -F.col("match.end"))
-    best = matches.groupBy("doc", "template").agg(F.max_by("match", merit).alias("match"))
-    found = best.groupBy("doc").agg(F.sort_array(F.collect_set("match")).alias("matches"))
-    found = Side.of(found.withColumn("matches", let(F.col("matches"), _unbeaten)))
+    best = _unbeaten(matches).groupBy("doc", "template").agg(F.max_by("match", merit).alias("best"))
+    found = Side.of(best.groupBy("doc").agg(F.sort_array(F.collect_set("best")).alias("matches")))
 
     matches = F.coalesce("matches", F.array())
     licenses = F.sort_array(F.array_distinct(matches["license"]))
@@ -113,7 +123,7 @@ def scan_licenses(
 
 def _shingles(texts: DataFrame, width: int, stride: int) -> DataFrame:
     """Every ``shingle`` with its ``position``, the ``block`` of that, and the text's ``length``."""
-    words = texts.withColumn("words", F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0))
+    words = texts.withColumn("words", F.regexp_extract_all(F.lower("text"), F.lit(WORD), 1))
     words = words.withColumn("length", F.size("words") - width + 1).drop("text")
     placed = words.withColumn("position", F.explode(indices(F.col("length"))))
     shingle = F.concat_ws(" ", *[F.col("words")[F.col("position") + i] for i in range(width)])
@@ -121,6 +131,38 @@ def _shingles(texts: DataFrame, width: int, stride: int) -> DataFrame:
     return placed.withColumns({"shingle": shingle, "block": block}).drop("words")
 
 
+def _patterns(templates: DataFrame, width: int, stride: int) -> DataFrame:
+    """The shingles of every ``template``, which are ``required`` or not, and its ``grain``.
+
+    A template is looked for at steps of one grain, in words.
+    """
+    required = F.col("required") if "required" in templates.columns else F.lit(None)
+    named = templates.where(F.isnotnull("license")).select(
+        "license", whole_text().alias("text"), required.cast("array<string>").alias("required")
+    )
+    named = named.distinct().withColumn("template", F.xxhash64(*named.columns))
+    phrases = named.select("template", F.explode("required").alias("text"))
+    marked = _shingles(phrases, width, stride).select("template", "shingle").distinct()
+    marked = marked.withColumn("required", F.lit(True))
+    grain = stride * F.ceil(F.col("length") / (stride * PLACES_PER_LENGTH))
+    patterns = _shingles(named.drop("required"), width, stride).withColumn("grain", grain)
+    return patterns.join(marked, ["template", "shingle"], "left")
+
+
+def _chunks(patterns: DataFrame, banding: Banding) -> DataFrame:
+    """Each chunk's ``members``, how many of them a window would ``need``, and its band ``rows``."""
+
+    def by_size(value: Callable[[int], int]) -> Column:
+        values = F.lit([value(size) for size in range(1, banding.stride + 1)])
+        return F.element_at(values, F.size("members"))
+
+    spread = patterns.repartition(parallelism(patterns.sparkSession), "template", "block")
+    chunks = spread.groupBy("template", "length", "grain", "block")
+    chunks = chunks.agg(F.collect_set("shingle").alias("members"))
+    need, rows = map(by_size, (banding.least_shared, banding.rows))
+    return chunks.withColumns({"need": need, "rows": rows})
+
+
 def _band_keys(shingles: Column, band_rows: Column, hashes: int) -> Column:
     """The keys of a set's bands, for each number of rows per band in the array ``band_rows``."""
 
@@ -135,49 +177,80 @@ def _band_keys(shingles: Column, band_rows: Column, hashes: int) -> Column:
     return F.flatten(let(signature, lambda s: F.transform(band_rows, lambda rows: bands(s, rows))))
 
 
-def _retrieve(shingles: DataFrame, patterns: DataFrame, banding: Banding) -> DataFrame:
-    """Candidates: ``doc``, ``template``, and the ``first`` and ``last`` block it could lie in."""
-    rows_by_size = [banding.rows(size) for size in range(1, banding.stride + 1)]
-    members = F.collect_set("shingle").alias("members")
-
-    chunks = patterns.groupBy("template", "length", F.col("block").alias("chunk")).agg(members)
-    own_rows = F.array(F.element_at(F.lit(rows_by_size), F.size("members")))
-    keys = _band_keys(F.col("members"), own_rows, banding.hashes)
-    index = Side.of(chunks.withColumn("band", F.explode(keys)).drop("members"))
+def _retrieve(shingles: DataFrame, chunks: DataFrame, banding: Banding) -> DataFrame:
+    """Candidates: ``doc``, ``template``, and the ``first`` and ``last`` grain it could lie in."""
+    keys = _band_keys(F.col("members"), F.array("rows"), banding.hashes)
+    index = Side.of(chunks.select("template", "block", F.explode(keys).alias("band")))
 
     windows = shingles.withColumn("window", F.explode(F.array(F.col("block") - 1, "block")))
-    windows = windows.groupBy("doc", "window").agg(members)
-    keys = _band_keys(F.col("members"), F.lit(sorted(set(rows_by_size))), banding.hashes)
+    windows = windows.groupBy("doc", "window").agg(
+        F.collect_set("shingle").alias("members"), F.min("need").alias("need")
+    )
+    windows = windows.where("size(members) >= need")
+    windows = windows.repartition(parallelism(shingles.sparkSession), F.xxhash64("doc", "window"))
+    band_rows = sorted(set(map(banding.rows, range(1, banding.stride + 1))))
+    keys = _band_keys(F.col("members"), F.lit(band_rows), banding.hashes)
     banded = windows.select("doc", "window", F.explode(keys).alias("band"))
-    collisions = index.join(banded, ["band"])
-    origin = F.col("window") - F.col("chunk")
-    last = origin + F.ceil(F.col("length") / banding.stride) + 1
-    return collisions.select("doc", "template", (origin - 1).alias("first"), last.alias("last"))
+    origin = ((F.col("window") - F.col("block")) * banding.stride).alias("origin")
+    origins = index.join(banded, ["band"]).select("doc", "template", origin).distinct()
+
+    sizes = Side.of(chunks.select("template", "length", "grain").distinct())
+    first = F.expr(f"floor((origin - {banding.stride}) / grain) AS first")
+    placed = sizes.join(origins, ["template"]).select("doc", "template", "length", "grain", first)
+    last = F.expr("first + ceil(length / grain) + 2 AS last")
+    return placed.select("doc", "template", "first", last).distinct()
 
 
 def _verify(
     candidates: DataFrame, shingles: DataFrame, patterns: DataFrame, width: int
 ) -> DataFrame:
-    """Each candidate's ``match``, from the template's shingles that its stretch really holds."""
-    distinct = patterns.select("template", "shingle").distinct()
-    wanted = Side.of(distinct.join(distinct.groupBy("template").count(), "template"))
-    stretches = candidates.distinct().withColumn("block", F.explode(F.sequence("first", "last")))
-    present = wanted.join(stretches.join(shingles, ["doc", "block"]), ["template", "shingle"])
+    """Each candidate's ``match``, from the template's shingles that its stretch really holds.
+
+    The template is taken to begin at the ``origin`` that most of those shingles agree on.
+    """
+    facts = ["template", "license", "length", "grain"]
+    wanted = patterns.groupBy(*facts, "shingle", "required").agg(F.min("position").alias("offset"))
+    whole = Window.partitionBy("template")
+    totals = {"shingles": F.count("*").over(whole), "musts": F.count("required").over(whole)}
+    wanted = Side.of(wanted.withColumns(totals))
+
+    suspects = Side.of(candidates.select("doc").distinct())
+    present = wanted.join(suspects.sparse_join(shingles, ["doc"], "left_semi"), ["shingle"])
+    present = present.withColumn("cell", F.expr("position DIV grain"))
+    stretches = candidates.withColumn("cell", F.explode(F.sequence("first", "last")))
+    origin = F.expr("position - offset AS origin")
+    counted = (
+        present.join(stretches, ["doc", "template", "cell"])
+        .groupBy("doc", *facts, *totals, "first")
+        .agg(
+            F.size(F.collect_set("offset")).alias("found"),
+            F.mode(origin, deterministic=True).alias("origin"),
+            F.min("position").alias("earliest"),
+            F.max("position").alias("latest"),
+            F.collect_set(F.when(F.col("required"), F.struct("offset", origin))).alias("marks"),
+        )
+    )
+    in_place = F.filter("marks", lambda m: F.abs(m["origin"] - F.col("origin")) <= F.col("grain"))
     match = F.struct(
-        F.min("position").alias("start"),
-        (F.max("position") + width).alias("end"),
-        "template.license",
-        (F.size(F.collect_set("shingle")) / F.col("count")).alias("containment"),
-        F.col("count").alias("shingles"),
+        F.expr("greatest(earliest, origin) AS start"),
+        F.expr(f"least(latest, origin + length - 1) + {width} AS end"),
+        "license",
+        F.expr("found / shingles AS containment"),
+        "shingles",
     )
-    return present.groupBy("doc", "template", "count", "first").agg(match.alias("match"))
-
-
-def _unbeaten(matches: Column) -> Column:
-    def beats(rival: Column, match: Column) -> Column:
-        overlap = (rival["start"] < match["end"]) & (match["start"] < rival["end"])
-        longer = rival["shingles"] > match["shingles"]
-        lead = rival["containment"] - match["containment"]
-        return overlap & ((lead > 0) | (lead == 0) & longer)
-
-    return F.filter(matches, lambda match: ~F.exists(matches, lambda rival: beats(rival, match)))
+    complete = counted.where(F.size(F.array_distinct(in_place["offset"])) == F.col("musts"))
+    strength = F.expr("found - (shingles - found) AS strength")
+    return complete.select("doc", "template", match.alias("match"), strength).distinct()
+
+
+def _unbeaten(matches: DataFrame) -> DataFrame:
+    """The matches whose middle word lies in no stronger match."""
+    cells = F.expr(f"sequence(start DIV {RIVAL_CELL_WORDS}, end DIV {RIVAL_CELL_WORDS})")
+    rivals = matches.select("doc", "match.start", "match.end", "strength")
+    rivals = rivals.withColumn("cell", F.explode(cells)).alias("rival")
+    middles = matches.withColumn("middle", F.expr("(match.start + match.end) DIV 2")).alias("own")
+    absorbs = F.expr(
+        f"own.doc = rival.doc AND middle DIV {RIVAL_CELL_WORDS} = cell"
+        " AND start <= middle AND middle < end AND rival.strength > own.strength"
+    )
+    return middles.join(rivals, absorbs, "left_anti")
