@@ -1,11 +1,19 @@
 """The ready-made corpus jobs on the sample tables: against SQL, or by held-out accuracy."""
 
+import re
+import zlib
+
 import duckdb
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from tests.llm.corpora import bag
+from tests.llm.corpora import bag, corpus, frame
+from tests.llm.test_toxicity import MENTIONED, USED
 from tickloom.llm import jobs
+from tickloom.llm.pseudonyms import restore
 
 
 @pytest.mark.parametrize(
@@ -28,6 +36,62 @@ def test_job_equals_its_sql(spark, sample_data, job, sql):
     assert bag(result.collect()) == bag(expected.fetchall())
 
 
+@pytest.fixture(scope="module")
+def smallest(sample_data):
+    """The folder of the smallest tables, and its texts by id."""
+    folder = f"{sample_data}/sf0.001"
+    table = pq.read_table(f"{folder}/documents.parquet").sort_by("doc_id").to_pydict()
+    return folder, dict(zip(table["doc_id"], table["text"], strict=True))
+
+
+def test_token_files_and_packing_hold_every_id(spark, smallest, word_tokenizer):
+    def checksum(ids):
+        return zlib.crc32(np.array(ids, "<u4"))
+
+    (folder, texts), tokenizer = smallest, Tokenizer.from_file(word_tokenizer)
+    documents, pieces, start = [], [], 0
+    for doc_id, text in texts.items():
+        ids = [*tokenizer.encode(text, add_special_tokens=False).ids, jobs.END_ID]
+        documents.append((doc_id, start, len(ids), checksum(ids)))
+        pieces += [(doc_id, at, checksum(ids[at : at + 4096])) for at in range(0, len(ids), 4096)]
+        start += len(ids)
+    assert bag(jobs.token_files(spark, folder).collect()) == bag(documents)
+    packed = jobs.sequence_packing(spark, folder).select("doc_id", "start", "ids_crc32")
+    assert bag(packed.collect()) == bag(pieces)
+
+
+def test_pseudonymized_texts_can_be_restored(spark, smallest):
+    folder, texts = smallest
+    hidden = jobs.pseudonymized_texts(spark, folder).checkpoint()
+    changed = {row.doc_id for row in hidden.collect() if row.text != texts[row.doc_id]}
+    assert changed >= {doc_id for doc_id, text in texts.items() if "@" in text} != set()
+    assert dict(restore(hidden, jobs.DEMONSTRATION_SECRET).collect()) == texts
+
+
+def test_line_dedup_leaves_no_line_twice(spark, smallest):
+    folder, texts = smallest
+    rows = jobs.line_dedup(spark, folder).collect()
+    before = {line for text in texts.values() for line in text.split("\n") if line.strip()}
+    after = [line for row in rows for line in row.text.split("\n") if line.strip()]
+    assert len(after) == len(set(after)) == len(before) - sum(len(row.near_lines) for row in rows)
+
+
+def test_license_scan_flags_the_documents_that_name_a_license(spark, smallest):
+    folder, texts = smallest
+    flagged = {row.doc_id for row in jobs.license_scan(spark, folder).collect() if row.licenses}
+    naming = {n for n, text in texts.items() if re.search("(?i)license|rights reserved", text)}
+    assert flagged == naming != set()
+
+
+def test_source_mix_meets_its_targets(spark, sample_data):
+    sources = jobs.source_mix(spark, f"{sample_data}/sf0.01").groupBy("source", "target").agg(
+        F.sum("size").alias("size"),
+        F.expr("abs(sum(taken) - target) <= max(size) / 2 AND every(taken <= 2 * size) AS met"),
+    )
+    share, met = sources.selectExpr("sum(target) / sum(size)", "every(met)").first()
+    assert met and share == pytest.approx(1.5)
+
+
 def test_toxicity_on_held_out_labels(spark, sample_data):
     folder = f"{sample_data}/sf0.1"
     scores = jobs.toxicity_scores(spark, folder).where("held_out")
@@ -36,6 +100,21 @@ def test_toxicity_on_held_out_labels(spark, sample_data):
     assert flagged[1] > 0.85 and flagged[0] < 0.02
 
 
+def test_fitted_model_still_tells_quotation_from_abuse(spark, sample_data):
+    folder, texts = f"{sample_data}/sf0.1", USED + MENTIONED
+    tables = (jobs.read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
+    scores = jobs.fit_toxicity(*tables).score(corpus(spark, list(enumerate(texts)))).collect()
+    assert {texts[row.doc_id] for row in scores if row.score >= jobs.TOXIC_SCORE} == set(USED)
+
+
+def test_toxic_wins_if_labels_disagree(spark):
+    def fit(*labels):
+        labelled = frame(spark, [(1, label) for label in labels], "doc_id long, toxic int")
+        return jobs.fit_toxicity(corpus(spark, [(1, "some words")]), labelled)
+
+    assert fit(0, 1, 0) == fit(1) != fit(0)
+
+
 def test_held_out_labels_do_not_reach_the_toxicity_model(spark, sample_data):
     docs = jobs.read_corpus_table(spark, f"{sample_data}/sf0.001")
     labels = jobs.read_corpus_table(spark, f"{sample_data}/sf0.001", "labels")

@@ -1,12 +1,13 @@
 """Language identification on invented languages that favour different letters."""
 
+import math
 import random
 
 import numpy as np
 import pytest
 
 from tests.llm.corpora import corpus, frame, odd_documents, prose
-from tickloom.llm.language import LanguageModel, codewords
+from tickloom.llm.language import BUCKETS, LanguageModel, codewords
 
 LABELLED = "text string, lang string"
 ALPHABET = "abcdefghijklmnoprstuéñжя"
@@ -46,6 +47,25 @@ def test_decoding_corrects_wrong_bits_and_splits_belief_between_two_codewords(la
     assert torn[0] == pytest.approx(torn[1]) and torn[0] > 0.4
 
 
+def test_decoding_equals_adding_up_each_codewords_losses():
+    code, chance = codewords(9), np.random.default_rng(0)
+    reliability, margins = chance.random(code.shape), chance.normal(0, 3, (50, code.shape[1]))
+    beliefs = LanguageModel((), code, np.zeros(0), np.zeros(0), reliability).decode(margins)
+    for found, own in zip(beliefs, margins, strict=True):
+        losses = [
+            sum(weight * math.log1p(math.exp(-bit * m)) for bit, weight, m in zip(word, trust, own))
+            for word, trust in zip(code, reliability, strict=True)
+        ]
+        odds = np.exp(np.negative(losses))
+        assert found == pytest.approx(odds / odds.sum())
+
+
+def test_tie_goes_to_the_first_language_by_name(spark):
+    unbiased = np.zeros((BUCKETS, 1)), np.zeros((1, 3)), np.ones((2, 1))
+    model = LanguageModel(("a", "b"), codewords(2), *unbiased)
+    assert model.predict(corpus(spark, [(1, "text")])).first() == (1, "a", 0.5, True)
+
+
 @pytest.mark.parametrize(("labelled", "expected"), [([], "und"), ([("abc", "only")], "only")])
 def test_fewer_than_two_languages_and_an_empty_table(spark, labelled, expected):
     model = LanguageModel.fit(frame(spark, labelled, LABELLED))

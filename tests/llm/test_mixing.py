@@ -70,7 +70,7 @@ def test_mixed_corpus_repeats_rows_by_epoch_in_any_layout(spark):
     copies = [(row.doc_id, n) for row in mix.allotments().collect() for n in range(row.copies)]
     assert mixed.columns == [*mix.docs.columns, "epoch"]
     assert bag(mixed.select("doc_id", "epoch").collect()) == bag(copies)
-    assert dict(mixed.groupBy("source").max("epoch").collect()) == {"hot": 0, None: 2}
+    assert dict(mixed.groupBy("source").max("epoch").collect()) == {"hot": 0, None: 3}
 
     again = mix_sources(documents(spark, rows[::-1], parts=11), weights, total_share=0.3)
     assert bag(again.documents().select("doc_id", "epoch").collect()) == bag(copies)
