@@ -10,5 +10,6 @@ def test_python_example(spark, market, tmp_path):
     names = {}
     exec(example.replace('"/data/ticks"', repr(market)).replace('"/data/', f'"{tmp_path}/'), names)
     assert names["table"].count() == 5 * 121
-    assert names["states"].count() == names["scores"].rows == 7 * 5 * 121
+    assert spark.read.parquet(f"{tmp_path}/states").count() == names["scores"].rows == 7 * 5 * 121
+    assert (names["wider"].count(), len(names["wider"].columns)) == (7 * 5 * 121, 3 + 151)
     assert names["generated"].count() == 1000

@@ -300,3 +300,8 @@ def test_generated_days_keep_each_symbols_price_and_spread(spark, sample_data):
     paths = days.sort_values(["symbol", "day_idx", "time_idx"]).book_first_bid_price.to_numpy()
     real_paths = real.sort_values(["symbol", "timed"]).book_first_bid_price.to_numpy()
     assert (paths == real_paths).mean() < 0.5
+
+    # The values come from a real day, so only their order shows what the model has learned.
+    levels = paths.reshape(-1, 391)
+    shuffled = np.random.default_rng(0).permuted(levels, axis=1)
+    assert np.nansum(np.abs(np.diff(levels))) < 0.8 * np.nansum(np.abs(np.diff(shuffled)))

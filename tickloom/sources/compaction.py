@@ -40,9 +40,9 @@ _LOGS = {
 def compact(store: FeatureStore) -> dict[str, int]:
     """Compact a store where it lies. Days keep the run that wrote them, and datasets their lists.
 
-    Dead folders that this process wrote through ``store`` are removed. Those of anyone else are
-    never touched: they are returned with their bytes, and can be deleted whole once no reader from
-    before the compaction is running. Compacting again changes nothing.
+    Dead folders that this process wrote through ``store`` are removed, so frames that were loaded
+    before must be loaded again. Those of anyone else are never touched: they are returned with
+    their bytes, and can be deleted whole. Compacting again changes nothing.
     """
     store, batch, spark = store.widened(), _batch_name(store), store.spark
 
