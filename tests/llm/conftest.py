@@ -1,14 +1,37 @@
 """Fixtures of the corpus tests."""
 
+import os
+import string
+from collections.abc import Iterator
+from itertools import product
+
 import pytest
+from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
 from tickloom.llm.jobs import TOKENIZER
 from tickloom.llm.tokenizing import tokenizer_file
 
 
-@pytest.fixture(scope="session")
-def word_tokenizer() -> str:
-    return tokenizer_file(TOKENIZER)
+def pair_tokenizer() -> Tokenizer:
+    """A tokenizer made up for the tests, of letters and their pairs, that marks word ends."""
+    letters = string.ascii_lowercase
+    singles = [letter + end for letter, end in product(letters, ("", "</w>"))]
+    pairs = list(product(letters, singles))
+    ids = {token: n for n, token in enumerate(["<unk>", "<end>", *singles, *map("".join, pairs)])}
+    tokenizer = Tokenizer(models.BPE(ids, pairs, unk_token="<unk>", end_of_word_suffix="</w>"))
+    tokenizer.normalizer = normalizers.Lowercase()
+    tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    return tokenizer
+
+
+@pytest.fixture(scope="session", autouse=True)
+def word_tokenizer(tmp_path_factory: pytest.TempPathFactory) -> Iterator[str]:
+    """The jobs' tokenizer file; a small stand-in where TOKENIZER_DIR names no folder."""
+    with pytest.MonkeyPatch.context() as patch:
+        if not os.environ.get("TOKENIZER_DIR"):
+            patch.setenv("TOKENIZER_DIR", str(tmp_path_factory.mktemp("tokenizers")))
+            pair_tokenizer().save(tokenizer_file(TOKENIZER))
+        yield tokenizer_file(TOKENIZER)
 
 
 @pytest.fixture(params=["broadcast", "salted"])

@@ -67,6 +67,7 @@ def test_rates_seed_and_sentinels_can_be_chosen_and_nothing_is_shuffled(spark):
 
 def test_empty_table_and_bad_arguments(spark):
     assert fill_in_middle(corpus(spark, [])).collect() == []
+    assert fill_in_middle(corpus(spark, [(1, None)])).collect() == [(1, "plain", "", 0, None, None)]
     with pytest.raises(ValueError, match="a unit from"):
         fill_in_middle(corpus(spark, []), "token")
     for marks in (("<a>", "<a>", "<b>"), ("ab", "bc", "d"), ("||", "m", "s"), ("", "m", "s")):

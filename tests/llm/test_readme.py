@@ -3,16 +3,17 @@
 import re
 from pathlib import Path
 
-from tests.llm.corpora import corpus, prose
+from tests.llm.corpora import frame, prose
 from tickloom import llm
 
 
 def test_python_example(spark, tmp_path):
     readme = Path(llm.__file__).with_name("README.md").read_text(encoding="utf-8")
     (example,) = re.findall(r"```python\n(.*?)```", readme, re.DOTALL)
-    rows = [(1, prose(1, 50)), (2, prose(1, 50)), (3, prose(3, 50))]
-    corpus(spark, rows).write.parquet(f"{tmp_path}/corpus/documents.parquet")
+    rows = [(1, prose(1, 50), "books"), (2, prose(1, 50), "web"), (3, prose(3, 50), "web")]
+    docs = frame(spark, rows, "doc_id long, text string, source string")
+    docs.selectExpr("*", "'en' AS lang").write.parquet(f"{tmp_path}/corpus/documents.parquet")
     # The secret is made up for the test.
     exec(example.replace('"/data/', f'"{tmp_path}/'), {"spark": spark, "secret": "made up"})
     (sequence,) = spark.read.parquet(f"{tmp_path}/sequences").collect()
-    assert sorted(sequence.doc_ids) == [1, 3]
+    assert sorted(sequence.doc_ids) == [1, 1, 3]

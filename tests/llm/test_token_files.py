@@ -19,6 +19,8 @@ FRAGMENTS = [*"aAsZéÉß.,'1! \n\t ́\x00Σİ漢🙂", "'ll", "<|endoftext|>",
 @pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k", True), ("byte_bpe_50k", False)])
 def test_encoder_equals_the_tokenizer(name, by_word):
     path = tokenizer_file(f"{name}.json")
+    if not Path(path).exists():
+        pytest.skip(f"TOKENIZER_DIR holds no {name}")
     plain, encoder = Tokenizer.from_file(path), Encoder(Path(path).read_text())
     assert encoder.by_word == by_word
 
