@@ -22,7 +22,7 @@ def chatter():
     """Made-up texts of few words, with set phrases and every kind of separator."""
     chance = random.Random(3)
     words = [*"abcdefgh", "A", "É", "é", "漢", "x\xa0y", "New York", "new york city", "la la la la"]
-    words += [f"rare{n} pair{n}" for n in range(30)]
+    words += [f"rare{n} long-word-{n}-with-equal-ends" for n in range(30)]
     gaps = [" "] * 30 + ["\t", "  ", ". ", *",;:!?\n\v\f\r"]
 
     def text():
@@ -85,7 +85,7 @@ def test_ranking_matches_brute_force(spark, request, min_count, max_words, huge)
     if huge:
         request.getfixturevalue("as_if_huge")
     rows = chatter()
-    phrases = frequent_phrases(documents(spark, rows), min_count, max_words)
+    phrases = frequent_phrases(documents(spark, rows), min_count, max_words, sample_share=0.02)
     expected = bag(rank_everything(rows, min_count, max_words, top=40))
     assert bag(strongest(collocations(phrases), 40).collect()) == expected
     assert len(expected) > 50 and phrases.failures[0] > 0

@@ -7,40 +7,48 @@ the border is a failure of the sample. It is proposed too, and a further pass co
 adds to the border, until a pass has no failure. The sample only decides which pass counts what.
 
 Proposals travel as Bloom filters of bounded size, and the border is never written down: a task
-counts a phrase if both its shortened forms pass. A false positive only has a few more phrases
-counted. Counts are keyed by the phrases themselves, and summed in each task before they move.
+counts a phrase if both its shortened forms pass. A false positive, like a proposal that was made in
+another language, only has a few more phrases counted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import text_chunks
 from tickloom.llm.documents import whole_text
 from tickloom.llm.joins import Side
-from tickloom.llm.phrases import PhraseFilter, Phrases, held_by, phrase_hashes
+from tickloom.llm.phrases import PhraseFilter, Phrases, count_phrases, held_by, phrase_hashes
 from tickloom.operators.salting import skewed_join
 from tickloom.runtime import checkpoint, parallelism
 from tickloom.sources.tables import union_all
 
 UNDETERMINED = "und"
-COUNTS = "lang string, phrase string, count long"
+# Phrases are summed in one bucket for every so many bytes of text, which bounds a task's memory.
+BUCKET_BYTES = 4 << 20
 # The sample's threshold is this share of what would be proportional, so that it misses less.
 LOWERING = 0.8
 SCORE_SCALE = 1_000_000
+# How many lanes of a ranking merge into one at each step.
+LANES_MERGED = 8
+
+# The phrases that were proposed together: for each number of words, a broadcast ``PhraseFilter``.
+Proposal = dict[int, Broadcast]
 
 
 @dataclass(frozen=True)
 class FrequentPhrases:
     """``counts`` holds each ``lang`` and ``phrase``, of one word or more, with its ``count``.
 
-    ``totals`` holds the number ``n`` of all words of each ``lang``, and ``failures`` how many
+    ``totals`` holds the number ``n`` of all words of each such ``lang``, and ``failures`` how many
     phrases of the border each full pass found frequent.
     """
 
@@ -65,26 +73,25 @@ def frequent_phrases(
     if min_count < 1 or max_words < 1 or not 0 <= sample_share <= 1:
         raise ValueError("min_count and max_words must be positive, and sample_share a share")
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNDETERMINED)).alias("lang")
-    corpus, proposals = docs.select(lang, whole_text().alias("text")), []
-
-    def propose(phrases: DataFrame) -> int:
-        phrases = checkpoint(phrases)
-        if (count := phrases.count()) or not proposals:
-            proposed = PhraseFilter.of(phrases, count, filter_bytes)
-            proposals.append(docs.sparkSession.sparkContext.broadcast(proposed))
-        return count
+    corpus = docs.select(lang, whole_text().alias("text"))
+    buckets = (corpus.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES + 1
 
     # A longest phrase is counted whether it is proposed or in the border, and leads to no other.
-    shorter, lowered = range(1, max_words), max(1, int(LOWERING * sample_share * min_count))
-    sampled = _count_all(corpus.sample(float(sample_share), seed=0), shorter)
-    propose(sampled.where(F.col("count") >= lowered))
+    def all_shorter(phrases: Phrases) -> Iterator[tuple[int, np.ndarray]]:
+        return ((length, phrases.firsts(length)) for length in range(1, max_words))
+
+    lowered = max(1, int(LOWERING * sample_share * min_count))
+    sampled = count_phrases(corpus.sample(float(sample_share), 0), all_shorter, lowered, buckets)
+    proposals = [_propose(sampled, filter_bytes)[0]]
 
     passes, failures, is_total = [], [], F.col("phrase") == ""
     while not failures or failures[-1]:
-        counted = _count_border(corpus, tuple(proposals), max_words)
-        passes.append(checkpoint(counted.where(is_total | (F.col("count") >= min_count))))
+        uncounted = partial(_uncounted, tuple(proposals))
+        passes.append(checkpoint(count_phrases(corpus, uncounted, min_count, buckets)))
         extensible = passes[-1].where(~is_total & (F.size(_words()) < max_words))
-        failures.append(propose(_not_proposed(extensible, tuple(proposals))))
+        proposal, failed = _propose(_not_proposed(extensible, tuple(proposals)), filter_bytes)
+        proposals.append(proposal)
+        failures.append(failed)
 
     found = union_all(passes)
     totals = found.where(is_total).select("lang", F.col("count").alias("n"))
@@ -134,15 +141,16 @@ def cut_score() -> Column:
 def strongest(scored: DataFrame, top: int) -> DataFrame:
     """Each language's first ``top`` collocations, with their ``rank`` by score, count and phrase.
 
-    A language's phrases are first ranked in many lanes, and only each lane's best then meet.
+    A language's phrases are first ranked in many lanes, whose best then meet in ever fewer.
     """
 
-    def leaders(rows: DataFrame, *group: str | Column) -> DataFrame:
-        ranking = Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), "phrase")
-        return rows.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= top)
+    def leaders(rows: DataFrame, lanes: int) -> DataFrame:
+        lane = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), lanes))
+        rank = F.row_number().over(lane.orderBy(F.desc("score"), F.desc("a"), "phrase"))
+        best = rows.withColumn("rank", rank).where(F.col("rank") <= top)
+        return best if lanes == 1 else leaders(best, -(-lanes // LANES_MERGED))
 
-    lane = F.pmod(F.xxhash64("phrase"), parallelism(scored.sparkSession))
-    ranked = leaders(leaders(scored, "lang", lane), "lang")
+    ranked = leaders(scored, parallelism(scored.sparkSession))
     return ranked.select("lang", F.col("rank").cast("long"), *scored.drop("lang").columns)
 
 
@@ -150,44 +158,46 @@ def _words() -> Column:
     return F.split("phrase", " ")
 
 
-def _summed(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
+def _propose(phrases: DataFrame, filter_bytes: int) -> tuple[Proposal, int]:
+    """The proposal of these phrases, and their number."""
+    phrases = checkpoint(phrases.select("phrase", F.size(_words()).alias("length")))
+    sizes, proposal = dict(phrases.groupBy("length").count().collect()), {}
+    for length, count in sizes.items():
+        held = PhraseFilter.of(phrases.where(f"length = {length}"), length, count, filter_bytes)
+        proposal[length] = phrases.sparkSession.sparkContext.broadcast(held)
+    return proposal, sum(sizes.values())
 
 
-def _count_all(corpus: DataFrame, lengths: Sequence[int]) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for phrases in map(Phrases, text_chunks(batches)):
-            for length in lengths:
-                yield from phrases.count(length).to_batches()
+def _filters(proposals: Sequence[Proposal], length: int) -> list[PhraseFilter]:
+    return [proposal[length].value for proposal in proposals if length in proposal]
 
-    return _summed(corpus.mapInArrow(count, COUNTS))
 
-
-def _count_border(corpus: DataFrame, proposals: Sequence[Broadcast], max_words: int) -> DataFrame:
-    """Count the proposals and their border, less what the proposals before the last had counted.
+def _uncounted(proposals: Sequence[Proposal], phrases: Phrases) -> Iterator[tuple[int, np.ndarray]]:
+    """Select the proposals and their border, less what the proposals before the last had counted.
 
     Every single word is proposed or in the border from the start.
     """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        *earlier, latest = (each.value for each in proposals)
-        for phrases in map(Phrases, text_chunks(batches)):
-            for length in () if earlier else (0, 1):
-                yield from phrases.count(length).to_batches()
-            for length in range(2, max_words + 1):
-                shortened = phrases.hashes(length - 1)
-                counted = held_by(earlier, shortened)
-                wanted = counted | latest.holds(shortened)
-                for both_forms in (counted, wanted):
-                    both_forms[:-1] &= both_forms[1:]
-                yield from phrases.count(length, wanted & ~counted).to_batches()
-
-    return _summed(corpus.mapInArrow(count, COUNTS))
-
-
-def _not_proposed(counts: DataFrame, proposals: Sequence[Broadcast]) -> DataFrame:
+    *earlier, latest = proposals
+    if not earlier:
+        yield from ((length, phrases.firsts(length)) for length in (0, 1))
+    for length, newest in latest.items():
+        is_new, places = np.zeros(len(phrases.words_left), bool), phrases.firsts(length)
+        is_new[places] = newest.value.holds(phrases.hashes(length, places))
+        firsts = phrases.firsts(length + 1)
+        firsts = firsts[is_new[firsts] | is_new[firsts + 1]]
+        known = _filters(earlier, length)
+        head, tail = (held_by(known, phrases.hashes(length, firsts + i)) for i in (0, 1))
+        both_proposed = (head | is_new[firsts]) & (tail | is_new[firsts + 1])
+        yield length + 1, firsts[both_proposed & ~(head & tail)]
+
+
+def _not_proposed(counts: DataFrame, proposals: Sequence[Proposal]) -> DataFrame:
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filters = [each.value for each in proposals]
-        return (batch.filter(~held_by(filters, phrase_hashes(batch))) for batch in batches)
-
-    return counts.mapInArrow(sift, COUNTS)
+        for batch in batches:
+            for length in batch["length"].unique().to_pylist():
+                own = batch.filter(pc.equal(batch["length"], length))
+                hashes = phrase_hashes(own["phrase"], length)
+                yield own.filter(~held_by(_filters(proposals, length), hashes))
+
+    measured = counts.select("phrase", F.size(_words()).alias("length"))
+    return measured.mapInArrow(sift, measured.schema)

@@ -1,9 +1,15 @@
-"""The phrases in a batch of texts, and Bloom filters that say which of them are worth counting."""
+"""Counting the phrases of texts, and Bloom filters that say which of them are worth counting.
+
+Most counted phrases turn out to be rare, so there are nearly as many partial counts as words. They
+travel in parcels, a row for all that one batch found in one range of hashes, and are summed by the
+phrases' own text, so the counts are exact.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -11,17 +17,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import hash_strings, mix, offsets_of, ranges, stretch_sums
+from tickloom.llm.arrays import hash_strings, lists_of, mix, text_chunks
 
 # The bytes that part words, and those that also end a piece, which no phrase crosses.
 BLANKS, BREAKS = b" \t", b".,;:!?\n\v\f\r"
-LETTER, BLANK, BREAK = range(3)
-BYTE_KINDS = np.array(
-    [BREAK if byte in BREAKS else BLANK if byte in BLANKS else LETTER for byte in range(256)],
-    np.uint8,
-)
-# With this many phrases to a 64-bit word, and bits to a phrase, about 1% of other phrases pass.
-PHRASES_PER_WORD, BITS_PER_PHRASE = 4, 3
+IS_BREAK = bytes(byte in BREAKS for byte in range(256))
+SPACED_LOWER_CASE = bytes.maketrans(BLANKS + BREAKS, b" " * len(BLANKS + BREAKS)).lower()
+# The work arrays of this much text stay in the processor's cache.
+COUNTING_BYTES = 2 << 20
+# With this many phrases to a 64-bit word, and bits to a phrase, about 2% of other phrases pass.
+PHRASES_PER_WORD, BITS_PER_PHRASE = 4, 2
 
 
 @dataclass(frozen=True)
@@ -31,16 +36,16 @@ class PhraseFilter:
     words: np.ndarray
 
     @classmethod
-    def of(cls, phrases: DataFrame, count: int, most_bytes: int) -> PhraseFilter:
-        """The filter of ``count`` rows of ``lang`` and ``phrase``, built on the cluster."""
+    def of(cls, phrases: DataFrame, length: int, count: int, most_bytes: int) -> PhraseFilter:
+        """The filter of ``count`` rows of ``phrase``, of one length, built on the cluster."""
         size = max(1, min(most_bytes // 8, count // PHRASES_PER_WORD))
 
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                word, bits = cls._places(phrase_hashes(batch), size)
+                word, bits = cls._places(phrase_hashes(batch["phrase"], length), size)
                 yield pa.record_batch({"word": word, "bits": bits.view(np.int64)})
 
-        placed = phrases.select("lang", "phrase").mapInArrow(place, "word long, bits long")
+        placed = phrases.select("phrase").mapInArrow(place, "word long, bits long")
         filled = placed.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
         words = np.zeros(size, np.int64)
         words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
@@ -53,8 +58,7 @@ class PhraseFilter:
     @staticmethod
     def _places(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         bits = [np.uint64(1) << (hashes >> 6 * i & 63) for i in range(BITS_PER_PHRASE)]
-        word = (hashes >> 6 * BITS_PER_PHRASE).view(np.int64) % size
-        return word, np.bitwise_or.reduce(bits)
+        return _range_of(hashes, size), reduce(np.bitwise_or, bits)
 
 
 def held_by(filters: Sequence[PhraseFilter], hashes: np.ndarray) -> np.ndarray:
@@ -65,63 +69,137 @@ def held_by(filters: Sequence[PhraseFilter], hashes: np.ndarray) -> np.ndarray:
     return held
 
 
-def _place_factors(places: np.ndarray) -> np.ndarray:
-    return mix(places.astype(np.uint64) + 1) | 1
+def _range_of(hashes: np.ndarray, count: int) -> np.ndarray:
+    """Which of so many equal ranges each hash lies in."""
+    return ((hashes >> 32) * count >> 32).view(np.int64)
+
 
+def _strings(data: np.ndarray | bytes, offsets: np.ndarray) -> pa.Array:
+    buffers = map(pa.py_buffer, (offsets.astype(np.int32), data))
+    return pa.StringArray.from_buffers(len(offsets) - 1, *buffers)
 
-def phrase_hashes(rows: pa.RecordBatch) -> np.ndarray:
-    """For rows of ``lang`` and ``phrase``, the hashes that ``Phrases`` gives their occurrences."""
-    split, langs = pc.split_pattern(rows["phrase"], " "), rows["lang"].dictionary_encode()
-    lengths = pc.list_value_length(split).to_numpy()
-    terms = hash_strings(split.flatten()) * _place_factors(ranges(0 * lengths, lengths))
-    salts = hash_strings(langs.dictionary)[langs.indices.to_numpy()]
-    return mix(stretch_sums(terms, offsets_of(lengths)) + salts)
+
+def _joined(strings: pa.Array, separator: bytes) -> bytes:
+    whole = lists_of(strings.cast(pa.binary()), np.array([0, len(strings)]))
+    return pc.binary_join(whole, separator)[0].as_py()
 
 
 class Phrases:
-    """The words of rows of ``lang`` and ``text``, in order. A phrase is named by its first word."""
+    """The words of some texts, in order. An occurrence of a phrase is named by its first word.
+
+    ``words_left`` holds, for each word, how many there are from it to the end of its piece.
+    """
 
-    def __init__(self, rows: pa.RecordBatch):
+    def __init__(self, texts: pa.Array):
         # With a break after each text, texts are just further pieces of one run of bytes.
-        lowered = pc.ascii_lower(rows["text"]).cast(pa.string())
-        ended = pc.binary_join_element_wise(lowered, "", ".")
-        text_offsets = offsets_of(pc.binary_length(ended).to_numpy())
-        data = np.frombuffer(ended.buffers()[2], np.uint8, text_offsets[-1])
-        kinds = BYTE_KINDS[data]
-        letters = kinds == LETTER
-        starts, ends = np.flatnonzero(np.diff(letters, prepend=False)).reshape(-1, 2).T
-        buffers = offsets_of(ends - starts).astype(np.int32), data[letters]
-        words = pa.StringArray.from_buffers(len(starts), *map(pa.py_buffer, buffers))
-
-        coded, langs = words.dictionary_encode(), rows["lang"].dictionary_encode()
-        self.vocabulary, self.codes = coded.dictionary, coded.indices.to_numpy()
-        words_per_text = np.diff(np.searchsorted(starts, text_offsets))
-        self.langs = langs.dictionary
-        self.lang_codes = np.repeat(langs.indices.to_numpy(), words_per_text)
-        self._word_hashes = hash_strings(self.vocabulary)[self.codes]
-
-        piece_ends = np.searchsorted(starts, np.flatnonzero(kinds == BREAK))
+        whole = _joined(texts, b".") + b"." * 8
+        data = whole.translate(SPACED_LOWER_CASE)
+        edges = np.flatnonzero(np.diff(np.frombuffer(data, np.uint8) != ord(" "), prepend=False))
+        starts, ends = edges[::2].copy(), edges[1::2].copy()
+        # Every other string is a word with one blank after it.
+        edges[1::2] += 1
+        self._spans = _strings(data, np.append(edges, len(data)))
+
+        breaks = np.flatnonzero(np.frombuffer(whole.translate(IS_BREAK), bool))
+        piece_ends = np.searchsorted(starts, breaks)
         own_end = np.repeat(piece_ends, np.diff(piece_ends, prepend=0))
         self.words_left = own_end - np.arange(len(starts))
 
-    def hashes(self, length: int) -> np.ndarray:
-        """The hash of the phrase at each word; it means nothing where the piece ends sooner."""
-        sums = hash_strings(self.langs)[self.lang_codes]
-        for place, factor in enumerate(_place_factors(np.arange(length))):
-            later = self._word_hashes[place:]
-            sums[: len(later)] += later * factor
-        return mix(sums)
-
-    def count(self, length: int, wanted: np.ndarray | bool = True) -> pa.Table:
-        """``lang``, ``phrase`` and ``count`` of the phrases of this length at the wanted words.
-
-        The phrase of no words occurs at every word.
-        """
-        firsts = np.flatnonzero((self.words_left >= length) & wanted)
-        words = {f"word{place}": self.codes[firsts + place] for place in range(length)}
-        found = pa.table({"lang": self.lang_codes[firsts]} | words)
-        found = found.group_by(found.column_names, use_threads=False).aggregate([([], "count_all")])
-        spelled = [self.vocabulary.take(found[name]) for name in words]
-        phrase = pc.binary_join_element_wise(*spelled, " ") if words else pa.repeat("", len(found))
-        lang, count = self.langs.take(found["lang"]), found["count_all"]
-        return pa.table({"lang": lang, "phrase": phrase.cast(lang.type), "count": count})
+        # A word's first and last eight bytes are nearly always all of it.
+        eights, sizes = np.ndarray(len(data) - 7, "<u8", data, strides=1), ends - starts
+        surplus = (64 - 8 * np.minimum(sizes, 8)).view(np.uint64)
+        head, tail = eights[starts] << surplus, eights[np.maximum(starts, ends - 8)] << surplus
+        self._word_hashes, long = mix(mix(head) + tail), np.flatnonzero(sizes > 16)
+        self._word_hashes[long] = hash_strings(self._words(long))
+
+    def hashes(self, length: int, firsts: np.ndarray) -> np.ndarray:
+        """The hashes of the phrases at these words. Different phrases may share one."""
+        factors = mix(np.arange(1, length + 1, dtype=np.uint64)) | 1
+        terms = (self._word_hashes[place:][firsts] * factor for place, factor in enumerate(factors))
+        return sum(terms, np.zeros(len(firsts), np.uint64))
+
+    def firsts(self, length: int) -> np.ndarray:
+        """Where the phrases of this length occur; that of no words does at every word."""
+        return np.flatnonzero(self.words_left >= length)
+
+    def parcels(self, length: int, firsts: np.ndarray, buckets: int) -> pa.RecordBatch:
+        """Per ``bucket``, the ``phrases`` at these words, one a line, and their ``counts``."""
+        # Sorting hashes with the place in their low bits is cheaper than sorting places by them.
+        bits = len(self.words_left).bit_length()
+        keys = np.sort(self.hashes(length, firsts) >> bits << bits | firsts.view(np.uint64))
+        firsts = (keys & (1 << bits) - 1).view(np.int64)
+        repeats = np.flatnonzero(np.diff(keys >> bits) == 0)
+        for place in range(length):
+            before, after = (self._words(firsts[repeats + i] + place) for i in (0, 1))
+            repeats = repeats[np.asarray(pc.equal(before, after))]
+        runs = np.delete(np.arange(len(firsts)), repeats + 1)
+
+        spelled = self._words((firsts[runs, None] + np.arange(length)).ravel())
+        _, offsets, data = spelled.buffers()
+        ends = np.frombuffer(offsets, np.int32)[length * np.arange(len(runs) + 1)]
+        lines = np.frombuffer(data, np.uint8).copy()
+        lines[ends[ends > 0] - 1] = ord("\n")
+
+        bucket = _range_of(keys[runs], buckets)
+        cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=buckets))
+        phrases = _strings(lines, ends[cuts]) if length else pa.repeat("\n", len(runs))
+        counts = lists_of(np.diff(runs, append=len(firsts)).astype(np.int32), cuts)
+        return pa.record_batch({"bucket": bucket[cuts[:-1]], "phrases": phrases, "counts": counts})
+
+    def _words(self, numbers: np.ndarray) -> pa.Array:
+        return self._spans.take(2 * numbers)
+
+
+def phrase_hashes(phrases: pa.Array, length: int) -> np.ndarray:
+    """The hashes that the occurrences of these phrases of one length have."""
+    pieces = Phrases(phrases)
+    return pieces.hashes(length, pieces.firsts(length))
+
+
+# Says, for some lengths, at which words a phrase of that length is to be counted.
+Selection = Callable[[Phrases], Iterable[tuple[int, np.ndarray]]]
+
+
+def count_phrases(corpus: DataFrame, select: Selection, min_count: int, buckets: int) -> DataFrame:
+    """``lang``, ``phrase`` and ``count`` of the selected phrases that occur ``min_count`` times.
+
+    A task holds the distinct phrases of one language and bucket at a time.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang in batch["lang"].unique():
+                own = batch.filter(pc.equal(batch["lang"], lang))
+                for chunk in text_chunks([own], COUNTING_BYTES):
+                    phrases = Phrases(chunk["text"])
+                    for length, firsts in select(phrases):
+                        parcels = phrases.parcels(length, firsts, buckets)
+                        yield parcels.append_column("lang", pa.repeat(lang, len(parcels)))
+
+    def add_up(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        parts = []
+        for batch in batches:
+            lines = np.frombuffer(_joined(batch["phrases"], b""), np.uint8)
+            phrases = _strings(lines, np.append(0, np.flatnonzero(lines == ord("\n")) + 1))
+            parts.append(pa.record_batch({"phrase": phrases, "count": batch["counts"].flatten()}))
+            # Summing only when the rows have doubled keeps the work in proportion to them.
+            if sum(map(len, parts)) > 2 * len(parts[0]):
+                parts = [_summed(parts)]
+        found = _summed(parts)
+        found = found.filter(pc.greater_equal(found["count"], min_count))
+        lang, phrases = pa.repeat(key[0], len(found)), pc.ascii_rtrim(found["phrase"], "\n")
+        yield pa.record_batch({"lang": lang, "phrase": phrases, "count": found["count"]})
+
+    schema = "bucket long, phrases string, counts array<int>, lang string"
+    parcels = corpus.mapInArrow(pack, schema).groupBy("lang", "bucket")
+    return parcels.applyInArrow(add_up, "lang string, phrase string, count long")
+
+
+def _summed(parts: Sequence[pa.RecordBatch]) -> pa.RecordBatch:
+    coded = pa.concat_arrays([part["phrase"] for part in parts]).dictionary_encode()
+    totals = np.zeros(len(coded.dictionary), np.int64)
+    counts = np.concatenate([part["count"] for part in parts], dtype=np.int64)
+    np.add.at(totals, coded.indices.to_numpy(), counts)
+    return pa.record_batch({"phrase": coded.dictionary, "count": totals})
