@@ -6,7 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import bag, corpus, edit_distance, frame, odd_documents, prose
-from tickloom.llm.line_dedup import dedup_lines, drop_duplicate_lines, within_edits
+from tickloom.llm.edit_distance import within_edits
+from tickloom.llm.line_dedup import (
+    dedup_lines,
+    drop_duplicate_lines,
+    duplicate_lines,
+    texts_before_removal,
+)
+from tickloom.llm.segment_join import SegmentJoin
 
 
 def misspelled(chance, line, edits, letters):
@@ -52,6 +59,45 @@ def test_matches_brute_force(spark, request, max_edits, block_lines, huge):
     assert sum(len(row.near_lines) for row in result) > 50
 
 
+def test_crowds_that_are_partitioned_again_lose_no_match(spark):
+    chance = random.Random(11)
+    forms = ["order %s has left the warehouse today", "-" * 24 + "%s--------", "%s" * 2]
+
+    def line(n):
+        field = "".join(chance.choices("0123456789-", k=chance.choice([3, 7, 8])))
+        return misspelled(chance, forms[n % 3].replace("%s", field), n % 50 == 0, "x🙂")
+
+    docs = corpus(spark, [(n, line(n)) for n in range(1500)])
+    firsts = docs.groupBy("text").agg(F.min("doc_id").alias("doc_id")).where("length(text) >= 16")
+    close = F.expr("early.doc_id < late.doc_id AND levenshtein(early.text, late.text, 2) >= 0")
+    expected = firsts.alias("late").join(firsts.alias("early"), close, "left_semi").collect()
+    found = duplicate_lines(docs, block_lines=24).where("NOT exact").select("doc.doc_id").collect()
+    assert bag(found) == bag((row.doc_id,) for row in expected) and len(found) > 100
+
+
+def test_compared_pairs_grow_with_the_template_lines_and_not_their_square(spark, monkeypatch):
+    chance, matches, pairs = random.Random(12), SegmentJoin.matches, []
+
+    def count_pairs(join, late, early):
+        pairs[-1] += late.select("key", "tile").join(early, ["key", "tile"]).count()
+        return matches(join, late, early)
+
+    monkeypatch.setattr(SegmentJoin, "matches", count_pairs)
+    for lines in (2000, 8000):
+        form = "Your parcel with the tracking code {:016x} is on its way"
+        rows = [(n, form.format(chance.getrandbits(64))) for n in range(lines)]
+        pairs.append(0)
+        assert duplicate_lines(corpus(spark, rows)).isEmpty()
+    assert 3 * pairs[0] < pairs[1] < 5 * pairs[0]
+
+
+def test_earlier_texts_are_those_that_lost_lines(spark):
+    originals = [(1, "a\nb"), (2, "same"), (3, "other"), (4, "a\nc"), (4, "a\nd"), (None, "a\ne")]
+    cleaned = [(1, "b"), (1, "b"), (2, "same"), (3, "new"), (4, "c"), (None, "e"), (5, None)]
+    earlier = texts_before_removal(corpus(spark, cleaned), corpus(spark, originals))
+    assert earlier.select("doc.doc_id", "text").collect() == [originals[0]]
+
+
 @pytest.mark.parametrize("max_edits", [0, 1, 2, 5])
 def test_bit_parallel_distance_equals_the_textbook_one(spark, max_edits):
     chance, pairs = random.Random(max_edits), []

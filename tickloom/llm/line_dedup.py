@@ -1,31 +1,29 @@
 """Line deduplication up to a few edits, in DataFrame operations alone.
 
-A line is split into ``max_edits`` + 1 segments, so any line within that many edits still holds one
-of them, close to its place. Every line is indexed by its segments and probes with the substrings
-that could be segments of a line no longer than itself (Pass-Join; Li, Deng, Wang and Feng, 2011).
-Only hashes are shuffled for this. The few lines that share a key are then fetched and verified by
-a banded bit-parallel edit distance (Hyyrö, 2003), in a semi-join that emits no pairs.
+The texts are scanned three times. The first scan stores each line's hashes: one for the whole line,
+which finds exact repeats, and the keys of ``segment_join``. Only first occurrences probe with their
+keys, and only hashes are shuffled for this. The second scan fetches the few lines that share a key,
+to verify them, and the third removes what was found.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.documents import keyed_rows, keyed_texts
+from tickloom.llm.edit_distance import MOST_EDITS
 from tickloom.llm.expressions import indices, let
 from tickloom.llm.joins import Side
-from tickloom.runtime import checkpoint
+from tickloom.llm.segment_join import SegmentJoin, each_key
+from tickloom.runtime import checkpoint, new_folder
+from tickloom.sources.files import store_and_read
 
 BLANKS = " \t\r\n"
-# The band of 2 * max_edits + 1 diagonals, and a carry, must fit in a signed 64-bit number.
-MOST_EDITS = 30
 
 
 def duplicate_lines(
-    docs: DataFrame, max_edits: int = 2, min_length: int = 16, block_lines: int = 2048
+    docs: DataFrame, max_edits: int = 2, min_length: int = 16, block_lines: int = 256
 ) -> DataFrame:
     """The lines that repeat an earlier line of the corpus, as ``doc``, ``line_no`` and ``exact``.
 
@@ -39,25 +37,26 @@ def duplicate_lines(
     """
     if not 0 <= max_edits <= MOST_EDITS or min_length <= max_edits:
         raise ValueError(f"max_edits must be 0 to {MOST_EDITS}, and below min_length")
-    lines = keyed_texts(docs).select("doc", F.posexplode(_lines("text")).alias("line_no", "line"))
-    identity = F.struct(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"))
-    lines = lines.where(_has_ink(F.col("line"))).withColumn("line_id", identity)
+    corpus, join = keyed_texts(docs), SegmentJoin(max_edits, block_lines)
+    lines = corpus.select("doc", F.posexplode(_lines("text")).alias("line_no", "line"))
+    hashed = lines.where(_has_ink(F.col("line"))).select(
+        F.struct("doc", "line_no").alias("place"),
+        F.struct(F.xxhash64("line"), F.xxhash64(F.lit(1), "line")).alias("line_id"),
+        join.keys(F.col("line"), min_length).alias("keys"),
+    )
+    hashed = store_and_read(hashed, new_folder(docs.sparkSession, "line-hashes"))
 
-    places = checkpoint(lines.select("line_id", F.struct("doc", "line_no").alias("place")))
-    entries = _shared_keys(lines, max_edits, min_length)
-    suspects = Side.of(entries.select("line_id").distinct().withColumn("suspect", F.lit(True)))
-    firsts = places.groupBy("line_id").agg(F.min("place").alias("first"), F.count("*").alias("n"))
-    firsts = checkpoint(suspects.join(firsts, ["line_id"], "left").where("n > 1 OR suspect"))
+    firsts = hashed.groupBy("line_id").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    marked = Side.of(firsts.where("n > 1").drop("n")).sparse_join(hashed, ["line_id"], "left")
+    repeats = F.expr("first IS NOT NULL AND place != first")
 
-    texts = suspects.sparse_join(lines.select("line_id", "line"), ["line_id"], "left_semi")
-    texts = texts.distinct().join(firsts.where("suspect").select("line_id", "first"), "line_id")
-    texts = checkpoint(texts.withColumn("pairs", _pair_parities(F.col("line"))))
-    near = _near_an_earlier_line(entries, texts, max_edits, block_lines)
+    probes = each_key(marked.where(~repeats).select("place", "keys"))
+    shared = Side.of(join.shared_keys(probes).select("key"))
+    entries = checkpoint(shared.sparse_join(probes, ["key"], "left_semi").distinct())
+    near = join.near_an_earlier_line(entries, _fetch_lines(corpus, entries))
 
-    repeated = firsts.join(near.withColumn("near", F.lit(True)), "line_id", "left")
-    repeated = Side.of(repeated.where("n > 1 OR near").select("line_id", "first", "near"))
-    marked = repeated.join(places, ["line_id"]).withColumn("exact", F.expr("place != first"))
-    return marked.where("exact OR near").select("place.doc", "place.line_no", "exact")
+    exact = marked.where(repeats).select("place.*", F.lit(True).alias("exact"))
+    return exact.union(near.select("place.*", F.lit(False)))
 
 
 def dedup_lines(docs: DataFrame, **matching) -> DataFrame:
@@ -88,52 +87,25 @@ def drop_duplicate_lines(docs: DataFrame, **matching) -> DataFrame:
     return rows.select("original.*")
 
 
-def within_edits(one: Column, other: Column, max_edits: int) -> Column:
-    """Whether two strings differ by at most ``max_edits`` insertions, deletions or substitutions.
+def texts_before_removal(cleaned: DataFrame, originals: DataFrame) -> DataFrame:
+    """The ``doc`` of each cleaned document that has lost lines, with the ``text`` it had before.
 
-    One column of the distance table at a time is held as two bit vectors, of the cells that are one
-    more (``up``) or one less (``down``) than the cell above. They cover only the band of diagonals
-    within ``max_edits`` of the main one, and slide down it. ``edits`` follows the diagonal that
-    ends in the table's corner; it never falls, so work stops once it is too large.
+    An original belongs to the document with its id, provided that it holds all that document's
+    lines. Null ids, and ids that different texts share, are left out. No text is shuffled to tell.
     """
-    width = 2 * max_edits + 1
-    band, above_table = (1 << width) - 1, (1 << max_edits) - 1
-
-    def state(up: Column, down: Column, edits: Column) -> Column:
-        named = {"up": up, "down": down, "edits": edits}
-        return F.struct(*[value.cast("long").alias(name) for name, value in named.items()])
-
-    def neither(a: Column, b: Column) -> Column:
-        return F.bitwise_not(a.bitwiseOR(b)).bitwiseAND(band)
-
-    def distance(rows: Column, columns: Column) -> Column:
-        gap = F.size(rows) - F.size(columns)
-
-        def advance(before: Column, column: Column) -> Column:
-            up, down = before["up"], before["down"]
 
-            def level(equal: Column) -> Column:
-                carried = (equal.bitwiseAND(up) + up).bitwiseXOR(up)
-                return carried.bitwiseOR(equal).bitwiseOR(down).bitwiseAND(band)
+    def outlines(docs: DataFrame) -> DataFrame:
+        lines = F.transform(_lines("text"), lambda line: F.hash(line)).alias("lines")
+        by_id = keyed_texts(docs).select("doc", lines).groupBy("doc.doc_id")
+        found = by_id.agg(F.min(F.struct("doc", "lines")).alias("own"), F.max("doc").alias("last"))
+        return found.where("own.doc = last").select("doc_id", "own.*")
 
-            def after(same: Column) -> Column:
-                right, slid = down.bitwiseOR(neither(same, up)), F.shiftright(same, 1)
-                edits = before["edits"] + 1 - F.bit_get(same, max_edits + gap)
-                new_up = same.bitwiseAND(up).bitwiseOR(neither(slid, right))
-                return state(new_up, slid.bitwiseAND(right), edits)
-
-            diagonals = range(-max_edits, max_edits + 1)
-            matches = [F.get(rows, column + each) == columns[column] for each in diagonals]
-            bits = [F.when(match, 1 << b).otherwise(0) for b, match in enumerate(matches)]
-            equal = reduce(Column.bitwiseOR, bits).cast("long")
-            moved = let(let(equal, level), after)
-            return F.when(before["edits"] > max_edits, before).otherwise(moved)
-
-        start = state(F.lit(band - above_table), F.lit(above_table), F.abs(gap))
-        return F.aggregate(indices(F.size(columns)), start, advance, lambda last: last["edits"])
-
-    both = F.array(_characters(one), _characters(other))
-    return let(both, lambda bound: distance(bound[0], bound[1])) <= max_edits
+    both = outlines(cleaned).alias("now").join(outlines(originals).alias("before"), "doc_id")
+    shortened = both.where("now.doc != before.doc")
+    shortened = shortened.where("size(array_except(now.lines, before.lines)) = 0")
+    wanted = Side.of(shortened.selectExpr("before.doc", "now.doc AS cleaned"))
+    texts = wanted.sparse_join(keyed_texts(originals), ["doc"]).selectExpr("cleaned AS doc", "text")
+    return store_and_read(texts, new_folder(cleaned.sparkSession, "earlier-texts"))
 
 
 def _lines(text: str) -> Column:
@@ -144,88 +116,17 @@ def _has_ink(text: Column) -> Column:
     return F.ltrim(text, F.lit(BLANKS)) != ""
 
 
-def _characters(text: Column) -> Column:
-    return F.when(text != "", F.split(text, "")).otherwise(F.array())
-
-
-def _pair_parities(line: Column) -> Column:
-    """64 bits that each pair of neighbouring characters toggles. One edit changes four at most."""
+def _fetch_lines(corpus: DataFrame, entries: DataFrame) -> DataFrame:
+    """The ``line`` at each ``place`` of the entries. Other documents are not split again."""
+    numbers = entries.groupBy("place.doc").agg(F.collect_set("place.line_no").alias("numbers"))
 
-    def toggled(characters: Column) -> Column:
-        def toggle(bits: Column, i: Column) -> Column:
-            pair = F.hash(characters[i], characters[i + 1])
-            return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), pair))
-
-        return F.aggregate(indices(F.size(characters) - 1), F.lit(0).cast("long"), toggle)
-
-    return let(_characters(line), toggled)
-
-
-def _shared_keys(lines: DataFrame, max_edits: int, min_length: int) -> DataFrame:
-    """``key`` and ``line_id`` wherever one line's segment is another line's segment or probe."""
-    # A segment can move by at most one place for each segment before it, and likewise from the end.
-    probes = [
-        F.struct(*(F.lit(n).alias(name) for name, n in dict(cut=cut, part=part, move=move).items()))
-        for cut in range(max_edits + 1)
-        for part in range(max_edits + 1)
-        for move in range(max(-part, cut - max_edits + part), min(part, cut + max_edits - part) + 1)
-    ]
-    keyed = lines.select("line_id", "line", F.length("line").alias("length"))
-    keyed = keyed.select("*", F.inline(F.array(*probes)))
-    keyed = keyed.withColumn("length", F.expr("length - cut")).where(F.col("length") >= min_length)
-    start = F.expr(f"int(bigint(length) * part DIV {max_edits + 1})")
-    end = F.expr(f"int(bigint(length) * (part + 1) DIV {max_edits + 1})")
-    piece = F.substring("line", start + F.col("move") + 1, end - start)
-    keyed = keyed.select(
-        F.xxhash64("length", "part", piece).alias("key"),
-        "line_id",
-        F.expr("cut = 0 AND move = 0").alias("is_segment"),
-    )
-    several = F.min("line_id.a") != F.max("line_id.a")
-    keys = keyed.groupBy("key").agg((several & F.bool_or("is_segment")).alias("shared"))
-    shared = Side.of(keys.where("shared").select("key"))
-    return checkpoint(shared.sparse_join(keyed.drop("is_segment"), ["key"], "left_semi").distinct())
-
-
-def _near_an_earlier_line(
-    entries: DataFrame, texts: DataFrame, max_edits: int, block_lines: int
-) -> DataFrame:
-    """The ``line_id`` of each line within ``max_edits`` of an earlier one that shares a key.
-
-    The lines of a crowded key are dealt into blocks, and first meet only their own. That settles
-    nearly all of a large group of variants. Only the rest then meet every block of their key.
-    """
+    def picked(lines: Column) -> Column:
+        return F.transform("numbers", lambda number: F.struct(number, lines[number]))
 
-    def block_counts(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("key").agg(F.ceil(F.count("*") / block_lines).alias(name))
-
-    def matches(late: DataFrame, early: DataFrame) -> DataFrame:
-        close = (
-            F.expr("late.key = early.key AND late.tile = early.tile")
-            & F.expr(f"bit_count(late.pairs ^ early.pairs) <= {4 * max_edits}")
-            & F.expr("early.first < late.first")
-            & within_edits(F.col("late.line"), F.col("early.line"), max_edits)
-        )
-        late, early = (side.join(texts.hint("merge"), "line_id") for side in (late, early))
-        found = late.alias("late").join(early.alias("early").hint("merge"), close, "left_semi")
-        return found.select("line_id").distinct()
-
-    crowded = Side.of(block_counts(entries, "across").where("across > 1"))
-    dealt = crowded.join(entries, ["key"], "left")
-    dealt = dealt.withColumn("tile", F.expr("pmod(line_id.a, coalesce(across, 1))"))
-    found = matches(dealt, dealt)
-    if not crowded.count:
-        return found
-
-    found, dealt = checkpoint(found), dealt.where("across > 1")
-    strays = checkpoint(dealt.join(found, "line_id", "left_anti"))
-    stray_blocks = Side.of(block_counts(strays, "down"))
-    late, early = (stray_blocks.join(side, ["key"]) for side in (strays, dealt))
-    # Tiles are numbered row by row: a stray's block is a row, and any line's block a column.
-    row = F.expr("pmod(line_id.b, down) * across")
-    late = late.withColumn("tile", F.explode(F.sequence(row, row + F.col("across") - 1)))
-    early = early.withColumn("tile", F.expr("explode(sequence(tile, down * across - 1, across))"))
-    return found.union(matches(late, early))
+    found = Side.of(numbers).sparse_join(corpus, ["doc"])
+    found = found.select("doc", F.inline(let(_lines("text"), picked)).alias("line_no", "line"))
+    # A repeated row would bring its lines more than once.
+    return found.select(F.struct("doc", "line_no").alias("place"), "line").dropDuplicates(["place"])
 
 
 def _cleaned(docs: DataFrame, matching: dict) -> DataFrame:
