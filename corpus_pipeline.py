@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from tickloom.llm.decontamination import drop_contaminated
 from tickloom.llm.jaccard_join import drop_near_duplicates
 from tickloom.llm.jobs import TOXIC_SCORE, fit_toxicity, packed_pieces, read_corpus_table
-from tickloom.llm.line_dedup import drop_duplicate_lines
+from tickloom.llm.line_dedup import drop_duplicate_lines, texts_before_removal
 from tickloom.runtime import new_folder
-from tickloom.sources.files import store_and_read
+from tickloom.sources.files import read_if_present, store_and_read
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +38,14 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents linked by 0.8 of their five-word shingles."""
-    return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
+    """Keep the first of each group of documents linked by 0.8 of their five-word shingles.
+
+    Line removal leaves of a near copy only its edited lines, which no longer resemble the original.
+    A document that has lost lines is therefore also linked by its whole text in ``documents``.
+    """
+    originals = read_if_present(spark, "doc_id long, text string", f"{sf_dir}/documents.parquet")
+    earlier = texts_before_removal(docs, originals)
+    return drop_near_duplicates(docs, shingle_words=5, threshold=0.8, earlier=earlier)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
