@@ -47,6 +47,19 @@ def test_every_stage_takes_effect(spark, folder):
     assert bag(packed.collect()) == bag((doc_id,) for doc_id in ids)
 
 
+def test_copy_with_a_few_edited_lines_leaves_no_stub(spark, folder):
+    def article(topic, *edited):
+        lines = [prose((topic, n), 40) + " with words added" * (n in edited) for n in range(8)]
+        return "\n".join([*lines, FOOTER])
+
+    rows = [(1, article("a")), (2, article("a", 1, 5)), (3, article("a", 2))]
+    rows += [(4, article("b", 0)), (5, article("b", 3, 4)), (6, article("c"))]
+    rows += [(7, f"{prose(('a', 0), 40)}\n{prose('comment on a quoted line', 60)}")]
+    corpus(spark, rows).write.parquet(f"{folder}/documents.parquet")
+    packed = corpus_pipeline.run(spark, folder).collect()
+    assert sorted(row.doc_id for row in packed) == [1, 4, 6, 7]
+
+
 def test_empty_table(spark, folder):
     corpus(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []
