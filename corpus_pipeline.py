@@ -1,10 +1,10 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. ``sf_dir``
-is the folder with the ``labels`` and ``benchmark`` tables. All but the last return the columns they
-were given, whatever their names. Null or empty texts pass every filter and are packed as one end
-token, rows with a null id are judged by their text like any other, a repeated row stays repeated
-until near duplicates go, and an empty table gives an empty table.
+is the folder with the ``documents``, ``labels`` and ``benchmark`` tables. All but the last return
+the columns they were given, whatever their names. Null or empty texts pass every filter and are
+packed as one end token, rows with a null id are judged by their text like any other, a repeated row
+stays repeated until near duplicates go, and an empty table gives an empty table.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from tickloom.llm.jaccard_join import drop_near_duplicates
 from tickloom.llm.jobs import TOXIC_SCORE, fit_toxicity, packed_pieces, read_corpus_table
 from tickloom.llm.line_dedup import drop_duplicate_lines, texts_before_removal
 from tickloom.runtime import new_folder
-from tickloom.sources.files import read_if_present, store_and_read
+from tickloom.sources.files import matching_paths, store_and_read
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,8 +43,9 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Line removal leaves of a near copy only its edited lines, which no longer resemble the original.
     A document that has lost lines is therefore also linked by its whole text in ``documents``.
     """
-    originals = read_if_present(spark, "doc_id long, text string", f"{sf_dir}/documents.parquet")
-    earlier = texts_before_removal(docs, originals)
+    earlier = None
+    if matching_paths(spark, sf_dir, "documents.parquet"):
+        earlier = texts_before_removal(docs, read_corpus_table(spark, sf_dir))
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8, earlier=earlier)
 
 
