@@ -1,5 +1,6 @@
 """Each stage of the pipeline removes its own planted case, and odd rows pass through them all."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,7 +56,7 @@ def test_copy_with_a_few_edited_lines_leaves_no_stub(spark, folder):
     rows = [(1, article("a")), (2, article("a", 1, 5)), (3, article("a", 2))]
     rows += [(4, article("b", 0)), (5, article("b", 3, 4)), (6, article("c"))]
     rows += [(7, f"{prose(('a', 0), 40)}\n{prose('comment on a quoted line', 60)}")]
-    corpus(spark, rows).write.parquet(f"{folder}/documents.parquet")
+    pq.write_table(corpus(spark, rows).toArrow(), f"{folder}/documents.parquet")
     packed = corpus_pipeline.run(spark, folder).collect()
     assert sorted(row.doc_id for row in packed) == [1, 4, 6, 7]
 
