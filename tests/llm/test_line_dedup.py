@@ -96,6 +96,7 @@ def test_earlier_texts_are_those_that_lost_lines(spark):
     cleaned = [(1, "b"), (1, "b"), (2, "same"), (3, "new"), (4, "c"), (None, "e"), (5, None)]
     earlier = texts_before_removal(corpus(spark, cleaned), corpus(spark, originals))
     assert earlier.select("doc.doc_id", "text").collect() == [originals[0]]
+    assert texts_before_removal(corpus(spark, cleaned), corpus(spark, originals), 0.3).isEmpty()
 
 
 @pytest.mark.parametrize("max_edits", [0, 1, 2, 5])

@@ -87,8 +87,10 @@ def drop_duplicate_lines(docs: DataFrame, **matching) -> DataFrame:
     return rows.select("original.*")
 
 
-def texts_before_removal(cleaned: DataFrame, originals: DataFrame) -> DataFrame:
-    """The ``doc`` of each cleaned document that has lost lines, with the ``text`` it had before.
+def texts_before_removal(
+    cleaned: DataFrame, originals: DataFrame, kept_share: float = 1.0
+) -> DataFrame:
+    """The ``doc`` and former ``text`` of each document that kept less than this share of that text.
 
     An original belongs to the document with its id, provided that it holds all that document's
     lines. Null ids, and ids that different texts share, are left out. No text is shuffled to tell.
@@ -96,12 +98,13 @@ def texts_before_removal(cleaned: DataFrame, originals: DataFrame) -> DataFrame:
 
     def outlines(docs: DataFrame) -> DataFrame:
         lines = F.transform(_lines("text"), lambda line: F.hash(line)).alias("lines")
-        by_id = keyed_texts(docs).select("doc", lines).groupBy("doc.doc_id")
-        found = by_id.agg(F.min(F.struct("doc", "lines")).alias("own"), F.max("doc").alias("last"))
+        outline = F.struct("doc", F.length("text").alias("length"), lines).alias("own")
+        by_id = keyed_texts(docs).select(outline).groupBy("own.doc.doc_id")
+        found = by_id.agg(F.min("own").alias("own"), F.max("own.doc").alias("last"))
         return found.where("own.doc = last").select("doc_id", "own.*")
 
     both = outlines(cleaned).alias("now").join(outlines(originals).alias("before"), "doc_id")
-    shortened = both.where("now.doc != before.doc")
+    shortened = both.where(F.col("now.length") < kept_share * F.col("before.length"))
     shortened = shortened.where("size(array_except(now.lines, before.lines)) = 0")
     wanted = Side.of(shortened.selectExpr("before.doc", "now.doc AS cleaned"))
     texts = wanted.sparse_join(keyed_texts(originals), ["doc"]).selectExpr("cleaned AS doc", "text")
