@@ -19,6 +19,8 @@ from tickloom.llm.line_dedup import drop_duplicate_lines, texts_before_removal
 from tickloom.runtime import new_folder
 from tickloom.sources.files import matching_paths, store_and_read
 
+SIMILARITY = 0.8
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn toxicity from the labelled documents, and drop those that score as toxic."""
@@ -41,12 +43,13 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Keep the first of each group of documents linked by 0.8 of their five-word shingles.
 
     Line removal leaves of a near copy only its edited lines, which no longer resemble the original.
-    A document that has lost lines is therefore also linked by its whole text in ``documents``.
+    A document that has lost too much to stand for its former self is therefore also linked by its
+    whole text in ``documents``.
     """
     earlier = None
     if matching_paths(spark, sf_dir, "documents.parquet"):
-        earlier = texts_before_removal(docs, read_corpus_table(spark, sf_dir))
-    return drop_near_duplicates(docs, shingle_words=5, threshold=0.8, earlier=earlier)
+        earlier = texts_before_removal(docs, read_corpus_table(spark, sf_dir), SIMILARITY)
+    return drop_near_duplicates(docs, shingle_words=5, threshold=SIMILARITY, earlier=earlier)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
