@@ -1,5 +1,6 @@
 """Phrase counts and collocations against counting every phrase in Python."""
 
+import pickle
 import random
 import re
 from collections import Counter
@@ -91,6 +92,13 @@ def test_ranking_matches_brute_force(spark, request, min_count, max_words, huge)
     assert len(expected) > 50 and phrases.failures[0] > 0
 
 
+def test_broadcasts_can_be_read_without_the_package(spark, monkeypatch):
+    broadcast, sent = spark.sparkContext.broadcast, []
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda v: sent.append(v) or broadcast(v))
+    frequent_phrases(documents(spark, [(1, "a b a b", "en")]), 2, 2, sample_share=1)
+    assert sent and b"tickloom" not in pickle.dumps(sent)
+
+
 def test_score_is_exact_where_products_pass_64_bits(spark):
     big = 9_007_199_254_740_993
     cases = [(big, big, big), (big - 1, big, big), (4 * 10**9, 4 * 10**9 + 1, 8 * 10**9), (1, 7, 9)]

@@ -40,7 +40,8 @@ SCORE_SCALE = 1_000_000
 # How many lanes of a ranking merge into one at each step.
 LANES_MERGED = 8
 
-# The phrases that were proposed together: for each number of words, a broadcast ``PhraseFilter``.
+# The phrases that were proposed together: for each length, the bits of a ``PhraseFilter``. They are
+# broadcast as a plain array, which executors can read without having this package.
 Proposal = dict[int, Broadcast]
 
 
@@ -164,12 +165,12 @@ def _propose(phrases: DataFrame, filter_bytes: int) -> tuple[Proposal, int]:
     sizes, proposal = dict(phrases.groupBy("length").count().collect()), {}
     for length, count in sizes.items():
         held = PhraseFilter.of(phrases.where(f"length = {length}"), length, count, filter_bytes)
-        proposal[length] = phrases.sparkSession.sparkContext.broadcast(held)
+        proposal[length] = phrases.sparkSession.sparkContext.broadcast(held.words)
     return proposal, sum(sizes.values())
 
 
 def _filters(proposals: Sequence[Proposal], length: int) -> list[PhraseFilter]:
-    return [proposal[length].value for proposal in proposals if length in proposal]
+    return [PhraseFilter(proposal[length].value) for proposal in proposals if length in proposal]
 
 
 def _uncounted(proposals: Sequence[Proposal], phrases: Phrases) -> Iterator[tuple[int, np.ndarray]]:
@@ -182,7 +183,7 @@ def _uncounted(proposals: Sequence[Proposal], phrases: Phrases) -> Iterator[tupl
         yield from ((length, phrases.firsts(length)) for length in (0, 1))
     for length, newest in latest.items():
         is_new, places = np.zeros(len(phrases.words_left), bool), phrases.firsts(length)
-        is_new[places] = newest.value.holds(phrases.hashes(length, places))
+        is_new[places] = PhraseFilter(newest.value).holds(phrases.hashes(length, places))
         firsts = phrases.firsts(length + 1)
         firsts = firsts[is_new[firsts] | is_new[firsts + 1]]
         known = _filters(earlier, length)
