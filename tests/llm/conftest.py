@@ -6,20 +6,20 @@ from collections.abc import Iterator
 from itertools import product
 
 import pytest
-from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
+from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 
 from tickloom.llm.jobs import TOKENIZER
 from tickloom.llm.tokenizing import tokenizer_file
 
 
-def pair_tokenizer() -> Tokenizer:
-    """A tokenizer made up for the tests, of letters and their pairs, that marks word ends."""
-    letters = string.ascii_lowercase
-    singles = [letter + end for letter, end in product(letters, ("", "</w>"))]
-    pairs = list(product(letters, singles))
-    ids = {token: n for n, token in enumerate(["<unk>", "<end>", *singles, *map("".join, pairs)])}
-    tokenizer = Tokenizer(models.BPE(ids, pairs, unk_token="<unk>", end_of_word_suffix="</w>"))
-    tokenizer.normalizer = normalizers.Lowercase()
+def letter_tokenizer() -> Tokenizer:
+    """A tokenizer made up for the tests: a token per letter, with a mark on each word's last."""
+    letters = map("".join, product(string.ascii_lowercase, ("", "</w>")))
+    ids = {token: number for number, token in enumerate(["<pad>", "<end>", *letters])}
+    tokenizer = Tokenizer(models.BPE(ids, [], end_of_word_suffix="</w>"))
+    marks = normalizers.Replace(Regex(r"[^\p{L}\s]"), " q ")
+    other_letters = normalizers.Replace(Regex(r"[^a-z\s]"), "x")
+    tokenizer.normalizer = normalizers.Sequence([normalizers.Lowercase(), marks, other_letters])
     tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
     return tokenizer
 
@@ -30,7 +30,7 @@ def word_tokenizer(tmp_path_factory: pytest.TempPathFactory) -> Iterator[str]:
     with pytest.MonkeyPatch.context() as patch:
         if not os.environ.get("TOKENIZER_DIR"):
             patch.setenv("TOKENIZER_DIR", str(tmp_path_factory.mktemp("tokenizers")))
-            pair_tokenizer().save(tokenizer_file(TOKENIZER))
+            letter_tokenizer().save(tokenizer_file(TOKENIZER))
         yield tokenizer_file(TOKENIZER)
 
 
