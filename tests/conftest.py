@@ -16,7 +16,8 @@ from tickloom.operators.ordered import MIN_SLICE_ROWS_SETTING, SLICES_PER_TASK_S
 from tickloom.plans.inputs import scaled_features
 from tickloom.runtime import session_builder
 
-JAVA_MEMORY = "-XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC -Xmn512m"
+# Thousands of short queries need room for their compiled code, and a young heap that is reused.
+JAVA_OPTIONS = "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn1g"
 
 
 @pytest.fixture(scope="session")
@@ -31,8 +32,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        # Queries this short end before the optimising compiler would pay off.
-        .config("spark.driver.defaultJavaOptions", "-XX:TieredStopAtLevel=1 " + JAVA_MEMORY)
+        .config("spark.driver.defaultJavaOptions", JAVA_OPTIONS)
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.buffer.pageSize", "1m")
         .getOrCreate()
     )
