@@ -28,13 +28,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import lists_of, offsets_of, text_chunks
+from tickloom.llm.arrays import lists_of, offsets_of, release_memory, text_chunks
 from tickloom.llm.components import connected_components
 from tickloom.llm.documents import keyed_rows, keyed_texts, without
 from tickloom.llm.expressions import indices
 from tickloom.llm.joins import Side, join_groups
 from tickloom.llm.set_skipping import link_sets, prefix_length
-from tickloom.llm.shingles import frequency_classes, shingle_sets
+from tickloom.llm.shingles import SHINGLING_BYTES, frequency_classes, shingle_sets
 from tickloom.runtime import checkpoint, parallelism
 
 SetMaker = Callable[[pa.Array], list[np.ndarray]]
@@ -43,7 +43,7 @@ TileJoin = Callable[[DataFrame], DataFrame]
 # What a set adds to the load of a block besides its tokens, so that short sets are bounded too.
 SET_LOAD = 256
 # Blocks that meet in pairs are this much larger, because each is copied once per partner block.
-PAIRED_BLOCK_FACTOR = 3
+PAIRED_BLOCK_FACTOR = 2
 # A prefix is lengthened by one token for every so many of its set.
 TOKENS_PER_EXTRA = 40
 
@@ -126,7 +126,7 @@ def _profiles(corpus: DataFrame, sets_of: SetMaker, threshold: Fraction) -> Data
     """Each row's number, and the size, digest and leading tokens of its set."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, SHINGLING_BYTES):
             sets = sets_of(chunk["text"])
             prefixes = [
                 tokens[: prefix_length(len(tokens), threshold) + len(tokens) // TOKENS_PER_EXTRA]
@@ -261,12 +261,13 @@ def _join_tiles(sets_of: SetMaker, threshold: Fraction, placed: DataFrame) -> Da
         nodes, firsts, member = np.unique(
             tile["node"].to_numpy(), return_index=True, return_inverse=True
         )
-        chunks = text_chunks(tile.select(["text"]).take(firsts).to_batches())
+        chunks = text_chunks(tile.select(["text"]).take(firsts).to_batches(), SHINGLING_BYTES)
         tokens = [each for chunk in chunks for each in sets_of(chunk["text"])]
         by_size = np.argsort([len(each) for each in tokens], kind="stable")
         labels, sides = (tile[name].to_numpy()[firsts] for name in ("label", "side"))
         sets = [tokens[i] for i in by_size]
         labels[by_size] = link_sets(sets, labels[by_size], threshold, sides[by_size])
+        release_memory()
         pivots = tile["pivot"].to_numpy()
         place = np.searchsorted(nodes, pivots).clip(max=len(nodes) - 1)
         settled = (nodes[place] == pivots) & (labels[place] == labels[member])

@@ -26,6 +26,8 @@ COUNTERS = SHINGLE_COUNTERS + WORD_COUNTERS
 COUNTER_SLICES = 256
 SUMMING_GROUPS = 1024
 GRADES_PER_DOUBLING = 3
+# So much text is shingled at a time; its work arrays are some twenty times larger.
+SHINGLING_BYTES = 2 << 20
 
 
 class Shingles:
@@ -85,7 +87,7 @@ def frequency_classes(docs: DataFrame, width: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(COUNTERS, np.int64)
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, SHINGLING_BYTES):
             shingles = Shingles(chunk["text"], width)
             np.add.at(table, shingles.counters, 1)
             np.add.at(table, shingles.word_counters, np.bincount(shingles.words.codes))
