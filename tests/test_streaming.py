@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, expected
 from tests.markets import as_arrow, at, frame, tick_rows
+from tickloom.operators.ordered import KeySizes
 from tickloom.sources import batch_table
 from tickloom.sources.batch_table import BatchTable
 from tickloom.sources.files import matching_paths
-from tickloom.sources.schemas import SCHEMAS
+from tickloom.sources.schemas import DAY, SCHEMAS
 from tickloom.streaming import features, monitors
 from tickloom.streaming.ingest import TickIngest
-from tickloom.streaming.jobs import read_feed
+from tickloom.streaming.jobs import in_reach_of, read_feed
 from tickloom.streaming.replay import replay
 
 JOBS = {
@@ -112,6 +113,34 @@ def test_new_trade_rewrites_only_its_own_minute_and_the_one_before(spark, tmp_pa
     assert sorted(rewritten) == [at("10:20"), at("10:30")]
 
 
+def test_heavy_days_are_known_from_the_index(spark, ticks, market, tmp_path, as_if_huge):
+    job = features.TradeFeatureStream(spark, str(tmp_path))
+    recompute, agreed = job.recompute, []
+
+    def checked(stored, buckets, sizes):
+        agreed.append(sizes == KeySizes.of(stored, DAY))
+        return recompute(stored, buckets, sizes)
+
+    job.recompute = checked
+    for batch_id, part in enumerate(["seq % 50 > 0", "false", "seq % 50 = 0"]):
+        job.process(job.prepare(ticks.trades.where(part)), batch_id)
+    assert agreed == [True] * 3
+    assert_equals_batch_result("stream_trade_features", job.result(), market)
+
+
+def test_reach_takes_any_symbol_literally_and_into_the_scan(spark, tmp_path, capsys):
+    # Symbols made up for the test, with the characters that mean something in SQL text.
+    wanted = ["O'B", "A\\n", "${x}", "É%", ""]
+    ticks = [("10:00", 100, 10.0)]
+    rows = [row for symbol in [*wanted, "OB", "A\n"] for row in tick_rows("trades", ticks, symbol)]
+    frame(spark, "trades", rows).write.parquet(str(tmp_path / "trades"))
+    reach = in_reach_of(frame(spark, "trades", rows[: len(wanted)]), "time")
+    found = spark.read.parquet(str(tmp_path / "trades")).where(reach.condition)
+    assert sorted(row.symbol for row in found.collect()) == sorted(wanted)
+    found.explain("formatted")
+    assert "In(symbol" in capsys.readouterr().out
+
+
 def test_late_tick_reads_no_more_as_history_grows(spark, tmp_path, monkeypatch):
     job = features.TradeFeatureStream(spark, str(tmp_path))
     read, reads, listed = BatchTable.read, [], []

@@ -32,5 +32,8 @@ def symbol_summary() -> Column:
 def among(symbols: Row) -> Column:
     """True at least for the symbols of a summary: by name if they are few, else by their range."""
     first, last, some = symbols
-    column = F.col("symbol")
-    return column.isin(some) if len(some) <= LISTED_SYMBOLS else column.between(first, last)
+    if not 0 < len(some) <= LISTED_SYMBOLS:
+        return F.col("symbol").between(first, last)
+    # As SQL, the names reach Spark in one call rather than one each. In hex, none needs quoting.
+    names = ", ".join(f"CAST(X'{name.encode().hex()}' AS STRING)" for name in some)
+    return F.expr(f"symbol IN ({names})")

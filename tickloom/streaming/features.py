@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from abc import abstractmethod
 from collections.abc import Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,11 +17,12 @@ from tickloom.functions.ticks import at_first_tick
 from tickloom.operators.grid import fill_gaps
 from tickloom.operators.lookups import Lookup
 from tickloom.operators.order_flow import order_arrays, order_totals, price_levels, session_orders
+from tickloom.operators.ordered import KeySizes
 from tickloom.operators.quotes import opening_quotes, quote_bars
 from tickloom.operators.trades import trade_bars
 from tickloom.runtime import checkpoint, concurrently
 from tickloom.sessions import REGULAR_SESSION, TradingSession
-from tickloom.sources.batch_table import BatchTable
+from tickloom.sources.batch_table import BatchTable, Reach
 from tickloom.sources.schemas import BUCKET, DAY, TICK_ORDER, conform
 from tickloom.sources.tables import union_all
 from tickloom.streaming.jobs import BUCKET_SCHEMA, TICK_SCHEMA, TableJob, in_reach_of, same_days_as
@@ -53,18 +56,32 @@ class FeatureJob(TableJob):
         return self.features.read()
 
 
+class _Rework(NamedTuple):
+    """The buckets that a batch makes a job read again, where their ticks lie, and how many."""
+
+    buckets: Lookup
+    reach: Reach
+    sizes: KeySizes
+
+
+def _day_sizes(buckets: DataFrame) -> KeySizes:
+    days = buckets.groupBy(*DAY).agg(F.sum("count").alias("count"))
+    return KeySizes(*days.agg(F.sum("count"), F.max("count")).first())
+
+
 class ReturnFeatureJob(FeatureJob):
     """A job whose features compare each tick with the next, in whichever batch that comes.
 
     A new tick changes its own bucket and, through the return of the tick before it, the latest
     earlier bucket that has a tick. The job stores its ticks and an index of their buckets, and
     recomputes just those two from the stored ticks, with the bucket after them for its first tick.
+    The index counts each bucket's ticks, so a heavy day is recognised without scanning them.
     """
 
     def declare_ticks(self, values: str) -> None:
         """Declare the tables of ticks, with the columns ``values``, and of their buckets."""
         self.ticks = self.table("ticks", f"{TICK_SCHEMA}, timed timestamp, {values}")
-        self.buckets = self.table("buckets", BUCKET_SCHEMA)
+        self.buckets = self.table("buckets", f"{BUCKET_SCHEMA}, count bigint")
 
     def with_bucket(self, ticks: DataFrame) -> DataFrame:
         """Add ``timed``, with one bucket for all ticks before the session and one for all after."""
@@ -73,7 +90,7 @@ class ReturnFeatureJob(FeatureJob):
         return ticks.withColumn("time_idx", self.session.index()).withColumn("timed", bucket)
 
     @abstractmethod
-    def recompute(self, ticks: DataFrame, buckets: DataFrame) -> DataFrame:
+    def recompute(self, ticks: DataFrame, buckets: DataFrame, sizes: KeySizes) -> DataFrame:
         """The feature rows that follow from the ``changed`` ones among ``buckets``."""
 
     def _affected_buckets(self, batch_id: int) -> DataFrame:
@@ -84,20 +101,25 @@ class ReturnFeatureJob(FeatureJob):
             union_all([touched, known.join(touched.select(*DAY), list(DAY), "left_semi")])
             .repartition(*DAY)
             .groupBy(*BUCKET)
-            .agg(F.max("touched").alias("touched"))
+            .agg(F.max("touched").alias("touched"), F.sum("count").alias("count"))
             .withColumn("changed", F.col("touched") | F.lead("touched").over(day))
             .withColumn("needed", F.col("changed") | F.lag("changed").over(day))
             .withColumn("previous", F.lag("timed").over(day))
             .where("needed")
         )
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.ticks.write(batch, batch_id)
-        self.buckets.write(self.ticks.batch(batch_id).select(*BUCKET).distinct(), batch_id)
+    def _index(self, batch: DataFrame, batch_id: int) -> _Rework:
+        self.buckets.write(batch.groupBy(*BUCKET).count(), batch_id)
         affected = Lookup.of(self._affected_buckets(batch_id), BUCKET)
-        stored = self.ticks.read(batch_id + 1, in_reach_of(affected.rows, "timed"))
-        ticks = affected.join(stored, "left_semi").drop("timed")
-        self.features.write(self.recompute(ticks, affected.rows), batch_id)
+        measures = partial(in_reach_of, start="timed"), _day_sizes
+        return _Rework(affected, *concurrently(self.spark, lambda of: of(affected.rows), measures))
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        steps = self.ticks.write, self._index
+        _, rework = concurrently(self.spark, lambda step: step(batch, batch_id), steps)
+        stored = self.ticks.read(batch_id + 1, rework.reach)
+        ticks = rework.buckets.join(stored, "left_semi").drop("timed")
+        self.features.write(self.recompute(ticks, rework.buckets.rows, rework.sizes), batch_id)
 
 
 class TradeFeatureStream(ReturnFeatureJob):
@@ -110,8 +132,8 @@ class TradeFeatureStream(ReturnFeatureJob):
     def prepare(self, feed: DataFrame) -> DataFrame:
         return self.with_bucket(conform(feed, "trades").where(is_priced()))
 
-    def recompute(self, ticks: DataFrame, buckets: DataFrame) -> DataFrame:
-        bars = trade_bars(ticks, self.session, self.spec.trades)
+    def recompute(self, ticks: DataFrame, buckets: DataFrame, sizes: KeySizes) -> DataFrame:
+        bars = trade_bars(ticks, self.session, self.spec.trades, sizes)
         return bars.join(buckets.where("changed"), list(BUCKET), "left_semi")
 
 
@@ -126,8 +148,8 @@ class BookFeatureStream(ReturnFeatureJob):
     def prepare(self, feed: DataFrame) -> DataFrame:
         return self.with_bucket(conform(feed, "quotes"))
 
-    def recompute(self, ticks: DataFrame, buckets: DataFrame) -> DataFrame:
-        bars = quote_bars(ticks, self.session, self.spec.book)
+    def recompute(self, ticks: DataFrame, buckets: DataFrame, sizes: KeySizes) -> DataFrame:
+        bars = quote_bars(ticks, self.session, self.spec.book, sizes)
         days = buckets.select(*DAY).distinct()
         filled = fill_gaps(bars.withColumn("source_timed", F.col("timed")), days, self.session)
         sources = buckets.withColumnRenamed("timed", "source_timed")
