@@ -103,10 +103,11 @@ def sum_partitions(
     while partitions > FAN_IN:
         partitions = -(-partitions // FAN_IN)
         partials = _one_vector_per_task(partials.repartition(partitions), _add_vectors)
-    vectors = [np.frombuffer(row.vector) for row in partials.collect()]
-    if not vectors:
+    # Arrow hands the bytes over as they are, where collected rows would be pickled as text.
+    vectors = partials.toArrow()
+    if not len(vectors):
         raise ValueError("there are no rows to learn from")
-    return sum(vectors)
+    return _add_vectors(vectors.to_batches())
 
 
 def sum_matrices(frame: DataFrame, column: str, measure: MatrixFunction) -> np.ndarray:
