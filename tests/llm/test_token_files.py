@@ -33,6 +33,17 @@ def test_encoder_equals_the_tokenizer(name, by_word):
     check()
 
 
+def test_encoder_with_a_full_memory_still_encodes_new_words(word_tokenizer, monkeypatch):
+    monkeypatch.setattr("tickloom.llm.tokenizing.REMEMBERED_BYTES", 6_000)
+    plain, encoder = Tokenizer.from_file(word_tokenizer), Encoder(Path(word_tokenizer).read_text())
+    for batch in range(12):
+        texts = [prose(0, 30), prose(batch, 60), "", prose(batch - 1, 60).title()]
+        expected = [[*plain.encode(text, add_special_tokens=False).ids, 1] for text in texts]
+        assert encoder.encode(pa.array(texts), 1).to_pylist() == expected
+    assert 0 < encoder.known.nbytes + encoder.known_ids.nbytes <= 6_000
+    assert set(texts[1].split()) - set(encoder.known.to_pylist())
+
+
 @pytest.mark.parametrize(
     ("encoding", "marker"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")]
 )

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from tickloom.llm.arrays import Words, lists_of, release_memory, rows_of, text_chunks
 
 # The more text is encoded at once, the fewer of its words are new, and the more memory it takes.
-ENCODE_BYTES = 12 << 20
+ENCODE_BYTES = 8 << 20
 # An encoder remembers the ids of words up to this size; further words are encoded in each batch.
 REMEMBERED_BYTES = 24 << 20
 STRINGS_PER_CALL = 64
@@ -70,27 +70,37 @@ class Encoder:
 
     def _encode_words(self, texts: pa.Array) -> pa.ListArray:
         words = Words.of(texts)
+        release_memory()
+        vocabulary_ids = self._encode_vocabulary(words.vocabulary)
+        release_memory()
+        return _spell_out(words, vocabulary_ids)
+
+    def _encode_vocabulary(self, vocabulary: pa.Array) -> pa.ListArray:
         # "Word," and "word" come down to the same pieces.
-        ordinary = pc.match_substring_regex(words.vocabulary, f"^{LETTERS}[.,]?$")
-        spaced = pc.ascii_lower(words.vocabulary)
+        ordinary = pc.match_substring_regex(vocabulary, f"^{LETTERS}[.,]?$")
+        spaced = pc.ascii_lower(vocabulary)
         for mark in ".,":
             spaced = pc.replace_substring(spaced, mark, f" {mark}")
-        pieces = Words.of(pc.if_else(ordinary, spaced, words.vocabulary))
-        return _spell_out(words, _spell_out(pieces, self._recall(pieces.vocabulary)))
+        pieces = Words.of(pc.if_else(ordinary, spaced, vocabulary))
+        return _spell_out(pieces, self._recall(pieces.vocabulary))
 
     def _recall(self, pieces: pa.Array) -> pa.ListArray:
         """The ids of distinct pieces. Only those that earlier batches did not hold are encoded."""
         known = self.known.cast(pieces.type)
-        places = pc.index_in(pieces, known).fill_null(-1).to_numpy().copy()
-        new = np.flatnonzero(places < 0)
+        # A hash table of the batch's pieces is several times smaller than one of all known ones.
+        found = pc.index_in(known, pieces)
+        recalled = found.drop_null().to_numpy()
+        new = np.delete(np.arange(len(pieces)), recalled)
         is_bare = pc.match_substring_regex(pieces.take(new), f"^{LETTERS}$")
         is_bare = is_bare.to_numpy(zero_copy_only=False)
         bare, others = pieces.take(new[is_bare]), pieces.take(new[~is_bare])
-        places[np.append(new[is_bare], new[~is_bare])] = len(known) + np.arange(len(new))
-        parts = self.known_ids, self._encode_bare_words(bare), self._encode_each(others)
-        known, ids = pa.concat_arrays([known, bare, others]), pa.concat_arrays(parts)
-        if known.nbytes + ids.nbytes <= REMEMBERED_BYTES:
-            self.known, self.known_ids = known, ids
+        new_ids = self._encode_bare_words(bare), self._encode_each(others)
+        ids = pa.concat_arrays([self.known_ids.filter(found.is_valid()), *new_ids])
+        grown = (known, bare, others), (self.known_ids, *new_ids)
+        if sum(part.nbytes for parts in grown for part in parts) <= REMEMBERED_BYTES:
+            self.known, self.known_ids = map(pa.concat_arrays, grown)
+        places = np.empty(len(pieces), np.int64)
+        places[np.concatenate([recalled, new[is_bare], new[~is_bare]])] = np.arange(len(pieces))
         return ids.take(places)
 
     def _encode_bare_words(self, words: pa.Array) -> pa.ListArray:
