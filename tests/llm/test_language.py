@@ -71,3 +71,10 @@ def test_fewer_than_two_languages_and_an_empty_table(spark, labelled, expected):
     model = LanguageModel.fit(frame(spark, labelled, LABELLED))
     assert model.predict(corpus(spark, [(1, "text")])).first().lang_pred == expected
     assert model.predict(corpus(spark, [])).collect() == []
+
+
+def test_a_column_of_stray_labels_is_refused(spark, monkeypatch):
+    monkeypatch.setattr("tickloom.llm.language.MAX_LANGUAGES", len(LETTERS) - 1)
+    labelled = frame(spark, [(letters, lang) for lang, letters in LETTERS.items()], LABELLED)
+    with pytest.raises(ValueError, match="more than 6 values"):
+        LanguageModel.fit(labelled)

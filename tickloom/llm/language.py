@@ -192,16 +192,17 @@ def _gram_counts(labelled: DataFrame) -> tuple[tuple[str, ...], np.ndarray]:
                 columns = [pa.repeat(language, len(filled)), filled, counts[filled]]
                 yield pa.record_batch(columns, ["label", "bucket", "uses"])
 
+    def as_array(cells: pa.Table) -> pa.Table:
+        uses = np.bincount(cells["bucket"].to_numpy(), cells["uses"].to_numpy(), BUCKETS)
+        return pa.table({"label": cells["label"][:1], "uses": [uses]})
+
     counts = labelled.mapInArrow(count, "label string, bucket long, uses double")
     counts = checkpoint(counts.groupBy("label", "bucket").agg(F.sum("uses").alias("uses")))
-    labels = counts.select("label").distinct().take(MAX_LANGUAGES + 1)
-    languages = sorted(row.label for row in labels)
-    if len(languages) > MAX_LANGUAGES:
+    if counts.select("label").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    cells, table = counts.toArrow(), np.zeros((len(languages), BUCKETS))
-    language = pc.index_in(cells["label"], pa.array(languages, pa.string())).to_numpy()
-    table[language, cells["bucket"].to_numpy()] = cells["uses"].to_numpy()
-    return tuple(languages), table
+    arrays = counts.groupBy("label").applyInArrow(as_array, "label string, uses array<double>")
+    table = arrays.toArrow().sort_by("label")
+    return tuple(table["label"].to_pylist()), matrix_of(table["uses"], BUCKETS)
 
 
 def _log_ratios(counts: np.ndarray, code: np.ndarray) -> np.ndarray:
