@@ -7,6 +7,7 @@ import pytest
 
 from tests.comparing import assert_same_rows, in_key_order, matrix
 from tests.markets import at
+from tests.shuffles import shuffles
 from tickloom.learning import inference, neighbors
 from tickloom.learning.dynamics import DayGenerator, StateForecaster
 from tickloom.learning.matrices import Blocks
@@ -201,3 +202,16 @@ def test_forecast_beats_no_change_on_the_held_out_date(spark, sample_data, tmp_p
     assert set(scored.groupby(["symbol", "date_string"]).size()) == {390}
     assert scored.error.mean() < 0.9 * scored.naive_error.mean()
     assert StateForecaster.load(spark, path).coefficients.shape == (3 * 64, 64)
+
+
+def test_neighbour_search_moves_each_state_only_a_few_times(spark):
+    numbers = np.random.default_rng(2)
+    z = numbers.normal(size=(2000, 3)) @ numbers.normal(size=(3, 128))
+    states = states_frame(spark, dict(zip("ABCD", np.split(z, 4))))
+    with shuffles(spark) as moved:
+        assert_nearly_nearest(neighbors.nearest_other_symbol(states, cell_rows=20, fan_out=10), z)
+    assert moved.size < 4 * z.nbytes
+
+
+def test_a_lone_symbol_has_no_neighbours(spark):
+    assert neighbors.nearest_other_symbol(states_frame(spark, {"A": np.eye(5)})).count() == 0
