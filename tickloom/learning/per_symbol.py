@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.catalog import STANDARD_FEATURES, FeatureSpec
-from tickloom.learning.matrices import Batches, to_matrix, unpack
+from tickloom.learning.matrices import Batches, packed, to_matrix, unpack
 from tickloom.learning.models import feature_settings
 from tickloom.learning.network import Network, Shape, squared_error
 from tickloom.learning.scaling import Scaling, feature_ranges
@@ -53,7 +53,7 @@ def _pack_shards(vectors: DataFrame, symbols: DataFrame) -> DataFrame:
         cells = []
         if len(shard):
             scaling = Scaling(symbol["ranges"][0].as_py())
-            cells.append(scaling.apply_to(to_matrix(shard.sort_by("timed")["features"])).tobytes())
+            cells.append(packed(scaling.apply_to(to_matrix(shard.sort_by("timed")["features"]))))
         keys = symbol.select(SHARD).slice(0, len(cells))
         return keys.append_column("matrix", pa.array(cells, pa.binary()))
 
