@@ -4,6 +4,12 @@ import numpy as np
 
 from tests.shuffles import shuffles
 from tickloom.catalog import STANDARD_FEATURES
+from tickloom.learning.day_scores import day_scores, possible_day
+from tickloom.learning.dynamics import DayGenerator
+from tickloom.learning.inference import encode_days
+from tickloom.learning.matrices import Blocks
+from tickloom.learning.network import Network, Shape
+from tickloom.learning.scaling import Scaling
 from tickloom.learning.stored_datasets import BatchSchedule, StoredDataset
 from tickloom.sessions import REGULAR_SESSION
 
@@ -16,3 +22,15 @@ def test_fits_with_different_batches_share_one_shuffle(spark, inputs):
         losses = [shared.fit(network, schedule)[1] for schedule in schedules]
     assert moved.size == 0
     np.testing.assert_allclose(losses[0], dataset.fit(network, schedules[0])[1], rtol=1e-9)
+
+
+def test_days_are_scored_encoded_and_generated_where_they_lie(spark, inputs):
+    real = Blocks.by_day(inputs.vectors, "features", inputs.width)
+    with shuffles(spark) as moved:
+        scores = day_scores(real)
+        scaling = Scaling.fit(scores.buckets("features"))
+        network = Network.initial(Shape.for_features(inputs.width), scaling.centre, 0)
+        days = encode_days(scores, scaling, network)
+        generated = DayGenerator.fit(days).generate(days, network, realize=possible_day)
+        assert generated.where(f"size(features) = {inputs.width}").count() == inputs.count
+    assert moved.size < 64 * inputs.count
