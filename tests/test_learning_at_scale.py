@@ -9,6 +9,7 @@ from tickloom.learning.dynamics import DayGenerator
 from tickloom.learning.inference import encode_days
 from tickloom.learning.matrices import Blocks
 from tickloom.learning.network import Network, Shape
+from tickloom.learning.per_symbol import fit_per_symbol
 from tickloom.learning.scaling import Scaling
 from tickloom.learning.stored_datasets import BatchSchedule, StoredDataset
 from tickloom.sessions import REGULAR_SESSION
@@ -34,3 +35,10 @@ def test_days_are_scored_encoded_and_generated_where_they_lie(spark, inputs):
         generated = DayGenerator.fit(days).generate(days, network, realize=possible_day)
         assert generated.where(f"size(features) = {inputs.width}").count() == inputs.count
     assert moved.size < 64 * inputs.count
+
+
+def test_models_of_small_symbols_are_not_shuffled(spark, inputs):
+    with shuffles(spark) as moved:
+        models = fit_per_symbol(inputs.vectors).toArrow()
+    assert sum(models["train_rows"].to_pylist()) == inputs.count
+    assert moved.size < models["state"].nbytes / 2

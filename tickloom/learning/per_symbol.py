@@ -2,7 +2,8 @@
 
 Models are rows of a DataFrame and never pass through the application process. A symbol's rows are
 dealt into random shards of bounded size, which train apart and are averaged after each sweep, as in
-``tickloom.learning.training``.
+``tickloom.learning.training``. A symbol of one shard has nothing to average, and takes all its
+sweeps in one task: its model can be larger than its rows, and is never shuffled.
 """
 
 from __future__ import annotations
@@ -17,7 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.catalog import STANDARD_FEATURES, FeatureSpec
-from tickloom.learning.matrices import Batches, packed, to_matrix, unpack
+from tickloom.learning.matrices import (
+    TASK_VALUES,
+    Batches,
+    extend_schema,
+    packed,
+    to_matrix,
+    unpack,
+)
 from tickloom.learning.models import feature_settings
 from tickloom.learning.network import Network, Shape, squared_error
 from tickloom.learning.scaling import Scaling, feature_ranges
@@ -32,6 +40,8 @@ SHARD = ["symbol", "shard"]
 SHARD_ROWS = 16_384
 SYMBOL_SCHEDULE = Schedule(wave_steps=64)
 
+_USEFUL = "mean_loss < baseline_loss OR baseline_loss = 0"
+
 
 def _by_shard(frame: DataFrame) -> DataFrame:
     return frame.repartition(parallelism(frame.sparkSession), *SHARD)
@@ -67,6 +77,19 @@ def _pack_shards(vectors: DataFrame, symbols: DataFrame) -> DataFrame:
     return grouped.applyInArrow(pack, "symbol string, shard int, matrix binary")
 
 
+def _untrained(shape: Shape, centre: np.ndarray, schedule: Schedule) -> Trainer:
+    return Trainer.start(Network.initial(shape, centre, schedule.seed), schedule.rate)
+
+
+def _swept(trainer: Trainer, x: np.ndarray, shard: int, schedule: Schedule) -> Trainer:
+    random = np.random.default_rng([schedule.seed, trainer.step, shard])
+    return trainer.run_over(x, schedule, random)
+
+
+def _sweeps(schedule: Schedule) -> range:
+    return range(1, max(schedule.epochs, schedule.max_epochs) + 1)
+
+
 def _sweep(shards: DataFrame, models: DataFrame, shape: Shape, schedule: Schedule) -> DataFrame:
     """Each symbol's ``state`` after training its shards apart and averaging them by size."""
 
@@ -75,12 +98,10 @@ def _sweep(shards: DataFrame, models: DataFrame, shape: Shape, schedule: Schedul
             for row in range(len(batch)):
                 x, state = unpack(batch["matrix"][row], shape.inputs), batch["state"][row]
                 centre = batch["centre"][row].values.to_numpy()
-                network = Network.initial(shape, centre, schedule.seed)
-                trainer = Trainer.start(network, schedule.rate)
+                trainer = _untrained(shape, centre, schedule)
                 if state.is_valid:
                     trainer = trainer.with_state(np.frombuffer(state.as_buffer()))
-                seeds = [schedule.seed, trainer.step, batch["shard"][row].as_py()]
-                trainer = trainer.run_over(x, schedule, np.random.default_rng(seeds))
+                trainer = _swept(trainer, x, batch["shard"][row].as_py(), schedule)
                 share = (trainer.state() * len(x) / batch["rows"][row].as_py()).tobytes()
                 yield pa.record_batch({"symbol": batch["symbol"][row : row + 1], "state": [share]})
 
@@ -121,6 +142,63 @@ def _score(shards: DataFrame, models: DataFrame, shape: Shape) -> DataFrame:
     )
 
 
+def _fit_small(
+    vectors: DataFrame, symbols: DataFrame, shape: Shape, schedule: Schedule
+) -> DataFrame:
+    """The models of the ``symbols`` that have one shard, each trained and scored in one place."""
+
+    def fit(rows: pa.Table, symbol: pa.Table) -> pa.Table:
+        scaling = Scaling(symbol["ranges"][0].as_py())
+        x = scaling.apply_to(to_matrix(rows.sort_by("timed")["features"]))
+        trainer = _untrained(shape, scaling.centre, schedule)
+        baseline = squared_error(x, scaling.centre).sum() / len(x)
+        for sweep in _sweeps(schedule):
+            trainer = trainer.with_state(_swept(trainer, x, 0, schedule).state())
+            if sweep >= schedule.epochs:
+                loss = sum(trainer.network.loss(part).sum() for part in chunks(x)) / len(x)
+                if loss < baseline or baseline == 0:
+                    break
+        return pa.table(
+            {name: symbol[name] for name in ("symbol", "rows", "ranges")}
+            | {"state": [trainer.state().tobytes()]}
+            | {"baseline_loss": [baseline], "mean_loss": [loss]}
+        )
+
+    total = symbols.agg(F.sum("rows")).first()[0] or 0
+    tasks = max(parallelism(vectors.sparkSession), total * shape.inputs // TASK_VALUES)
+    own = Lookup.of(symbols.select("symbol"), ["symbol"]).join(vectors, "left_semi", "timed")
+    # Both sides derive from the same rows, and a cogroup needs columns that it can tell apart.
+    sides = own.select("symbol", "timed", "features"), symbols.toDF(*symbols.columns)
+    rows, ranges = (side.repartition(tasks, "symbol").groupBy("symbol") for side in sides)
+    fitted = "state binary, baseline_loss double, mean_loss double"
+    schema = extend_schema(symbols, ["symbol", "rows", "ranges"], fitted)
+    models = checkpoint(rows.cogroup(ranges).applyInArrow(fit, schema))
+    if stalled := models.where(~F.expr(_USEFUL)).agg(F.min("symbol")).first()[0]:
+        raise TrainingStalled(f"the model of {stalled} does not beat its mean")
+    return models
+
+
+def _fit_large(
+    vectors: DataFrame, symbols: DataFrame, shape: Shape, schedule: Schedule
+) -> DataFrame:
+    """The models of the ``symbols`` that have several shards, averaged after every sweep."""
+    shards = checkpoint(_pack_shards(vectors, symbols))
+    facts = symbols.selectExpr("symbol", "rows", "shards", "ranges.centre AS centre")
+    learning = facts.withColumn("state", F.lit(None).cast("binary"))
+    useful, finished = F.expr(_USEFUL), []
+    for sweep in _sweeps(schedule):
+        states = checkpoint(_sweep(shards, learning, shape, schedule))
+        learning = states.join(facts, "symbol", "left")
+        if sweep >= schedule.epochs:
+            scored = learning.join(checkpoint(_score(shards, learning, shape)), "symbol", "left")
+            finished.append(scored.where(useful))
+            learning = scored.where(~useful)
+            if learning.isEmpty():
+                ranges = symbols.select("symbol", "ranges")
+                return union_all(finished).join(ranges, "symbol", "left")
+    raise TrainingStalled(f"the model of {learning.first().symbol} does not beat its mean")
+
+
 def fit_per_symbol(
     vectors: DataFrame,
     spec: FeatureSpec = STANDARD_FEATURES,
@@ -137,31 +215,18 @@ def fit_per_symbol(
     vectors = checkpoint(vectors.select(*BUCKET, "features"))
     ranges = feature_ranges(vectors, ["symbol"], spec)
     symbols = checkpoint(ranges.withColumn("shards", F.expr(f"int(ceil(rows / {shard_rows}))")))
-    shards = checkpoint(_pack_shards(vectors, symbols))
     shape = Shape.for_features(len(spec.features))
 
-    facts = symbols.selectExpr("symbol", "rows", "shards", "ranges.centre AS centre")
-    learning = facts.withColumn("state", F.lit(None).cast("binary"))
-    useful = F.expr("mean_loss < baseline_loss OR baseline_loss = 0")
-    finished = []
-    for sweep in range(1, max(schedule.epochs, schedule.max_epochs) + 1):
-        states = checkpoint(_sweep(shards, learning, shape, schedule))
-        learning = states.join(facts, "symbol", "left")
-        if sweep >= schedule.epochs:
-            scored = learning.join(checkpoint(_score(shards, learning, shape)), "symbol", "left")
-            finished.append(scored.where(useful))
-            learning = scored.where(~useful)
-            if learning.isEmpty():
-                break
-    else:
-        raise TrainingStalled(f"the model of {learning.first().symbol} does not beat its mean")
+    small, large = (symbols.where(f"symbol IS NOT NULL AND shards {op} 1") for op in ("=", ">"))
+    models = [_fit_small(vectors, small, shape, schedule)]
+    if not large.isEmpty():
+        models.append(_fit_large(vectors, large, shape, schedule))
 
     described = F.struct(*(F.lit(value).alias(name) for name, value in asdict(shape).items()))
     settings = F.lit(feature_settings(spec, session))
     report = "symbol", "rows AS train_rows", "baseline_loss", "mean_loss"
     return (
-        union_all(finished)
-        .join(symbols.select("symbol", "ranges"), "symbol", "left")
+        union_all(models)
         .withColumns({"shape": described, "rate": F.lit(schedule.rate), "settings": settings})
         .withColumn("training", F.lit(json.dumps(asdict(schedule))))
         .selectExpr(*report, "shape", "rate", "state", "settings", "training", "ranges")
