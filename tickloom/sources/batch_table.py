@@ -57,13 +57,18 @@ class BatchTable:
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
-    def write(self, rows: DataFrame, batch_id: int, since: int | None = None) -> None:
-        """Store a batch's rows. With ``since``, they stand in for all batches from that one on."""
+    def write(
+        self, rows: DataFrame, batch_id: int, since: int | None = None, gathered: bool = False
+    ) -> None:
+        """Store a batch's rows. With ``since``, they stand in for all batches from that one on.
+
+        Rows that are ``gathered`` by date are not shuffled again.
+        """
         attempt = f"from{batch_id if since is None else since}-{uuid.uuid4().hex}"
         columns = self.columns
         order = [name for name in ("symbol", "time", "timed") if name in columns]
         folder = f"{self.path}/batch_id={batch_id}/attempt={attempt}"
-        write_clustered(rows.selectExpr(*columns), folder, sort_by=order)
+        write_clustered(rows.selectExpr(*columns), folder, sort_by=order, gathered=gathered)
         self._known.pop(batch_id, None)
 
     def _finished(self, batch_id: int | str) -> list[str]:

@@ -2,27 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from tickloom.functions.clock import epoch_period
-from tickloom.operators.lookups import Lookup
 from tickloom.sources.batch_table import BatchTable
-from tickloom.sources.schemas import DAY, SCHEMAS, TICK_KEY, conform
+from tickloom.sources.files import gather_by_date
+from tickloom.sources.schemas import SCHEMAS, TICK_KEY, conform
+from tickloom.sources.tables import union_all
 from tickloom.streaming.jobs import TableJob, in_reach_of
 
 
 def store_unseen(batch: DataFrame, batch_id: int, ticks: BatchTable) -> None:
     """Write one copy of each tick of ``batch`` that no earlier batch has stored.
 
-    Copies share their time, so only the stored ticks of the batch's own minutes are compared.
+    Copies share their time, so only the stored ticks near the batch's own are compared. A single
+    shuffle brings a tick to its copies, new or stored, and to the task that writes it.
     """
-    unseen = batch.dropDuplicates(list(TICK_KEY))
+    rows = batch.withColumn("_new", F.lit(True))
     if batch_id:
-        minute = epoch_period("time", 60).alias("minute")
-        touched = Lookup.of(batch.select(*DAY, minute).distinct(), [*DAY, "minute"])
-        stored = ticks.read(batch_id, in_reach_of(batch, "time")).select(*TICK_KEY, minute)
-        unseen = unseen.join(touched.join(stored, "left_semi"), list(TICK_KEY), "left_anti")
-    ticks.write(unseen, batch_id)
+        stored = ticks.read(batch_id, in_reach_of(batch, "time"))
+        rows = union_all([rows, stored.select(*TICK_KEY, F.lit(False).alias("_new"))])
+    copy = F.row_number().over(Window.partitionBy(*TICK_KEY, "_task").orderBy("_new"))
+    numbered = gather_by_date(rows, TICK_KEY).withColumn("_copy", copy)
+    ticks.write(numbered.where("_copy = 1 AND _new"), batch_id, gathered=True)
 
 
 class TickIngest(TableJob):
