@@ -35,3 +35,7 @@ def test_ingest_shuffles_a_batch_once(spark, ticks, tmp_path):
 
 def test_ingest_runs_in_small_tasks(assert_runs_in_small_tasks):
     assert_runs_in_small_tasks("stream_tick_ingest")
+
+
+def test_sliding_vwap_runs_in_small_tasks(assert_runs_in_small_tasks):
+    assert_runs_in_small_tasks("stream_sliding_vwap")

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tickloom.analytics.activity import sums, trade_totals, with_vwap
 from tickloom.functions import orders
-from tickloom.functions.clock import MICROS, epoch_period
+from tickloom.functions.clock import MICROS, epoch_period, truncate
 from tickloom.functions.prices import is_two_sided
 from tickloom.operators.order_flow import venue_orders
 from tickloom.operators.quotes import with_quote_prices
-from tickloom.runtime import checkpoint
+from tickloom.runtime import checkpoint, tasks_for
 from tickloom.sources.schemas import DAY, conform
 from tickloom.sources.tables import union_all
 from tickloom.streaming.ingest import store_unseen
@@ -62,17 +62,23 @@ class SlidingVwapStream(TableJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         store_unseen(batch, batch_id, self.trades)
-        added = (
-            self.trades.batch(batch_id)
-            .groupBy(*DAY, F.window("time", f"{self.minutes} minutes", "1 minute"))
-            .agg(*trade_totals())
-            .withColumn("window_start", F.col("window.start"))
-            .drop("window")
+        trades, minute = self.trades.batch(batch_id), truncate("time", 60).alias("window_start")
+        minutes = trades.where("time IS NOT NULL").groupBy(*DAY, minute).agg(*trade_totals())
+        added = checkpoint(minutes.withColumn("new", F.lit(True)))
+        reach = in_reach_of(added, "window_start", margin=(self.minutes - 1) * 60 * MICROS)
+        both = union_all([added, self.windows.read(batch_id, reach)])
+        # A new minute feeds the window that starts with it and those just before. A day has a
+        # bounded number of minutes however busy it is, so days can be dealt whole.
+        feeds, earlier = f"if(new, {self.minutes}, 1)", "unix_seconds(window_start) - 60 * back"
+        tasks = tasks_for(self.spark, both.selectExpr(f"sum({feeds})").first()[0] or 0)
+        totals = (
+            both.repartition(tasks, *DAY)
+            .withColumn("back", F.expr(f"explode(sequence(0, {feeds} - 1))"))
+            .withColumn("window_start", F.timestamp_seconds(F.expr(earlier)))
+            .groupBy(*self._WINDOW)
+            .agg(*sums("trade_count", "volume", "value"), F.max("new").alias("changed"))
         )
-        stored = self.windows.read(batch_id, in_reach_of(added, "window_start"))
-        both = stored.join(added, list(self._WINDOW), "left_semi").unionByName(added)
-        totals = both.groupBy(*self._WINDOW).agg(*sums("trade_count", "volume", "value"))
-        self.windows.write(totals, batch_id)
+        self.windows.write(totals.where("changed"), batch_id)
 
     def result(self) -> DataFrame:
         return with_vwap(self.windows.read())
