@@ -6,13 +6,14 @@ from tests.shuffles import shuffles
 from tickloom.catalog import STANDARD_FEATURES
 from tickloom.learning.day_scores import day_scores, possible_day
 from tickloom.learning.dynamics import DayGenerator
-from tickloom.learning.inference import encode_days
+from tickloom.learning.inference import encode_days, reconstruct
 from tickloom.learning.matrices import Blocks
 from tickloom.learning.network import Network, Shape
 from tickloom.learning.per_symbol import fit_per_symbol
-from tickloom.learning.scaling import Scaling
+from tickloom.learning.scaling import ScaledVectors, Scaling
 from tickloom.learning.stored_datasets import BatchSchedule, StoredDataset
 from tickloom.sessions import REGULAR_SESSION
+from tickloom.sources.files import store_and_read
 
 
 def test_fits_with_different_batches_share_one_shuffle(spark, inputs):
@@ -42,3 +43,14 @@ def test_models_of_small_symbols_are_not_shuffled(spark, inputs):
         models = fit_per_symbol(inputs.vectors).toArrow()
     assert sum(models["train_rows"].to_pylist()) == inputs.count
     assert moved.size < models["state"].nbytes / 2
+
+
+def test_states_of_stored_features_are_stored_without_a_shuffle(spark, inputs, tmp_path):
+    stored = store_and_read(inputs.vectors, str(tmp_path / "features"), clustered=True)
+    network = Network.initial(Shape.for_features(inputs.width), inputs.scaling.centre, 0)
+    states = reconstruct(ScaledVectors(stored, inputs.scaling), network, "z")
+    with shuffles(spark) as moved:
+        states = store_and_read(states, str(tmp_path / "states"), clustered=True, gathered=True)
+    assert moved.size == 0 and states.count() == inputs.count
+    dates = stored.select("date_string").distinct().count()
+    assert len(list(tmp_path.glob("states/date_string=*"))) == dates

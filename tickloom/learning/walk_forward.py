@@ -70,7 +70,7 @@ def walk_forward(
         inputs = ScaledVectors(stored.where(F.col("date_string") == day), model.scaling)
         encoded = reconstruct(inputs, model.network, "z", "loss", "baseline_loss")
         counted = encoded.withColumn("train_rows", F.lit(rows[last]).cast("long"))
-        write_clustered(counted, states, append=last > 0)
+        write_clustered(counted, states, append=last > 0, gathered=True)
     return read_stored(spark, schema, states).select(schema.names)
 
 
