@@ -8,7 +8,7 @@ import pytest
 from tests.comparing import assert_same_rows, in_key_order, matrix
 from tests.markets import at
 from tests.shuffles import shuffles
-from tickloom.learning import inference, neighbors
+from tickloom.learning import inference, neighbors, regimes
 from tickloom.learning.dynamics import DayGenerator, StateForecaster
 from tickloom.learning.matrices import Blocks
 from tickloom.learning.network import Network, Shape
@@ -215,3 +215,22 @@ def test_neighbour_search_moves_each_state_only_a_few_times(spark):
 
 def test_a_lone_symbol_has_no_neighbours(spark):
     assert neighbors.nearest_other_symbol(states_frame(spark, {"A": np.eye(5)})).count() == 0
+
+
+def test_regimes_take_few_passes_over_all_points(spark):
+    numbers, context = np.random.default_rng(3), spark.sparkContext
+    states = states_frame(spark, {name: numbers.normal(size=(3000, 6)) for name in "AB"})
+    context.setLocalProperty("spark.jobGroup.id", "regimes")
+    try:
+        found = find_regimes(states)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert found.centres.count() == 8
+    assert len(context.statusTracker().getJobIdsForGroup("regimes")) < 25
+
+
+def test_points_that_the_sample_lacks_still_get_regimes(spark, monkeypatch):
+    monkeypatch.setattr(regimes, "SAMPLE_ROWS", 20)
+    days = {"A": np.repeat(np.eye(3), [997, 2, 1], axis=0)}
+    labels = in_key_order(find_regimes(states_frame(spark, days)).labels)
+    assert labels["regime"].to_pylist() == [0] * 997 + [1] * 2 + [2]

@@ -107,7 +107,8 @@ def approx_latent_neighbor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latent_regimes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every minute's regime, one of eight clusters of latent states. The centres are stored."""
-    regimes = find_regimes(ae_encode(spark, data_dir))
+    network, inputs = stored_network(spark, data_dir, "ae"), scaled_features(spark, data_dir)
+    regimes = find_regimes(inference.encode(inputs, network), rows=inputs.count)
     regimes.centres.coalesce(1).write.parquet(output or new_folder(spark, "regimes"))
     return regimes.labels
 
