@@ -39,3 +39,15 @@ def test_ingest_runs_in_small_tasks(assert_runs_in_small_tasks):
 
 def test_sliding_vwap_runs_in_small_tasks(assert_runs_in_small_tasks):
     assert_runs_in_small_tasks("stream_sliding_vwap")
+
+
+def test_order_audit_runs_in_small_tasks(assert_runs_in_small_tasks):
+    assert_runs_in_small_tasks("tick_order_audit")
+
+
+def test_sliced_order_audit_runs_in_small_tasks(assert_runs_in_small_tasks, as_if_huge):
+    assert_runs_in_small_tasks("tick_order_audit")
+
+
+def test_book_features_run_in_small_tasks(assert_runs_in_small_tasks):
+    assert_runs_in_small_tasks("order_book_features")
