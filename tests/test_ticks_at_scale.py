@@ -51,3 +51,7 @@ def test_sliced_order_audit_runs_in_small_tasks(assert_runs_in_small_tasks, as_i
 
 def test_book_features_run_in_small_tasks(assert_runs_in_small_tasks):
     assert_runs_in_small_tasks("order_book_features")
+
+
+def test_validation_runs_in_small_tasks(assert_runs_in_small_tasks):
+    assert_runs_in_small_tasks("tick_validation")
