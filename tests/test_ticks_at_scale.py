@@ -55,3 +55,7 @@ def test_book_features_run_in_small_tasks(assert_runs_in_small_tasks):
 
 def test_validation_runs_in_small_tasks(assert_runs_in_small_tasks):
     assert_runs_in_small_tasks("tick_validation")
+
+
+def test_depth_snapshots_run_in_small_tasks(assert_runs_in_small_tasks):
+    assert_runs_in_small_tasks("book_depth_snapshots")

@@ -14,8 +14,8 @@ from tickloom.functions.prices import is_two_sided, mid_price, spread
 from tickloom.functions.quantiles import estimate_percentiles, percentile_rows
 from tickloom.operators.grid import align_to_grid
 from tickloom.operators.order_flow import venue_orders
-from tickloom.operators.ordered import Ordered, following, preceding, row_number
-from tickloom.runtime import parallelism
+from tickloom.operators.ordered import Ordered, count_days, following, preceding, row_number
+from tickloom.runtime import tasks_for
 from tickloom.sessions import REGULAR_SESSION, TradingSession
 from tickloom.sources.schemas import BUCKET, DAY, TICK_ORDER
 from tickloom.sources.tables import symbol_days
@@ -102,22 +102,28 @@ def spread_percentiles(quotes: DataFrame, percents: Sequence[int] = (50, 90, 99)
     return rows.select(*DAY, "pct", "n", "spread_bps")
 
 
-def _resting_levels(changes: DataFrame, session: TradingSession) -> DataFrame:
+def _resting_levels(changes: DataFrame, session: TradingSession, tasks: int) -> DataFrame:
     """Each stretch of snapshots, ``first`` to ``last``, in which a level keeps a positive size."""
-    level = Window.partitionBy(*DAY, "side", "price").orderBy("first")
+    # Spark would shuffle again to group by a double, so the rows are dealt by the price's hash.
+    keys = *DAY, "side", "price_hash"
+    level = Window.partitionBy(*keys, "price").orderBy("first")
     size = F.sum("change").over(level.rowsBetween(Window.unboundedPreceding, 0))
     last = F.coalesce(F.lead("first").over(level) - 1, F.lit(session.last_index))
     return (
         changes.withColumn("first", F.greatest(session.index() + 1, F.lit(0)))
         .where(F.col("first") <= session.last_index)
-        .groupBy(*DAY, "side", "price", "first")
+        .withColumn("price_hash", F.hash("price"))
+        .repartition(tasks, *keys, "first")
+        .distinct()
+        .groupBy(*keys, "price", "first")
         .agg(F.sum("book_change").alias("change"))
+        .repartition(tasks, *keys)
         .withColumns({"size": size, "last": last})
         .where("size > 0")
     )
 
 
-def _best_levels(levels: DataFrame, depth: int, session: TradingSession) -> DataFrame:
+def _best_levels(levels: DataFrame, depth: int, session: TradingSession, tasks: int) -> DataFrame:
     """The ``depth`` best levels of each side at each ``time_idx``, with their ``place``.
 
     Deep levels rest all day and would each grow into a row per snapshot. So the day is first cut
@@ -133,7 +139,7 @@ def _best_levels(levels: DataFrame, depth: int, session: TradingSession) -> Data
     in_snapshot = Window.partitionBy(*DAY, "block", "time_idx", "side").orderBy(best_first)
     return (
         levels.selectExpr("*", blocks)
-        .repartition(parallelism(levels.sparkSession), *DAY, "block")
+        .repartition(tasks, *DAY, "block")
         .withColumn("hidden_by", covering - spans_block)
         .where(F.col("hidden_by") < depth)
         .withColumn("time_idx", snapshots)
@@ -156,8 +162,10 @@ def depth_snapshots(
     usable = venue_orders(events, venue).where(
         F.col("side").isin(*orders.SIDES) & F.col("book_change").isNotNull()
     )
-    changes = usable.select(*DAY, *TICK_ORDER, "side", "price", "book_change").distinct()
-    best = _best_levels(_resting_levels(changes, session), depth, session)
+    changes = usable.select(*DAY, *TICK_ORDER, "side", "price", "book_change")
+    days, (sizes,) = count_days(usable)
+    tasks = tasks_for(events.sparkSession, sizes.total or 0)
+    best = _best_levels(_resting_levels(changes, session, tasks), depth, session, tasks)
 
     ladders = {
         f"{name}_{value}s": ", ".join(
@@ -172,4 +180,4 @@ def depth_snapshots(
     )
     bars = books.withColumn("timed", session.start_of())
     shown = [f"coalesce(array_compact({name}), array()) AS {name}" for name in ladders]
-    return align_to_grid(bars, symbol_days(usable), session).selectExpr(*BUCKET, *shown)
+    return align_to_grid(bars, days, session).selectExpr(*BUCKET, *shown)
