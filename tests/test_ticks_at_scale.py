@@ -3,9 +3,12 @@
 import pytest
 
 from tests.comparing import assert_same_rows, expected
+from tests.markets import frame, tick_rows
 from tests.shuffles import shuffles
+from tickloom.operators.lookups import BROADCAST_BYTES_SETTING
 from tickloom.plans.registry import JOBS
 from tickloom.runtime import TASK_ROWS_SETTING, parallelism
+from tickloom.streaming.features import BookFeatureStream
 from tickloom.streaming.ingest import TickIngest
 
 
@@ -59,3 +62,16 @@ def test_validation_runs_in_small_tasks(assert_runs_in_small_tasks):
 
 def test_depth_snapshots_run_in_small_tasks(assert_runs_in_small_tasks):
     assert_runs_in_small_tasks("book_depth_snapshots")
+
+
+def test_more_buckets_than_a_broadcast_holds_cost_no_more_shuffling(spark, tmp_path, configure):
+    clocks = [f"{hour}:{minute:02}" for hour in range(10, 16) for minute in range(60)]
+    rows = tick_rows("quotes", [(clock, 10.0, 100, 11.0, 100) for clock in clocks])
+    sizes = []
+    for limit in (1 << 20, 1 << 10):
+        configure(BROADCAST_BYTES_SETTING, limit)
+        job = BookFeatureStream(spark, str(tmp_path / str(limit)))
+        with shuffles(spark) as moved:
+            job.process(job.prepare(frame(spark, "quotes", rows)), 0)
+        sizes.append(moved.size)
+    assert sizes[1] < 1.5 * sizes[0]

@@ -59,11 +59,24 @@ class FeatureJob(TableJob):
 class _Rework(NamedTuple):
     """The buckets that a batch makes a job read again, where their ticks lie, and how many."""
 
-    buckets: Lookup
+    buckets: DataFrame
+    stretches: Lookup
     reach: Reach
     sizes: KeySizes
 
 
+def _stretches(buckets: DataFrame) -> Lookup:
+    """Each day's runs of buckets, ``first`` to ``last``, that leave out no bucket with a tick."""
+    day = Window.partitionBy(*DAY).orderBy("timed")
+    runs = (
+        buckets.withColumn("skips", ~F.lag("timed").over(day).eqNullSafe(F.col("previous")))
+        .withColumn("run", F.count_if("skips").over(day))
+        .groupBy(*DAY, "run")
+        .agg(F.min("timed").alias("first"), F.max("timed").alias("last"))
+    )
+    return Lookup.of(runs.drop("run"), DAY)
+
+
 def _day_sizes(buckets: DataFrame) -> KeySizes:
     days = buckets.groupBy(*DAY).agg(F.sum("count").alias("count"))
     return KeySizes(*days.agg(F.sum("count"), F.max("count")).first())
@@ -110,16 +123,17 @@ class ReturnFeatureJob(FeatureJob):
 
     def _index(self, batch: DataFrame, batch_id: int) -> _Rework:
         self.buckets.write(batch.groupBy(*BUCKET).count(), batch_id)
-        affected = Lookup.of(self._affected_buckets(batch_id), BUCKET)
-        measures = partial(in_reach_of, start="timed"), _day_sizes
-        return _Rework(affected, *concurrently(self.spark, lambda of: of(affected.rows), measures))
+        affected = checkpoint(self._affected_buckets(batch_id))
+        measures = _stretches, partial(in_reach_of, start="timed"), _day_sizes
+        return _Rework(affected, *concurrently(self.spark, lambda of: of(affected), measures))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         steps = self.ticks.write, self._index
         _, rework = concurrently(self.spark, lambda step: step(batch, batch_id), steps)
         stored = self.ticks.read(batch_id + 1, rework.reach)
-        ticks = rework.buckets.join(stored, "left_semi").drop("timed")
-        self.features.write(self.recompute(ticks, rework.buckets.rows, rework.sizes), batch_id)
+        ticks = rework.stretches.join(stored).where("timed BETWEEN first AND last")
+        ticks = ticks.drop("timed", "first", "last")
+        self.features.write(self.recompute(ticks, rework.buckets, rework.sizes), batch_id)
 
 
 class TradeFeatureStream(ReturnFeatureJob):
@@ -151,7 +165,8 @@ class BookFeatureStream(ReturnFeatureJob):
     def recompute(self, ticks: DataFrame, buckets: DataFrame, sizes: KeySizes) -> DataFrame:
         bars = quote_bars(ticks, self.session, self.spec.book, sizes)
         days = buckets.select(*DAY).distinct()
-        filled = fill_gaps(bars.withColumn("source_timed", F.col("timed")), days, self.session)
+        bars = bars.withColumn("source_timed", F.col("timed"))
+        filled = fill_gaps(bars, days, self.session, sizes.total or 0)
         sources = buckets.withColumnRenamed("timed", "source_timed")
         # Only the day's first quoted bucket is copied backwards, not just the first one at hand.
         opens_day = F.coalesce(self.session.index("previous"), F.lit(-1)) < self.session.first_index
