@@ -8,7 +8,7 @@ import pytest
 from tests.comparing import assert_same_rows, in_key_order, matrix
 from tests.markets import at
 from tests.shuffles import shuffles
-from tickloom.learning import inference, neighbors, regimes
+from tickloom.learning import history, inference, neighbors, regimes
 from tickloom.learning.dynamics import DayGenerator, StateForecaster
 from tickloom.learning.matrices import Blocks
 from tickloom.learning.network import Network, Shape
@@ -234,3 +234,19 @@ def test_points_that_the_sample_lacks_still_get_regimes(spark, monkeypatch):
     days = {"A": np.repeat(np.eye(3), [997, 2, 1], axis=0)}
     labels = in_key_order(find_regimes(states_frame(spark, days)).labels)
     assert labels["regime"].to_pylist() == [0] * 997 + [1] * 2 + [2]
+
+
+@pytest.mark.parametrize("group_days", [4, 32])
+def test_history_search_moves_each_earlier_day_once(spark, monkeypatch, group_days):
+    monkeypatch.setattr(history, "GROUP_DAYS", group_days)
+    z = np.random.default_rng(4).normal(size=(9, 20, 256))
+    minute = f"(unix_seconds(timed) - {int(at('09:30').timestamp())}) DIV 60"
+    states = states_frame(spark, {"A": np.vstack(z)}).selectExpr(
+        "symbol", f"concat('2019-02-1', {minute} DIV 20) AS date_string", "timed", "z"
+    )
+    days = Blocks.by_day(states, "z", 256)
+    with shuffles(spark) as moved:
+        found = in_key_order(history.similar_history(days))
+    squares = np.square(z[-1][:, None] - np.vstack(z[:-1])).sum(axis=2)
+    np.testing.assert_allclose(found["distance2"], np.sort(squares)[:, :3].ravel())
+    assert moved.size < 1.5 * z.nbytes

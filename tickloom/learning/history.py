@@ -7,11 +7,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.learning.matrices import Batches, Blocks, squared_distances, unpack
+from tickloom.learning.matrices import Batches, Blocks, in_utc, squared_distances, unpack
 from tickloom.learning.network import squared_error
+from tickloom.operators.lookups import Lookup
 from tickloom.sources.schemas import BUCKET, DAY
 
 TIE_DECIMALS = 9
+# How many earlier days share one copy of their symbol's latest day.
+GROUP_DAYS = 32
 
 _MATCH_SCHEMA = (
     "symbol string, date_string string, timed timestamp,"
@@ -44,39 +47,44 @@ def similar_history(days: Blocks, top: int = 3) -> DataFrame:
     """
     width = days.width
 
-    def match_days(batches: Batches) -> Batches:
-        for batch in batches:
-            for row in range(len(batch)):
-                queries, past = (unpack(batch[name][row], width) for name in ("matrix", "past"))
-                # Buckets copied over a quiet spell all tie, so a chunk's contenders can be many.
-                step = max(1, 50_000 // len(past))
-                for start in range(0, len(queries), step):
-                    query, candidate, distance = _closest(queries[start : start + step], past, top)
-                    yield pa.record_batch(
-                        {
-                            "symbol": pa.repeat(batch["symbol"][row], len(query)),
-                            "date_string": pa.repeat(batch["date_string"][row], len(query)),
-                            "timed": batch["times"][row].values.take(start + query),
-                            "match_date": pa.repeat(batch["match_date"][row], len(query)),
-                            "match_timed": batch["past_times"][row].values.take(candidate),
-                            "distance2": distance,
-                        }
-                    )
+    def matches(latest: pa.RecordBatch, earlier: pa.RecordBatch) -> Batches:
+        queries, past = (unpack(day["matrix"][0], width) for day in (latest, earlier))
+        # Buckets copied over a quiet spell all tie, so a chunk's contenders can be many.
+        step = max(1, 50_000 // len(past))
+        for start in range(0, len(queries), step):
+            query, candidate, distance = _closest(queries[start : start + step], past, top)
+            yield pa.record_batch(
+                {
+                    "symbol": pa.repeat(latest["symbol"][0], len(query)),
+                    "date_string": pa.repeat(latest["date_string"][0], len(query)),
+                    "timed": latest["times"][0].values.take(start + query),
+                    "match_date": pa.repeat(earlier["date_string"][0], len(query)),
+                    "match_timed": earlier["times"][0].values.take(candidate),
+                    "distance2": distance,
+                }
+            )
 
-    latest = F.max("match_date").over(Window.partitionBy("symbol"))
-    earlier = days.frame.toDF("symbol", "match_date", "past_times", "past")
-    meetings = (
-        earlier.select("symbol", "match_date", latest.alias("date_string"))
-        .where("match_date < date_string")
-        .join(days.frame.hint("merge"), list(DAY))
-        .repartition(days.partitions, "symbol", "match_date")
-        .join(earlier.hint("merge"), ["symbol", "match_date"])
+    def match_days(group: pa.Table) -> pa.Table:
+        *earlier, latest = group.sort_by("place").to_batches(max_chunksize=1)
+        return in_utc(pa.Table.from_batches([m for day in earlier for m in matches(latest, day)]))
+
+    in_order = Window.partitionBy("symbol").orderBy("date_string")
+    own, every = f"array(place DIV {GROUP_DAYS})", f"sequence(0, (place - 1) DIV {GROUP_DAYS})"
+    places = (
+        days.frame.select(*DAY)
+        .dropna()
+        .withColumn("place", F.row_number().over(in_order) - 1)
+        .withColumn("latest", F.lead("date_string").over(in_order).isNull())
+        .where("place > 0 OR NOT latest")
+        .selectExpr(*DAY, "place", f"explode(if(latest, {every}, {own})) AS part")
     )
+    placed = Lookup.of(places, DAY).join(days.frame, spread_by="date_string")
+    meetings = placed.repartition(days.partitions, "symbol", "part").groupBy("symbol", "part")
     ranking = Window.partitionBy(*BUCKET).orderBy(
         F.round("distance2", TIE_DECIMALS), "match_date", "match_timed"
     )
     return (
-        meetings.mapInArrow(match_days, _MATCH_SCHEMA)
+        meetings.applyInArrow(match_days, _MATCH_SCHEMA)
         .withColumn("rank_no", F.row_number().over(ranking))
         .where(F.col("rank_no") <= top)
         .select(*BUCKET, "rank_no", "match_date", "match_timed", "distance2")
