@@ -95,3 +95,7 @@ def test_vectors_ignore_the_order_of_columns(spark, table):
     position = STANDARD_FEATURES.names.index("book_minask")
     picked = vectors.select("timed", "symbol", F.col("features")[position].alias("book_minask"))
     assert_same_rows(picked, wide.select("timed", "symbol", "book_minask"))
+
+
+def test_order_flow_is_summed_without_gathering_lists(ticks, plan_of):
+    assert not re.search("ObjectHashAggregate|collect_list", plan_of(feature_table(ticks)))
