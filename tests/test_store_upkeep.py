@@ -6,6 +6,7 @@ import pytest
 
 from tests.comparing import assert_same_rows
 from tests.markets import DATES
+from tests.shuffles import shuffles
 from tests.test_feature_store import HOURLY, NOTHING, WANTED, files
 from tickloom import (
     FeatureStore,
@@ -154,3 +155,20 @@ def test_stopped_copy_is_finished_by_another_process(worn, monkeypatch):
     assert compaction.dead_folders(copied) == []
     with pytest.raises(ValueError, match="copy into a new folder"):
         copy_store(copied, worn.root)
+
+
+def test_compaction_moves_rows_without_shuffling_them(spark, tmp_path):
+    store, count = FeatureStore(spark, str(tmp_path)), 20_000
+    rows = spark.range(count).selectExpr(
+        "string(id % 2) AS symbol",
+        f"'{DATES[0]}' AS date_string",
+        "'seconds' AS session",
+        "timestamp_seconds(id) AS timed",
+        *(f"{each.data_type}(hash(id)) AS {each.name}" for each in store.features("trades")),
+    )
+    for run, written in enumerate((rows, rows.where("symbol = '0'")), 1):
+        store.write("trades", written, written.select(rows.columns[:3]).distinct(), run)
+    with shuffles(spark) as moved:
+        assert compact(store) == {}
+    assert moved.size < 2 * count
+    assert_same_rows(store.held_rows("trades").select(rows.columns), rows)

@@ -119,7 +119,8 @@ def _rewrite(
         staging = own.claim(spark, target.path(f"staging/{uuid.uuid4().hex}"))
         try:
             folders = "run", "batch", "session", "date_string"
-            write_clustered(rows.withColumn("batch", F.lit(batch)), staging, folders)
+            # Stored files each hold one date already, so their rows need no shuffle.
+            write_clustered(rows.withColumn("batch", F.lit(batch)), staging, folders, gathered=True)
             for run in waiting:
                 own.publish(spark, staging, f"run={run}/batch={batch}", target.path(family))
         finally:
