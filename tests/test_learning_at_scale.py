@@ -12,6 +12,7 @@ from tickloom.learning.network import Network, Shape
 from tickloom.learning.per_symbol import fit_per_symbol
 from tickloom.learning.scaling import ScaledVectors, Scaling
 from tickloom.learning.stored_datasets import BatchSchedule, StoredDataset
+from tickloom.learning.training import Schedule, evaluate, refit_autoencoder
 from tickloom.sessions import REGULAR_SESSION
 from tickloom.sources.files import store_and_read
 
@@ -54,3 +55,14 @@ def test_states_of_stored_features_are_stored_without_a_shuffle(spark, inputs, t
     assert moved.size == 0 and states.count() == inputs.count
     dates = stored.select("date_string").distinct().count()
     assert len(list(tmp_path.glob("states/date_string=*"))) == dates
+
+
+def test_refit_is_judged_in_single_precision_to_the_same_effect(inputs):
+    schedule, centre = Schedule(waves=1, wave_steps=32, min_gain=1), inputs.scaling.centre
+    blocks, shape = schedule.blocks_of(inputs), Shape.for_features(inputs.width)
+    trainer, scores = refit_autoencoder(blocks, centre, Network.initial(shape, centre, 0), schedule)
+    single = evaluate(blocks, [trainer.network], centre, precision=np.float32)
+    double = evaluate(blocks, [trainer.network], centre)
+    np.testing.assert_allclose(scores.losses, single.losses, rtol=1e-12)
+    np.testing.assert_allclose(scores.losses, double.losses, rtol=1e-5)
+    np.testing.assert_allclose(scores.baseline, double.baseline, rtol=1e-12)
