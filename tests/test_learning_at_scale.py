@@ -1,18 +1,22 @@
 """How much data the learning jobs move, which decides how large an input they can take."""
 
 import numpy as np
+import pyarrow as pa
 
+from tests.comparing import in_key_order
 from tests.shuffles import shuffles
 from tickloom.catalog import STANDARD_FEATURES
 from tickloom.learning.day_scores import day_scores, possible_day
 from tickloom.learning.dynamics import DayGenerator
 from tickloom.learning.inference import encode_days, reconstruct
-from tickloom.learning.matrices import Blocks
+from tickloom.learning.matrices import Blocks, packed, to_matrix, unpack
+from tickloom.learning.models import Model
 from tickloom.learning.network import Network, Shape
 from tickloom.learning.per_symbol import fit_per_symbol
 from tickloom.learning.scaling import ScaledVectors, Scaling
 from tickloom.learning.stored_datasets import BatchSchedule, StoredDataset
 from tickloom.learning.training import Schedule, evaluate, refit_autoencoder
+from tickloom.plans.training import vae_generate
 from tickloom.sessions import REGULAR_SESSION
 from tickloom.sources.files import store_and_read
 
@@ -66,3 +70,28 @@ def test_refit_is_judged_in_single_precision_to_the_same_effect(inputs):
     np.testing.assert_allclose(scores.losses, single.losses, rtol=1e-12)
     np.testing.assert_allclose(scores.losses, double.losses, rtol=1e-5)
     np.testing.assert_allclose(scores.baseline, double.baseline, rtol=1e-12)
+
+
+def test_blocks_of_sparse_counts_are_packed_tightly_and_without_loss():
+    random = np.random.default_rng(0)
+    counts = random.geometric(0.02, (4096, 149)) * (random.random((4096, 149)) < 0.3)
+    x = 2 * counts / counts.max(axis=0) - 1
+    cell = packed(x)
+    assert unpack(pa.scalar(cell), 149).tobytes() == x.tobytes()
+    assert len(cell) < 0.9 * len(pa.Codec("zstd", 1).compress(x.tobytes()))
+
+
+def test_generated_minutes_are_stored_compactly_and_without_loss(spark, market, tmp_path):
+    generated = in_key_order(vae_generate(spark, market, str(tmp_path)))
+    drawn = Model.load(spark, str(tmp_path / "model")).generate(spark, len(generated))
+    stored = spark.read.parquet(str(tmp_path / "features"))
+    drawn.write.parquet(str(tmp_path / "plain"))
+    for table in map(in_key_order, (drawn, stored)):
+        assert table["sample_idx"].equals(generated["sample_idx"])
+        for name in ("z", "features"):
+            np.testing.assert_array_equal(to_matrix(table[name]), to_matrix(generated[name]))
+
+    def size(folder):
+        return sum(file.stat().st_size for file in tmp_path.glob(f"{folder}/*.parquet"))
+
+    assert size("features") < 0.97 * size("plain")
